@@ -21,6 +21,7 @@ CARGO_KEY = ("cargo_seq", "berthing_seq")
 CARGO_ID = ("idcarga", "source_year")
 ITEM_CODE = "cdmercadoriaconteinerizada"
 ITEM_WEIGHT = "vlpesocargaconteinerizada"
+ITEM_COLUMNS = ("item_codes", "item_weight")
 
 # The packaging of records whose contents are listed as container items.
 CONTAINERISED = "Conteinerizada"
@@ -62,28 +63,43 @@ def summarise_items(items: DataFrame, within: Sequence[str] = BY_YEAR) -> DataFr
     )
 
 
-def with_contents(cargo: DataFrame, items: DataFrame, within: Sequence[str] = BY_YEAR) -> DataFrame:
-    """Turn ``cdmercadoria`` into a list of codes and add the net weight, ``peso_liquido``.
+def with_items(cargo: DataFrame, items: DataFrame, within: Sequence[str] = BY_YEAR) -> DataFrame:
+    """Add each cargo line's ``item_codes`` and ``item_weight``, null if it has no items."""
+    keys = ["idcarga", *within]
+    totals = summarise_items(items, within).select(*keys, "codes", "total_weight")
+    return join_summary(cargo, totals.toDF(*keys, *ITEM_COLUMNS), keys, "left")
+
+
+def contents() -> dict[str, Column]:
+    """A record's list of codes and its net weight.
 
     A containerised record takes both from its items and has nulls without them. Any other record
-    keeps its own code and gross weight, so it bypasses the join and its shuffle.
+    keeps its own code and gross weight.
     """
-    keys = ["idcarga", *within]
-    contents = summarise_items(items, within).select(
-        *keys, F.col("codes").alias("_codes"), F.col("total_weight").alias("_weight")
-    )
-    from_items = {"cdmercadoria": F.col("_codes"), "peso_liquido": F.col("_weight")}
-    from_record = {
-        "cdmercadoria": F.when(F.col("cdmercadoria").isNotNull(), F.array("cdmercadoria")),
-        "peso_liquido": F.col("vlpesocargabruta").cast(TOTAL),
+    uses_items = containerised()
+    own_code = F.when(F.isnotnull("cdmercadoria"), F.array("cdmercadoria"))
+    own_weight = F.col("vlpesocargabruta").cast(TOTAL)
+    return {
+        "cdmercadoria": F.when(uses_items, F.col("item_codes")).otherwise(own_code),
+        "peso_liquido": F.when(uses_items, F.col("item_weight")).otherwise(own_weight),
     }
-    containers = join_summary(cargo.where(containerised()), contents, keys, "left")
-    return stack(
-        [
-            containers.withColumns(from_items).drop("_codes", "_weight"),
-            cargo.where(~containerised()).withColumns(from_record),
-        ]
-    )
+
+
+def with_contents(cargo: DataFrame, items: DataFrame, within: Sequence[str] = BY_YEAR) -> DataFrame:
+    """Turn ``cdmercadoria`` into a list of codes and add the net weight, ``peso_liquido``.
+
+    Records that are not containerised ignore their items, so they bypass the join and its shuffle.
+    """
+    containers = with_items(cargo.where(containerised()), items, within)
+    records = stack([containers, cargo.where(~containerised())])
+    return records.withColumns(contents()).drop(*ITEM_COLUMNS)
+
+
+def periods(
+    berthings: DataFrame, within: Sequence[str] = BY_YEAR, further: Sequence[str] = ()
+) -> DataFrame:
+    """The columns of berthing lines that cargo takes over."""
+    return berthings.select("seq", "idatracacao", *within, "mes", "ano", *further)
 
 
 def with_period(
@@ -96,10 +112,10 @@ def with_period(
 
     Cargo without a berthing gives no row. The berthing needs no durations.
     """
-    keys = ["idatracacao", *within]
-    periods = berthings.select("seq", *keys, "mes", "ano", *berthing_columns)
     return match_lines(
-        as_fact_side(cargo, "cargo_seq"), as_fact_side(periods, "berthing_seq"), keys
+        as_fact_side(cargo, "cargo_seq"),
+        as_fact_side(periods(berthings, within, berthing_columns), "berthing_seq"),
+        ["idatracacao", *within],
     )
 
 

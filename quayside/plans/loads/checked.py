@@ -19,7 +19,7 @@ from quayside.plans.intake.links import (
 from quayside.plans.loads.delivered import feed_berthing_fact, feed_cargo_fact
 from quayside.schemas import BERTHING_FACT, CARGO_FACT, DATASETS
 from quayside.sinks.store import append_run, store_fact
-from quayside.sources.landing import Folders, deliveries, read_fetches
+from quayside.sources.landing import Folders, deliveries, read_downloads, read_fetches
 from quayside.sources.tables import read_table
 from quayside.workspace import materialize, output_folder, run_together
 from quayside.years import LOAD_YEARS, Years
@@ -149,3 +149,16 @@ def checked_list_load(
     urls = spark.read.parquet(link_list) if link_list else read_table(spark, data_dir, "link_lists")
     links = listed_links(urls, feeds)
     return run_checked_load(feeds, links, fetches, output_folder(spark, output), years)
+
+
+def checked_folder_load(
+    spark: SparkSession,
+    download_dir: str,
+    output: str | None = None,
+    years: Years = LOAD_YEARS,
+    feed_id: int = 0,
+) -> DataFrame:
+    """Load one feed from a folder of downloaded archives and text files, with the same checks."""
+    fetches = read_downloads(spark, download_dir, feed_id)
+    feed = spark.range(feed_id, feed_id + 1, numPartitions=1).toDF("feed_id")
+    return run_checked_load(feed, fetches, fetches, output_folder(spark, output), years)

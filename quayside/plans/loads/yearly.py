@@ -13,22 +13,30 @@ from quayside.operators.joins import stack
 from quayside.plans.facts.berthing import BERTHING_KEY, build_berthing_fact
 from quayside.plans.facts.cargo import CARGO_KEY, CargoLines, build_cargo_fact
 from quayside.schemas import BERTHING_FACT, CARGO_FACT, DATASETS, FACT_IDS, FACT_MEASURES
-from quayside.sinks.store import store_fact
+from quayside.sinks.store import StoredFact, store_fact
 from quayside.sources.yearly_text import read_yearly_text, require_files
 from quayside.workspace import output_folder, run_together
 from quayside.years import LOAD_YEARS, Years
 
 
-def audit_facts(spark: SparkSession, facts: Mapping[str, DataFrame], years: Years) -> DataFrame:
-    """Count and total each of the named facts per source year. A year without rows does not pass."""
+def store_facts(
+    spark: SparkSession, facts: Mapping[str, DataFrame], output: str
+) -> dict[str, StoredFact]:
+    """Store each fact under its name, side by side."""
+    writes = [partial(store_fact, rows, f"{output}/{name}") for name, rows in facts.items()]
+    return dict(zip(facts, run_together(spark, *writes)))
+
+
+def audit_facts(spark: SparkSession, facts: Mapping[str, StoredFact], years: Years) -> DataFrame:
+    """Count and total each stored fact per source year. A year without rows does not pass."""
     totals = stack(
-        rows.groupBy(F.lit(name).alias("fact"), "source_year").agg(
+        fact.table.groupBy(F.lit(name).alias("fact"), "source_year").agg(
             F.count("*").alias("row_count"),
             F.count_distinct(FACT_IDS[name]).alias("distinct_ids"),
             F.sum(FACT_MEASURES[name]).alias("measure_sum"),
             null_count(FACT_MEASURES[name]).alias("measure_nulls"),
         )
-        for name, rows in facts.items()
+        for name, fact in facts.items()
     )
     expected = spark.range(years.first, years.last + 1, numPartitions=1).select(
         F.explode(F.lit(list(facts))).alias("fact"), F.col("id").cast("int").alias("source_year")
@@ -57,7 +65,4 @@ def load_years(
         BERTHING_FACT: build_berthing_fact(berthings, durations).drop(*BERTHING_KEY),
         CARGO_FACT: build_cargo_fact(CargoLines(cargo, items, berthings)).drop(*CARGO_KEY),
     }
-    stored = run_together(
-        spark, *(partial(store_fact, rows, f"{output}/{name}") for name, rows in facts.items())
-    )
-    return audit_facts(spark, {name: fact.table for name, fact in zip(facts, stored)}, years)
+    return audit_facts(spark, store_facts(spark, facts, output), years)

@@ -11,14 +11,12 @@ from pyspark.sql import functions as F
 from quayside.functions.aggregates import exact_mean, ratio
 from quayside.functions.calendar import moment, month_number, month_order
 from quayside.operators.joins import stack
-from quayside.plans.facts.berthing import berthing_rows, build_berthing_fact
+from quayside.plans.facts.berthing import AT_BERTH, WAITING, berthing_rows, build_berthing_fact
 from quayside.plans.reports.scopes import DEFAULT_SCOPES, Scope, join_scope_table, with_scope
 from quayside.schemas import BERTHINGS, DURATIONS
 from quayside.sources.tables import read_table, read_typed
 from quayside.years import LOAD_YEARS, REPORT_YEARS, YEAR_END_CUTOFF, Years
 
-WAITING = "tesperaatracacao"
-AT_BERTH = "tatracado"
 REPORT_KEY = ("localizacao", "ano", "mes")
 
 # The report's columns in order, with the headings under which it is presented.

@@ -29,8 +29,9 @@ class Scope:
 
 
 # The areas of the standard report: a state, its region and the whole country.
+DEFAULT_STATE = "CE"
 DEFAULT_SCOPES = (
-    Scope("Ceará", state="CE"),
+    Scope("Ceará", state=DEFAULT_STATE),
     Scope("Nordeste", region="Nordeste"),
     Scope("Brasil"),
 )

@@ -54,6 +54,14 @@ class Dataset:
     id_column: str
     fields: tuple[Field, ...]
 
+    @staticmethod
+    def parse(name: str) -> Dataset:
+        """The dataset of that name."""
+        for dataset in DATASETS:
+            if name in (dataset.name, dataset.table):
+                return dataset
+        raise ValueError(f"there is no dataset named {name!r}")
+
     @property
     def measures(self) -> list[str]:
         """Names of the weight and duration columns."""

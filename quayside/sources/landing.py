@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import split_fields
-from quayside.functions.urls import yearly_name
+from quayside.functions.urls import last_segment, yearly_name
 from quayside.operators.groups import last_per_key
 from quayside.schemas import DATASETS, FETCH_TABLE, Dataset
 from quayside.sources.archives import explode_records, unpack_records
@@ -40,6 +40,22 @@ def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FETCH_TABLE)
 
 
+def read_downloads(spark: SparkSession, folder: str, feed_id: int) -> DataFrame:
+    """A folder of downloaded files as one feed's fetches, a newer file counting as a later fetch."""
+    # Seconds in the high bits order the files; a hash of the name tells those of one second apart.
+    file_id = F.shiftleft(F.unix_seconds("modificationTime"), 30) + F.pmod(
+        F.xxhash64("path"), 1 << 30
+    )
+    return spark.read.load(folder, format="binaryFile").select(
+        file_id.alias("file_id"),
+        F.lit(feed_id).cast("bigint").alias("feed_id"),
+        last_segment(F.col("path")).alias("file_name"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        "content",
+    )
+
+
 def deliveries(fetches: DataFrame) -> DataFrame:
     """The fetches that brought a file."""
     return fetches.where(succeeded()).select("feed_id", "file_id", "file_name", "content")
@@ -108,9 +124,11 @@ class Folders:
         """The fetches that are named as archives but do not unpack."""
         return self.blocks.where("path IS NULL").select("file_id", "feed_id", "file_name")
 
-    def lines(self, dataset: Dataset, keep: Sequence[str] = ()) -> DataFrame:
+    def lines(
+        self, dataset: Dataset, layout: Layout | None = None, keep: Sequence[str] = ()
+    ) -> DataFrame:
         """A dataset's typed lines, with their record number as ``seq``, less the long records."""
-        layout = self.layouts[dataset]
+        layout = layout or self.layouts[dataset]
         blocks = self._current_blocks().where(F.col("dataset") == dataset.name)
         records = explode_records(layout.locate(blocks)).where("record_no > 0")
         numbered = records.withColumnRenamed("record_no", "seq")

@@ -24,7 +24,7 @@ _RESERVED = {
     *INTAKE_COLUMNS,
     *(field.name for dataset in DATASETS for field in dataset.fields if field.required),
     *("feed_id", "file_id", "record_no", "row_index", "run", "batch", OVERFLOW_COLUMN),
-    *("berthing_seq", "times_seq", "cargo_seq", "peso_liquido"),
+    *("berthing_seq", "times_seq", "cargo_seq", "item_codes", "item_weight", "peso_liquido"),
 }
 
 
@@ -53,12 +53,22 @@ class Layout:
             columns[header] = _column_name(header, _RESERVED.union(columns.values()))
         return cls(dataset, columns, overflows=len(further) > MAX_FURTHER_COLUMNS)
 
+    @classmethod
+    def fixed(cls, dataset: Dataset) -> Layout:
+        """The same columns for any files: the declared ones, and all others together as JSON."""
+        return cls(dataset, {field.header: field.name for field in dataset.fields}, overflows=True)
+
     def locate(self, files: DataFrame) -> DataFrame:
         """Find the columns in each ``header``. Do this per file or block, ahead of ``bind``."""
-        names = F.col("_names")
-        places = F.transform(F.lit(list(self.columns)), lambda h: F.array_position(names, h) - 1)
-        named = files.withColumn("_names", split_fields(F.col("header")))
-        return named.withColumns({"_width": F.size(names), "_places": places.cast("array<int>")})
+        named = files.withColumns(
+            {"_names": split_fields(F.col("header")), "_wanted": F.lit(list(self.columns))}
+        )
+        return named.selectExpr(
+            "*",
+            "size(_names) AS _width",
+            "transform(_wanted, name -> int(array_position(_names, name)) - 1) AS _places",
+            "size(array_except(_names, _wanted)) > 0 AS _has_more",
+        )
 
     def bind(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Typed lines from located data records. Short ones are padded, long ones left out."""
@@ -71,7 +81,7 @@ class Layout:
         if self.overflows:
             pairs = F.arrays_zip(F.col("_names").alias("header"), F.col("_fields").alias("value"))
             unbound = F.filter(pairs, lambda _, index: ~F.array_contains("_places", index))
-            texts.append(F.to_json(unbound).alias(OVERFLOW_COLUMN))
+            texts.append(F.when(F.col("_has_more"), F.to_json(unbound)).alias(OVERFLOW_COLUMN))
         return typed(split.where("size(_fields) <= _width").select(*keep, *texts), self.dataset)
 
 
