@@ -7,13 +7,15 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.schemas import MOMENT
+
 # Portuguese month abbreviations, January first.
 MONTH_NAMES = ("jan", "fev", "mar", "abr", "mai", "jun", "jul", "ago", "set", "out", "nov", "dez")
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
 
-_MOMENT = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} [0-9]{2}:[0-5][0-9]:[0-5][0-9]\z"
+_MOMENT = r"(\d\d)/(\d\d)/(?!0000)(\d{4}) (\d\d:[0-5]\d:[0-5]\d)"
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -32,13 +34,12 @@ def month_order(month: Column) -> list[Column]:
 
 def to_moment(text: Column) -> Column:
     """Read exactly ``dd/MM/yyyy HH:mm:ss``; other layouts and impossible dates give null."""
-    iso = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
-    return F.when(text.rlike(_MOMENT), F.concat(iso, text.substr(11, 9)).try_cast("timestamp_ntz"))
+    return F.regexp_replace(text, rf"(?s)\A(?:{_MOMENT}|.*)\z", "$3-$2-$1 $4").try_cast(MOMENT)
 
 
 def moment(value: datetime) -> Column:
     """A constant moment without a zone."""
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(value.isoformat()).cast(MOMENT)
 
 
 def days(count: int) -> Column:

@@ -39,7 +39,7 @@ _ZERO = rf"\A *[+-]?(?:(?:0++[.,]?0*+|[.,]0++)[eE][+-]?[0-9]+|{_MANTISSA}[eE]-0*
 
 def is_missing_token(text: Column) -> Column:
     """Whether the text is exactly one of the spellings of "no value"."""
-    return F.array_contains(F.expr(f"array{MISSING_TOKENS!r}"), text)
+    return text.isin(*MISSING_TOKENS)
 
 
 def present(text: Column) -> Column:

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 TEXT = "string"
 ID = "bigint"
 YEAR = "int"
+MOMENT = "timestamp_ntz"
 MEASURE = "decimal(28,10)"
 TOTAL = "decimal(38,10)"
 
 # Columns that the intake puts before the source columns of every line.
-INTAKE_COLUMNS = {"seq": ID, "source_year": YEAR, "received_at": "timestamp_ntz"}
+INTAKE_COLUMNS = {"seq": ID, "source_year": YEAR, "received_at": MOMENT}
 
 FETCH_TABLE = "landing_files"
 FETCH_SCHEMA = (

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import html
+import re
 import sys
-from collections.abc import Sequence
-from contextlib import suppress
-from html.parser import HTMLParser
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -16,25 +15,19 @@ from pyspark.sql import functions as F
 # Tasks get these helpers along with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The patterns mean the same to Java and to Python.
 _NAME_END = r"(?![^\s/>])"
 _VALUE = r"""(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _ATTRIBUTE = rf"[\s/]*+[^\s/>][^\s/>=]*+{_VALUE}"
-_HREF = r"[\s/]*+href(?![^\s/>=])"
-_TAG_END = rf"(?:{_ATTRIBUTE})*+[\s/]*+"
-
-# Consumes comments, scripts, styles and tags whole, so that nothing inside them looks like a link.
-# Only an anchor's href attribute is captured.
-_MARKUP = "(?is)<(?:{})".format(
-    "|".join(
-        [
-            rf"a{_NAME_END}(?:(?!{_HREF}){_ATTRIBUTE})*+({_HREF}{_VALUE}){_TAG_END}>",
-            r"!--.*?(?:-->|\z)",
-            rf"(script|style){_NAME_END}{_TAG_END}>.*?(?:</\2{_NAME_END}|\z)",
-            rf"[a-z][^\s/>]*+{_TAG_END}(?:>|\z)",
-        ]
-    )
+_ATTRIBUTES = rf"(?:{_ATTRIBUTE})*+[\s/]*+"
+_UNQUOTED = r"""\A[^=]*+=?\s*+(?:"(.*)"|'(.*)'|(.*))"""
+
+# Comments, declarations, scripts and styles, in which nothing is a tag.
+_INERT = (
+    r"<!--.*?(?:-->|$)|<[!?][^>]*+"
+    rf"|<script{_NAME_END}.*?(?:</script{_NAME_END}|$)"
+    rf"|<style{_NAME_END}.*?(?:</style{_NAME_END}|$)"
 )
-_HREF_VALUE = r"""(?s)\A[^=]*+=?\s*+(?:"(.*)"|'(.*)'|(.*))\z"""
 
 # HTML elements that have no content, and those that end an open paragraph or table section.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -42,6 +35,12 @@ _BLOCKS = frozenset("article div footer form h1 h2 h3 h4 h5 h6 nav ol p section
 _TABLE_SECTIONS = frozenset("thead tbody tfoot".split())
 
 
+def _first_attribute(name: str) -> str:
+    """A pattern that skips to the first attribute of that name and captures it with its value."""
+    start = rf"[\s/]*+{name}(?![^\s/>=])"
+    return rf"(?:(?!{start}){_ATTRIBUTE})*+({start}{_VALUE})"
+
+
 def _decode_entities(text: Column) -> Column:
     @F.pandas_udf("string")
     def decode_entities(texts: pd.Series) -> pd.Series:
@@ -61,61 +60,60 @@ def all_links(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     The pages stay in the JVM; only hrefs with a character entity visit Python.
     """
-    attributes = F.array_remove(F.regexp_extract_all("html", F.lit(_MARKUP), 1), "")
-    value = F.regexp_replace("href", _HREF_VALUE, "$1$2$3")
+    anchor = rf"<a{_NAME_END}{_first_attribute('href')}{_ATTRIBUTES}>"
+    markup = rf"(?is)(?=<)(?:{anchor}|{_INERT}|<[a-z][^\s/>]*+{_ATTRIBUTES})"
+    attributes = F.array_remove(F.regexp_extract_all("html", F.lit(markup), 1), "")
+    value = F.regexp_replace("href", f"(?s){_UNQUOTED}", "$1$2$3")
     return explode_links(pages, attributes, keep).withColumn("href", _decode_entities(value))
 
 
-class _LinksUnder(HTMLParser):
-    """Collects the hrefs below a path of child tags that starts at the element with a given id."""
+def _attribute(attributes: str, name: str) -> str | None:
+    found = re.match(f"(?ais){_first_attribute(name)}", attributes)
+    return found and html.unescape("".join(re.match(f"(?as){_UNQUOTED}", found[1]).groups("")))
+
 
-    def __init__(self, element_id: str, path: Sequence[str]) -> None:
-        super().__init__()
-        self.element_id, self.path = element_id, path
-        self.hrefs: list[str] = []
-        # The open elements, and for each how many steps of the id and the path lead to it.
-        self.tags: list[str] = [""]
-        self.steps: list[int] = [0]
+def _hrefs_under(page: str, element_id: str, path: Sequence[str]) -> Iterator[str]:
+    # The open elements, and for each how many steps of the id and the path lead to it.
+    tags, steps = [""], [0]
 
-    def _close(self, tag: str, keep_open: bool = False) -> None:
-        if tag in self.tags:
-            depth = len(self.tags) - 1 - self.tags[::-1].index(tag) + keep_open
-            del self.tags[depth:], self.steps[depth:]
+    def close(tag: str, keep_open: bool = False) -> None:
+        if tag in tags:
+            depth = len(tags) - 1 - tags[::-1].index(tag) + keep_open
+            del tags[depth:], steps[depth:]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    markup = rf"(?ais){_INERT}|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(>?)"
+    for slash, name, attributes, complete in re.findall(markup, page):
+        tag = name.lower()
+        if slash:
+            close(tag)
+        if slash or not complete:
+            continue
         if tag in _TABLE_SECTIONS:
-            self._close("table", keep_open=True)
-        elif tag in _BLOCKS and self.tags[-1] == "p":
-            self._close("p")
-        attributes, step = dict(reversed(attrs)), self.steps[-1]
-        if step > len(self.path):
-            if tag == "a" and "href" in attributes:
-                self.hrefs.append(attributes["href"] or "")
-        elif step and tag == self.path[step - 1]:
+            close("table", keep_open=True)
+        elif tag in _BLOCKS and tags[-1] == "p":
+            close("p")
+        step = steps[-1]
+        if step > len(path):
+            if tag == "a" and (href := _attribute(attributes, "href")) is not None:
+                yield href
+        elif step and tag == path[step - 1]:
             step += 1
         else:
-            step = int(attributes.get("id") == self.element_id)
+            step = int(element_id in attributes and _attribute(attributes, "id") == element_id)
         if tag not in _VOID:
-            self.tags.append(tag)
-            self.steps.append(step)
-
-    def handle_endtag(self, tag: str) -> None:
-        self._close(tag)
+            tags.append(tag)
+            steps.append(step)
 
 
 def hrefs_under(page: Column, element_id: str, path: Sequence[str] = ()) -> Column:
-    """The hrefs at any depth below ``#element_id > path[0] > path[1] ...``, in document order."""
+    """The hrefs at any depth below ``#element_id > path[0] > path[1] ...``, in document order.
 
-    def hrefs(text: str | None) -> list[str]:
-        parser = _LinksUnder(element_id, path)
-        # The standard parser gives up on some broken declarations; the links before them stand.
-        with suppress(AssertionError):
-            parser.feed(text or "")
-        return parser.hrefs
+    Following the nesting takes a stack, which no built-in function offers.
+    """
 
     @F.pandas_udf("array<string>")
     def find_hrefs(pages: pd.Series) -> pd.Series:
-        return pages.map(hrefs)
+        return pages.map(lambda text: list(_hrefs_under(text or "", element_id, path)))
 
     # The mark keeps the optimizer from copying the call into filters and parsing pages twice.
     return find_hrefs.asNondeterministic()(page)
