@@ -23,6 +23,11 @@ def strict_sum(value: str) -> Column:
     return F.when(null_count(value) == 0, F.sum(value))
 
 
+def sum_where(value: str, condition: Column) -> Column:
+    """The sum over the rows that meet a condition; 0 if none does."""
+    return F.sum(F.when(condition, F.col(value)).otherwise(0))
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double; null where ``whole`` is 0 or null."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

@@ -41,9 +41,9 @@ def frequent_pairs(contents: DataFrame, basket: Sequence[str], min_baskets: int)
 
     lanes = F.ceil(F.col("count") / CODES_PER_LANE).alias("lanes")
     proposing = sizes.where("count > 1").join(F.broadcast(bits), basket, "left_anti")
-    frequent = members.join(codes, "code", "left_semi").join(proposing.select(*basket, lanes), basket)
-    left = frequent.selectExpr(*basket, "code AS code_a", "pmod(xxhash64(code), lanes) AS lane")
-    right = frequent.selectExpr(*basket, "code AS code_b", "explode(sequence(0, lanes - 1)) AS lane")
+    kept = members.join(codes, "code", "left_semi").join(proposing.select(*basket, lanes), basket)
+    left = kept.selectExpr(*basket, "code AS code_a", "pmod(xxhash64(code), lanes) AS lane")
+    right = kept.selectExpr(*basket, "code AS code_b", "explode(sequence(0, lanes - 1)) AS lane")
     proposed = left.join(right, [*basket, "lane"]).where("code_a < code_b")
 
     together = F.expr("count + bit_count(mask_a & mask_b)")
@@ -62,11 +62,11 @@ def frequent_pairs(contents: DataFrame, basket: Sequence[str], min_baskets: int)
 def frequent_itemsets(
     contents: DataFrame, basket: Sequence[str], min_baskets: int, one_in: int, max_size: int
 ) -> DataFrame:
-    """The sets of two to ``max_size`` codes in at least ``min_baskets`` and one in ``one_in`` baskets.
+    """The sets of two to ``max_size`` codes that are frequent, with their counts and support.
 
-    The relative threshold bounds the number of frequent codes, and so the length of a basket's list,
-    whatever the amount of data. Equal lists are merged. Sets then grow one code at a time, and only
-    while they are frequent.
+    A set must be in at least ``min_baskets`` baskets and in one of every ``one_in``. The latter
+    bounds the number of frequent codes, and so the length of a basket's list, whatever the amount
+    of data. Equal lists are merged. Sets then grow one code at a time while they stay frequent.
     """
     members = materialize(contents.select(*basket, "code").distinct())
     total = members.select(*basket).distinct().count()

@@ -30,8 +30,8 @@ def stepped_median(log_value: Column) -> Column:
 class FactorModel:
     """Predicts ``log(1 + y)`` as a row's ``offset``, an intercept and one effect per factor column.
 
-    Effects are median residuals, as in Tukey's median polish. They are tables that are joined to the
-    rows, so a factor may have any number of levels. Null is a level, and an unseen one has no effect.
+    Effects are median residuals, as in Tukey's median polish. They are joined to the rows as
+    tables, so a factor may have any number of levels. Null is a level; an unseen one has no effect.
     """
 
     intercept: float
@@ -39,7 +39,7 @@ class FactorModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, target: str, factors: Sequence[str], path: str) -> FactorModel:
-        """Learn the factors in order from rows with ``target >= 0``, storing the model at ``path``."""
+        """Learn the factors in order from rows with ``target >= 0``, and store the model."""
         unexplained = F.log1p(target) - F.col("offset")
         summary = rows.agg(F.coalesce(stepped_median(unexplained), F.lit(0.0)).alias("intercept"))
         stored = write_new(summary.withColumn("factors", F.lit(list(factors))), f"{path}/summary")

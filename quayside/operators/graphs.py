@@ -1,7 +1,7 @@
 """Graph algorithms over a table of ``source`` and ``target`` edges.
 
-Every step is a join and a partial aggregation, so no task holds all the neighbours of a hub. Each
-iteration's result is written to shared storage, which keeps plans short and survives lost executors.
+Every step is a join and a partial aggregation, so no task holds all the neighbours of a hub.
+Iterations are written to shared storage, which keeps plans short and survives lost executors.
 """
 
 from __future__ import annotations

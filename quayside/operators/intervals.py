@@ -22,11 +22,12 @@ def monthly_overlap(intervals: DataFrame, key: str) -> DataFrame:
     opens = F.greatest("start", month.cast("timestamp_ntz"))
     closes = F.least("end", F.add_months(month, 1).cast("timestamp_ntz"))
     months = F.expr("sequence(trunc(date(start), 'MM'), date(end), INTERVAL 1 MONTH)")
+    steps = F.create_map(opens, F.lit(1), closes, F.lit(-1))
     changes = (
         intervals.where("start < end")
         .withColumn("month_start", F.explode(months))
         .where(opens < closes)
-        .select("*", F.explode(F.create_map(opens, F.lit(1), closes, F.lit(-1))).alias("at", "step"))
+        .select("*", F.explode(steps).alias("at", "step"))
         .groupBy(key, "month_start", "at")
         .agg(
             F.sum("step").alias("step"),

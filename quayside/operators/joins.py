@@ -38,6 +38,11 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose non-null keys occur in ``others``. A key may be hot on either side."""
+    return join_summary(rows, others.select(*keys).dropna().distinct(), keys, "left_semi")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, keeping repeats. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

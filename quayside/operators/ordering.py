@@ -12,8 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A block spans 2 ** 14 consecutive serial numbers.
-_SERIAL_BLOCK_BITS = 14
+from quayside.workspace import materialize
 
 
 class OrderedValue(NamedTuple):
@@ -89,15 +88,21 @@ def over_blocks(
     return joined.withColumns(finished).select(*(f"`{name}`" for name in rows.columns), *values)
 
 
-def serial_block(serial: str) -> Column:
-    """Blocks for an order that starts with a serial number, such as a line or page number."""
-    return F.shiftright(serial, _SERIAL_BLOCK_BITS)
-
-
 def with_row_index(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Lead each row with ``row_index``, its place from 0 in its group.
+    """Lead each row with ``row_index``, its place from 0 in its group. ``order`` must be unique.
 
-    ``order`` starts with a serial number.
+    Here the blocks are the partitions of a range sort, which are even whatever the values are. The
+    sorted rows are stored with their place in the partition, and then shifted by its offset.
     """
-    counted = over_blocks(rows, keys, order, serial_block(order[0]), _place=running_total(F.lit(1)))
-    return counted.select((F.col("_place") - 1).alias("row_index"), "*").drop("_place")
+    block_keys = [*keys, "_block"]
+    places = {"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*keys, *order).withColumns(places))
+    through = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_block"))
+    offsets = (
+        placed.groupBy(*block_keys)
+        .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+        .select(*block_keys, (through - 1 - F.col("_last")).alias("_offset"))
+    )
+    return placed.join(offsets, block_keys).selectExpr(
+        "_place + _offset AS row_index", *(f"`{name}`" for name in rows.columns)
+    )

@@ -25,7 +25,7 @@ def exact_percentiles(
     """
     band = F.floor(F.log1p(value) * _BANDS_PER_UNIT)
     tallies = rows.groupBy(*keys, value).agg(F.count("*").alias("_n")).withColumn("_band", band)
-    ranks = {name: F.expr(f"(count * {percent} + 99) DIV 100") for name, percent in percents.items()}
+    ranks = {name: F.expr(f"(count * {p} + 99) DIV 100") for name, p in percents.items()}
 
     group = Window.partitionBy(*keys)
     through = F.sum("_in_band").over(group.orderBy("_band"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import ordered_list, repeated_total, strict_sum
-from quayside.operators.joins import join_summary, match_lines, stack
+from quayside.operators.joins import join_summary, match_lines, stack, with_key_in
 from quayside.plans.facts.berthing import as_fact_side, in_fact_order
 from quayside.schemas import BERTHINGS, CARGO, CARGO_FACT, ITEMS, TOTAL
 from quayside.sinks.store import BY_YEAR, store_fact
@@ -86,13 +86,8 @@ def contents() -> dict[str, Column]:
 
 
 def with_contents(cargo: DataFrame, items: DataFrame, within: Sequence[str] = BY_YEAR) -> DataFrame:
-    """Turn ``cdmercadoria`` into a list of codes and add the net weight, ``peso_liquido``.
-
-    Records that are not containerised ignore their items, so they bypass the join and its shuffle.
-    """
-    containers = with_items(cargo.where(containerised()), items, within)
-    records = stack([containers, cargo.where(~containerised())])
-    return records.withColumns(contents()).drop(*ITEM_COLUMNS)
+    """Turn ``cdmercadoria`` into a list of codes and add the net weight, ``peso_liquido``."""
+    return with_items(cargo, items, within).withColumns(contents()).drop(*ITEM_COLUMNS)
 
 
 def periods(
@@ -130,7 +125,7 @@ def build_cargo_fact(
 
 def build_cargo_fact_part(lines: CargoLines) -> DataFrame:
     """Build the fact for a small selection of cargo lines, summarising only their own items."""
-    own_items = lines.items.join(lines.cargo, list(CARGO_ID), "left_semi")
+    own_items = with_key_in(lines.items, lines.cargo.where(containerised()), CARGO_ID)
     return build_cargo_fact(lines._replace(items=own_items))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.urls import last_segment, link_url, names_archive, yearly_name
 from quayside.operators.joins import join_summary
-from quayside.operators.ordering import over_blocks, previous, serial_block
+from quayside.operators.ordering import over_blocks, previous
 from quayside.sinks.store import replace_partitions
 from quayside.sinks.text import append_link_log
 from quayside.sources.landing import FEED_YEAR, deliveries, read_fetches
@@ -34,6 +34,8 @@ ARCHIVE_NAMES = (
     "CargaRegiao_Hidrovia_Rio",
 )
 
+_PAGE_IDS_PER_BLOCK = 4096
+
 
 def read_feeds(spark: SparkSession, data_dir: str, link_source: str | None = None) -> DataFrame:
     """All feeds, or those whose links come from a ``portal`` or from a ``list``."""
@@ -41,6 +43,11 @@ def read_feeds(spark: SparkSession, data_dir: str, link_source: str | None = Non
     return feeds.where(F.col("link_source") == link_source) if link_source else feeds
 
 
+def read_portal_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured download pages."""
+    return read_table(spark, data_dir, "portal_pages")
+
+
 def _file_tables(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     """Each page's ``hrefs`` and ``base_url``. Parsing comes first, so the join moves no HTML."""
     hrefs = hrefs_under(F.col("html"), FILE_TABLE_ID, FILE_TABLE_PATH)
@@ -66,7 +73,7 @@ def current_portal_links(
     spark: SparkSession, data_dir: str, feeds: DataFrame, years: Years
 ) -> DataFrame:
     """The links on the latest capture of each feed's page for each year, even if it has none."""
-    pages = read_table(spark, data_dir, "portal_pages").where(years.holds())
+    pages = read_portal_pages(spark, data_dir).where(years.holds())
     latest = pages.groupBy(*FEED_YEAR).agg(F.max("page_id").alias("page_id"))
     return portal_links(pages.join(latest.select("page_id"), "page_id", "left_semi"), feeds)
 
@@ -107,7 +114,7 @@ def page_links(spark: SparkSession, data_dir: str, base_url: str = DEFAULT_BASE_
 
 def download_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn captured download pages into a manifest of file URLs, and add those to the link log."""
-    pages = read_table(spark, data_dir, "portal_pages")
+    pages = read_portal_pages(spark, data_dir)
     links = materialize(portal_links(pages, read_feeds(spark, data_dir)))
     append_link_log(links, f"{output_folder(spark, output)}/{LINK_LOG}")
     return links
@@ -118,14 +125,14 @@ def link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Captures without file links are passed over, so an outage removes nothing.
     """
-    tables = _file_tables(read_table(spark, data_dir, "portal_pages"), read_feeds(spark, data_dir))
+    tables = _file_tables(read_portal_pages(spark, data_dir), read_feeds(spark, data_dir))
     urls = F.transform("hrefs", lambda href: link_url(F.col("base_url"), href))
     captures = tables.where("size(hrefs) > 0").select("page_id", *FEED_YEAR, urls.alias("urls"))
     compared = over_blocks(
         materialize(captures),
         FEED_YEAR,
         ["page_id"],
-        serial_block("page_id"),
+        F.floor(F.col("page_id") / _PAGE_IDS_PER_BLOCK),
         earlier=previous(F.struct("page_id", "urls")),
     )
     changes = F.create_map(

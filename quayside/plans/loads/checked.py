@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import stack, with_key_in
 from quayside.plans.intake.files import MISSING_FILES, quarantine_writes
 from quayside.plans.intake.links import (
     FEED_FILE,
@@ -78,16 +79,9 @@ def audit_trail(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def with_counts(feeds: DataFrame, **tables: DataFrame) -> DataFrame:
     """Add, for each named table, how many of its rows belong to the feed."""
-    for name, rows in tables.items():
-        counts = rows.groupBy("feed_id").agg(F.count("*").alias(name))
-        feeds = feeds.join(counts, "feed_id", "left")
-    return feeds.fillna(0, list(tables))
-
-
-def count_links(feeds: DataFrame, marked_links: DataFrame) -> DataFrame:
-    """Each feed's number of ``links``, and of those whose file was delivered as ``files``."""
-    feed_ids = feeds.select("feed_id")
-    return with_counts(feed_ids, links=marked_links, files=marked_links.where("delivered"))
+    marks = stack(rows.select("feed_id", F.lit(1).alias(name)) for name, rows in tables.items())
+    counts = marks.groupBy("feed_id").agg(*(F.count(name).alias(name) for name in tables))
+    return feeds.join(counts, "feed_id", "left").fillna(0, list(tables))
 
 
 def run_checked_load(
@@ -99,10 +93,11 @@ def run_checked_load(
     stages, so it neither costs work nor affects the others.
     """
     links = materialize(mark_delivered(links.select(*FEED_FILE), fetches))
-    arrived = links.where("delivered").select(*FEED_FILE)
-    linked = deliveries(fetches).join(arrived, list(FEED_FILE), "left_semi")
-    folders = Folders.open(linked, years=years)
-    counts = materialize(with_counts(count_links(feeds, links), yearly_files=folders.files))
+    arrived = links.where("delivered")
+    folders = Folders.open(with_key_in(deliveries(fetches), arrived, FEED_FILE), years=years)
+    counts = materialize(
+        with_counts(feeds.select("feed_id"), links=links, files=arrived, yearly_files=folders.files)
+    )
 
     missing = folders.missing_files(counts.where(HAS_FILES.passed()), DATASETS, years)
     complete = folders.only(counts.where(has_yearly_files(years).passed()).select("feed_id"))

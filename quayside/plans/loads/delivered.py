@@ -38,7 +38,7 @@ def _load_fact(
     datasets: Sequence[Dataset],
     build: Callable[[Folders], DataFrame],
 ) -> DataFrame:
-    """Store one fact for the feeds and years that have all its files, and record what is left out."""
+    """Store one fact for the feeds and years that have all its files; record what is left out."""
     folders = Folders.open(deliveries(fetches), datasets, years)
     missing = folders.missing_files(fetches.select("feed_id").distinct(), datasets, years)
     file_counts = folders.files.groupBy(*FEED_YEAR).count()

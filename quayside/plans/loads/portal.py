@@ -20,7 +20,7 @@ from quayside.plans.intake.links import (
     read_feeds,
 )
 from quayside.plans.loads.delivered import feed_berthing_fact, feed_cargo_fact
-from quayside.schemas import BERTHING_FACT, CARGO_FACT, DATASETS
+from quayside.schemas import BERTHING_FACT, CARGO_FACT, DATASETS, PUBLISHED_HEADERS
 from quayside.sinks.store import append_run
 from quayside.sinks.text import append_csv, append_link_log
 from quayside.sources.landing import FEED_YEAR, Folders, deliveries, read_fetches
@@ -48,21 +48,19 @@ def _year_statuses(feeds: DataFrame, missing: DataFrame, years: Years) -> DataFr
     )
 
 
-def _export(fact: DataFrame, key: Sequence[str], path: str) -> DataFrame:
-    """Append a fact as text with an index per feed and year, and return the rows written."""
-    rows = materialize(fact)
-    if not rows.isEmpty():
-        append_csv(with_row_index(rows, FEED_YEAR, key), path)
-    return rows
-
-
 def portal_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, years: Years = LOAD_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: Years = LOAD_YEARS,
+    published_headers: bool = False,
 ) -> DataFrame:
     """Load every portal feed from its download pages and append both facts as text.
 
     A feed stops at the first year that lacks a file, and keeps the years before it. That file is
     named in ``missing_files``. Returns each feed and year with its status and counts.
+
+    With ``published_headers``, declared columns are headed as in the publishers' own files.
     """
     output = output_folder(spark, output)
     feeds, fetches = read_feeds(spark, data_dir, "portal"), read_fetches(spark, data_dir)
@@ -76,10 +74,17 @@ def portal_load(
     def attempted(rows: DataFrame) -> DataFrame:
         return rows.join(statuses.where("status != 'skipped'"), list(FEED_YEAR), "left_semi")
 
+    def export(fact: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        rows = with_row_index(fact, FEED_YEAR, key)
+        if not rows.isEmpty():
+            headed = rows.withColumnsRenamed(PUBLISHED_HEADERS) if published_headers else rows
+            append_csv(headed, f"{output}/{name}.csv")
+        return rows
+
     berthings, cargo, *_ = run_together(
         spark,
-        lambda: _export(feed_berthing_fact(loaded), BERTHING_KEY, f"{output}/{BERTHING_FACT}.csv"),
-        lambda: _export(feed_cargo_fact(loaded), CARGO_KEY, f"{output}/{CARGO_FACT}.csv"),
+        lambda: export(feed_berthing_fact(loaded), BERTHING_KEY, BERTHING_FACT),
+        lambda: export(feed_cargo_fact(loaded), CARGO_KEY, CARGO_FACT),
         lambda: append_link_log(attempted(links), f"{output}/{LINK_LOG}"),
         lambda: append_run(attempted(missing), f"{output}/{MISSING_FILES}"),
         *quarantine_writes(loaded, output),

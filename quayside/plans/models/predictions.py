@@ -88,7 +88,8 @@ def berth_time_model(
 ) -> DataFrame:
     """Predict the last year's times at berth from the tonnage handled and the port."""
     cargo = read_typed(spark, data_dir, CARGO, years)
-    tonnage = cargo.groupBy(*BERTHING_ID).agg(F.expr("sum(greatest(vlpesocargabruta, 0)) AS tonnes"))
+    tonnes = F.sum(F.greatest("vlpesocargabruta", F.lit(0))).alias("tonnes")
+    tonnage = cargo.groupBy(*BERTHING_ID).agg(tonnes)
     fact = join_summary(berthing_rows(spark, data_dir, years), tonnage, BERTHING_ID, "left")
     examples = fact.select(
         *BERTHING_KEY,
@@ -114,7 +115,8 @@ def net_weight_imputation(
     gross = F.col("vlpesocargabruta")
     published = [*CARGO_KEY, "source_year", "peso_liquido"]
     lines = CargoLines.read(spark, data_dir, years)
-    containers = lines.cargo.where(containerised()).selectExpr("*", "cdmercadoria AS container_type")
+    own_code = F.col("cdmercadoria")
+    containers = lines.cargo.where(containerised()).withColumn("container_type", own_code)
     examples = build_cargo_fact(lines._replace(cargo=containers)).select(
         *published,
         F.log1p(F.greatest(gross, F.lit(0))).alias("offset"),

@@ -15,6 +15,7 @@ from quayside.years import LOAD_YEARS, Years
 
 LEVELS = {"waiting_level": WAITING, "berth_level": AT_BERTH}
 
+_MIN_TASKS = 8
 _POINTS_PER_TASK = 1_000_000
 
 
@@ -24,8 +25,8 @@ def _level(hours: str) -> Column:
 
 
 def _centres(points: DataFrame, count: int, segments: int, seed: int) -> list[list[float]]:
-    """K-means centres in ascending order. Its seeding follows the layout, so that is fixed first."""
-    laid_out = points.repartition(1 + count // _POINTS_PER_TASK, "cdberco")
+    """K-means centres in ascending order. Seeding follows the row layout, so that is fixed."""
+    laid_out = points.repartition(max(_MIN_TASKS, count // _POINTS_PER_TASK), "cdberco")
     features = laid_out.sortWithinPartitions("cdberco").select(
         array_to_vector(F.array(*LEVELS)).alias("features")
     )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.aggregates import sum_where
 from quayside.operators.joins import stack
 from quayside.plans.facts.cargo import containerised
 from quayside.schemas import BERTHINGS, CARGO, DATASETS, DURATIONS, Dataset
@@ -27,20 +28,16 @@ def _audit_links(
         for link, (left, right) in links.items()
     ]
     partners = F.when(F.col(id_column).isNotNull(), F.col("found"))
-
-    def lines_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("lines")).otherwise(0))
-
     return (
         per_id.select(id_column, "source_year", F.inline(F.array(*directions)))
         .where("lines > 0")
         .groupBy("link", "source_year")
         .agg(
             F.sum("lines").alias("left_rows"),
-            lines_where(partners.isNull()).alias("null_key"),
-            lines_where(partners == 0).alias("unmatched"),
-            lines_where(partners == 1).alias("matched_once"),
-            lines_where(partners > 1).alias("matched_many"),
+            sum_where("lines", partners.isNull()).alias("null_key"),
+            sum_where("lines", partners == 0).alias("unmatched"),
+            sum_where("lines", partners == 1).alias("matched_once"),
+            sum_where("lines", partners > 1).alias("matched_many"),
             F.sum(F.col("lines") * F.coalesce(partners, F.lit(0))).alias("pair_rows"),
         )
     )

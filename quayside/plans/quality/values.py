@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from quayside.functions.aggregates import sum_where
 from quayside.functions.values import is_missing_token
 from quayside.operators.joins import stack
 from quayside.schemas import DATASETS, Dataset
@@ -26,38 +27,29 @@ def malformed_value_quarantine(
     return append_run(malformed, f"{output_folder(spark, output)}/quarantine/malformed_values")
 
 
-def _cells(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """One row per line and source column, with the value as text."""
+def _profile(lines: DataFrame, dataset: Dataset) -> DataFrame:
+    """Equal values are counted together first, so each different one is examined only once."""
     columns = source_columns(lines)
-    texts = [column.name for column in columns if isinstance(column.dataType, StringType)]
-    values = lines.selectExpr("source_year", *(f"string(`{column.name}`)" for column in columns))
-    return values.unpivot("source_year", None, "column_name", "value").withColumns(
-        {"table_name": F.lit(dataset.table), "is_text": F.col("column_name").isin(texts)}
-    )
-
-
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rows, nulls, missing tokens and different values for every column and source year.
-
-    Equal values are counted together first, so each different value is examined only once.
-    """
-    group = ["table_name", "source_year", "column_name"]
-    value = F.col("value")
-    is_token = is_missing_token(value)
-
-    def lines_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    cells = stack(_cells(read_lines(spark, data_dir, dataset), dataset) for dataset in DATASETS)
+    cells = ", ".join(f"string(`{column.name}`)" for column in columns)
+    position = F.col("position")
+    name = F.lit([column.name for column in columns])[position]
+    is_text = F.lit([isinstance(column.dataType, StringType) for column in columns])[position]
     return (
-        cells.groupBy(*group, "is_text", "value")
+        lines.selectExpr("source_year", f"posexplode(array({cells})) AS (position, value)")
+        .groupBy("source_year", "position", "value")
         .count()
-        .groupBy(*group)
+        .withColumn("is_token", is_missing_token(F.col("value")))
+        .groupBy(F.lit(dataset.table).alias("table_name"), "source_year", name.alias("column_name"))
         .agg(
             F.sum("count").alias("row_count"),
-            lines_where(value.isNull()).alias("null_count"),
-            lines_where(is_token).alias("token_count"),
-            F.count_if(~is_token).alias("distinct_count"),
-            F.max(F.when(F.col("is_text") & ~is_token, F.length(value))).alias("max_length"),
+            sum_where("count", F.isnull("value")).alias("null_count"),
+            sum_where("count", F.col("is_token")).alias("token_count"),
+            F.count_if(~F.col("is_token")).alias("distinct_count"),
+            F.max(F.when(is_text & ~F.col("is_token"), F.length("value"))).alias("max_length"),
         )
     )
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count rows, nulls, missing tokens and different values for every column and source year."""
+    return stack(_profile(read_lines(spark, data_dir, dataset), dataset) for dataset in DATASETS)

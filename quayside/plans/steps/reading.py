@@ -20,6 +20,7 @@ from quayside.plans.intake.links import (
     FILE_TABLE_PATH,
     expected_archives,
     read_feeds,
+    read_portal_pages,
 )
 from quayside.schemas import CARGO, DATASETS, Dataset
 from quayside.sources.archives import unpack_bytes
@@ -32,7 +33,7 @@ from quayside.years import LOAD_YEARS, Years
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every href on the download pages, inside the file table or not."""
-    return all_links(read_table(spark, data_dir, "portal_pages"), ["page_id", "feed_id"])
+    return all_links(read_portal_pages(spark, data_dir), ["page_id", "feed_id"])
 
 
 def extract_links_scoped(
@@ -40,7 +41,7 @@ def extract_links_scoped(
 ) -> DataFrame:
     """The hrefs in the body of the table under one element of the download pages."""
     hrefs = hrefs_under(F.col("html"), element_id, FILE_TABLE_PATH)
-    return explode_links(read_table(spark, data_dir, "portal_pages"), hrefs, ["page_id", "feed_id"])
+    return explode_links(read_portal_pages(spark, data_dir), hrefs, ["page_id", "feed_id"])
 
 
 def strip_leading_dots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from quayside.sources.tables import read_typed
 
 
 def _calls(spark: SparkSession, data_dir: str, *places: str, **moments: str) -> DataFrame:
-    """The corrected berthings that have all of ``places``, with date columns read as ``moments``."""
+    """The corrected berthings that have all of ``places``, with dates read as ``moments``."""
     parsed = [to_moment(F.col(column)).alias(name) for name, column in moments.items()]
     latest = latest_lines(read_typed(spark, data_dir, BERTHINGS), BERTHINGS, *places, *parsed)
     return latest.dropna(subset=list(places))

@@ -63,7 +63,9 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_busiest_routes(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+def approx_busiest_routes(
+    spark: SparkSession, data_dir: str, min_share: float = 0.002
+) -> DataFrame:
     """The routes that carry at least ``min_share`` of all cargo lines.
 
     A frequent-items summary of ``2 / min_share`` counters names the candidates and cannot miss such

@@ -30,7 +30,7 @@ def port_rank(
 
 
 def port_reach(spark: SparkSession, data_dir: str, state: str = DEFAULT_STATE) -> DataFrame:
-    """Every place that cargo from a state's ports can reach, in how few legs and from which port."""
+    """Every place that cargo from a state's ports can reach, in how few legs and from where."""
     in_state = read_typed(spark, data_dir, BERTHINGS).where(F.lower("sguf") == state.lower())
     ports = in_state.select(F.col("cdporto").alias("node")).dropna()
     routes = _shipments(spark, data_dir).select("source", "target").distinct()

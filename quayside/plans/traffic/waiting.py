@@ -43,7 +43,9 @@ def waiting_outliers(
     return join_summary(waits, large_enough, group).where(F.col(WAITING) > limit)
 
 
-def rolling_waiting_time(spark: SparkSession, data_dir: str, years: Years = LOAD_YEARS) -> DataFrame:
+def rolling_waiting_time(
+    spark: SparkSession, data_dir: str, years: Years = LOAD_YEARS
+) -> DataFrame:
     """Each port's berthings per day, with their count and mean wait over the trailing 30 days.
 
     The window runs over daily totals, so a busy port costs no more than a quiet one.
@@ -59,11 +61,13 @@ def rolling_waiting_time(spark: SparkSession, data_dir: str, years: Years = LOAD
         )
         .dropna(subset=["cdporto", "berthing_day"])
     )
-    trailing = Window.partitionBy("cdporto").orderBy(F.unix_date("berthing_day")).rangeBetween(-29, 0)
+    by_day = Window.partitionBy("cdporto").orderBy(F.unix_date("berthing_day"))
+    trailing = by_day.rangeBetween(-29, 0)
+    mean_wait = ratio(F.sum("hours").over(trailing), F.sum("timed").over(trailing))
     return daily.select(
         "cdporto",
         "berthing_day",
         "berthings",
         F.sum("berthings").over(trailing).alias("berthings_30d"),
-        ratio(F.sum("hours").over(trailing), F.sum("timed").over(trailing)).alias("mean_waiting_30d"),
+        mean_wait.alias("mean_waiting_30d"),
     )

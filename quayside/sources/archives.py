@@ -1,7 +1,7 @@
 """Open fetched files inside tasks.
 
 Spark has no ZIP reader, so this is the one step of the file intake that runs in Python. Members are
-streamed out in small pieces: none is held whole, and later steps spread a large one over many tasks.
+streamed out in small pieces: none is held whole, and later steps spread a large one over tasks.
 """
 
 from __future__ import annotations

@@ -41,7 +41,7 @@ def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_downloads(spark: SparkSession, folder: str, feed_id: int) -> DataFrame:
-    """A folder of downloaded files as one feed's fetches, a newer file counting as a later fetch."""
+    """A folder of downloaded files as one feed's fetches. A newer file is a later fetch."""
     # Seconds in the high bits order the files; a hash of the name tells those of one second apart.
     file_id = F.shiftleft(F.unix_seconds("modificationTime"), 30) + F.pmod(
         F.xxhash64("path"), 1 << 30
@@ -64,7 +64,7 @@ def deliveries(fetches: DataFrame) -> DataFrame:
 def yearly_blocks(
     delivered: DataFrame, datasets: Sequence[Dataset] = DATASETS, years: Years | None = None
 ) -> DataFrame:
-    """Record blocks of every edition of the yearly files, known by member name, not archive name."""
+    """Record blocks of every edition of the yearly files, which are known by member name."""
     year = "|".join(f"{year:04}" for year in years) if years else "[0-9]{4}"
     pattern = rf"({year})({'|'.join(dataset.name for dataset in datasets)})\.txt"
     return unpack_records(delivered, pattern).withColumns(
@@ -97,7 +97,7 @@ class Folders:
         eligible: Column | None = None,
     ) -> Folders:
         """Unpack deliveries. Only editions that are ``eligible`` compete to be the current one."""
-        blocks = materialize(yearly_blocks(delivered, datasets, years))
+        blocks = materialize(yearly_blocks(delivered, datasets, years), by="dataset")
         competing = blocks if eligible is None else blocks.where(eligible)
         return cls(materialize(current_editions(competing)), blocks)
 

@@ -77,7 +77,7 @@ def read_records(spark: SparkSession, folder: str, dataset: Dataset, years: Year
     lines, seen = materialize_measuring(
         scans.withColumn("line", F.monotonically_increasing_id()), unpaired=F.sum("unpaired")
     )
-    whole = _join_broken_lines(lines) if seen["unpaired"] else lines
+    whole = materialize(_join_broken_lines(lines)) if seen["unpaired"] else lines
     text = F.col("text")
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return whole.where(~text.isin("", "\r")).select(*_FILE, *_PLACE, record.alias("record"))

@@ -34,8 +34,8 @@ def _deliver(rows: DataFrame, folder: str, after: int | None, until: int | None)
 def backfill(job: StreamJob, data_dir: str, periods: int = DEFAULT_PERIODS) -> int:
     """Feed the job its tables from ``data_dir`` in consecutive periods of about equal size.
 
-    The job is started for each period and stops at its end, so each run resumes from saved progress.
-    Returns the number of the last batch.
+    The job is started for each period and stops at its end, so each run resumes from saved
+    progress. Returns the number of the last batch.
     """
     spark = job.spark
     if exists(spark, job.progress):

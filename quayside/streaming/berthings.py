@@ -56,9 +56,9 @@ class BerthingFactStream(StreamJob):
         # Lines also match on a span of twice the wait, which spreads a busy id over partitions.
         wait = self.wait_days * SECONDS_PER_DAY
         second = epoch_seconds(F.col("received_at"))
-        own, earliest, latest = (F.floor((second + by) / (2 * wait + 1)) for by in (0, -wait, wait))
+        own, first, last = (F.floor((second + by) / (2 * wait + 1)) for by in (0, -wait, wait))
         berthings = self._side(BERTHINGS, "berthing", F.array(own), *_BERTHING_COLUMNS)
-        durations = self._side(DURATIONS, "times", F.sequence(earliest, latest), *DURATIONS.measures)
+        durations = self._side(DURATIONS, "times", F.sequence(first, last), *DURATIONS.measures)
         # The clocks bound the state. They follow the session's zone, so they get a day of slack.
         reach = f"INTERVAL {self.wait_days + 1} DAYS"
         return (

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.operators.groups import last_per_key
-from quayside.operators.joins import stack
+from quayside.operators.joins import stack, with_key_in
 from quayside.plans.facts.cargo import (
     CARGO_ID,
     CARGO_KEY,
@@ -16,10 +15,11 @@ from quayside.plans.facts.cargo import (
     containerised,
 )
 from quayside.schemas import BERTHINGS, CARGO, CARGO_FACT, ITEMS
+from quayside.sinks.store import BY_YEAR, source_years
 from quayside.sources.tables import read_typed, typed
 from quayside.streaming.backfill import DEFAULT_PERIODS, backfill
 from quayside.streaming.job import BatchTable, StreamJob
-from quayside.workspace import output_folder, run_together
+from quayside.workspace import output_folder
 from quayside.years import LOAD_YEARS, Years
 
 
@@ -74,33 +74,42 @@ class CargoFactStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         cargo, items = (typed(self.source(d.table), d).where(years.holds()) for d in (CARGO, ITEMS))
-        self.lines = stack([cargo, items.withColumn("is_item", F.lit(True))])
-        self.berthings = berthings
-        self.cargo = BatchTable(spark, f"{folder}/{CARGO.table}", cargo.schema)
-        self.items = BatchTable(spark, f"{folder}/{ITEMS.table}", items.schema)
-        schema = self._fact_rows(self.cargo.read().drop("batch")).schema
-        self.versions = BatchTable(spark, f"{folder}/{CARGO_FACT}", schema)
-
-    def _fact_rows(self, cargo: DataFrame) -> DataFrame:
-        return build_cargo_fact_part(CargoLines(cargo, self.items.read(), self.berthings))
+        self.cargo_columns, self.berthings = cargo.columns, berthings
+        self.arrivals = stack(
+            [cargo.withColumn("is_item", F.lit(False)), items.withColumn("is_item", F.lit(True))]
+        )
+        self.lines = BatchTable(
+            spark, f"{folder}/lines", self.arrivals.schema, ["is_item", *BY_YEAR]
+        )
+        schema = self._new_versions(batch=0, years=[]).schema
+        self.versions = BatchTable(spark, f"{folder}/{CARGO_FACT}", schema, ["is_update"])
+
+    def _new_versions(self, batch: int, years: list[int]) -> DataFrame:
+        """The fact rows of a batch's own records, and of earlier ones for which it has items."""
+        history = self.lines.read().where(F.col("source_year").isin(years))
+        cargo, items = history.where("NOT is_item"), history.where("is_item")
+        is_new, is_earlier = F.col("batch") == batch, F.col("batch") < batch
+        containers = cargo.where(is_earlier & containerised())
+        refilled = with_key_in(containers, items.where(is_new), CARGO_ID)
+        touched = stack([cargo.where(is_new), refilled]).select(
+            *self.cargo_columns, is_earlier.alias("is_update")
+        )
+        return build_cargo_fact_part(CargoLines(touched, items, self.berthings))
 
     def upsert(self, lines: DataFrame, batch: int) -> None:
-        """Store a batch's lines, and rebuild its new records and the old ones that gained items."""
-        run_together(
-            self.spark,
-            lambda: self.cargo.write(lines.where("is_item IS NULL"), batch),
-            lambda: self.items.write(lines.where("is_item"), batch),
-        )
-        earlier = self.cargo.read().where((F.col("batch") < batch) & containerised()).drop("batch")
-        refilled = earlier.join(self.items.read_batch(batch), list(CARGO_ID), "left_semi")
-        touched = stack([self.cargo.read_batch(batch), refilled])
-        self.versions.write(self._fact_rows(touched), batch)
+        """Store a batch's lines and the fact rows that they add or change."""
+        self.lines.write(lines, batch)
+        years = source_years(self.lines.read_batch(batch))
+        self.versions.write(self._new_versions(batch, years), batch)
 
     def writer(self) -> DataStreamWriter:
-        return self.lines.writeStream.foreachBatch(self.upsert)
+        return self.arrivals.writeStream.foreachBatch(self.upsert)
 
     def result(self) -> DataFrame:
-        return last_per_key(self.versions.read(), CARGO_KEY, ["batch"]).drop("batch")
+        versions = self.versions.read()
+        updates = versions.where("is_update").groupBy(*CARGO_KEY).agg(F.max("batch").alias("last"))
+        compared = versions.join(updates, list(CARGO_KEY), "left")
+        return compared.where("last IS NULL OR batch = last").drop("is_update", "batch", "last")
 
 
 def stream_cargo_fact(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,10 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the keys costs a lookup for each write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        # No job emits rows on a watermark alone, and the next batch with data evicts old state.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
@@ -73,23 +77,28 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> list[int]:
-        """Process whatever has arrived since the last run, stop, and return the batches' numbers."""
+        """Process whatever has arrived since the last run, stop, and return the batch numbers."""
         query = self.start(availableNow=True)
         query.awaitTermination()
         return [step.batchId for step in query.recentProgress if "addBatch" in step.durationMs]
 
 
 class BatchTable:
-    """A table with one partition per micro-batch. Writing a batch again replaces its rows."""
+    """A table partitioned by micro-batch and then ``by`` any further columns.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
-        self.spark, self.path = spark, path
+    Writing a batch again replaces its rows, so a replay after a crash doubles nothing.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, by: Sequence[str] = ()
+    ) -> None:
+        self.spark, self.path, self.by = spark, path, by
         self.columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of one batch."""
         labelled = rows.select(*self.columns.names, F.lit(batch).alias("batch"))
-        write_partitions(labelled, self.path, ["batch"])
+        write_partitions(labelled, self.path, ["batch", *self.by])
 
     def read(self) -> DataFrame:
         """The rows of all batches, with their ``batch`` number."""

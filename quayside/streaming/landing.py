@@ -30,8 +30,8 @@ def _staged_schema(dataset: Dataset) -> str:
 class LandingIntakeStream(StreamJob):
     """Unpacks each batch of fetches into one staged table of typed lines per dataset.
 
-    Lines keep the ``file_id`` they came with, and only each file's greatest counts. So a new edition
-    replaces an old one in whichever order they land, and nothing has to be rewritten. The tables'
+    Lines keep the ``file_id`` they came with, and only each file's greatest counts. So a new
+    edition replaces an old one in whichever order they land, and nothing is rewritten. The tables'
     schemas stay fixed: undeclared columns are kept together as JSON.
     """
 
@@ -96,7 +96,7 @@ class LandingIntakeStream(StreamJob):
 def stream_landing_intake(
     spark: SparkSession, data_dir: str, output: str | None = None, periods: int = DEFAULT_PERIODS
 ) -> DataFrame:
-    """Stage the yearly files as fetches land, and count each current file's good and bad records."""
+    """Stage the yearly files as fetches land, and count each one's good and bad records."""
     job = LandingIntakeStream(spark, output_folder(spark, output))
     backfill(job, data_dir, periods)
     return job.result()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.calendar import days, to_moment
-from quayside.operators.joins import join_summary, stack
+from quayside.operators.joins import join_summary, stack, with_key_in
 from quayside.plans.facts.berthing import BERTHING_ID
 from quayside.schemas import BERTHINGS, DURATIONS
 from quayside.sources.tables import typed
@@ -24,7 +24,7 @@ _COUNTS = ("berthings", "vessels", "late_lines")
 
 
 def _stream_time(lines: DataFrame) -> Column:
-    """The latest receipt in a batch, as a constant. Lines come in order, so all before it are in."""
+    """The latest receipt in a batch. Lines come in order, so all before it are in."""
     latest = lines.agg(F.max("received_at").cast("string")).first()[0]
     return F.lit(latest).cast("timestamp_ntz")
 
@@ -59,12 +59,10 @@ class OverdueDurationsStream(StreamJob):
         self.receipts.write(lines.where("due_at IS NULL").groupBy(*BERTHING_ID).agg(first), batch)
         new = lines.dropna(subset="due_at").drop("received_at")
         open_lines = stack([self.waiting.read_batch(batch - 1), new])
-        receipts = self.receipts.read().join(open_lines, list(BERTHING_ID), "left_semi")
-        unanswered = materialize(
-            join_summary(
-                open_lines, receipts.groupBy(*BERTHING_ID).agg(first), BERTHING_ID, "left"
-            ).where("received_at IS NULL OR received_at > due_at")
-        )
+        receipts = with_key_in(self.receipts.read(), open_lines, BERTHING_ID)
+        earliest = receipts.groupBy(*BERTHING_ID).agg(first)
+        matched = join_summary(open_lines, earliest, BERTHING_ID, "left")
+        unanswered = materialize(matched.where("received_at IS NULL OR received_at > due_at"))
         passed = F.coalesce(F.col("due_at") < _stream_time(lines), F.lit(False))
         run_together(
             self.spark,

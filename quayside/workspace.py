@@ -69,15 +69,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a new intermediate table and return a scan of it.
+def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new intermediate table, partitioned ``by`` a column if given.
 
     This cuts the lineage and gives the optimizer the true size. The table lasts as long as the
     application.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=by)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)

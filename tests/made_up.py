@@ -1,4 +1,4 @@
-"""Awkward rows for every table. All of it, the damaged text and files too, is made up for testing."""
+"""Awkward rows for every table. All of it, the damaged text and files too, is made up."""
 
 import random
 from datetime import datetime, timedelta
@@ -12,7 +12,8 @@ NUMBERS = [
     *("0,00000000005", "-0,00000000005", "3,123456789049", "987654321012,0000000001"),
     *("2.418,7", "18,5 t", " ", "-", "1e30", "١٢", "1\n", "NA", "", None),
 ]
-MONTHS = ["1", "2", "3", "03", "10", "12", "mar", "Mar", "DEZ", "13", "0", "007", " 3", "?", "", None]
+MONTHS = ["1", "2", "3", "03", "10", "12", "mar", "Mar", "DEZ", "13", "0", "007", " 3", "?"]
+MONTHS += ["", None]
 STATES = ["CE", "CE", "ce", " CE", "BA", "PE", "SP", "P_", "P\\", " ", "N/A", None]
 REGIONS = ["Nordeste", "Nordeste", "NORDESTE", " Nordeste", "Sudeste", "Norte", "null", None]
 PACKAGING = ["Conteinerizada"] * 5 + ["conteinerizada", "Conteinerizada ", "Solta", "NA", None]
@@ -117,7 +118,7 @@ def yearly_text(rng, dataset, size=25):
 
 
 def download_page(hrefs):
-    cells = "".join(f'<tr><td>file<td><span><A title="a > b" HREF="{href}">get</a>' for href in hrefs)
+    cells = "".join(map('<tr><td>file<td><span><A title="a > b" HREF="{}">get</a>'.format, hrefs))
     return (
         '<p><a href="../home.html">home</a><div id="lista_arquivosea"><p>Files'
         f"<table><thead><tr><th><a href=?sort>name</a><tbody>{cells}"
@@ -143,7 +144,8 @@ def _feed_files(rng, flaw):
             else:
                 older = yearly_text(rng, dataset, 3)
                 yield year, archive, 200, zipped((path, older))
-                extras = [("old/", b""), (f"old/{path}", older), ("../up.txt", b"a\n"), ("nil", b"")]
+                extras = [("old/", b""), (f"old/{path}", older)]
+                extras += [("../up.txt", b"a\n"), ("nil", b"")]
                 yield year, f"{archive}?v=2", 200, zipped((path, older), *extras, (path, text))
                 yield year, archive, rng.choice([200, 503]), rng.choice([None, b"", b"busy"])
     if flaw is None:
@@ -183,8 +185,10 @@ PAGES = [
     "",
     "<A HREF='../../a'>x<a href=b/c>y<a\nhref = \" d \"><a href=\"\"><a href><a name=top>",
     '<a title="href=no" data-href="no" href="?a=1&amp;b=&#233;&eacute;" href="second">',
-    '<!-- <a href="no"> --><script>"<a href=\'no\'>"</script><STYLE><a href=no></style><a href=yes>',
-    '<img alt="<a href=no>"><abbr href=no><area href=no>1 < 2 <a href="it\'s"/><a hreflang=pt href=x>',
+    '<!-- <a href="no"> --><script>"<a href=\'no\'>"</script>'
+    "<STYLE><a href=no></style><a href=yes>",
+    '<img alt="<a href=no>"><abbr href=no><area href=no>'
+    '1 < 2 <a href="it\'s"/><a hreflang=pt href=x>',
     "<p>" + "filler " * 20_000 + '<a href="last">',
 ]
 
@@ -205,5 +209,7 @@ def odd_rows(seed=7):
         **{d.table: _yearly_rows(rng, d, size) for d, size in zip(DATASETS, sizes)},
         **_feeds(rng),
         "pages": [{"page_id": 10**6 + number, "html": html} for number, html in enumerate(PAGES)],
-        "report_scopes": [dict(zip(("localizacao", "sguf_like", "regiao_like"), s)) for s in SCOPES],
+        "report_scopes": [
+            dict(zip(("localizacao", "sguf_like", "regiao_like"), scope)) for scope in SCOPES
+        ],
     }

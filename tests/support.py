@@ -37,7 +37,7 @@ _ARROW_TYPES = {
 
 
 def arrow_table(name, rows):
-    """Rows as a table of that name. Lines get a ``seq``, a year and a receipt unless they have one."""
+    """Rows as a table of that name. Lines get a default ``seq``, year and receipt."""
     columns = (column.split() for column in TABLE_SCHEMAS[name].split(", "))
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
     intake = {"source_year": 2018, "received_at": datetime(2018, 6, 1)}

@@ -43,7 +43,8 @@ def test_weight_quantiles(spark, data_dir):
     assert len(found) == len(groups)
     for row in found:
         weights = sorted(groups[row.source_year, row.natureza])
-        assert (row.row_count, row.lightest, row.heaviest) == (len(weights), weights[0], weights[-1])
+        assert row.row_count == len(weights)
+        assert (row.lightest, row.heaviest) == (weights[0], weights[-1])
         slack = 0.001 * len(weights) + 1
         for share, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             first, last = bisect_left(weights, value) + 1, bisect_right(weights, value)

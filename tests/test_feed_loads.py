@@ -67,7 +67,7 @@ def test_report_from_files(spark, odd_dir, site):
 
 def test_portal_load(spark, odd_dir, site, output):
     expected = [row for feed_id in site.feed_ids("portal") for row in site.portal_load(feed_id)]
-    assert_same_rows(portal.portal_load(spark, odd_dir, output), expected)
+    assert_same_rows(portal.portal_load(spark, odd_dir, output, published_headers=True), expected)
     assert {row["status"] for row in expected} == {"loaded", "missing_file", "skipped"}
 
     for name, counted in (("fato_atracacao", "berthing_rows"), ("fato_carga", "cargo_rows")):
@@ -76,6 +76,7 @@ def test_portal_load(spark, odd_dir, site, output):
             with path.open(newline="", encoding="utf-8") as text:
                 for row in csv.DictReader(text):
                     assert next(iter(row)) == "row_index"
+                    assert row["IDAtracacao"]
                     indexes[int(row["feed_id"]), int(row["source_year"])].append(row["row_index"])
         for row in expected:
             written = indexes[row["feed_id"], row["source_year"]]
@@ -106,8 +107,8 @@ def test_checked_portal_load_reaches_every_outcome_and_audits_it(spark, odd_dir,
 def test_checked_list_load_appends_on_each_run(spark, odd_dir, site, output):
     expected = [site.checked_load(feed_id, [2019]) for feed_id in site.feed_ids("list")]
     assert_same_rows(checked.checked_list_load(spark, odd_dir, output), expected)
-    own_list = f"{odd_dir}/link_lists.parquet"
-    assert_same_rows(checked.checked_list_load(spark, odd_dir, output, link_list=own_list), expected)
+    urls = f"{odd_dir}/link_lists.parquet"
+    assert_same_rows(checked.checked_list_load(spark, odd_dir, output, link_list=urls), expected)
     stored = spark.read.parquet(f"{output}/fato_atracacao")
     assert stored.count() == 2 * sum(feed["berthing_rows"] for feed in expected)
 

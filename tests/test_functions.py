@@ -9,7 +9,13 @@ from quayside.functions import urls
 from quayside.functions.aggregates import ordered_list, repeated_total, strict_sum
 from quayside.functions.calendar import month_number, month_order, seconds_between, to_moment
 from quayside.functions.delimited import split_fields
-from quayside.functions.values import MISSING_TOKENS, is_malformed_number, present, to_number, to_type
+from quayside.functions.values import (
+    MISSING_TOKENS,
+    is_malformed_number,
+    present,
+    to_number,
+    to_type,
+)
 
 
 def applied(spark, function, texts):
@@ -37,8 +43,8 @@ def test_numbers(spark):
 
 
 def test_malformed_numbers_differ_from_missing_ones(spark):
-    malformed = ["1.234,5", "abc", " ", ".", "1e", "1 0", "\t1", "1\n", "١", "Infinity", "1d", "1e18"]
-    malformed += ["999999999999999999,99999999995", "1e999999999999", " NA"]
+    malformed = ["1.234,5", "abc", " ", ".", "1e", "1 0", "\t1", "1\n", "١", "Infinity", "1d"]
+    malformed += ["1e18", "999999999999999999,99999999995", "1e999999999999", " NA"]
     found = applied(spark, is_malformed_number, [*malformed, *MISSING_TOKENS, None])
     assert [text for text, bad in found.items() if bad] == malformed
 
@@ -112,8 +118,9 @@ def test_urls(spark):
 
 def test_lists_keep_order_and_nulls_and_sums_need_every_value(spark):
     rows = [(1, 3, "a", 1), (1, 1, "b", 2), (1, 2, None, 3), (1, 4, "b", 4), (2, 1, "c", None)]
-    frame = spark.createDataFrame([*rows, (2, 2, "d", 5)], "id int, seq int, code string, weight int")
-    totals = frame.repartition(3).groupBy("id").agg(ordered_list("code", "seq"), strict_sum("weight"))
+    rows.append((2, 2, "d", 5))
+    frame = spark.createDataFrame(rows, "id int, seq int, code string, weight int").repartition(3)
+    totals = frame.groupBy("id").agg(ordered_list("code", "seq"), strict_sum("weight"))
     assert sorted(totals.collect()) == [(1, ["b", None, "a", "b"], 10), (2, ["c", "d"], None)]
 
 

@@ -95,7 +95,8 @@ def test_link_changes(spark, odd_dir, site):
     for key, series in captures.items():
         for (earlier, before), (page_id, after) in pairwise(series):
             for url in before ^ after:
-                expected.append((page_id, url, *key, earlier, "added" if url in after else "removed"))
+                change = "added" if url in after else "removed"
+                expected.append((page_id, url, *key, earlier, change))
     columns = "page_id url feed_id source_year previous_page_id change"
     assert_same_rows(links.link_changes(spark, odd_dir), named(columns, expected))
 
@@ -130,8 +131,10 @@ def test_one_corrupt_member_makes_the_whole_archive_unreadable(spark, tmp_path):
 
 
 def test_landing_unpack_stores_the_winning_bytes_and_can_be_rerun(spark, odd_dir, site, output):
-    copies = Counter((f["feed_id"], p) for f in site.fetches for p, _ in bruteforce.members(f) or [])
-    winners = {(feed, p): found for feed, paths in site.folders.items() for p, found in paths.items()}
+    copies = Counter(
+        (f["feed_id"], path) for f in site.fetches for path, _ in bruteforce.members(f) or []
+    )
+    winners = {(feed, path): paths[path] for feed, paths in site.folders.items() for path in paths}
     expected = [
         (*key, file_id, len(data), hashlib.sha256(data).hexdigest(), copies[key])
         for key, (file_id, data) in winners.items()

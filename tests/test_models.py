@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from quayside.plans.facts.berthing import AT_BERTH, WAITING
 from quayside.plans.models import predictions
 from quayside.plans.models.forecast import berthing_forecast
 from quayside.plans.models.segments import LEVELS, berth_segments
@@ -10,8 +11,8 @@ from quayside.statements import statement
 from tests.support import assert_same_rows, read_rows, rows_of, run_sql, settings, write_tables
 
 MODELS = {
-    "waiting_time_model": (predictions.waiting_time_model, "berthing_fact", "tesperaatracacao", 0.6),
-    "berth_time_model": (predictions.berth_time_model, "berthing_fact", "tatracado", 0.6),
+    "waiting_time_model": (predictions.waiting_time_model, "berthing_fact", WAITING, 0.6),
+    "berth_time_model": (predictions.berth_time_model, "berthing_fact", AT_BERTH, 0.6),
     "net_weight_model": (predictions.net_weight_imputation, "cargo_fact", "peso_liquido", 0.2),
 }
 
@@ -66,7 +67,7 @@ def test_predictions_ignore_held_out_labels_and_row_order(spark, odd_dir, tmp_pa
 
 def test_the_forecast_beats_the_mean_month(spark, large_sample_dir):
     months = berthing_forecast(spark, large_sample_dir).toPandas()
-    error, baseline = ((months[name] - months.actual).abs().sum() for name in ("forecast", "baseline"))
+    error, baseline = months[["forecast", "baseline"]].sub(months.actual, axis=0).abs().sum()
     assert error <= 0.4 * baseline
 
 

@@ -13,9 +13,15 @@ from quayside.operators import baskets, sampling
 from quayside.operators.communities import find_communities
 from quayside.operators.graphs import connected_components, nearest_start, page_rank
 from quayside.operators.joins import match_lines
-from quayside.operators.ordering import following, over_blocks, previous, running_total
+from quayside.operators.ordering import (
+    following,
+    over_blocks,
+    previous,
+    running_total,
+    with_row_index,
+)
 from quayside.operators.quantiles import exact_percentiles
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 
 def test_matched_lines_multiply_skip_null_keys_and_mark_clashes(spark):
@@ -48,6 +54,17 @@ def test_blocks_give_what_a_plain_window_gives(spark, block_size):
     assert_same_rows(blocked, rows_of(expected))
 
 
+def test_row_indexes_run_on_across_partitions_and_restart_per_group(spark):
+    rng = random.Random(2)
+    rows = [(rng.choice("aaab"), rng.choice([7, rng.getrandbits(62)]), n) for n in range(500)]
+    frame = spark.createDataFrame(rows, "key string, first bigint, second int")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        indexed = with_row_index(frame, ["key"], ["first", "second"])
+    groups = [sorted(row for row in rows if row[0] == key) for key in "ab"]
+    expected = [(index, *row) for group in groups for index, row in enumerate(group)]
+    assert sorted(indexed.collect()) == sorted(expected)
+
+
 def test_percentiles_are_exact(spark):
     rng = random.Random(1)
     groups = {
@@ -61,7 +78,7 @@ def test_percentiles_are_exact(spark):
     frame = spark.createDataFrame(rows, "key string, value double")
     expected = [
         {"key": key, "count": len(values)}
-        | {name: sorted(values)[math.ceil(len(values) * p / 100) - 1] for name, p in percents.items()}
+        | {n: sorted(values)[math.ceil(len(values) * p / 100) - 1] for n, p in percents.items()}
         for key, values in groups.items()
     ]
     assert_same_rows(exact_percentiles(frame, ["key"], "value", percents), expected)
@@ -143,7 +160,7 @@ def test_pairs_stay_exact_with_wide_baskets(packed, monkeypatch, minimum):
 
 def test_itemsets_meet_the_greater_of_both_thresholds(packed):
     sets, contents = packed
-    counts = Counter(part for found in sets for size in (2, 3, 4) for part in combinations(found, size))
+    counts = Counter(part for found in sets for k in (2, 3, 4) for part in combinations(found, k))
     itemsets = baskets.frequent_itemsets(contents, ["basket"], 5, one_in=30, max_size=4).collect()
     found = {tuple(itemset.codes): itemset.baskets for itemset in itemsets}
     assert found == {part: count for part, count in counts.items() if count >= len(sets) / 30}

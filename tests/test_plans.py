@@ -15,6 +15,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 

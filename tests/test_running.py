@@ -19,9 +19,8 @@ def test_the_command_line_runs_a_report_with_its_own_scopes(spark, sample_dir, o
 
 
 def test_options_are_read_by_their_types():
-    parsed = build_parser().parse_args(
-        ["open_schema_scan", "data", "--dataset", "Carga", "--years", "2016-2020", "--show", "origem"]
-    )
+    command = "open_schema_scan data --dataset Carga --years 2016-2020 --show origem"
+    parsed = build_parser().parse_args(command.split())
     assert (parsed.dataset, parsed.years, parsed.show) == (CARGO, Years(2016, 2020), ["origem"])
     with pytest.raises(SystemExit):
         build_parser().parse_args(["cargo_fact", "data", "--years", "2019-2017"])

@@ -17,7 +17,9 @@ from quayside.years import LOAD_YEARS, YEAR_END_CUTOFF, Years
 from tests.support import arrow_table, assert_matches_sql, data_files, write_tables
 
 
-def test_an_empty_fact_is_flagged_and_leaves_the_store_alone(spark, odd_dir, empty_dir, output, caplog):
+def test_an_empty_fact_is_flagged_and_leaves_the_store_alone(
+    spark, odd_dir, empty_dir, output, caplog
+):
     berthing_fact(spark, odd_dir, output)
     before = data_files(output)
     berthing_fact(spark, empty_dir, output)

@@ -15,7 +15,7 @@ from quayside.streaming.cargo import CargoDedupStream, CargoFactStream
 from quayside.streaming.landing import LandingIntakeStream, stream_landing_intake
 from quayside.streaming.monitoring import DailyActivityStream, OverdueDurationsStream
 from tests import bruteforce
-from tests.support import arrow_table, assert_same_rows, write_tables, zipped
+from tests.support import arrow_table, assert_same_rows, settings, write_tables, zipped
 
 
 def day(number):
@@ -54,8 +54,10 @@ def test_the_join_forgets_lines_that_can_no_longer_match(spark, output):
 
     job = BerthingFactStream(spark, output)
     deliver(job, atracacao=lines(0, 1), tempos_atracacao=lines(2))
-    drop_off(job, atracacao=lines(200), tempos_atracacao=lines(31, 300))
-    query = job.start(availableNow=True)
+    deliver(job, atracacao=lines(200), tempos_atracacao=lines(31, 300))
+    drop_off(job, atracacao=[])
+    with settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        query = job.start(availableNow=True)
     query.awaitTermination()
     assert sorted(job.result()["berthing_seq", "times_seq"].collect()) == [(0, 2), (1, 2), (1, 31)]
     state = query.lastProgress.stateOperators[0]
@@ -135,7 +137,8 @@ def test_a_newer_edition_wins_even_if_it_lands_first(spark, output):
 
     job = LandingIntakeStream(spark, output)
     deliver(job, landing_files=[fetch(5, zipped(("2018Carga.txt", "IDCarga;Nota\n7;x\n8;y;z")))])
-    deliver(job, landing_files=[fetch(4, zipped(("2018Carga.txt", "IDCarga\n1\n2"))), fetch(6, b"")])
+    older = zipped(("2018Carga.txt", "IDCarga\n1\n2"))
+    deliver(job, landing_files=[fetch(4, older), fetch(6, b"")])
     replay(job, 1)
     assert job.result().collect() == [(1, 2018, "Carga", 5, 1, 1)]
     staged = job.staged(CARGO)["idcarga", "other_columns"]
@@ -149,7 +152,8 @@ def test_landing_intake_counts_the_records_of_every_current_file(spark, odd_dir,
         header, *widths = [len(bruteforce.fields(record)) for record in records] or [0]
         rejected = sum(width > header for width in widths)
         edition = {"feed_id": feed_id, "source_year": year, "dataset": dataset, "file_id": file_id}
-        expected.append({**edition, "staged_rows": len(widths) - rejected, "rejected_rows": rejected})
+        counts = {"staged_rows": len(widths) - rejected, "rejected_rows": rejected}
+        expected.append(edition | counts)
     assert_same_rows(stream_landing_intake(spark, odd_dir), expected)
 
 

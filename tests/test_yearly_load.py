@@ -17,8 +17,12 @@ from tests.support import data_files, rows_of, settings, zipped
 CARGO_HEADER = "IDCarga;IDAtracacao;CDMercadoria;Carga Geral Acondicionamento;VLPesoCargaBruta"
 ITEM_HEADER = "IDCarga;CDMercadoriaConteinerizada;VLPesoCargaConteinerizada"
 
+# Made up for the test. The 2017 files reuse ids and have their own column order.
 FILES = {
-    "2017Atracacao.txt": ["IDAtracacao;Mes;Ano;SGUF;Região Geográfica;Cais", "1;12;2017;CE;Nordeste;7"],
+    "2017Atracacao.txt": [
+        "IDAtracacao;Mes;Ano;SGUF;Região Geográfica;Cais",
+        "1;12;2017;CE;Nordeste;7",
+    ],
     "2017TemposAtracacao.txt": ["IDAtracacao;TEsperaAtracacao;TAtracado", "1;5,0;5,0"],
     "2017Carga.txt": [CARGO_HEADER, "10;1;C001;Conteinerizada;2,5"],
     "2017Carga_Conteinerizada.txt": [ITEM_HEADER, "10;D400;2,0"],
@@ -34,7 +38,8 @@ FILES = {
     ],
     "2018TemposAtracacao.txt": [
         "IDAtracacao;TEsperaAtracacao;TAtracado",
-        *("1;1,5;10,0", "2;;20,0", "3;4,5;30,0", "4;6,0;40,0", "5;;8,25", "7;2,0;4,0", "99;9,0;9,0"),
+        *("1;1,5;10,0", "2;;20,0", "3;4,5;30,0", "4;6,0;40,0", "5;;8,25", "7;2,0;4,0"),
+        "99;9,0;9,0",
     ],
     "2018Carga.txt": [
         CARGO_HEADER,
@@ -65,7 +70,8 @@ def text_dir(tmp_path):
 
 def assert_worked_example(spark, output):
     cargo = spark.read.parquet(f"{output}/fato_carga")
-    assert sorted(cargo["source_year", "idcarga", "mes", "cdmercadoria", "peso_liquido"].collect()) == [
+    shown = cargo["source_year", "idcarga", "mes", "cdmercadoria", "peso_liquido"]
+    assert sorted(shown.collect()) == [
         (2017, 10, "12", ["D400"], 2),
         (2018, 10, "1", ["B200", "A100", "B200"], 20),
         (2018, 11, "1", ["0901"], Decimal("12.25")),
@@ -124,7 +130,8 @@ def test_a_year_with_only_a_header_does_not_pass(spark, text_dir, output):
 
 
 def test_records_survive_splits_that_fall_inside_quoted_line_feeds(spark, tmp_path):
-    text = made_up.yearly_text(random.Random(5), BERTHINGS, size=300).replace(b"long; " * 100, b"l\n\n")
+    text = made_up.yearly_text(random.Random(5), BERTHINGS, size=300)
+    text = text.replace(b"long; " * 100, b"l\n\n")
     (tmp_path / "2018Atracacao.txt").write_bytes(text)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         lines = read_yearly_text(spark, str(tmp_path), BERTHINGS, Years(2018, 2018))
@@ -137,7 +144,8 @@ def test_records_survive_splits_that_fall_inside_quoted_line_feeds(spark, tmp_pa
 def test_a_series_of_files_is_read_in_name_order_each_by_its_own_header(spark, tmp_path):
     series = tmp_path / "2018Carga_Conteinerizada.txt"
     series.mkdir()
-    (series / "part-2").write_text("\nCDMercadoriaConteinerizada;IDCarga\n" + "c;1\n" * 50 + "x;1;long")
+    reordered = "\nCDMercadoriaConteinerizada;IDCarga\n" + "c;1\n" * 50 + "x;1;long"
+    (series / "part-2").write_text(reordered)
     (series / "part-1").write_text(f"{ITEM_HEADER}\n1;b;2\n1;a\n")
     (series / "part-0").write_text("")
     lines = read_yearly_text(spark, str(tmp_path), ITEMS, Years(2018, 2018)).orderBy("seq")
