@@ -1,8 +1,11 @@
-SELECT DISTINCT localizacao, count(*) AS numero_atracacoes, avg(tesperaatracacao) AS tempo_espera_medio,
-       avg(tatracado) AS tempo_atracado_medio, mes, ano
-FROM berthing_fact
-JOIN (SELECT *, row_number() OVER () AS scope_no FROM report_scopes)
-  ON (sguf_like IS NULL OR sguf ILIKE sguf_like)
- AND (regiao_like IS NULL OR regiao_geografica ILIKE regiao_like)
-WHERE ano BETWEEN 2018 AND 2019
-GROUP BY scope_no, localizacao, ano, mes
+WITH candidates AS (
+    SELECT *, unnest((SELECT list(DISTINCT s) FROM report_scopes s), recursive := true)
+    FROM berthing_fact
+    WHERE ano BETWEEN 2018 AND 2019
+)
+SELECT DISTINCT localizacao, count(*) AS numero_atracacoes,
+       avg(tesperaatracacao) AS tempo_espera_medio, avg(tatracado) AS tempo_atracado_medio, mes, ano
+FROM candidates
+WHERE (sguf_like IS NULL OR sguf ILIKE sguf_like)
+  AND (regiao_like IS NULL OR regiao_geografica ILIKE regiao_like)
+GROUP BY localizacao, sguf_like, regiao_like, ano, mes

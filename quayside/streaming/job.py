@@ -45,6 +45,15 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of one micro-batch; intermediate tables would pile up for ever."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class StreamJob(ABC):
     """A query over the Parquet files that arrive in ``<folder>/inbox/<table>``.
 

@@ -12,10 +12,17 @@ from quayside.operators.joins import stack
 from quayside.plans.intake.fetches import UNREADABLE_ARCHIVES
 from quayside.plans.intake.files import LONG_RECORDS
 from quayside.schemas import DATASETS, FETCH_TABLE, Dataset
-from quayside.sources.landing import FEED_YEAR, FILE_KEY, Folders, deliveries
+from quayside.sources.landing import (
+    FEED_YEAR,
+    FILE_KEY,
+    Folders,
+    current_editions,
+    deliveries,
+    yearly_blocks,
+)
 from quayside.sources.layout import OVERFLOW_COLUMN, Layout
 from quayside.streaming.backfill import DEFAULT_PERIODS, backfill
-from quayside.streaming.job import BatchTable, StreamJob
+from quayside.streaming.job import BatchTable, StreamJob, cached
 from quayside.workspace import output_folder, run_together
 
 _EDITION = "feed_id bigint, source_year int, dataset string, file_id bigint"
@@ -52,8 +59,12 @@ class LandingIntakeStream(StreamJob):
 
     def stage(self, fetches: DataFrame, batch: int) -> None:
         """Stage one batch. Its editions are entered last, so readers never see half of one."""
-        folders = Folders.open(deliveries(fetches))
+        with cached(yearly_blocks(deliveries(fetches))) as blocks:
+            with cached(current_editions(blocks)) as files:
+                self._write_contents(Folders(files, blocks), batch)
+                self.editions.write(files, batch)
 
+    def _write_contents(self, folders: Folders, batch: int) -> None:
         def stage_lines(dataset: Dataset) -> None:
             lines = folders.lines(dataset, Layout.fixed(dataset), keep=["file_id"])
             self.lines[dataset].write(lines, batch)
@@ -64,7 +75,6 @@ class LandingIntakeStream(StreamJob):
             lambda: self.long_records.write(folders.long_records(), batch),
             lambda: self.unreadable.write(folders.unreadable_archives(), batch),
         )
-        self.editions.write(folders.files, batch)
 
     def current_editions(self) -> DataFrame:
         """The winning ``file_id`` of every yearly file."""

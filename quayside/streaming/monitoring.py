@@ -12,8 +12,8 @@ from quayside.plans.facts.berthing import BERTHING_ID
 from quayside.schemas import BERTHINGS, DURATIONS
 from quayside.sources.tables import typed
 from quayside.streaming.backfill import DEFAULT_PERIODS, backfill
-from quayside.streaming.job import BatchTable, StreamJob
-from quayside.workspace import materialize, output_folder, run_together
+from quayside.streaming.job import BatchTable, StreamJob, cached
+from quayside.workspace import output_folder, run_together
 
 _ALERT_SCHEMA = (
     "berthing_seq bigint, source_year int, idatracacao bigint, cdporto string, due_at timestamp_ntz"
@@ -62,13 +62,10 @@ class OverdueDurationsStream(StreamJob):
         receipts = with_key_in(self.receipts.read(), open_lines, BERTHING_ID)
         earliest = receipts.groupBy(*BERTHING_ID).agg(first)
         matched = join_summary(open_lines, earliest, BERTHING_ID, "left")
-        unanswered = materialize(matched.where("received_at IS NULL OR received_at > due_at"))
         passed = F.coalesce(F.col("due_at") < _stream_time(lines), F.lit(False))
-        run_together(
-            self.spark,
-            lambda: self.alerts.write(unanswered.where(passed), batch),
-            lambda: self.waiting.write(unanswered.where(~passed), batch),
-        )
+        with cached(matched.where("received_at IS NULL OR received_at > due_at")) as unanswered:
+            self.alerts.write(unanswered.where(passed), batch)
+            self.waiting.write(unanswered.where(~passed), batch)
 
     def close(self, last_batch: int) -> None:
         """Alert on every line that still waits, because no more input will come."""
@@ -130,22 +127,24 @@ class DailyActivityStream(StreamJob):
                 F.count_if("known").alias("known"),
             )
         )
-        added = visits.where("on_time + late > 0").groupBy(*_PORT_DAY).agg(
-            F.sum("on_time").alias("berthings"),
-            F.expr("count_if(embarcacao IS NOT NULL AND on_time > 0 AND known = 0) AS vessels"),
-            F.sum("late").alias("late_lines"),
+        is_new_vessel = F.expr("embarcacao IS NOT NULL AND on_time > 0 AND known = 0")
+        added = (
+            visits.where("on_time + late > 0")
+            .groupBy(*_PORT_DAY)
+            .agg(
+                F.sum("on_time").alias("berthings"),
+                F.count_if(is_new_vessel).alias("vessels"),
+                F.sum("late").alias("late_lines"),
+            )
         )
-
-        def remember_open_days() -> None:
+        with cached(lines):
             is_open = F.coalesce(self.closing > _stream_time(lines), F.lit(True))
-            self.seen.write(visits.where("on_time + known > 0").where(is_open), batch)
-
-        run_together(
-            self.spark,
-            lambda: self.counts.write(added, batch),
-            lambda: self.late.write(lines.where(is_late), batch),
-            remember_open_days,
-        )
+            run_together(
+                self.spark,
+                lambda: self.counts.write(added, batch),
+                lambda: self.late.write(lines.where(is_late), batch),
+                lambda: self.seen.write(visits.where("on_time + known > 0").where(is_open), batch),
+            )
 
     def writer(self) -> DataStreamWriter:
         return self.lines.writeStream.foreachBatch(self.count)
