@@ -17,7 +17,7 @@ from quayside.plans.steps import building, checking, reading, reporting, writing
 from quayside.plans.traffic import calls, commodities, estimates, networks, waiting
 from quayside.streaming import berthings as berthing_streams
 from quayside.streaming import cargo as cargo_streams
-from quayside.streaming import landing, monitoring
+from quayside.streaming import landing, live, monitoring
 
 Job = Callable[..., DataFrame]
 
@@ -53,6 +53,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Reports": (
         berthing_reports.monthly_berthing_report,
+        berthing_reports.report_from_store,
         berthing_reports.report_by_scopes,
         berthing_reports.report_restatement,
         berthing_reports.report_year_over_year,
@@ -110,6 +111,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         segments.berth_segments,
     ),
     "Streams": (
+        live.run_stream,
         landing.stream_landing_intake,
         berthing_streams.stream_berthing_fact,
         berthing_streams.stream_monthly_report,

@@ -13,7 +13,7 @@ from quayside.functions.calendar import moment, month_number, month_order
 from quayside.operators.joins import stack
 from quayside.plans.facts.berthing import AT_BERTH, WAITING, berthing_rows, build_berthing_fact
 from quayside.plans.reports.scopes import DEFAULT_SCOPES, Scope, join_scope_table, with_scope
-from quayside.schemas import BERTHINGS, DURATIONS
+from quayside.schemas import BERTHING_FACT, BERTHINGS, DURATIONS
 from quayside.sources.tables import read_table, read_typed
 from quayside.years import LOAD_YEARS, REPORT_YEARS, YEAR_END_CUTOFF, Years
 
@@ -77,6 +77,17 @@ def monthly_berthing_report(
     return in_report_order(summarise_months(fact, scopes, report_years))
 
 
+def report_from_store(
+    spark: SparkSession,
+    store_dir: str,
+    scopes: Sequence[Scope] = DEFAULT_SCOPES,
+    report_years: Years = REPORT_YEARS,
+) -> DataFrame:
+    """The monthly report from the berthing fact that a load stored in its output folder."""
+    fact = spark.read.parquet(f"{store_dir}/{BERTHING_FACT}")
+    return in_report_order(summarise_months(fact, scopes, report_years))
+
+
 def _subtotals(fact: DataFrame, *keys: Column | str) -> DataFrame:
     """Reduce the fact to additive totals, so that later steps never multiply its rows."""
     return fact.groupBy(*keys).agg(

@@ -13,6 +13,7 @@ from quayside.streaming.backfill import backfill
 from quayside.streaming.berthings import BerthingFactStream, MonthlyReportStream
 from quayside.streaming.cargo import CargoDedupStream, CargoFactStream
 from quayside.streaming.landing import LandingIntakeStream, stream_landing_intake
+from quayside.streaming.live import run_stream
 from quayside.streaming.monitoring import DailyActivityStream, OverdueDurationsStream
 from tests import bruteforce
 from tests.support import arrow_table, assert_same_rows, settings, write_tables, zipped
@@ -162,3 +163,11 @@ def test_a_job_that_has_run_refuses_a_second_backfill(spark, odd_dir, output):
     backfill(job, odd_dir, periods=1)
     with pytest.raises(FileExistsError):
         backfill(job, odd_dir)
+
+
+def test_a_live_run_carries_on_after_a_backfill(spark, tmp_path, output):
+    job = CargoDedupStream(spark, output)
+    backfill(job, write_tables(tmp_path / "history", carga=[{"idcarga": 1}]), periods=1)
+    drop_off(job, carga=[{"idcarga": 1}, {"idcarga": 2}])
+    stored = run_stream(spark, output, "cargo_dedup")
+    assert sorted(row.idcarga for row in stored.collect()) == [1, 2]

@@ -7,7 +7,7 @@ import pytest
 
 from quayside.plans.loads.checked import checked_folder_load
 from quayside.plans.loads.yearly import load_years
-from quayside.plans.reports.berthings import in_report_order, summarise_months
+from quayside.plans.reports.berthings import report_from_store
 from quayside.schemas import BERTHINGS, ITEMS
 from quayside.sources.yearly_text import read_yearly_text
 from quayside.years import Years
@@ -79,9 +79,9 @@ def assert_worked_example(spark, output):
         (2018, 13, "1", ["A100", None], None),
         (2018, 14, "10", ["2601"], 100),
     ]
-    berthings = spark.read.parquet(f"{output}/fato_atracacao")
+    berthings = spark.read.parquet(f"{output}/fato_atracacao", mergeSchema=True)
     assert set(berthings["source_year", "cais"].collect()) == {(2017, "7"), (2018, None)}
-    assert in_report_order(summarise_months(berthings)).collect() == [
+    assert report_from_store(spark, output).collect() == [
         ("Ceará", 2, 1.5, 15.0, "1", 2018, 1),
         ("Nordeste", 3, 3.0, 20.0, "1", 2018, 2),
         ("Brasil", 4, 4.0, 25.0, "1", 2018, 3),
