@@ -46,4 +46,4 @@ def repeated_total(total: Column, copies: Column) -> Column:
     """
     fraction = total % 1
     whole = ((total - fraction).cast("decimal(28,0)") * copies).cast("decimal(27,0)")
-    return (whole + fraction * copies).cast(TOTAL)
+    return F.when(copies == 1, total).otherwise(whole + fraction * copies).cast(TOTAL)

@@ -21,10 +21,11 @@ def exact_percentiles(
     """Each group's ``count`` of values and its named nearest-rank percentiles.
 
     A histogram over narrow bands tells in which band each wanted rank lies. Only the different
-    values of those bands are then sorted. The values must not be null or negative.
+    values of those bands are then sorted. The values must not be null or negative, and each row
+    counts as often as its ``copies`` column says.
     """
     band = F.floor(F.log1p(value) * _BANDS_PER_UNIT)
-    tallies = rows.groupBy(*keys, value).agg(F.count("*").alias("_n")).withColumn("_band", band)
+    tallies = rows.groupBy(*keys, value).agg(F.sum("copies").alias("_n")).withColumn("_band", band)
     ranks = {name: F.expr(f"(count * {p} + 99) DIV 100") for name, p in percents.items()}
 
     group = Window.partitionBy(*keys)

@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.aggregates import ordered_list, repeated_total, strict_sum
-from quayside.operators.joins import join_summary, match_lines, stack, with_key_in
+from quayside.functions.aggregates import ordered_list, strict_sum
+from quayside.operators.joins import join_summary, match_lines, with_key_in
 from quayside.plans.facts.berthing import as_fact_side, in_fact_order
 from quayside.schemas import BERTHINGS, CARGO, CARGO_FACT, ITEMS, TOTAL
 from quayside.sinks.store import BY_YEAR, store_fact
@@ -140,46 +140,6 @@ def cargo_rows(
     return build_cargo_fact(lines, berthing_columns=berthing_columns)
 
 
-def commodity_entries(records: DataFrame, items: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Look inside cargo ``records`` without building their code lists.
-
-    Each row stands for a number of ``entries`` of one non-null ``code`` and has the record's
-    ``keep`` columns. ``weighed`` of those entries have a weight, and these add up to ``weight``.
-    Repeats on both sides are counted before the join, so they multiply numbers rather than rows.
-    """
-    gross = F.col("vlpesocargabruta")
-    loose = records.where(~containerised() & F.col("cdmercadoria").isNotNull()).select(
-        *keep,
-        F.col("cdmercadoria").alias("code"),
-        F.lit(1).cast("bigint").alias("entries"),
-        gross.isNotNull().cast("bigint").alias("weighed"),
-        gross.cast(TOTAL).alias("weight"),
-    )
-    containers = records.where(containerised()).groupBy(*dict.fromkeys([*CARGO_ID, *keep]))
-    contents = (
-        items.where(F.col(ITEM_CODE).isNotNull())
-        .groupBy(*CARGO_ID, F.col(ITEM_CODE).alias("code"))
-        .agg(
-            F.count("*").alias("entries"),
-            F.count(ITEM_WEIGHT).alias("weighed"),
-            F.sum(ITEM_WEIGHT).alias("weight"),
-        )
-    )
-    copies = F.col("count")
-    packed = (
-        containers.count()
-        .join(contents, list(CARGO_ID))
-        .select(
-            *keep,
-            "code",
-            (F.col("entries") * copies).alias("entries"),
-            (F.col("weighed") * copies).alias("weighed"),
-            repeated_total(F.col("weight"), copies).alias("weight"),
-        )
-    )
-    return stack([loose, packed])
-
-
 def cargo_fact(
     spark: SparkSession,
     data_dir: str,

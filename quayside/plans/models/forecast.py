@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.aggregates import sum_where
 from quayside.functions.calendar import month_number
 from quayside.functions.values import normalised
-from quayside.plans.facts.berthing import berthing_rows
+from quayside.plans.facts.totals import berthing_totals
 from quayside.sinks.store import append_run
 from quayside.workspace import materialize_measuring, output_folder
 from quayside.years import LOAD_YEARS, Years
@@ -38,19 +39,20 @@ def berthing_forecast(
     beside the actual counts and a baseline, the region's mean month.
     """
     history = Years(years.first, years.last - 1)
-    rows = berthing_rows(spark, data_dir, years).select(
+    rows = berthing_totals(spark, data_dir, years).select(
         normalised("regiao_geografica").alias("region"),
         month_number(F.col("mes")).alias("month_no"),
         "ano",
+        "berthings",
     )
     months, totals = materialize_measuring(
         rows.dropna()
         .groupBy("region", "month_no")
         .agg(
-            F.count_if(history.holds("ano")).alias("past"),
-            F.count_if(F.col("ano") == history.first).alias("first"),
-            F.count_if(F.col("ano") == history.last).alias("last"),
-            F.count_if(F.col("ano") == years.last).alias("actual"),
+            sum_where("berthings", history.holds("ano")).alias("past"),
+            sum_where("berthings", F.col("ano") == history.first).alias("first"),
+            sum_where("berthings", F.col("ano") == history.last).alias("last"),
+            sum_where("berthings", F.col("ano") == years.last).alias("actual"),
         ),
         first=F.sum("first"),
         last=F.sum("last"),

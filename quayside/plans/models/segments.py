@@ -7,9 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.aggregates import exact_mean
-from quayside.plans.facts.berthing import AT_BERTH, WAITING, berthing_rows
+from quayside.functions.aggregates import ratio
+from quayside.plans.facts.berthing import AT_BERTH, WAITING
+from quayside.plans.facts.totals import with_copies
+from quayside.schemas import BERTHINGS, DURATIONS
 from quayside.sinks.store import append_run
+from quayside.sources.tables import read_typed
 from quayside.workspace import materialize_measuring, output_folder
 from quayside.years import LOAD_YEARS, Years
 
@@ -21,7 +24,7 @@ _POINTS_PER_TASK = 1_000_000
 
 def _level(hours: str) -> Column:
     """The mean of ``log(1 + hours)``, added as decimals so that row order cannot change it."""
-    return exact_mean(F.log1p(hours).cast("decimal(18,15)"))
+    return ratio(F.sum(F.log1p(hours).cast("decimal(17,15)") * F.col("copies")), F.sum("copies"))
 
 
 def _centres(points: DataFrame, count: int, segments: int, seed: int) -> list[list[float]]:
@@ -53,12 +56,14 @@ def berth_segments(
 
     Segments are numbered from the shortest typical wait to the longest.
     """
-    timed = berthing_rows(spark, data_dir, years).where(
-        F.col("cdberco").isNotNull() & (F.col(WAITING) >= 0) & (F.col(AT_BERTH) >= 0)
-    )
+    berthings, durations = (read_typed(spark, data_dir, d, years) for d in (BERTHINGS, DURATIONS))
+    timed = durations.where((F.col(WAITING) >= 0) & (F.col(AT_BERTH) >= 0))
     levels = [_level(hours).alias(name) for name, hours in LEVELS.items()]
     points, seen = materialize_measuring(
-        timed.groupBy("cdberco").agg(F.count("*").alias("berthings"), *levels), berths=F.count("*")
+        with_copies(timed, berthings.dropna(subset="cdberco"), "cdberco")
+        .groupBy("cdberco")
+        .agg(F.sum("copies").alias("berthings"), *levels),
+        berths=F.count("*"),
     )
     centres = _centres(points, seen["berths"], segments, seed) if seen["berths"] else [[0.0, 0.0]]
     assigned = points.withColumn("segment", _nearest(centres))

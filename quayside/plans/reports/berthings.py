@@ -8,10 +8,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.aggregates import exact_mean, ratio
+from quayside.functions.aggregates import ratio, sum_where
 from quayside.functions.calendar import moment, month_number, month_order
 from quayside.operators.joins import stack
-from quayside.plans.facts.berthing import AT_BERTH, WAITING, berthing_rows, build_berthing_fact
+from quayside.plans.facts.berthing import AT_BERTH, WAITING
+from quayside.plans.facts.totals import (
+    add_up,
+    as_totals,
+    berthing_totals,
+    mean_of,
+    with_duration_totals,
+)
 from quayside.plans.reports.scopes import DEFAULT_SCOPES, Scope, join_scope_table, with_scope
 from quayside.schemas import BERTHING_FACT, BERTHINGS, DURATIONS
 from quayside.sources.tables import read_table, read_typed
@@ -31,14 +38,23 @@ REPORT_HEADINGS = {
 
 
 def report_measures() -> list[Column]:
-    """The row count and the two mean durations, each mean skipping its own nulls."""
+    """The row count and the two mean durations of a group of totals."""
     return [
-        F.count("*").alias("numero_atracacoes"),
-        exact_mean(WAITING).alias("tempo_espera_medio"),
-        exact_mean(AT_BERTH).alias("tempo_atracado_medio"),
+        F.sum("berthings").alias("numero_atracacoes"),
+        mean_of(WAITING).alias("tempo_espera_medio"),
+        mean_of(AT_BERTH).alias("tempo_atracado_medio"),
     ]
 
 
+def _summarise_totals(
+    totals: DataFrame, scopes: Sequence[Scope], report_years: Years, **further: Column
+) -> DataFrame:
+    scoped = with_scope(totals.where(report_years.holds("ano")), scopes)
+    extra = [measure.alias(name) for name, measure in further.items()]
+    months = scoped.groupBy(*REPORT_KEY).agg(*report_measures(), *extra)
+    return months.select(*REPORT_HEADINGS, *further)
+
+
 def summarise_months(
     fact: DataFrame,
     scopes: Sequence[Scope] = DEFAULT_SCOPES,
@@ -46,10 +62,7 @@ def summarise_months(
     **further: Column,
 ) -> DataFrame:
     """Aggregate a batch or streaming berthing fact per scope, year and month text."""
-    scoped = with_scope(fact.where(report_years.holds("ano")), scopes)
-    extra = [measure.alias(name) for name, measure in further.items()]
-    months = scoped.groupBy(*REPORT_KEY).agg(*report_measures(), *extra)
-    return months.select(*REPORT_HEADINGS, *further)
+    return _summarise_totals(as_totals(fact), scopes, report_years, **further)
 
 
 def in_report_order(report: DataFrame) -> DataFrame:
@@ -73,8 +86,8 @@ def monthly_berthing_report(
     ``years`` are the source years read and ``report_years`` the berthing years reported. They
     differ because a berthing may be filed in another year than its own.
     """
-    fact = berthing_rows(spark, data_dir, years)
-    return in_report_order(summarise_months(fact, scopes, report_years))
+    totals = berthing_totals(spark, data_dir, years)
+    return in_report_order(_summarise_totals(totals, scopes, report_years))
 
 
 def report_from_store(
@@ -88,19 +101,6 @@ def report_from_store(
     return in_report_order(summarise_months(fact, scopes, report_years))
 
 
-def _subtotals(fact: DataFrame, *keys: Column | str) -> DataFrame:
-    """Reduce the fact to additive totals, so that later steps never multiply its rows."""
-    return fact.groupBy(*keys).agg(
-        F.count("*").alias("berthings"),
-        *(F.sum(measure).alias(f"{measure}_sum") for measure in (WAITING, AT_BERTH)),
-        *(F.count(measure).alias(f"{measure}_count") for measure in (WAITING, AT_BERTH)),
-    )
-
-
-def _mean_of_subtotals(measure: str) -> Column:
-    return ratio(F.sum(f"{measure}_sum"), F.sum(f"{measure}_count"))
-
-
 def report_by_scopes(
     spark: SparkSession,
     data_dir: str,
@@ -113,16 +113,12 @@ def report_by_scopes(
     """
     scope_columns = ["localizacao", "sguf_like", "regiao_like"]
     scopes = read_table(spark, data_dir, "report_scopes").select(*scope_columns).distinct()
-    fact = berthing_rows(spark, data_dir, years).where(report_years.holds("ano"))
-    cells = _subtotals(fact, "sguf", "regiao_geografica", "ano", "mes")
+    totals = berthing_totals(spark, data_dir, years).where(report_years.holds("ano"))
+    cells = add_up(totals, "sguf", "regiao_geografica", "ano", "mes")
     return (
         join_scope_table(cells, scopes)
         .groupBy(*scope_columns, "ano", "mes")
-        .agg(
-            F.sum("berthings").alias("numero_atracacoes"),
-            _mean_of_subtotals(WAITING).alias("tempo_espera_medio"),
-            _mean_of_subtotals(AT_BERTH).alias("tempo_atracado_medio"),
-        )
+        .agg(*report_measures())
         .select(*REPORT_HEADINGS)
         .distinct()
     )
@@ -141,21 +137,26 @@ def report_restatement(
     Both editions come from one join: a pair was in the earlier one if both its lines had come in.
     """
     early = F.col("received_at") < moment(cutoff)
-    fact = build_berthing_fact(
+    totals = with_duration_totals(
         read_typed(spark, data_dir, BERTHINGS, years).withColumn("early_berthing", early),
         read_typed(spark, data_dir, DURATIONS, years).withColumn("early_durations", early),
+        apart=["early_durations"],
     )
     before = F.col("early_berthing") & F.col("early_durations")
+
+    def mean_before(measure: str) -> Column:
+        return ratio(sum_where(f"{measure}_sum", before), sum_where(f"{measure}_count", before))
+
     return (
-        with_scope(fact.where(report_years.holds("ano")), scopes)
+        with_scope(totals.where(report_years.holds("ano")), scopes)
         .groupBy(*REPORT_KEY)
         .agg(
-            F.count_if(before).alias("count_before"),
-            F.count("*").alias("count_after"),
-            exact_mean(F.when(before, F.col(WAITING))).alias("waiting_before"),
-            exact_mean(WAITING).alias("waiting_after"),
-            exact_mean(F.when(before, F.col(AT_BERTH))).alias("berth_before"),
-            exact_mean(AT_BERTH).alias("berth_after"),
+            sum_where("berthings", before).alias("count_before"),
+            F.sum("berthings").alias("count_after"),
+            mean_before(WAITING).alias("waiting_before"),
+            mean_of(WAITING).alias("waiting_after"),
+            mean_before(AT_BERTH).alias("berth_before"),
+            mean_of(AT_BERTH).alias("berth_after"),
         )
         .where(F.col("count_before") != F.col("count_after"))
     )
@@ -171,8 +172,8 @@ def report_year_over_year(
     """Every month of every scope beside the same month of the year before, empty ones included."""
     compared = Years(report_years.first - 1, report_years.last)
     key = ["localizacao", "ano", "month_no"]
-    fact = berthing_rows(spark, data_dir, years).where(compared.holds("ano"))
-    numbered = fact.withColumn("month_no", month_number(F.col("mes"))).dropna(subset="month_no")
+    totals = berthing_totals(spark, data_dir, years).where(compared.holds("ano"))
+    numbered = totals.withColumn("month_no", month_number(F.col("mes"))).dropna(subset="month_no")
     empty_months = (
         spark.range(1, 13, numPartitions=1)
         .select(F.col("id").cast("int").alias("month_no"), F.lit(0).alias("berthings"))
@@ -180,9 +181,9 @@ def report_year_over_year(
         .withColumn("localizacao", F.explode(F.lit([scope.label for scope in scopes])))
     )
     months = (
-        stack([_subtotals(with_scope(numbered, scopes), *key), empty_months])
+        stack([add_up(with_scope(numbered, scopes), *key), empty_months])
         .groupBy(*key)
-        .agg(F.sum("berthings").alias("berthings"), _mean_of_subtotals(WAITING).alias("waiting"))
+        .agg(F.sum("berthings").alias("berthings"), mean_of(WAITING).alias("waiting"))
     )
     same_month = Window.partitionBy("localizacao", "month_no").orderBy("ano")
     year_before = F.lag("berthings").over(same_month)
@@ -204,8 +205,8 @@ def geography_rollup(
 ) -> DataFrame:
     """The report's measures for the country, regions, states and ports, by year and by month."""
     areas, periods = ["region", "state", "cdporto"], ["ano", "month_no"]
-    cells = _subtotals(
-        berthing_rows(spark, data_dir, years).where(report_years.holds("ano")),
+    cells = add_up(
+        berthing_totals(spark, data_dir, years).where(report_years.holds("ano")),
         F.upper("regiao_geografica").alias("region"),
         F.upper("sguf").alias("state"),
         "cdporto",
@@ -224,8 +225,8 @@ def geography_rollup(
         area_level.alias("area_level"),
         period_level.alias("period_level"),
         F.sum("berthings").alias("berthings"),
-        _mean_of_subtotals(WAITING).alias("mean_waiting"),
-        _mean_of_subtotals(AT_BERTH).alias("mean_berth"),
+        mean_of(WAITING).alias("mean_waiting"),
+        mean_of(AT_BERTH).alias("mean_berth"),
     )
     return rolled.select(
         "area_level", "period_level", *areas, *periods, "berthings", "mean_waiting", "mean_berth"

@@ -7,19 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.aggregates import null_count, ratio
+from quayside.functions.aggregates import null_count, ratio, repeated_total
 from quayside.functions.calendar import month_number
 from quayside.functions.values import normalised
 from quayside.operators.groups import latest_lines
+from quayside.operators.joins import join_summary
 from quayside.plans.facts.berthing import BERTHING_ID
-from quayside.plans.facts.cargo import (
-    CargoLines,
-    cargo_rows,
-    commodity_entries,
-    containerised,
-    with_contents,
-    with_period,
-)
+from quayside.plans.facts.cargo import CargoLines, containerised, with_contents
+from quayside.plans.facts.totals import commodity_entries, with_copies
 from quayside.plans.reports.scopes import DEFAULT_SCOPES, Scope, with_scope
 from quayside.schemas import BERTHINGS, CARGO, DURATIONS
 from quayside.sources.tables import read_typed
@@ -34,7 +29,7 @@ def monthly_cargo_report(
     years: Years = LOAD_YEARS,
 ) -> DataFrame:
     """Monthly cargo records, berthings, tonnage and container share for each scope."""
-    geography, month = ["sguf", "regiao_geografica"], ["localizacao", "ano", "month_no"]
+    month = ["localizacao", "ano", "month_no"]
     measures = {
         "cargo_rows": F.count("*"),
         "gross_weight": F.sum("vlpesocargabruta"),
@@ -43,15 +38,16 @@ def monthly_cargo_report(
         "container_rows": F.count_if(containerised()),
     }
     added_up = [F.sum(name).alias(name) for name in measures]
+    lines = CargoLines.read(spark, data_dir, years)
     per_berthing = (
-        cargo_rows(spark, data_dir, years, geography)
-        .where(report_years.holds("ano"))
-        .groupBy(*BERTHING_ID, *geography, "ano", "mes")
+        with_contents(lines.cargo.dropna(subset="idatracacao"), lines.items)
+        .groupBy(*BERTHING_ID)
         .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .withColumn("month_no", month_number(F.col("mes")))
     )
+    reported = lines.berthings.where(report_years.holds("ano"))
+    totals = join_summary(reported, per_berthing, BERTHING_ID)
     return (
-        with_scope(per_berthing, scopes)
+        with_scope(totals.withColumn("month_no", month_number(F.col("mes"))), scopes)
         .groupBy(*month)
         .agg(*added_up, F.count_distinct(*BERTHING_ID).alias("berthings"))
         .select(
@@ -71,8 +67,8 @@ def top_commodities(
 ) -> DataFrame:
     """The heaviest commodities of each region and year, counting container items one by one."""
     lines = CargoLines.read(spark, data_dir, years)
-    berthings = lines.berthings.withColumn("region", normalised("regiao_geografica"))
-    records = with_period(lines.cargo, berthings, berthing_columns=["region"])
+    region = normalised("regiao_geografica").alias("region")
+    records = with_copies(lines.cargo, lines.berthings, region, "ano")
     heaviest_first = Window.partitionBy("region", "ano").orderBy(F.desc("weight"), "code")
     return (
         commodity_entries(records, lines.items, ["region", "ano"])
@@ -122,11 +118,13 @@ def origin_destination_flows(
     return_weight = F.when(F.col("origem") == F.col("destino"), F.col("net_weight")).otherwise(
         F.coalesce(F.lag("net_weight").over(both_ways), F.lead("net_weight").over(both_ways))
     )
+    lines = CargoLines.read(spark, data_dir, years)
+    records = with_contents(lines.cargo.dropna(subset=ends), lines.items)
+    tonnes = repeated_total(F.col("peso_liquido"), F.col("copies"))
     return (
-        cargo_rows(spark, data_dir, years)
-        .dropna(subset=ends)
+        with_copies(records, lines.berthings, "ano")
         .groupBy("ano", *ends)
-        .agg(F.count("*").alias("cargo_rows"), F.sum("peso_liquido").alias("net_weight"))
+        .agg(F.sum("copies").alias("cargo_rows"), F.sum(tonnes).alias("net_weight"))
         .withColumn("origin_share", F.col("cargo_rows") / F.sum("cargo_rows").over(same_origin))
         .withColumn("return_weight", return_weight)
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import stack
 from quayside.plans.facts.berthing import berthing_rows
+from quayside.plans.facts.totals import berthing_totals
 from quayside.plans.reports.berthings import (
     REPORT_HEADINGS,
     monthly_berthing_report,
     report_measures,
-    summarise_months,
 )
 from quayside.plans.reports.scopes import DEFAULT_SCOPES, Scope
 from quayside.years import REPORT_YEARS, Years
@@ -35,7 +35,7 @@ def berthings_in_years(
 
 def monthly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's measures for every month of the fact, whatever the year or area."""
-    return berthing_rows(spark, data_dir).groupBy("ano", "mes").agg(*report_measures())
+    return berthing_totals(spark, data_dir).groupBy("ano", "mes").agg(*report_measures())
 
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +52,9 @@ def report_by_union(
     spark: SparkSession, data_dir: str, scopes: Sequence[Scope] = DEFAULT_SCOPES
 ) -> DataFrame:
     """The report as a union of one aggregation per scope, in which equal rows appear once."""
-    fact = berthings_in_years(spark, data_dir)
+    totals = berthing_totals(spark, data_dir).where(REPORT_YEARS.holds("ano"))
     branches = (
-        fact.where(scope.holds())
+        totals.where(scope.holds())
         .groupBy(F.lit(scope.label).alias("localizacao"), "ano", "mes")
         .agg(*report_measures())
         for scope in scopes
@@ -64,7 +64,8 @@ def report_by_union(
 
 def report_with_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled report rows under their presentation headings."""
-    return summarise_months(berthing_rows(spark, data_dir)).withColumnsRenamed(REPORT_HEADINGS)
+    report = monthly_berthing_report(spark, data_dir).drop("row_no")
+    return report.withColumnsRenamed(REPORT_HEADINGS)
 
 
 def report_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import stack
 from quayside.plans.facts.berthing import BERTHING_ID
-from quayside.plans.facts.cargo import CargoLines, commodity_entries, with_period
+from quayside.plans.facts.cargo import CargoLines
+from quayside.plans.facts.totals import commodity_entries, with_copies
 from quayside.schemas import CARGO
 from quayside.sinks.store import replace_partitions
 from quayside.sources.tables import read_typed
@@ -33,7 +34,7 @@ def approx_commodity_reach(
     sketch = F.hll_sketch_agg(F.xxhash64(*BERTHING_ID), _SKETCH_BITS)
     entries = F.sum("entries").alias("entries")
     sketches = (
-        commodity_entries(with_period(lines.cargo, lines.berthings), lines.items, BERTHING_ID)
+        commodity_entries(with_copies(lines.cargo, lines.berthings), lines.items, BERTHING_ID)
         .groupBy("code", "source_year")
         .agg(entries, sketch.alias("sketch"))
     )

@@ -10,13 +10,17 @@ from quayside.functions.calendar import to_moment
 from quayside.operators.joins import join_summary
 from quayside.operators.quantiles import exact_percentiles
 from quayside.plans.facts.berthing import BERTHING_KEY, WAITING, berthing_rows
+from quayside.plans.facts.totals import add_up, berthing_totals, with_copies
+from quayside.schemas import BERTHINGS, DURATIONS
+from quayside.sources.tables import read_typed
 from quayside.workspace import materialize
 from quayside.years import LOAD_YEARS, Years
 
 
 def waiting_percentiles(spark: SparkSession, data_dir: str, years: Years = LOAD_YEARS) -> DataFrame:
     """The exact median, tail and longest waiting times of each port and year."""
-    waits = berthing_rows(spark, data_dir, years).where(F.col(WAITING) >= 0)
+    berthings, durations = (read_typed(spark, data_dir, d, years) for d in (BERTHINGS, DURATIONS))
+    waits = with_copies(durations.where(F.col(WAITING) >= 0), berthings, "cdporto", "ano")
     percents = {"p50": 50, "p90": 90, "p99": 99, "longest": 100}
     percentiles = exact_percentiles(waits, ["cdporto", "ano"], WAITING, percents)
     return percentiles.withColumnRenamed("count", "berthings")
@@ -37,7 +41,8 @@ def waiting_outliers(
     group = ["cdporto", "tipo_navegacao"]
     fact = berthing_rows(spark, data_dir, years).dropna(subset="cdporto")
     waits = materialize(fact.where(F.col(WAITING) >= 0).select(*BERTHING_KEY, *group, WAITING))
-    quartiles = exact_percentiles(waits, group, WAITING, {"q1": 25, "q3": 75})
+    once_each = waits.withColumn("copies", F.lit(1))
+    quartiles = exact_percentiles(once_each, group, WAITING, {"q1": 25, "q3": 75})
     large_enough = quartiles.where(F.col("count") >= min_group).drop("count")
     limit = F.col("q3") + fence * (F.col("q3") - F.col("q1"))
     return join_summary(waits, large_enough, group).where(F.col(WAITING) > limit)
@@ -51,23 +56,14 @@ def rolling_waiting_time(
     The window runs over daily totals, so a busy port costs no more than a quiet one.
     """
     day = to_moment(F.col("data_atracacao")).cast("date")
-    daily = (
-        berthing_rows(spark, data_dir, years)
-        .groupBy("cdporto", day.alias("berthing_day"))
-        .agg(
-            F.count("*").alias("berthings"),
-            F.sum(WAITING).alias("hours"),
-            F.count(WAITING).alias("timed"),
-        )
-        .dropna(subset=["cdporto", "berthing_day"])
-    )
+    daily = add_up(berthing_totals(spark, data_dir, years), "cdporto", day.alias("berthing_day"))
     by_day = Window.partitionBy("cdporto").orderBy(F.unix_date("berthing_day"))
     trailing = by_day.rangeBetween(-29, 0)
-    mean_wait = ratio(F.sum("hours").over(trailing), F.sum("timed").over(trailing))
-    return daily.select(
+    hours, timed = (F.sum(f"{WAITING}_{total}").over(trailing) for total in ("sum", "count"))
+    return daily.dropna(subset=["cdporto", "berthing_day"]).select(
         "cdporto",
         "berthing_day",
         "berthings",
         F.sum("berthings").over(trailing).alias("berthings_30d"),
-        mean_wait.alias("mean_waiting_30d"),
+        ratio(hours, timed).alias("mean_waiting_30d"),
     )

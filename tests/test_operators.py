@@ -73,9 +73,9 @@ def test_percentiles_are_exact(spark):
         "ties": [0.0] * 99 + [1.0],
         None: [3.0],
     }
-    rows = [(key, value) for key, values in groups.items() for value in values]
+    rows = [(key, *tally) for key, values in groups.items() for tally in Counter(values).items()]
     percents = {"p1": 1, "p50": 50, "p99": 99, "top": 100}
-    frame = spark.createDataFrame(rows, "key string, value double")
+    frame = spark.createDataFrame(rows, "key string, value double, copies int")
     expected = [
         {"key": key, "count": len(values)}
         | {n: sorted(values)[math.ceil(len(values) * p / 100) - 1] for n, p in percents.items()}

@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from quayside.plans.facts.cargo import CargoLines, build_cargo_fact
 from quayside.plans.reports.berthings import monthly_berthing_report, report_by_scopes
-from quayside.plans.reports.cargo import monthly_cargo_report, top_commodities
+from quayside.plans.reports.cargo import (
+    monthly_cargo_report,
+    origin_destination_flows,
+    top_commodities,
+)
+from quayside.plans.traffic.waiting import waiting_percentiles
+from quayside.schemas import DATASETS
 from quayside.workspace import materialize
-from tests.support import final_plan, settings
+from tests.support import final_plan, settings, write_tables
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -44,3 +50,19 @@ def test_a_key_with_half_of_all_cargo_is_split_over_tasks(spark, sample_dir, col
     skewed = lines._replace(cargo=materialize(cargo.repartition(4)))
     with settings(spark, AS_IF_LARGE):
         assert "skew=true" in final_plan(build_cargo_fact(skewed))
+
+
+def test_reports_count_the_pairs_of_an_id_that_is_hot_everywhere_without_forming_them(
+    spark, tmp_path
+):
+    lines = 100_000
+    line = {"idatracacao": 1, "idcarga": 1, "ano": 2018, "origem": "A", "destino": "B"}
+    line |= {"tesperaatracacao": "2", "carga_geral_acondicionamento": "Conteinerizada"}
+    line |= {"cdmercadoriaconteinerizada": "01", "vlpesocargaconteinerizada": "1e-10"}
+    tables = {dataset.table: [line] * lines for dataset in DATASETS}
+    data_dir = write_tables(tmp_path, **tables)
+    assert monthly_berthing_report(spark, data_dir).first()[1:3] == (lines**2, 2.0)
+    assert waiting_percentiles(spark, data_dir).first()[2:4] == (lines**2, 2)
+    assert monthly_cargo_report(spark, data_dir).first().cargo_rows == lines**2
+    assert origin_destination_flows(spark, data_dir).first()[3:5] == (lines**2, lines)
+    assert top_commodities(spark, data_dir).first()[4:] == (lines, lines**3)
