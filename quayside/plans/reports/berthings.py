@@ -46,9 +46,10 @@ def report_measures() -> list[Column]:
     ]
 
 
-def _summarise_totals(
+def summarise_totals(
     totals: DataFrame, scopes: Sequence[Scope], report_years: Years, **further: Column
 ) -> DataFrame:
+    """Aggregate additive totals of the berthing fact per scope, year and month text."""
     scoped = with_scope(totals.where(report_years.holds("ano")), scopes)
     extra = [measure.alias(name) for name, measure in further.items()]
     months = scoped.groupBy(*REPORT_KEY).agg(*report_measures(), *extra)
@@ -61,8 +62,8 @@ def summarise_months(
     report_years: Years = REPORT_YEARS,
     **further: Column,
 ) -> DataFrame:
-    """Aggregate a batch or streaming berthing fact per scope, year and month text."""
-    return _summarise_totals(as_totals(fact), scopes, report_years, **further)
+    """Aggregate the rows of a berthing fact per scope, year and month text."""
+    return summarise_totals(as_totals(fact), scopes, report_years, **further)
 
 
 def in_report_order(report: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def monthly_berthing_report(
     differ because a berthing may be filed in another year than its own.
     """
     totals = berthing_totals(spark, data_dir, years)
-    return in_report_order(_summarise_totals(totals, scopes, report_years))
+    return in_report_order(summarise_totals(totals, scopes, report_years))
 
 
 def report_from_store(

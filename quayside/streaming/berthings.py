@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.calendar import SECONDS_PER_DAY, days, epoch_seconds
-from quayside.plans.facts.berthing import BERTHING_ID, BERTHING_KEY, build_berthing_fact
-from quayside.plans.reports.berthings import summarise_months
+from quayside.plans.facts.berthing import BERTHING_ID, BERTHING_KEY
+from quayside.plans.facts.totals import add_up, with_duration_totals
+from quayside.plans.reports.berthings import summarise_totals
 from quayside.plans.reports.scopes import DEFAULT_SCOPES, Scope
 from quayside.schemas import BERTHING_FACT, BERTHINGS, DURATIONS, Dataset
-from quayside.sinks.store import read_stored, write_partitions
+from quayside.sinks.store import no_rows, read_stored, write_partitions
 from quayside.sources.tables import read_typed, typed
 from quayside.streaming.backfill import DEFAULT_PERIODS, backfill
-from quayside.streaming.job import StreamJob
+from quayside.streaming.job import BatchTable, StreamJob
 from quayside.workspace import output_folder
 from quayside.years import LOAD_YEARS, REPORT_YEARS, Years
 
@@ -96,7 +97,7 @@ def stream_berthing_fact(
 class MonthlyReportStream(StreamJob):
     """Rewrites the monthly report after each batch of durations, matched with fixed berthings.
 
-    The state is one row of exact totals per scope and month, so no line is ever too late.
+    A batch is reduced to exact totals per area and month that are kept, so no line is too late.
     """
 
     tables = (DURATIONS.table,)
@@ -110,18 +111,27 @@ class MonthlyReportStream(StreamJob):
         report_years: Years = REPORT_YEARS,
     ) -> None:
         super().__init__(spark, folder)
-        fact = build_berthing_fact(berthings, typed(self.source(DURATIONS.table), DURATIONS))
-        self.report = summarise_months(fact, scopes, report_years)
+        self.berthings = berthings.where(report_years.holds("ano"))
+        self.durations = typed(self.source(DURATIONS.table), DURATIONS)
+        self.summarise = partial(summarise_totals, scopes=scopes, report_years=report_years)
+        schema = self._totals_of(no_rows(spark, self.durations.schema)).schema
+        self.totals = BatchTable(spark, f"{folder}/totals", schema)
         self.path = f"{folder}/monthly_berthing_report"
 
-    def _publish(self, report: DataFrame, batch: int) -> None:
-        write_partitions(report.repartition("ano"), self.path, ["ano"])
+    def _totals_of(self, durations: DataFrame) -> DataFrame:
+        matched = with_duration_totals(self.berthings, durations)
+        return add_up(matched, "sguf", "regiao_geografica", "ano", "mes")
+
+    def update(self, durations: DataFrame, batch: int) -> None:
+        """Store a batch's totals, and the report over the totals of all batches."""
+        self.totals.write(self._totals_of(durations), batch)
+        write_partitions(self.summarise(self.totals.read()), self.path, ["ano"])
 
     def writer(self) -> DataStreamWriter:
-        return self.report.writeStream.outputMode("complete").foreachBatch(self._publish)
+        return self.durations.writeStream.foreachBatch(self.update)
 
     def result(self) -> DataFrame:
-        return read_stored(self.spark, self.path, self.report.schema)
+        return read_stored(self.spark, self.path, self.summarise(self.totals.read()).schema)
 
 
 def stream_monthly_report(

@@ -1,9 +1,10 @@
-"""The file intake and loads in plain Python, one feed and one record at a time."""
+"""Plain Python versions of the jobs that SQL cannot state, one record at a time."""
 
 import csv
 import io
 import re
 import zipfile
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from html.parser import HTMLParser
 
@@ -202,3 +203,17 @@ class Site:
                 "cargo_rows": len(cargo),
                 "net_weight": sum(weights) if weights else None,
             }
+
+
+def power_iteration(weights, iterations=20, damping=0.85):
+    nodes = {node for edge in weights for node in edge}
+    sent = Counter()
+    for (source, _), weight in weights.items():
+        sent[source] += weight
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(iterations):
+        passed = dict.fromkeys(nodes, sum(scores[n] for n in nodes - set(sent)) / len(nodes))
+        for (source, target), weight in weights.items():
+            passed[target] += scores[source] * weight / sent[source]
+        scores = {node: (1 - damping) / len(nodes) + damping * passed[node] for node in nodes}
+    return scores

@@ -8,8 +8,8 @@ import pytest
 from quayside.plans.facts.dashboards import dashboard_sample
 from quayside.plans.traffic import estimates, networks
 from quayside.statements import statement
+from tests.bruteforce import power_iteration
 from tests.support import assert_same_rows, rows_of, run_sql
-from tests.test_operators import power_iteration
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir"])

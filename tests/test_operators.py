@@ -21,6 +21,7 @@ from quayside.operators.ordering import (
     with_row_index,
 )
 from quayside.operators.quantiles import exact_percentiles
+from tests.bruteforce import power_iteration
 from tests.support import assert_same_rows, rows_of, settings
 
 
@@ -84,20 +85,6 @@ def test_percentiles_are_exact(spark):
     assert_same_rows(exact_percentiles(frame, ["key"], "value", percents), expected)
 
 
-def power_iteration(weights, iterations=20, damping=0.85):
-    nodes = {node for edge in weights for node in edge}
-    sent = Counter()
-    for (source, _), weight in weights.items():
-        sent[source] += weight
-    scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(iterations):
-        passed = dict.fromkeys(nodes, sum(scores[n] for n in nodes - set(sent)) / len(nodes))
-        for (source, target), weight in weights.items():
-            passed[target] += scores[source] * weight / sent[source]
-        scores = {node: (1 - damping) / len(nodes) + damping * passed[node] for node in nodes}
-    return scores
-
-
 @pytest.mark.parametrize("ends", [["ab", "bc", "ca", "ac"], ["ab", "ba", "bc", "bd", "ed", "ea"]])
 def test_page_rank_with_and_without_dead_ends(spark, ends):
     weights = {tuple(edge): float(weight) for weight, edge in enumerate(ends, start=1)}
