@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -74,12 +75,18 @@ def _attribute(attributes: str, name: str) -> str | None:
 
 def _hrefs_under(page: str, element_id: str, path: Sequence[str]) -> Iterator[str]:
     # The open elements, and for each how many steps of the id and the path lead to it.
-    tags, steps = [""], [0]
+    tags, steps, open_count = [""], [0], Counter()
+
+    def pop() -> None:
+        open_count[tags.pop()] -= 1
+        steps.pop()
 
     def close(tag: str, keep_open: bool = False) -> None:
-        if tag in tags:
-            depth = len(tags) - 1 - tags[::-1].index(tag) + keep_open
-            del tags[depth:], steps[depth:]
+        if open_count[tag]:
+            while tags[-1] != tag:
+                pop()
+            if not keep_open:
+                pop()
 
     markup = rf"(?ais){_INERT}|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(>?)"
     for slash, name, attributes, complete in re.findall(markup, page):
@@ -103,6 +110,7 @@ def _hrefs_under(page: str, element_id: str, path: Sequence[str]) -> Iterator[st
         if tag not in _VOID:
             tags.append(tag)
             steps.append(step)
+            open_count[tag] += 1
 
 
 def hrefs_under(page: Column, element_id: str, path: Sequence[str] = ()) -> Column:

@@ -73,6 +73,13 @@ def test_only_the_body_of_the_elements_own_table_holds_file_links(spark):
     assert dict(found.collect()) == cases
 
 
+def test_a_long_table_of_unclosed_rows_is_read_to_its_end(spark):
+    html = "<div id=x><table><tbody>" + "<tr><td><span><a href=a></a></span>" * 100_000
+    page = spark.createDataFrame([(html,)], "html string")
+    hrefs = hrefs_under(page.html, "x", ["table", "tbody"])
+    assert page.select(F.size(hrefs)).first()[0] == 100_000
+
+
 def test_download_links_and_their_log(spark, odd_dir, site, output):
     expected = [
         (page["page_id"], no, page["feed_id"], page["source_year"], url, name, ".zip" in name)
