@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.aggregates import sum_where
 from quayside.functions.calendar import month_number
 from quayside.functions.values import normalised
+from quayside.plans.facts.berthing import BERTHING_ID
 from quayside.plans.facts.totals import berthing_totals
 from quayside.sinks.store import append_run
 from quayside.workspace import materialize_measuring, output_folder
@@ -20,6 +21,30 @@ _SMOOTHING = {-2: -3 / 35, -1: 12 / 35, 0: 17 / 35, 1: 12 / 35, 2: -3 / 35}
 # Yearly growth beyond these factors is taken for a change in coverage, not in traffic.
 _GROWTH_LIMITS = (0.8, 1.25)
 
+# A berthing corrected once on each side has four fact rows. More are a filing accident, which says
+# nothing about next year's season.
+_MAX_INFLUENCE = 4
+
+
+def _monthly_counts(totals: DataFrame, history: Years) -> DataFrame:
+    """Fact rows per region and month: exact ``past`` and ``actual``, and those to learn from."""
+    region = normalised("regiao_geografica").alias("region")
+    month, year = month_number(F.col("mes")).alias("month_no"), F.col("ano")
+    return (
+        totals.groupBy(*BERTHING_ID, region, month, "ano")
+        .agg(F.sum("berthings").alias("rows"))
+        .dropna()
+        .withColumn("influence", F.least("rows", F.lit(_MAX_INFLUENCE)))
+        .groupBy("region", "month_no")
+        .agg(
+            sum_where("rows", history.holds("ano")).alias("past"),
+            sum_where("rows", year == history.last + 1).alias("actual"),
+            sum_where("influence", history.holds("ano")).alias("usual"),
+            sum_where("influence", year == history.first).alias("first"),
+            sum_where("influence", year == history.last).alias("last"),
+        )
+    )
+
 
 def _growth_ahead(first_total: int | None, last_total: int | None, history: Years) -> float:
     """The factor from the middle of the history to the year after it."""
@@ -39,30 +64,18 @@ def berthing_forecast(
     beside the actual counts and a baseline, the region's mean month.
     """
     history = Years(years.first, years.last - 1)
-    rows = berthing_totals(spark, data_dir, years).select(
-        normalised("regiao_geografica").alias("region"),
-        month_number(F.col("mes")).alias("month_no"),
-        "ano",
-        "berthings",
-    )
     months, totals = materialize_measuring(
-        rows.dropna()
-        .groupBy("region", "month_no")
-        .agg(
-            sum_where("berthings", history.holds("ano")).alias("past"),
-            sum_where("berthings", F.col("ano") == history.first).alias("first"),
-            sum_where("berthings", F.col("ano") == history.last).alias("last"),
-            sum_where("berthings", F.col("ano") == years.last).alias("actual"),
-        ),
+        _monthly_counts(berthing_totals(spark, data_dir, years), history),
         first=F.sum("first"),
         last=F.sum("last"),
     )
     season = sum(
-        weight * F.expr(f"coalesce(months[pmod(month_no - 1 + {shift}, 12) + 1].past, 0)")
+        weight * F.expr(f"coalesce(months[pmod(month_no - 1 + {shift}, 12) + 1].usual, 0)")
         for shift, weight in _SMOOTHING.items()
     )
     scale = _growth_ahead(totals["first"], totals["last"], history) / len(history)
-    by_month = F.map_from_entries(F.collect_list(F.struct("month_no", F.struct("past", "actual"))))
+    counts = F.struct("usual", "actual")
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_no", counts)))
     forecasts = (
         months.groupBy("region")
         .agg(F.sum("past").alias("past"), by_month.alias("months"))

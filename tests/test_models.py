@@ -71,6 +71,19 @@ def test_the_forecast_beats_the_mean_month(spark, large_sample_dir):
     assert error <= 0.4 * baseline
 
 
+def test_a_flood_of_repeated_lines_does_not_become_a_season(spark, tmp_path):
+    months = [(year, month) for year in (2017, 2018) for month in range(1, 13)] * 100
+    berthings = [
+        {"idatracacao": number, "ano": year, "mes": str(month), "regiao_geografica": "Sul"}
+        for number, (year, month) in enumerate(months)
+    ]
+    durations = berthings + berthings[:1] * 5000
+    data_dir = write_tables(tmp_path, atracacao=berthings, tempos_atracacao=durations)
+    for row in berthing_forecast(spark, data_dir).collect():
+        assert row.baseline == len(durations) / 24
+        assert row.forecast == pytest.approx(100, rel=0.02)
+
+
 def test_the_forecast_covers_every_month_of_every_known_region(spark, odd_dir):
     sql = f"""
         WITH months AS (
