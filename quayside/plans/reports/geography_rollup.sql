@@ -3,7 +3,8 @@ SELECT CASE grouping(region, state, cdporto)
        END AS area_level,
        if(grouping(month_no) = 1, 'year', 'month') AS period_level,
        region, state, cdporto, ano, month_no, count(*) AS berthings,
-       avg(tesperaatracacao) AS mean_waiting, avg(tatracado) AS mean_berth
+       CAST(sum(tesperaatracacao) AS DOUBLE) / count(tesperaatracacao) AS mean_waiting,
+       CAST(sum(tatracado) AS DOUBLE) / count(tatracado) AS mean_berth
 FROM (
     SELECT *, upper(regiao_geografica) AS region, upper(sguf) AS state
     FROM berthing_fact LEFT JOIN month_numbers USING (mes)

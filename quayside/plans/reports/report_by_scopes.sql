@@ -4,7 +4,8 @@ WITH candidates AS (
     WHERE ano BETWEEN 2018 AND 2019
 )
 SELECT DISTINCT localizacao, count(*) AS numero_atracacoes,
-       avg(tesperaatracacao) AS tempo_espera_medio, avg(tatracado) AS tempo_atracado_medio, mes, ano
+       CAST(sum(tesperaatracacao) AS DOUBLE) / count(tesperaatracacao) AS tempo_espera_medio,
+       CAST(sum(tatracado) AS DOUBLE) / count(tatracado) AS tempo_atracado_medio, mes, ano
 FROM candidates
 WHERE (sguf_like IS NULL OR sguf ILIKE sguf_like)
   AND (regiao_like IS NULL OR regiao_geografica ILIKE regiao_like)

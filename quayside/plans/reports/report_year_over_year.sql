@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT localizacao, ano, month_no, count(*) AS n, avg(tesperaatracacao) AS waiting
+    SELECT localizacao, ano, month_no, count(*) AS n,
+           CAST(sum(tesperaatracacao) AS DOUBLE) / count(tesperaatracacao) AS waiting
     FROM berthing_fact JOIN scoped_berthings USING (berthing_seq) JOIN month_numbers USING (mes)
     GROUP BY ALL
 ), grid AS (

@@ -10,6 +10,7 @@ from quayside.functions.calendar import days, to_moment
 from quayside.operators.joins import join_summary, stack, with_key_in
 from quayside.plans.facts.berthing import BERTHING_ID
 from quayside.schemas import BERTHINGS, DURATIONS
+from quayside.sinks.store import BY_YEAR, source_years
 from quayside.sources.tables import typed
 from quayside.streaming.backfill import DEFAULT_PERIODS, backfill
 from quayside.streaming.job import BatchTable, StreamJob, cached
@@ -49,7 +50,7 @@ class OverdueDurationsStream(StreamJob):
         )
         durations = self.source(DURATIONS.table).select(*BERTHING_ID, "received_at")
         self.lines = stack([berthings, durations]).dropna(subset="idatracacao")
-        self.receipts = BatchTable(spark, f"{folder}/receipts", _RECEIPT_SCHEMA)
+        self.receipts = BatchTable(spark, f"{folder}/receipts", _RECEIPT_SCHEMA, BY_YEAR)
         self.waiting = BatchTable(spark, f"{folder}/waiting", _ALERT_SCHEMA)
         self.alerts = BatchTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
 
@@ -59,8 +60,8 @@ class OverdueDurationsStream(StreamJob):
         self.receipts.write(lines.where("due_at IS NULL").groupBy(*BERTHING_ID).agg(first), batch)
         new = lines.dropna(subset="due_at").drop("received_at")
         open_lines = stack([self.waiting.read_batch(batch - 1), new])
-        receipts = with_key_in(self.receipts.read(), open_lines, BERTHING_ID)
-        earliest = receipts.groupBy(*BERTHING_ID).agg(first)
+        receipts = self.receipts.read().where(F.col("source_year").isin(source_years(open_lines)))
+        earliest = with_key_in(receipts, open_lines, BERTHING_ID).groupBy(*BERTHING_ID).agg(first)
         matched = join_summary(open_lines, earliest, BERTHING_ID, "left")
         passed = F.coalesce(F.col("due_at") < _stream_time(lines), F.lit(False))
         with cached(matched.where("received_at IS NULL OR received_at > due_at")) as unanswered:
