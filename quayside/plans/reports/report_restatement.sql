@@ -1,7 +1,9 @@
 SELECT localizacao, ano, mes, count(*) FILTER (early) AS count_before, count(*) AS count_after,
-       CAST(sum(tesperaatracacao) FILTER (early) AS DOUBLE) / count(tesperaatracacao) FILTER (early) AS waiting_before,
+       CAST(sum(tesperaatracacao) FILTER (early) AS DOUBLE)
+           / count(tesperaatracacao) FILTER (early) AS waiting_before,
        CAST(sum(tesperaatracacao) AS DOUBLE) / count(tesperaatracacao) AS waiting_after,
-       CAST(sum(tatracado) FILTER (early) AS DOUBLE) / count(tatracado) FILTER (early) AS berth_before,
+       CAST(sum(tatracado) FILTER (early) AS DOUBLE)
+           / count(tatracado) FILTER (early) AS berth_before,
        CAST(sum(tatracado) AS DOUBLE) / count(tatracado) AS berth_after
 FROM (
     SELECT f.*, greatest(b.received_at, t.received_at) < TIMESTAMP '2020-01-01' AS early
