@@ -11,13 +11,17 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_intermediates: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -69,18 +73,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that is not there yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new intermediate table, partitioned ``by`` a column if given.
 
-    This cuts the lineage and gives the optimizer the true size. The table lasts as long as the
-    application.
+    This cuts the lineage and gives the optimizer the true size. The table lasts until it is
+    released or the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     rows.write.parquet(path, partitionBy=by)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _intermediates[table] = path
+    return table
 
 
 def materialize_measuring(
@@ -92,6 +105,14 @@ def materialize_measuring(
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned, once nothing is left to read them."""
+    for table in tables:
+        file_system, location = _locate(table.sparkSession, _intermediates.pop(table))
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
