@@ -14,7 +14,8 @@ from quayside.sinks.store import write_new
 # A level's effect is shrunk as if this many further rows had shown none.
 _PRIOR_ROWS = 3
 _STEPS_PER_UNIT = 1000
-_MAX_LOG = 50.0
+# Beyond this logarithm a double would be infinite.
+_MAX_LOG = 709.78
 
 
 def stepped_median(log_value: Column) -> Column:

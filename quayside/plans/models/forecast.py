@@ -11,48 +11,40 @@ from quayside.functions.values import normalised
 from quayside.plans.facts.berthing import BERTHING_ID
 from quayside.plans.facts.totals import berthing_totals
 from quayside.sinks.store import append_run
-from quayside.workspace import materialize_measuring, output_folder
+from quayside.workspace import materialize, output_folder
 from quayside.years import LOAD_YEARS, Years
 
 # Weights of the months from two before to two after: a local parabola, which removes noise without
 # flattening the season's peak.
 _SMOOTHING = {-2: -3 / 35, -1: 12 / 35, 0: 17 / 35, 1: 12 / 35, 2: -3 / 35}
 
-# Yearly growth beyond these factors is taken for a change in coverage, not in traffic.
-_GROWTH_LIMITS = (0.8, 1.25)
 
-# A berthing corrected once on each side has four fact rows. More are a filing accident, which says
-# nothing about next year's season.
-_MAX_INFLUENCE = 4
-
-
-def _monthly_counts(totals: DataFrame, history: Years) -> DataFrame:
-    """Fact rows per region and month: exact ``past`` and ``actual``, and those to learn from."""
+def _monthly_counts(totals: DataFrame) -> DataFrame:
+    """The fact ``rows`` of each region and month, and the different berthings, or ``calls``."""
     region = normalised("regiao_geografica").alias("region")
-    month, year = month_number(F.col("mes")).alias("month_no"), F.col("ano")
     return (
-        totals.groupBy(*BERTHING_ID, region, month, "ano")
+        totals.groupBy(*BERTHING_ID, region, month_number(F.col("mes")).alias("month_no"), "ano")
         .agg(F.sum("berthings").alias("rows"))
         .dropna()
-        .withColumn("influence", F.least("rows", F.lit(_MAX_INFLUENCE)))
-        .groupBy("region", "month_no")
-        .agg(
-            sum_where("rows", history.holds("ano")).alias("past"),
-            sum_where("rows", year == history.last + 1).alias("actual"),
-            sum_where("influence", history.holds("ano")).alias("usual"),
-            sum_where("influence", year == history.first).alias("first"),
-            sum_where("influence", year == history.last).alias("last"),
-        )
+        .groupBy("region", "ano", "month_no")
+        .agg(F.sum("rows").alias("rows"), F.count("*").alias("calls"))
     )
 
 
-def _growth_ahead(first_total: int | None, last_total: int | None, history: Years) -> float:
-    """The factor from the middle of the history to the year after it."""
-    if len(history) < 2 or not first_total or not last_total:
-        return 1.0
-    low, high = _GROWTH_LIMITS
-    yearly = (last_total / first_total) ** (1 / (len(history) - 1))
-    return min(max(yearly, low), high) ** ((len(history) + 1) / 2)
+def _rows_ahead_per_call(past: DataFrame, ahead: int) -> float:
+    """The fact rows to expect in the year ``ahead`` for each call in the ``past``.
+
+    Corrected lines give a berthing several rows. How many is the median over a year's months, so
+    that one flood of repeated lines is not taken for traffic.
+    """
+    months = past.groupBy("ano", "month_no").agg(*(F.sum(n).alias(n) for n in ("rows", "calls")))
+    usual_rows = F.sum("calls") * F.median(F.col("rows") / F.col("calls"))
+    by_year = months.groupBy("ano").agg(F.sum("calls").alias("calls"), usual_rows.alias("rows"))
+    if not (years := sorted(by_year.collect())):
+        return 0.0
+    first, last = years[0], years[-1]
+    growth = (last.rows / first.rows) ** (1 / max(last.ano - first.ano, 1))
+    return last.rows * growth ** (ahead - last.ano) / sum(year.calls for year in years)
 
 
 def berthing_forecast(
@@ -64,18 +56,18 @@ def berthing_forecast(
     beside the actual counts and a baseline, the region's mean month.
     """
     history = Years(years.first, years.last - 1)
-    months, totals = materialize_measuring(
-        _monthly_counts(berthing_totals(spark, data_dir, years), history),
-        first=F.sum("first"),
-        last=F.sum("last"),
+    counts = materialize(_monthly_counts(berthing_totals(spark, data_dir, years)))
+    months = counts.groupBy("region", "month_no").agg(
+        sum_where("rows", history.holds("ano")).alias("past"),
+        sum_where("rows", F.col("ano") == years.last).alias("actual"),
+        sum_where("calls", history.holds("ano")).alias("usual"),
     )
     season = sum(
         weight * F.expr(f"coalesce(months[pmod(month_no - 1 + {shift}, 12) + 1].usual, 0)")
         for shift, weight in _SMOOTHING.items()
     )
-    scale = _growth_ahead(totals["first"], totals["last"], history) / len(history)
-    counts = F.struct("usual", "actual")
-    by_month = F.map_from_entries(F.collect_list(F.struct("month_no", counts)))
+    scale = _rows_ahead_per_call(counts.where(history.holds("ano")), years.last)
+    by_month = F.map_from_entries(F.collect_list(F.struct("month_no", F.struct("usual", "actual"))))
     forecasts = (
         months.groupBy("region")
         .agg(F.sum("past").alias("past"), by_month.alias("months"))

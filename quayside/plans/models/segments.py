@@ -18,18 +18,15 @@ from quayside.years import LOAD_YEARS, Years
 
 LEVELS = {"waiting_level": WAITING, "berth_level": AT_BERTH}
 
-_MIN_TASKS = 8
-_POINTS_PER_TASK = 1_000_000
-
 
 def _level(hours: str) -> Column:
     """The mean of ``log(1 + hours)``, added as decimals so that row order cannot change it."""
     return ratio(F.sum(F.log1p(hours).cast("decimal(17,15)") * F.col("copies")), F.sum("copies"))
 
 
-def _centres(points: DataFrame, count: int, segments: int, seed: int) -> list[list[float]]:
+def _centres(points: DataFrame, tasks: int, segments: int, seed: int) -> list[list[float]]:
     """K-means centres in ascending order. Seeding follows the row layout, so that is fixed."""
-    laid_out = points.repartition(max(_MIN_TASKS, count // _POINTS_PER_TASK), "cdberco")
+    laid_out = points.repartition(tasks, "cdberco")
     features = laid_out.sortWithinPartitions("cdberco").select(
         array_to_vector(F.array(*LEVELS)).alias("features")
     )
@@ -51,10 +48,12 @@ def berth_segments(
     segments: int = 4,
     seed: int = 0,
     years: Years = LOAD_YEARS,
+    tasks: int = 8,
 ) -> DataFrame:
     """Cluster berths by their typical waiting time and time at berth, and store the centres.
 
-    Segments are numbered from the shortest typical wait to the longest.
+    Segments are numbered from the shortest typical wait to the longest. The berths, a row each, are
+    clustered in ``tasks`` partitions; with the ``seed``, that number decides the starting centres.
     """
     berthings, durations = (read_typed(spark, data_dir, d, years) for d in (BERTHINGS, DURATIONS))
     timed = durations.where((F.col(WAITING) >= 0) & (F.col(AT_BERTH) >= 0))
@@ -65,7 +64,7 @@ def berth_segments(
         .agg(F.sum("copies").alias("berthings"), *levels),
         berths=F.count("*"),
     )
-    centres = _centres(points, seen["berths"], segments, seed) if seen["berths"] else [[0.0, 0.0]]
+    centres = _centres(points, tasks, segments, seed) if seen["berths"] else [[0.0, 0.0]]
     assigned = points.withColumn("segment", _nearest(centres))
     summary = assigned.groupBy("segment").agg(
         F.count("*").alias("berths"), *(F.avg(name).alias(name) for name in LEVELS)

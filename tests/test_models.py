@@ -84,6 +84,17 @@ def test_a_flood_of_repeated_lines_does_not_become_a_season(spark, tmp_path):
         assert row.forecast == pytest.approx(100, rel=0.02)
 
 
+def test_the_forecast_follows_traffic_that_doubles_each_year(spark, tmp_path):
+    months = [(year, month) for year in (2017, 2018, 2018) for month in range(1, 13)] * 300
+    berthings = [
+        {"idatracacao": number, "ano": year, "mes": str(month), "regiao_geografica": "Sul"}
+        for number, (year, month) in enumerate(months)
+    ]
+    data_dir = write_tables(tmp_path, atracacao=berthings, tempos_atracacao=berthings)
+    forecasts = [row.forecast for row in berthing_forecast(spark, data_dir).collect()]
+    assert forecasts == pytest.approx([1200] * 12)
+
+
 def test_the_forecast_covers_every_month_of_every_known_region(spark, odd_dir):
     sql = f"""
         WITH months AS (
