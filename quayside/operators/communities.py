@@ -1,100 +1,137 @@
 """Communities of high modularity, by a parallel form of the Louvain method.
 
-See Blondel and others, "Fast unfolding of communities in large networks", 2008.
+Nodes move to the adjacent community that gains most until modularity stops rising. Then whole
+communities move in the same way, then nodes again, and so on until neither helps. See Blondel and
+others, "Fast unfolding of communities in large networks", 2008.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.graphs import both_ways, relabel
+from quayside.operators.graphs import both_ways, connected_components, relabel
 from quayside.operators.joins import join_summary
-from quayside.workspace import materialize, materialize_measuring
-
-
-class Sweep(NamedTuple):
-    """One pass in which a ``share`` of the nodes, or of whole communities, may move at once."""
-
-    resolution: float = 1.0
-    share: float = 1.0
-    whole_communities: bool = False
-
-
-# Hubs that all move at once would pile into one community. A resolution that starts high holds them
-# apart until their satellites have settled, and letting only some nodes move stops oscillation.
-SWEEPS = (
-    Sweep(resolution=4.0),
-    Sweep(resolution=2.0),
-    Sweep(resolution=1.5, share=0.7),
-    Sweep(share=0.7),
-    Sweep(whole_communities=True),
-    Sweep(share=0.7),
-)
-
-
-def _move(links: DataFrame, nodes: DataFrame, total: float, sweep: Sweep, salt: str) -> DataFrame:
-    """Move nodes to the adjacent community that gains most, if that outweighs the node itself."""
-    sizes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("size"))
-    neighbours = nodes.selectExpr("node AS target", "community AS option")
-    ties = (
-        links.where("source != target")
-        .join(neighbours, "target")
-        .selectExpr("source AS node", "option", "weight")
-        .union(nodes.selectExpr("node", "community", "0D"))
-        .groupBy("node", "option")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    stays, degree = F.col("option") == F.col("community"), F.col("degree")
-    others = F.col("size") - F.when(stays, degree).otherwise(0.0)
-    gain = F.col("weight") - degree * others * (sweep.resolution / total)
-    has_turn = F.pmod(F.xxhash64(F.lit(salt), "node"), 1000) < 1000 * sweep.share
-    uphill = F.expr("size > degree OR (size = degree AND option < community)")
-    return (
-        join_summary(ties, sizes, ["option"])
-        .join(nodes, "node")
-        .where(stays | (has_turn & uphill))
-        .groupBy("node", "degree")
-        .agg(F.max_by("option", F.struct(gain, stays, "option")).alias("community"))
-    )
-
-
-def _merge(links: DataFrame, nodes: DataFrame, total: float, sweep: Sweep, salt: str) -> DataFrame:
-    """Treat each community as one node and move those."""
-    between = relabel(links, nodes.select("node", "community"))
-    groups = nodes.groupBy("community").agg(F.sum("degree").alias("degree"))
-    moved = _move(between, groups.withColumn("node", F.col("community")), total, sweep, salt)
-    renames = moved.selectExpr("node AS community", "community AS merged")
-    return join_summary(nodes, renames, ["community"]).selectExpr(
-        "node", "degree", "merged AS community"
-    )
+from quayside.workspace import materialize, materialize_measuring, release
+
+TOLERANCE = 2e-4
+
+
+class _Survey(NamedTuple):
+    """A grouping, with each node's best ``option``, and what all those moves would gain alone."""
+
+    nodes: DataFrame
+    modularity: float
+    promise: float
+
+
+@dataclass(frozen=True)
+class _Search:
+    total: float
+    tolerance: float
+    salts: Iterator[int]
+
+    def survey(self, links: DataFrame, nodes: DataFrame) -> _Survey:
+        sizes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("size"))
+        ties = (
+            links.join(nodes.selectExpr("node AS target", "community AS option"), "target")
+            .withColumn("loop", F.expr("if(source = target, weight, 0)"))
+            .selectExpr("source AS node", "option", "weight", "loop")
+            .union(nodes.selectExpr("node", "community", "0D", "0D"))
+            .groupBy("node", "option")
+            .agg(F.sum("weight").alias("weight"), F.sum("loop").alias("loop"))
+        )
+        stays, degree = F.col("option") == F.col("community"), F.col("degree")
+        others = F.col("size") - F.when(stays, degree).otherwise(0.0)
+        pull = F.col("weight") - F.col("loop") - degree * others / self.total
+        surplus = F.col("weight") - degree * F.col("size") / self.total
+        options = (
+            join_summary(ties, sizes, ["option"])
+            .join(nodes, "node")
+            .groupBy("node", "degree", "community")
+            .agg(
+                F.max_by("option", F.struct(pull, stays, "option")).alias("option"),
+                (F.max(pull) - F.max(F.when(stays, pull))).alias("gain"),
+                F.max(F.when(stays, surplus)).alias("surplus"),
+            )
+        )
+        table, sums = materialize_measuring(options, surplus=F.sum("surplus"), gain=F.sum("gain"))
+        # Rounding keeps the order of a floating-point sum from deciding whether modularity rose.
+        modularity = round((sums["surplus"] or 0) / self.total, 10)
+        return _Survey(table, modularity, 2 * (sums["gain"] or 0) / self.total)
+
+    def settle(self, links: DataFrame, nodes: DataFrame) -> _Survey:
+        """Move nodes until modularity stops rising.
+
+        Moves that are made at once can undo each other, so only a random share of the nodes moves,
+        and that share halves whenever a sweep does not pay.
+        """
+        best, share = self.survey(links, nodes), 0.5
+        while best.promise * share > self.tolerance:
+            has_turn = F.pmod(F.xxhash64(F.lit(next(self.salts)), "node"), 1 << 20) < share * 2**20
+            moved = F.when(has_turn, F.col("option")).otherwise(F.col("community"))
+            tried = self.survey(links, best.nodes["node", "degree", moved.alias("community")])
+            if tried.modularity < best.modularity + self.tolerance:
+                share /= 2
+            best, worse = (tried, best) if tried.modularity > best.modularity else (best, tried)
+            release(worse.nodes)
+        return best
+
+    def run(self, links: DataFrame) -> DataFrame:
+        found = self.settle(links, _on_their_own(links))
+        while True:
+            between = materialize(_add_parallel(relabel(links, found.nodes["node", "community"])))
+            merged = self.settle(between, _on_their_own(between))
+            if merged.modularity < found.modularity + self.tolerance:
+                release(between, merged.nodes)
+                return found.nodes
+            renames = merged.nodes.selectExpr("node AS community", "community AS merged")
+            renamed = join_summary(found.nodes, renames, ["community"])
+            regrouped = renamed.selectExpr("node", "degree", "merged AS community")
+            refined = self.settle(links, regrouped)
+            release(between, merged.nodes, found.nodes)
+            found = refined
+
+
+def _add_parallel(links: DataFrame) -> DataFrame:
+    return links.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight"))
+
+
+def _on_their_own(links: DataFrame) -> DataFrame:
+    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    return degrees.withColumn("community", F.col("node"))
 
 
-def find_communities(edges: DataFrame, seed: int = 0) -> DataFrame:
+def find_communities(edges: DataFrame, seed: int = 0, tolerance: float = TOLERANCE) -> DataFrame:
     """Group the nodes of an undirected graph whose edges have a positive ``weight``.
 
+    The search ends when no step raises modularity by ``tolerance``. Communities that have come
+    apart are then split, which can only raise it, so that each one is connected.
+
     Returns each ``node`` with its ``community``, the weight of its edges as ``degree``, and the
     part of that weight which stays ``inside`` the community.
     """
     links, graph = materialize_measuring(
-        both_ways(edges, "weight")
-        .groupBy("source", "target")
-        .agg(F.sum("weight").cast("double").alias("weight")),
-        total=F.sum("weight"),
+        _add_parallel(both_ways(edges, "weight")), total=F.sum("weight")
     )
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = materialize(degrees.withColumn("community", F.col("node")))
-    for number, sweep in enumerate(SWEEPS if graph["total"] else ()):
-        step = _merge if sweep.whole_communities else _move
-        nodes = materialize(step(links, nodes, graph["total"], sweep, f"{seed}/{number}"))
-
-    own = nodes.withColumnRenamed("node", "source")
-    theirs = nodes.selectExpr("node AS target", "community AS other")
-    return (
-        links.join(theirs, "target")
-        .join(own, "source")
-        .groupBy(F.col("source").alias("node"), "community", "degree")
-        .agg(F.expr("sum(if(community = other, weight, 0)) AS inside"))
+    nodes = _Search(graph["total"] or 1.0, tolerance, count(seed << 32)).run(links)
+    internal = materialize(
+        links.join(nodes.selectExpr("node AS source", "community"), "source")
+        .join(nodes.selectExpr("node AS target", "community"), ["target", "community"])
+        .select("source", "target", "weight")
+    )
+    inside = internal.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("inside"))
+    members = materialize(
+        nodes.join(connected_components(internal), "node", "left")
+        .join(inside, "node", "left")
+        .selectExpr(
+            "node", "coalesce(component, node) AS community", "degree", "nvl(inside, 0) AS inside"
+        )
     )
+    release(links, nodes, internal)
+    return members

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import ratio
 from quayside.operators.joins import stack
-from quayside.workspace import materialize, materialize_measuring
+from quayside.workspace import materialize, materialize_measuring, release
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -62,11 +62,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     restart = F.when(F.isnull("source"), 1 - damping).otherwise(0.0)
     received = F.sum((damping * F.col("score") + restart) * F.col("share")).alias("score")
     from_node, to_node = F.col("source").eqNullSafe(F.col("node")), F.col("target").alias("node")
-    scores = start
+    release(edges)
+    scores, spent = start, nodes
     for iteration in range(1, iterations + 1):
         scores = links.join(scores, from_node).groupBy(to_node).agg(received)
         if iteration % _ITERATIONS_PER_WRITE == 0:
             scores = materialize(scores)
+            release(spent)
+            spent = scores
     return scores.dropna(subset="node")
 
 
@@ -84,8 +87,11 @@ def nearest_start(edges: DataFrame, starts: DataFrame) -> DataFrame:
             "target AS node", "hops + 1 AS hops", "start"
         )
         best = reached.union(onward).groupBy("node").agg(F.expr("min(struct(hops, start)) AS way"))
+        earlier = [reached] if hops > 1 else []
         reached, found = materialize_measuring(best.select("node", "way.*"), farthest=F.max("hops"))
+        release(*earlier)
         if found["farthest"] != hops:
+            release(edges)
             return reached
 
 
@@ -96,10 +102,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shuffled anew. The graph shrinks by a constant factor each time, even if it is one long chain
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges = []
+    merges, spent = [], []
     for step in count():
         links = both_ways(edges.where("source != target")).distinct()
         links, size = materialize_measuring(links, links=F.count("*"))
+        release(*spent)
+        spent = [links]
         if not size["links"]:
             break
         around = links.selectExpr("source AS node", "explode(array(source, target)) AS other")
@@ -110,12 +118,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     if not merges:
         return links.toDF("node", "component")
-    components = merges.pop()
-    for merged in reversed(merges):
+    components = merges[-1]
+    for merged in reversed(merges[:-1]):
         later = components.toDF("component", "final")
         components = merged.join(later, "component", "left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
+    components = materialize(components)
+    release(links, *merges)
     return components
 
 

@@ -104,4 +104,11 @@ def test_trade_communities_keep_far_more_cargo_inside_than_chance(spark, sample_
     by_chance = sum((size / sizes.total()) ** 2 for size in sizes.values())
     assert len(places) == len(community)
     assert sum(row.cargo_lines * row.internal_share for row in places) == pytest.approx(2 * inside)
-    assert inside / len(ends) - by_chance > 0.23
+    assert inside / len(ends) - by_chance > 0.27
+
+    routes = {frozenset((row["origem"], row["destino"])) for row in shipments(sample_dir)}
+    routes = [route for route in routes if len(set(map(community.get, route))) == 1]
+    reached = set(community.values())
+    while further := set().union(*(route for route in routes if route & reached)) - reached:
+        reached |= further
+    assert reached == set(community)
