@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from quayside.plans.facts import berthing, cargo, current, dashboards, exports, updates
 from quayside.plans.intake import fetches, files, links
-from quayside.plans.loads import checked, delivered, portal, resumable, yearly
+from quayside.plans.loads import checked, delivered, folder, portal, resumable, strict, yearly
 from quayside.plans.models import forecast, predictions, segments
 from quayside.plans.quality import consistency, keys, values
 from quayside.plans.reports import berthings as berthing_reports
@@ -26,7 +26,8 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         portal.portal_load,
         checked.checked_portal_load,
         checked.checked_list_load,
-        checked.checked_folder_load,
+        folder.checked_folder_load,
+        strict.strict_feed_load,
         yearly.load_years,
         delivered.berthing_fact_from_files,
         delivered.cargo_fact_from_files,

@@ -9,19 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SEPARATED_FIELD = r';((?:[^;"]++|"[^"]*+"?+)*+)'
-
-
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+_SEPARATED_FIELD = r'(?s);(?:"((?:[^"]++|"")*+)")?(".*+|[^;]*+)'
 
 
 def split_fields(record: Column) -> Column:
     """Split at semicolons outside double quotes.
 
-    Enclosing quotes are removed, and the doubled quotes inside them become single ones.
+    A quote opens only as a field's first character; elsewhere it is text, as in ``tubo 20"``.
+    Enclosing quotes are removed, and the doubled quotes inside them become single ones. A field
+    that is never closed is the rest of the record as it stands.
     """
-    quoted = F.regexp_extract_all(F.concat(F.lit(";"), record), F.lit(_SEPARATED_FIELD), 1)
-    plain = F.split(record, ";")
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(plain)
+    separated, pattern = F.concat(F.lit(";"), record), F.lit(_SEPARATED_FIELD)
+    unquoted = F.zip_with(
+        F.regexp_extract_all(separated, pattern, 1),
+        F.regexp_extract_all(separated, pattern, 2),
+        lambda quoted, rest: F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest),
+    )
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ";"))

@@ -1,7 +1,7 @@
 """Joins and unions.
 
-No join here forces a broadcast. Adaptive execution broadcasts a side whose size it has seen to be
-small, and otherwise splits the partitions of hot keys.
+Only a bitmap of fixed size is ever forced into a broadcast. Adaptive execution broadcasts a side
+whose size it has seen to be small, and otherwise splits the partitions of hot keys.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BITMAP_WORDS = 1 << 20
+
 
 def match_lines(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join that keeps the left columns first and marks clashing names ``_x`` and ``_y``.
@@ -43,6 +45,20 @@ def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return join_summary(rows, others.select(*keys).dropna().distinct(), keys, "left_semi")
 
 
+def with_key_maybe_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``others`` and a few more, without shuffling ``rows``.
+
+    The keys are hashed into a bitmap of 64 million bits. As it fills up it only lets more rows
+    through, so follow it with an exact check on something narrower than the rows.
+    """
+    hashed = F.xxhash64(*keys)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), hashed.bitwiseAND(63)
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, keeping repeats. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -60,11 +60,12 @@ def berthing_fact(
     years: Years = LOAD_YEARS,
     strict: bool = False,
 ) -> DataFrame:
-    """Build the berthing fact and store it, replacing the given source years.
+    """Build the berthing fact and store it, replacing the source years that it has rows for.
 
-    With ``strict``, a malformed duration stops the job before anything is written.
+    With ``strict``, a malformed duration stops the job before anything is written. An empty fact
+    writes nothing, logs a warning and returns no rows.
     """
     if strict:
         require_numbers(read_lines(spark, data_dir, DURATIONS, years), DURATIONS)
     path = f"{output_folder(spark, output)}/{BERTHING_FACT}"
-    return store_fact(berthing_rows(spark, data_dir, years), path).table.where(years.holds())
+    return store_fact(berthing_rows(spark, data_dir, years), path).loaded(years)

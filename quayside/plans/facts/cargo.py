@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import ordered_list, strict_sum
-from quayside.operators.joins import join_summary, match_lines, with_key_in
+from quayside.operators.joins import join_summary, match_lines
 from quayside.plans.facts.berthing import as_fact_side, in_fact_order
 from quayside.schemas import BERTHINGS, CARGO, CARGO_FACT, ITEMS, TOTAL
 from quayside.sinks.store import BY_YEAR, store_fact
@@ -117,16 +117,17 @@ def with_period(
 def build_cargo_fact(
     lines: CargoLines, within: Sequence[str] = BY_YEAR, berthing_columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Build the fact's rows. Ids match only ``within`` a source year, or a feed and year."""
-    records = with_contents(lines.cargo, lines.items, within)
-    fact = with_period(records, lines.berthings, within, berthing_columns)
-    return in_fact_order(fact, CARGO_KEY, ["peso_liquido", *within])
-
+    """Build the fact's rows. Ids match only ``within`` a source year, or a feed and year.
 
-def build_cargo_fact_part(lines: CargoLines) -> DataFrame:
-    """Build the fact for a small selection of cargo lines, summarising only their own items."""
-    own_items = with_key_in(lines.items, lines.cargo.where(containerised()), CARGO_ID)
-    return build_cargo_fact(lines._replace(items=own_items))
+    The period is joined first, so that no code list crosses that shuffle. Lists are built only for
+    containerised records, in the tasks that have just picked out their items.
+    """
+    keys = ["idcarga", *within]
+    containers = lines.cargo.where(containerised()).select(keys).distinct()
+    used_items = lines.items.join(containers, keys, "left_semi")
+    dated = with_period(lines.cargo, lines.berthings, within, berthing_columns)
+    fact = with_contents(dated, used_items, within)
+    return in_fact_order(fact, CARGO_KEY, ["peso_liquido", *within])
 
 
 def cargo_rows(
@@ -147,15 +148,16 @@ def cargo_fact(
     years: Years = LOAD_YEARS,
     strict: bool = False,
 ) -> DataFrame:
-    """Build the cargo fact and store it, replacing the given source years.
+    """Build the cargo fact and store it, replacing the source years that it has rows for.
 
-    With ``strict``, a malformed weight stops the job before anything is written.
+    With ``strict``, a malformed weight stops the job before anything is written. An empty fact
+    writes nothing, logs a warning and returns no rows.
     """
     if strict:
         for dataset in (CARGO, ITEMS):
             require_numbers(read_lines(spark, data_dir, dataset, years), dataset)
     path = f"{output_folder(spark, output)}/{CARGO_FACT}"
-    return store_fact(cargo_rows(spark, data_dir, years), path).table.where(years.holds())
+    return store_fact(cargo_rows(spark, data_dir, years), path).loaded(years)
 
 
 def container_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,6 @@ from quayside.plans.facts.cargo import (
     CARGO_KEY,
     CargoLines,
     build_cargo_fact,
-    build_cargo_fact_part,
     cargo_fact,
     with_period,
 )
@@ -172,7 +171,7 @@ def dashboard_sample(
     keys = with_period(lines.cargo, lines.berthings).select(*CARGO_KEY, *strata)
     drawn = stratified_sample(keys, strata, CARGO_KEY, stratum_size, seed).drop(*strata)
     drawn_cargo = lines.cargo.join(drawn, F.col("seq") == F.col("cargo_seq"), "left_semi")
-    rows = build_cargo_fact_part(lines._replace(cargo=materialize(drawn_cargo)))
+    rows = build_cargo_fact(lines._replace(cargo=materialize(drawn_cargo)))
     path = f"{output_folder(spark, output)}/{CARGO_FACT}_sample"
     sample = append_run(rows.join(drawn, list(CARGO_KEY)), path)
     return sample.select(*CARGO_KEY, *strata, "peso_liquido", "sample_weight")

@@ -16,7 +16,6 @@ from quayside.plans.facts.cargo import (
     CARGO_KEY,
     CargoLines,
     build_cargo_fact,
-    build_cargo_fact_part,
     cargo_rows,
 )
 from quayside.schemas import CARGO_FACT
@@ -26,9 +25,9 @@ from quayside.years import LOAD_YEARS, YEAR_END_CUTOFF, Years
 
 
 def reload_cargo_year(spark: SparkSession, data_dir: str, output: str, year: int) -> DataFrame:
-    """Replace one source year of the stored cargo fact and return the whole stored fact."""
+    """Replace one source year of the stored cargo fact whole, even by no rows; return the store."""
     rows = cargo_rows(spark, data_dir, Years(year, year))
-    return store_fact(rows, f"{output}/{CARGO_FACT}").table
+    return store_fact(rows, f"{output}/{CARGO_FACT}", replace=[year]).table
 
 
 def fact_year_reload(
@@ -46,7 +45,7 @@ def fact_year_reload(
     output = output_folder(spark, output)
     first_published = F.expr("received_at < make_timestamp_ntz(source_year + 1, 2, 1, 0, 0, 0)")
     first_edition = CargoLines.read(spark, data_dir, years).where(first_published)
-    store_fact(build_cargo_fact(first_edition), f"{output}/{CARGO_FACT}")
+    store_fact(build_cargo_fact(first_edition), f"{output}/{CARGO_FACT}", replace=years)
     reload_cargo_year(spark, data_dir, output, year)
     stored = reload_cargo_year(spark, data_dir, output, year)
     return stored.groupBy("source_year", "ano", "mes").agg(
@@ -78,7 +77,7 @@ def refresh_cargo_fact(
     """
     path = f"{output}/{CARGO_FACT}"
     lines = CargoLines.read(spark, data_dir, years)
-    rebuilt = build_cargo_fact_part(lines._replace(cargo=materialize(_touched_cargo(lines, since))))
+    rebuilt = build_cargo_fact(lines._replace(cargo=materialize(_touched_cargo(lines, since))))
     contents = F.struct("cdmercadoria", "peso_liquido")
     stored = read_stored(spark, path, rebuilt.schema).select(*CARGO_KEY, contents.alias("_old"))
     changed = materialize(
@@ -109,5 +108,5 @@ def cargo_fact_refresh(
     """Store the cargo fact as it stood at ``cutoff``, refresh it, and return what changed."""
     output = output_folder(spark, output)
     early = CargoLines.read(spark, data_dir, years).where(F.col("received_at") < moment(cutoff))
-    store_fact(build_cargo_fact(early), f"{output}/{CARGO_FACT}")
+    store_fact(build_cargo_fact(early), f"{output}/{CARGO_FACT}", replace=years)
     return refresh_cargo_fact(spark, data_dir, output, cutoff, years)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.urls import names_archive
 from quayside.operators.joins import stack
-from quayside.plans.intake.links import FEED_FILE, listed_links, read_feeds
+from quayside.plans.intake.links import listed_links, read_feeds
 from quayside.sinks.store import append_run, write_partitions
 from quayside.sources.archives import archive_summary, explode_records, unpack_bytes, unpack_records
-from quayside.sources.landing import deliveries, read_fetches, succeeded
+from quayside.sources.landing import FEED_FILE, deliveries, read_fetches, succeeded
 from quayside.sources.tables import read_table
 from quayside.workspace import materialize, output_folder, shuffle_partitions
 

@@ -12,25 +12,28 @@ from quayside.operators.joins import join_summary
 from quayside.plans.intake.fetches import UNREADABLE_ARCHIVES
 from quayside.schemas import BERTHINGS, TEXT, Dataset
 from quayside.sinks.store import BY_YEAR, append_run
+from quayside.sources.archives import unpack_headers
 from quayside.sources.landing import (
     FEED_YEAR,
     Folders,
     current_editions,
     deliveries,
     read_fetches,
-    yearly_blocks,
+    yearly_editions,
 )
+from quayside.sources.layout import loadable
 from quayside.workspace import materialize, output_folder, run_together
 from quayside.years import LOAD_YEARS, Years
 
 LONG_RECORDS = "quarantine/long_records"
+UNCLOSED_FILES = "quarantine/unclosed_files"
 MISSING_FILES = "missing_files"
 
 
 def quarantine_writes(folders: Folders, output: str) -> list[Callable[[], DataFrame]]:
-    """Actions that record what a load leaves out: long records and unreadable archives."""
+    """Actions that name the files that end inside quotes and the unreadable archives."""
     return [
-        lambda: append_run(folders.long_records(), f"{output}/{LONG_RECORDS}"),
+        lambda: append_run(folders.unclosed_files(), f"{output}/{UNCLOSED_FILES}"),
         lambda: append_run(folders.unreadable_archives(), f"{output}/{UNREADABLE_ARCHIVES}"),
     ]
 
@@ -52,7 +55,8 @@ def open_schema_scan(
     fetches = read_fetches(spark, data_dir)
     folders = Folders.open(deliveries(fetches), [dataset], years)
     missing = folders.missing_files(fetches.select("feed_id").distinct(), [dataset], years)
-    lines = folders.lines(dataset).withColumnRenamed("seq", "record_no")
+    records = folders.records(folders.layouts[dataset])
+    lines = loadable(records).withColumnRenamed("seq", "record_no")
     stored, _ = run_together(
         spark,
         lambda: append_run(lines, f"{output}/{dataset.table}", BY_YEAR),
@@ -66,7 +70,8 @@ def open_schema_scan(
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dataset and year, how many files have each column and at which positions."""
     group = ["dataset", "source_year"]
-    files = current_editions(yearly_blocks(deliveries(read_fetches(spark, data_dir))))
+    delivered = deliveries(read_fetches(spark, data_dir))
+    files = current_editions(yearly_editions(delivered, unpack=unpack_headers))
     headers = materialize(files.groupBy(*group, "header").count())
     all_files = headers.groupBy(*group).agg(F.sum("count").alias("files"))
     position = F.array_position("names", F.col("column_name")).cast("int")

@@ -10,7 +10,7 @@ from quayside.operators.joins import join_summary
 from quayside.operators.ordering import over_blocks, previous
 from quayside.sinks.store import replace_partitions
 from quayside.sinks.text import append_link_log
-from quayside.sources.landing import FEED_YEAR, deliveries, read_fetches
+from quayside.sources.landing import FEED_FILE, FEED_YEAR, deliveries, read_fetches
 from quayside.sources.pages import all_links, explode_links, hrefs_under
 from quayside.sources.tables import read_table
 from quayside.workspace import materialize, output_folder
@@ -18,7 +18,6 @@ from quayside.years import LOAD_YEARS, Years
 
 DEFAULT_BASE_URL = "https://dados.portos.example/ea"
 LINK_LOG = "links"
-FEED_FILE = ("feed_id", "file_name")
 
 # Where a download page lists its files: an element id, then the child tags below it.
 FILE_TABLE_ID = "lista_arquivosea"

@@ -8,19 +8,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import stack, with_key_in
+from quayside.operators.joins import stack
 from quayside.plans.intake.files import MISSING_FILES, quarantine_writes
 from quayside.plans.intake.links import (
-    FEED_FILE,
     current_portal_links,
     listed_links,
     mark_delivered,
     read_feeds,
 )
-from quayside.plans.loads.delivered import feed_berthing_fact, feed_cargo_fact
+from quayside.plans.loads.file_facts import append_both
 from quayside.schemas import BERTHING_FACT, CARGO_FACT, DATASETS
-from quayside.sinks.store import append_run, store_fact
-from quayside.sources.landing import Folders, deliveries, read_downloads, read_fetches
+from quayside.sinks.store import append_run
+from quayside.sinks.targets import PARQUET, Sink
+from quayside.sources.landing import FEED_FILE, Folders, deliveries, read_fetches
 from quayside.sources.tables import read_table
 from quayside.workspace import materialize, output_folder, run_together
 from quayside.years import LOAD_YEARS, Years
@@ -62,7 +62,9 @@ def outcome(checks: Sequence[Check]) -> Column:
     return F.coalesce(*failures, F.lit("success")).alias("outcome")
 
 
-def audit_trail(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def audit_trail(
+    counts: DataFrame, checks: Sequence[Check], keys: Sequence[str] = ("feed_id",)
+) -> DataFrame:
     """One row per feed and check, up to and including the first check that the feed failed."""
     reached, entries = F.lit(True), []
     for step, check in enumerate(checks, start=1):
@@ -74,7 +76,7 @@ def audit_trail(counts: DataFrame, checks: Sequence[Check]) -> DataFrame:
         )
         entries.append(F.when(reached, entry))
         reached &= check.passed()
-    return counts.select("feed_id", F.inline(F.array(*entries))).dropna(subset="step")
+    return counts.select(*keys, F.inline(F.array(*entries))).dropna(subset="step")
 
 
 def with_counts(feeds: DataFrame, **tables: DataFrame) -> DataFrame:
@@ -85,31 +87,42 @@ def with_counts(feeds: DataFrame, **tables: DataFrame) -> DataFrame:
 
 
 def run_checked_load(
-    feeds: DataFrame, links: DataFrame, fetches: DataFrame, output: str, years: Years
+    feeds: DataFrame,
+    links: DataFrame,
+    fetches: DataFrame,
+    output: str,
+    years: Years,
+    sink: Sink = PARQUET,
+    strict: bool = False,
 ) -> DataFrame:
     """Load ``feeds`` from the fetches that their ``links`` name, and return what the checks saw.
 
     All feeds share one set of Spark jobs. A feed that fails a check has no rows in the later
-    stages, so it neither costs work nor affects the others.
+    stages, so it neither costs work nor affects the others. With ``strict``, though, a malformed
+    number raises an error that names its file and record, before anything is written.
     """
     links = materialize(mark_delivered(links.select(*FEED_FILE), fetches))
     arrived = links.where("delivered")
-    folders = Folders.open(with_key_in(deliveries(fetches), arrived, FEED_FILE), years=years)
+    folders = Folders.open(deliveries(fetches), years=years, links=arrived)
     counts = materialize(
         with_counts(feeds.select("feed_id"), links=links, files=arrived, yearly_files=folders.files)
     )
 
     missing = folders.missing_files(counts.where(HAS_FILES.passed()), DATASETS, years)
     complete = folders.only(counts.where(has_yearly_files(years).passed()).select("feed_id"))
-    berthings, cargo, *_ = run_together(
-        feeds.sparkSession,
-        lambda: store_fact(feed_berthing_fact(complete), f"{output}/{BERTHING_FACT}", append=True),
-        lambda: store_fact(feed_cargo_fact(complete), f"{output}/{CARGO_FACT}", append=True),
-        lambda: append_run(missing, f"{output}/{MISSING_FILES}"),
-        *quarantine_writes(complete, output),
-    )
+    with complete.parse() as parsed:
+        if strict:
+            parsed.require_numbers()
+        added, *_ = run_together(
+            feeds.sparkSession,
+            lambda: append_both(feeds.sparkSession, parsed, output, years, sink),
+            lambda: append_run(missing, f"{output}/{MISSING_FILES}"),
+            *quarantine_writes(complete, output),
+        )
 
-    counts = materialize(with_counts(counts, berthing_rows=berthings.table, cargo_rows=cargo.table))
+    counts = materialize(
+        with_counts(counts, berthing_rows=added[BERTHING_FACT], cargo_rows=added[CARGO_FACT])
+    )
     append_run(audit_trail(counts, load_checks(years)), f"{output}/audit")
     return counts.select(
         "feed_id", "links", "files", "berthing_rows", "cargo_rows", outcome(load_checks(years))
@@ -117,7 +130,12 @@ def run_checked_load(
 
 
 def checked_portal_load(
-    spark: SparkSession, data_dir: str, output: str | None = None, years: Years = LOAD_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: Years = LOAD_YEARS,
+    sink: Sink = PARQUET,
+    strict: bool = False,
 ) -> DataFrame:
     """Load every portal feed from its latest download pages, checking links, files and facts.
 
@@ -125,7 +143,8 @@ def checked_portal_load(
     """
     feeds, fetches = read_feeds(spark, data_dir, "portal"), read_fetches(spark, data_dir)
     links = current_portal_links(spark, data_dir, feeds, years)
-    return run_checked_load(feeds, links, fetches, output_folder(spark, output), years)
+    output = output_folder(spark, output)
+    return run_checked_load(feeds, links, fetches, output, years, sink, strict)
 
 
 def checked_list_load(
@@ -134,6 +153,8 @@ def checked_list_load(
     output: str | None = None,
     years: Years = LIST_YEARS,
     link_list: str | None = None,
+    sink: Sink = PARQUET,
+    strict: bool = False,
 ) -> DataFrame:
     """Load every list feed from a fixed list of URLs, checking links, files and facts.
 
@@ -143,17 +164,5 @@ def checked_list_load(
     feeds, fetches = read_feeds(spark, data_dir, "list"), read_fetches(spark, data_dir)
     urls = spark.read.parquet(link_list) if link_list else read_table(spark, data_dir, "link_lists")
     links = listed_links(urls, feeds)
-    return run_checked_load(feeds, links, fetches, output_folder(spark, output), years)
-
-
-def checked_folder_load(
-    spark: SparkSession,
-    download_dir: str,
-    output: str | None = None,
-    years: Years = LOAD_YEARS,
-    feed_id: int = 0,
-) -> DataFrame:
-    """Load one feed from a folder of downloaded archives and text files, with the same checks."""
-    fetches = read_downloads(spark, download_dir, feed_id)
-    feed = spark.range(feed_id, feed_id + 1, numPartitions=1).toDF("feed_id")
-    return run_checked_load(feed, fetches, fetches, output_folder(spark, output), years)
+    output = output_folder(spark, output)
+    return run_checked_load(feeds, links, fetches, output, years, sink, strict)

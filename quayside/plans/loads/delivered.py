@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.plans.facts.berthing import build_berthing_fact
-from quayside.plans.facts.cargo import CargoLines, build_cargo_fact
-from quayside.plans.intake.files import MISSING_FILES, quarantine_writes
+from quayside.plans.intake.files import LONG_RECORDS, MISSING_FILES, quarantine_writes
+from quayside.plans.loads.file_facts import build_fact
 from quayside.plans.reports.berthings import summarise_months
 from quayside.plans.reports.scopes import DEFAULT_SCOPES, Scope
 from quayside.schemas import BERTHING_FACT, BERTHINGS, CARGO, CARGO_FACT, DURATIONS, ITEMS, Dataset
@@ -19,49 +18,47 @@ from quayside.workspace import output_folder, run_together
 from quayside.years import LOAD_YEARS, REPORT_YEARS, Years
 
 
-def feed_berthing_fact(folders: Folders) -> DataFrame:
-    """The berthing fact of every feed and year that has both of its files."""
-    return build_berthing_fact(folders.lines(BERTHINGS), folders.lines(DURATIONS), FEED_YEAR)
-
-
-def feed_cargo_fact(folders: Folders) -> DataFrame:
-    """The cargo fact of ``folders``. An absent items file would pass for one without items."""
-    lines = CargoLines(*(folders.lines(dataset) for dataset in (CARGO, ITEMS, BERTHINGS)))
-    return build_cargo_fact(lines, FEED_YEAR)
-
-
 def _load_fact(
     fetches: DataFrame,
     output: str,
     years: Years,
     name: str,
     datasets: Sequence[Dataset],
-    build: Callable[[Folders], DataFrame],
+    strict: bool,
 ) -> DataFrame:
     """Store one fact for the feeds and years that have all its files; record what is left out."""
     folders = Folders.open(deliveries(fetches), datasets, years)
     missing = folders.missing_files(fetches.select("feed_id").distinct(), datasets, years)
     file_counts = folders.files.groupBy(*FEED_YEAR).count()
     complete = folders.only(file_counts.where(F.col("count") == len(datasets)).drop("count"))
-    stored, *_ = run_together(
-        fetches.sparkSession,
-        lambda: store_fact(build(complete), f"{output}/{name}"),
-        lambda: append_run(missing, f"{output}/{MISSING_FILES}"),
-        *quarantine_writes(folders, output),
-    )
+    with complete.parse(datasets) as parsed:
+        if strict:
+            parsed.require_numbers()
+        stored, *_ = run_together(
+            fetches.sparkSession,
+            lambda: store_fact(build_fact(parsed, name), f"{output}/{name}", replace=years),
+            lambda: append_run(missing, f"{output}/{MISSING_FILES}"),
+            lambda: append_run(parsed.long_records(), f"{output}/{LONG_RECORDS}"),
+            *quarantine_writes(folders, output),
+        )
     return stored.table.where(years.holds())
 
 
 def berthing_fact_from_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, years: Years = LOAD_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: Years = LOAD_YEARS,
+    strict: bool = False,
 ) -> DataFrame:
     """Build every feed's berthing fact from its delivered archives and text files.
 
-    The stored fact has all the files' columns; the result has the ones that reports use.
+    The stored fact has all the files' columns; the result has the ones that reports use. With
+    ``strict``, a malformed number stops the job before anything is written.
     """
     fetches, output = read_fetches(spark, data_dir), output_folder(spark, output)
     datasets = [BERTHINGS, DURATIONS]
-    return _load_fact(fetches, output, years, BERTHING_FACT, datasets, feed_berthing_fact).select(
+    return _load_fact(fetches, output, years, BERTHING_FACT, datasets, strict).select(
         *FEED_YEAR,
         "idatracacao",
         "ano",
@@ -74,15 +71,20 @@ def berthing_fact_from_files(
 
 
 def cargo_fact_from_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, years: Years = LOAD_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    years: Years = LOAD_YEARS,
+    strict: bool = False,
 ) -> DataFrame:
     """Build every feed's cargo fact from its delivered archives and text files.
 
-    The stored fact has all the files' columns; the result has the ones that reports use.
+    The stored fact has all the files' columns; the result has the ones that reports use. With
+    ``strict``, a malformed number stops the job before anything is written.
     """
     fetches, output = read_fetches(spark, data_dir), output_folder(spark, output)
     datasets = [BERTHINGS, CARGO, ITEMS]
-    return _load_fact(fetches, output, years, CARGO_FACT, datasets, feed_cargo_fact).select(
+    return _load_fact(fetches, output, years, CARGO_FACT, datasets, strict).select(
         *FEED_YEAR,
         "idcarga",
         "idatracacao",

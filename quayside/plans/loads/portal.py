@@ -2,37 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import join_summary, stack
-from quayside.operators.ordering import with_row_index
-from quayside.plans.facts.berthing import BERTHING_KEY
-from quayside.plans.facts.cargo import CARGO_KEY
-from quayside.plans.intake.files import MISSING_FILES, quarantine_writes
-from quayside.plans.intake.links import (
-    FEED_FILE,
-    LINK_LOG,
-    current_portal_links,
-    mark_delivered,
-    read_feeds,
-)
-from quayside.plans.loads.delivered import feed_berthing_fact, feed_cargo_fact
-from quayside.schemas import BERTHING_FACT, CARGO_FACT, DATASETS, PUBLISHED_HEADERS
+from quayside.operators.joins import stack
+from quayside.operators.ordering import over_blocks, running_total
+from quayside.plans.intake.files import LONG_RECORDS, MISSING_FILES, quarantine_writes
+from quayside.plans.intake.links import LINK_LOG, current_portal_links, mark_delivered, read_feeds
+from quayside.plans.loads.file_facts import FACT_KEYS, build_fact, published_headings
+from quayside.schemas import BERTHING_FACT, CARGO_FACT, DATASETS
 from quayside.sinks.store import append_run
 from quayside.sinks.text import append_csv, append_link_log
 from quayside.sources.landing import FEED_YEAR, Folders, deliveries, read_fetches
-from quayside.workspace import materialize, output_folder, run_together
+from quayside.sources.parsed import ParsedFiles
+from quayside.workspace import materialize, materialize_measuring, output_folder, run_together
 from quayside.years import LOAD_YEARS, Years
 
+_RECORDS_PER_BLOCK = 1 << 16
+
 
-def _linked_folders(links: DataFrame, fetches: DataFrame, years: Years) -> Folders:
-    """The folders as each year finds them: without files that only a later year's page links to."""
-    first_linked = links.groupBy(*FEED_FILE).agg(F.min("source_year").alias("first_linked"))
-    linked = join_summary(deliveries(fetches), first_linked, FEED_FILE)
-    return Folders.open(linked, years=years, eligible=F.expr("first_linked <= source_year"))
+def _export(parsed: ParsedFiles, name: str, output: str, headed_as: Years | None) -> DataFrame:
+    """Append a fact as text, led by an index that restarts for each feed and year; return it."""
+    fact, size = materialize_measuring(build_fact(parsed, name), rows=F.count("*"))
+    if size["rows"]:
+        key = FACT_KEYS[name]
+        # Record numbers have no gaps, so their ranges cut a large file into even blocks.
+        block = F.floor(F.col(key[0]) / _RECORDS_PER_BLOCK)
+        counted = over_blocks(fact, FEED_YEAR, key, block, row_index=running_total(F.lit(1)))
+        headings = published_headings(parsed, name, headed_as) if headed_as else {}
+        columns = [*FEED_YEAR, *key, *headings] if headings else fact.columns
+        rows = counted.select((F.col("row_index") - 1).alias("row_index"), *columns)
+        append_csv(rows, f"{output}/{name}.csv", headings)
+    return fact
 
 
 def _year_statuses(feeds: DataFrame, missing: DataFrame, years: Years) -> DataFrame:
@@ -54,19 +55,21 @@ def portal_load(
     output: str | None = None,
     years: Years = LOAD_YEARS,
     published_headers: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Load every portal feed from its download pages and append both facts as text.
 
     A feed stops at the first year that lacks a file, and keeps the years before it. That file is
     named in ``missing_files``. Returns each feed and year with its status and counts.
 
-    With ``published_headers``, declared columns are headed as in the publishers' own files.
+    With ``published_headers``, the columns are those of the publishers' files and headed as there.
+    With ``strict``, a malformed number stops the job before anything is written.
     """
     output = output_folder(spark, output)
     feeds, fetches = read_feeds(spark, data_dir, "portal"), read_fetches(spark, data_dir)
     offered = current_portal_links(spark, data_dir, feeds, years)
     links = materialize(mark_delivered(offered, fetches))
-    folders = _linked_folders(links, fetches, years)
+    folders = Folders.open(deliveries(fetches), years=years, links=links)
     missing = folders.missing_files(feeds, DATASETS, years)
     statuses = materialize(_year_statuses(feeds, missing, years))
     loaded = folders.only(statuses.where("status = 'loaded'").drop("status"))
@@ -74,21 +77,19 @@ def portal_load(
     def attempted(rows: DataFrame) -> DataFrame:
         return rows.join(statuses.where("status != 'skipped'"), list(FEED_YEAR), "left_semi")
 
-    def export(fact: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-        rows = with_row_index(fact, FEED_YEAR, key)
-        if not rows.isEmpty():
-            headed = rows.withColumnsRenamed(PUBLISHED_HEADERS) if published_headers else rows
-            append_csv(headed, f"{output}/{name}.csv")
-        return rows
-
-    berthings, cargo, *_ = run_together(
-        spark,
-        lambda: export(feed_berthing_fact(loaded), BERTHING_KEY, BERTHING_FACT),
-        lambda: export(feed_cargo_fact(loaded), CARGO_KEY, CARGO_FACT),
-        lambda: append_link_log(attempted(links), f"{output}/{LINK_LOG}"),
-        lambda: append_run(attempted(missing), f"{output}/{MISSING_FILES}"),
-        *quarantine_writes(loaded, output),
-    )
+    headed_as = years if published_headers else None
+    with loaded.parse() as parsed:
+        if strict:
+            parsed.require_numbers()
+        berthings, cargo, *_ = run_together(
+            spark,
+            lambda: _export(parsed, BERTHING_FACT, output, headed_as),
+            lambda: _export(parsed, CARGO_FACT, output, headed_as),
+            lambda: append_link_log(attempted(links), f"{output}/{LINK_LOG}"),
+            lambda: append_run(attempted(missing), f"{output}/{MISSING_FILES}"),
+            lambda: append_run(parsed.long_records(), f"{output}/{LONG_RECORDS}"),
+            *quarantine_writes(loaded, output),
+        )
     evidence = [
         statuses,
         links.select(*FEED_YEAR, "delivered"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,27 +10,28 @@ from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import null_count
 from quayside.operators.joins import stack
-from quayside.plans.facts.berthing import BERTHING_KEY, build_berthing_fact
-from quayside.plans.facts.cargo import CARGO_KEY, CargoLines, build_cargo_fact
-from quayside.schemas import BERTHING_FACT, CARGO_FACT, DATASETS, FACT_IDS, FACT_MEASURES
-from quayside.sinks.store import StoredFact, store_fact
-from quayside.sources.yearly_text import read_yearly_text, require_files
+from quayside.plans.intake.files import LONG_RECORDS
+from quayside.plans.loads.file_facts import FACT_KEYS, append_both, build_fact
+from quayside.schemas import FACT_IDS, FACT_MEASURES
+from quayside.sinks.store import StoredFact, append_run, store_fact
+from quayside.sinks.targets import Sink
+from quayside.sources.yearly_text import Volumes
 from quayside.workspace import output_folder, run_together
 from quayside.years import LOAD_YEARS, Years
 
 
 def store_facts(
-    spark: SparkSession, facts: Mapping[str, DataFrame], output: str
+    spark: SparkSession, facts: Mapping[str, DataFrame], output: str, replace: Iterable[int] = ()
 ) -> dict[str, StoredFact]:
-    """Store each fact under its name, side by side."""
-    writes = [partial(store_fact, rows, f"{output}/{name}") for name, rows in facts.items()]
+    """Store each fact under its name, side by side; see ``store_fact``."""
+    writes = [partial(store_fact, facts[name], f"{output}/{name}", replace) for name in facts]
     return dict(zip(facts, run_together(spark, *writes)))
 
 
-def audit_facts(spark: SparkSession, facts: Mapping[str, StoredFact], years: Years) -> DataFrame:
+def audit_facts(spark: SparkSession, facts: Mapping[str, DataFrame], years: Years) -> DataFrame:
     """Count and total each stored fact per source year. A year without rows does not pass."""
     totals = stack(
-        fact.table.groupBy(F.lit(name).alias("fact"), "source_year").agg(
+        fact.where(years.holds()).groupBy(F.lit(name).alias("fact"), "source_year").agg(
             F.count("*").alias("row_count"),
             F.count_distinct(FACT_IDS[name]).alias("distinct_ids"),
             F.sum(FACT_MEASURES[name]).alias("measure_sum"),
@@ -49,20 +50,30 @@ def audit_facts(spark: SparkSession, facts: Mapping[str, StoredFact], years: Yea
 
 
 def load_years(
-    spark: SparkSession, text_dir: str, output: str | None = None, years: Years = LOAD_YEARS
+    spark: SparkSession,
+    text_dir: str,
+    output: str | None = None,
+    years: Years = LOAD_YEARS,
+    sink: Sink | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load a folder of ``{year}{dataset}.txt`` files into both facts and audit what was stored.
 
-    Nothing is written if a file is absent. Only the given years are replaced, so loading them
-    together or one by one stores the same rows.
+    Exactly the given years are replaced, also by no rows, so loading them together or one by one
+    stores the same. With a ``sink``, the facts are appended there instead. Long records are
+    quarantined. Nothing is written if a file is absent or ends inside quotes or, with ``strict``,
+    holds a malformed number; the error names it.
     """
     output = output_folder(spark, output)
-    require_files(spark, text_dir, DATASETS, years)
-    berthings, durations, cargo, items = run_together(
-        spark, *(partial(read_yearly_text, spark, text_dir, dataset, years) for dataset in DATASETS)
-    )
-    facts = {
-        BERTHING_FACT: build_berthing_fact(berthings, durations).drop(*BERTHING_KEY),
-        CARGO_FACT: build_cargo_fact(CargoLines(cargo, items, berthings)).drop(*CARGO_KEY),
-    }
-    return audit_facts(spark, store_facts(spark, facts, output), years)
+    with Volumes.open(spark, text_dir, years).sound().parse() as parsed:
+        if strict:
+            parsed.require_numbers()
+        if sink:
+            return audit_facts(spark, append_both(spark, parsed, output, years, sink), years)
+        facts = {name: build_fact(parsed, name).drop(*key) for name, key in FACT_KEYS.items()}
+        stored, _ = run_together(
+            spark,
+            lambda: store_facts(spark, facts, output, years),
+            lambda: append_run(parsed.long_records(), f"{output}/{LONG_RECORDS}"),
+        )
+    return audit_facts(spark, {name: fact.table for name, fact in stored.items()}, years)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.operators.joins import stack
 from quayside.plans.facts.berthing import berthing_rows
 from quayside.plans.facts.cargo import (
-    CargoLines,
     containerised,
     contents,
     periods,
@@ -30,10 +29,9 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods(read_typed(spark, data_dir, BERTHINGS))
 
 
-def join_cargo_period(spark: SparkSession, data_dir: str, years: Years = LOAD_YEARS) -> DataFrame:
+def join_cargo_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cargo lines that have a berthing, with its month and year."""
-    lines = CargoLines.read(spark, data_dir, years)
-    return with_period(lines.cargo, lines.berthings)
+    return with_period(read_typed(spark, data_dir, CARGO), read_typed(spark, data_dir, BERTHINGS))
 
 
 def item_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:

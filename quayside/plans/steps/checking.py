@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators.joins import stack
 from quayside.plans.intake.links import (
-    FEED_FILE,
     current_portal_links,
     listed_links,
     mark_delivered,
@@ -21,7 +20,7 @@ from quayside.plans.loads.checked import (
     run_checked_load,
     with_counts,
 )
-from quayside.sources.landing import read_fetches
+from quayside.sources.landing import FEED_FILE, read_fetches
 from quayside.sources.tables import read_table
 from quayside.workspace import output_folder
 from quayside.years import LOAD_YEARS, Years

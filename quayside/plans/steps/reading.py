@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +18,16 @@ from quayside.functions.urls import (
 from quayside.functions.values import decimal_point, to_number
 from quayside.operators.joins import stack
 from quayside.plans.intake.links import (
-    FEED_FILE,
     FILE_TABLE_ID,
     FILE_TABLE_PATH,
     expected_archives,
     read_feeds,
     read_portal_pages,
 )
-from quayside.schemas import CARGO, DATASETS, Dataset
-from quayside.sources.archives import unpack_bytes
-from quayside.sources.landing import Folders, deliveries, read_fetches
-from quayside.sources.layout import Layout
+from quayside.schemas import DATASETS, Dataset
+from quayside.sources.archives import unpack_sizes
+from quayside.sources.landing import FEED_FILE, Folders, deliveries, read_fetches
+from quayside.sources.layout import Layout, loadable
 from quayside.sources.pages import all_links, explode_links, hrefs_under
 from quayside.sources.tables import measure_texts, read_lines, read_table, read_typed
 from quayside.years import LOAD_YEARS, Years
@@ -75,20 +77,29 @@ def is_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file that a fetch delivered, plain or inside an archive, replaced editions included."""
-    last_parts = unpack_bytes(deliveries(read_fetches(spark, data_dir))).dropna(subset="sha256")
-    return last_parts.select("file_id", *FEED_FILE, "path", "size_bytes")
+    files = unpack_sizes(deliveries(read_fetches(spark, data_dir))).dropna(subset="path")
+    return files.select("file_id", *FEED_FILE, "path", "size_bytes")
+
+
+def _labelled(lines: Callable[[Dataset], DataFrame], datasets: Sequence[Dataset]) -> DataFrame:
+    return stack(lines(d).select(F.lit(d.name).alias("dataset"), "*") for d in datasets)
 
 
-def scan_zip(spark: SparkSession, data_dir: str, dataset: Dataset = CARGO) -> DataFrame:
-    """The typed lines of a dataset's latest zipped files, of any year."""
+def scan_zip(
+    spark: SparkSession, data_dir: str, datasets: Sequence[Dataset] = DATASETS
+) -> DataFrame:
+    """The typed lines of the latest zipped files, of any year, each with its dataset's columns."""
     archives = deliveries(read_fetches(spark, data_dir)).where(names_archive(F.col("file_name")))
-    lines = Folders.open(archives, [dataset]).lines(dataset, Layout.fixed(dataset))
+    folders = Folders.open(archives, datasets)
+    lines = _labelled(lambda dataset: loadable(folders.records(Layout.fixed(dataset))), datasets)
     return lines.withColumnRenamed("seq", "record_no")
 
 
-def scan_typed(spark: SparkSession, data_dir: str, dataset: Dataset = CARGO) -> DataFrame:
-    """The typed lines of a dataset's intake table."""
-    return read_typed(spark, data_dir, dataset)
+def scan_typed(
+    spark: SparkSession, data_dir: str, datasets: Sequence[Dataset] = DATASETS
+) -> DataFrame:
+    """The typed lines of the intake tables, each with its dataset's columns."""
+    return _labelled(partial(read_typed, spark, data_dir), datasets)
 
 
 def format_year_name(spark: SparkSession, data_dir: str) -> DataFrame:

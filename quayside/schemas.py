@@ -138,12 +138,3 @@ ITEMS = Dataset(
 )
 
 DATASETS = (BERTHINGS, DURATIONS, CARGO, ITEMS)
-
-# The facts' columns under the headers of the published files. A name that both sides of a fact have
-# ends in _x or _y.
-PUBLISHED_HEADERS = {
-    field.name + side: field.header + side
-    for dataset in DATASETS
-    for field in dataset.fields
-    for side in ("", "_x", "_y")
-} | {"peso_liquido": "Peso líquido da carga"}

@@ -1,6 +1,6 @@
 """Parquet tables that any engine can read.
 
-A table is either partitioned, and a write replaces just the partitions it has rows for, or it is a
+A table is either partitioned, and a write replaces just the partitions it is meant for, or it is a
 log to which every write adds a ``run=...`` folder. No write clears a whole folder.
 """
 
@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.workspace import exists
+from quayside.years import Years
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,10 @@ class StoredFact(NamedTuple):
     table: DataFrame
     rows_written: int
 
+    def loaded(self, years: Years) -> DataFrame:
+        """The stored rows of ``years``; none if the fact was empty, whatever earlier loads left."""
+        return self.table.where(years.holds() & F.lit(self.rows_written > 0))
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so that it drops joins and unions with it."""
@@ -62,9 +68,13 @@ def new_run(path: str) -> str:
     return f"{path}/run={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _write_new(rows: DataFrame, path: str, by: Sequence[str]) -> None:
+    rows.write.parquet(path, partitionBy=list(by) or None)
+
+
 def write_new(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Write a table that is not there yet, and return the stored copy."""
-    rows.write.parquet(path, partitionBy=list(by) or None)
+    _write_new(rows, path, by)
     return read_stored(rows.sparkSession, path, rows.schema)
 
 
@@ -73,19 +83,44 @@ def append_run(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     return write_new(rows, new_run(path), by)
 
 
-def store_fact(fact: DataFrame, path: str, append: bool = False) -> StoredFact:
-    """Store a fact by source year, replacing those years or appending a run.
+def _count_while(rows: DataFrame, by: Sequence[str], write: Callable) -> tuple[int, set[str]]:
+    """Write ``rows``, and learn in that pass how many they are and which partitions they fill."""
+    seen = Observation()
+    partition = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in by))
+    filled = F.array_join(F.collect_set(partition), " ").alias("filled")
+    write(rows.observe(seen, F.count("*").alias("rows"), filled))
+    return seen.get["rows"], set(seen.get["filled"].split())
+
+
+def replace_exactly(
+    rows: DataFrame, path: str, by: Sequence[str], partitions: Iterable[Sequence[int]]
+) -> int:
+    """Replace the given partitions by ``rows``, also those it has none for, and count the rows."""
+    written, filled = _count_while(rows, by, partial(write_partitions, path=path, by=by))
+    spark = rows.sparkSession
+    for values in partitions:
+        partition = "/".join(f"{name}={value}" for name, value in zip(by, values))
+        if partition not in filled and exists(spark, f"{path}/{partition}"):
+            no_rows(spark, rows.drop(*by).schema).write.parquet(f"{path}/{partition}", "overwrite")
+    return written
+
+
+def store_fact(
+    fact: DataFrame, path: str, replace: Iterable[int] = (), append: bool = False
+) -> StoredFact:
+    """Store a fact by source year, replacing the years that it has rows for, or appending a run.
 
-    An empty fact writes no data file, leaves earlier rows in place and is flagged with a warning.
-    The rows are counted while they are written, so the fact is computed only once.
+    The years in ``replace`` are replaced even by no rows. Apart from that, an empty fact writes no
+    data file and leaves earlier rows in place; it is flagged in the result and with a warning.
     """
-    written = Observation()
-    counted = fact.observe(written, F.count("*").alias("rows"))
-    table = (append_run if append else replace_partitions)(counted, path, BY_YEAR)
-    rows_written = written.get["rows"]
+    if append:
+        path = new_run(path)
+        rows_written, _ = _count_while(fact, BY_YEAR, partial(_write_new, path=path, by=BY_YEAR))
+    else:
+        rows_written = replace_exactly(fact, path, BY_YEAR, zip(replace))
     if not rows_written:
         log.warning("the fact for %s is empty; nothing was stored", path)
-    return StoredFact(table, rows_written)
+    return StoredFact(read_stored(fact.sparkSession, path, fact.schema), rows_written)
 
 
 def source_years(rows: DataFrame) -> list[int]:

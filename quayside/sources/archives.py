@@ -14,8 +14,10 @@ import sys
 import zipfile
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from functools import partial
+from itertools import islice
 from typing import IO, Any
 
 import pandas as pd
@@ -27,12 +29,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quayside.functions.urls import names_archive
+from quayside.sources.quoting import Quoting, anywhere
 
 # Tasks get these helpers along with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PIECE_BYTES = 1 << 15
 _PIECES_PER_BATCH = 1024
+_HELD_PIECES = 2048
 
 # What the standard library raises for cut-off, corrupt, encrypted or unsupported archives.
 _DAMAGE = (
@@ -46,55 +50,75 @@ _DAMAGE = (
     ValueError,
 )
 
-Member = tuple[str, int, Callable[[], IO[bytes]]]
-Cutter = Callable[[IO[bytes]], Iterator[dict[str, Any]]]
+Piece = dict[str, Any]
+Cutter = Callable[[IO[bytes]], Iterable[Piece]]
 
 
-def _members(content: bytes | None) -> list[Member] | None:
-    """Path, size and opener of each file in an archive; None unless all of them unpack."""
+def _drain(stream: IO[bytes]) -> int:
+    """Read to the end, where a member's checksum is tested, and return how many bytes that took."""
+    return sum(map(len, iter(partial(stream.read, _PIECE_BYTES), b"")))
+
+
+def _member_pieces(content: bytes | None, cut: Cutter, wanted: str) -> Iterator[Piece]:
+    """The pieces of an archive's wanted members. Reads all members and raises on any damage."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    entries = [entry for entry in archive.infolist() if not entry.is_dir()]
+    copies = Counter(entry.filename for entry in entries)
+    for entry in entries:
+        path = entry.filename
+        with archive.open(entry) as stream:
+            if re.fullmatch(wanted, path) and entry is archive.getinfo(path):
+                yield from ({"path": path, "copies": copies[path], **p} for p in cut(stream))
+            _drain(stream)
+
+
+def _member_sizes(content: bytes | None) -> list[int] | None:
+    """The size of each file in an archive; None unless all of them unpack."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        entries = [entry for entry in archive.infolist() if not entry.is_dir()]
-        for entry in entries:
-            with archive.open(entry) as stream:
-                while stream.read(_PIECE_BYTES):
-                    pass
+        return [_drain(archive.open(entry)) for entry in archive.infolist() if not entry.is_dir()]
     except _DAMAGE:
         return None
-    return [(entry.filename, entry.file_size, partial(archive.open, entry)) for entry in entries]
 
 
 def archive_summary(content: Column) -> Column:
     """An archive's ``member_count`` and ``unpacked_bytes``, both null if it is unreadable."""
 
-    def summary(members: list[Member] | None) -> tuple[int | None, int | None]:
-        if members is None:
-            return None, None
-        return len(members), sum(size for _, size, _ in members)
+    def summary(sizes: list[int] | None) -> tuple[int | None, int | None]:
+        return (None, None) if sizes is None else (len(sizes), sum(sizes))
 
     @F.pandas_udf("member_count int, unpacked_bytes bigint")
     def summarise_archives(contents: pd.Series) -> pd.DataFrame:
-        summaries = [summary(_members(archive)) for archive in contents]
+        summaries = [summary(_member_sizes(archive)) for archive in contents]
         return pd.DataFrame(summaries, columns=["member_count", "unpacked_bytes"], dtype="Int64")
 
     return summarise_archives(content)
 
 
-def _pieces(fetch: dict[str, Any], cut: Cutter, wanted: str) -> Iterator[dict[str, Any]]:
-    content = fetch.pop("content") or b""
-    if fetch.pop("is_archive"):
-        members = _members(content)
+def _archive_pieces(content: bytes, cut: Cutter, wanted: str) -> Iterator[Piece]:
+    """All pieces of a readable archive, or else a single empty one.
+
+    Pieces are held back until the last checksum has passed, so an archive is inflated once. Only
+    one that gives too many to hold is tested in a pass of its own.
+    """
+    pieces = _member_pieces(content, cut, wanted)
+    try:
+        held = list(islice(pieces, _HELD_PIECES))
+    except _DAMAGE:
+        held = None
+    if held is None or len(held) == _HELD_PIECES and _member_sizes(content) is None:
+        yield {}
     else:
-        members = [(fetch["file_name"], len(content), partial(io.BytesIO, content))]
-    if members is None:
-        yield fetch
-        return
-    copies = Counter(path for path, _, _ in members)
-    last_of_each = {path: opener for path, _, opener in members if re.fullmatch(wanted, path)}
-    for path, opener in last_of_each.items():
-        with opener() as stream:
-            for piece in cut(stream):
-                yield {**fetch, "path": path, "copies": copies[path], **piece}
+        yield from held
+        yield from pieces
+
+
+def _pieces(fetch: Piece, cut: Cutter, wanted: str) -> Iterator[Piece]:
+    content, name = fetch.pop("content") or b"", fetch["file_name"]
+    if fetch.pop("is_archive"):
+        yield from ({**fetch, **piece} for piece in _archive_pieces(content, cut, wanted))
+    elif re.fullmatch(wanted, name):
+        yield from ({**fetch, "path": name, "copies": 1, **p} for p in cut(io.BytesIO(content)))
 
 
 def _unpack(fetches: DataFrame, cut: Cutter, piece_schema: str, wanted: str) -> DataFrame:
@@ -123,7 +147,7 @@ def _unpack(fetches: DataFrame, cut: Cutter, piece_schema: str, wanted: str) ->
     return needed.mapInArrow(unpack, schema)
 
 
-def _byte_parts(stream: IO[bytes]) -> Iterator[dict[str, Any]]:
+def _byte_parts(stream: IO[bytes]) -> Iterator[Piece]:
     digest, size, part_no = hashlib.sha256(), 0, 0
     part = stream.read(_PIECE_BYTES)
     while True:
@@ -143,40 +167,68 @@ def unpack_bytes(fetches: DataFrame) -> DataFrame:
     return _unpack(fetches, _byte_parts, part_schema, "(?s).*")
 
 
-def _records(stream: IO[bytes]) -> Iterator[str]:
+def unpack_sizes(fetches: DataFrame) -> DataFrame:
+    """Every delivered file with its ``size_bytes``, and none of its bytes."""
+
+    def size(stream: IO[bytes]) -> Iterator[Piece]:
+        yield {"size_bytes": _drain(stream)}
+
+    return _unpack(fetches, size, "size_bytes bigint", "(?s).*")
+
+
+def _records(stream: IO[bytes], quoting: Quoting) -> Iterator[tuple[str, bool]]:
+    """Each record, and whether it runs to the end of the file inside quotes."""
+    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
     lines, inside_quotes = [], False
-    for line in io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n"):
-        lines.append(line)
-        inside_quotes ^= line.count('"') % 2
-        if not inside_quotes:
-            record = "".join(lines).removesuffix("\r\n" if line.endswith("\r\n") else "\n")
-            lines.clear()
-            if record:
-                yield record
+    try:
+        for line in text:
+            lines.append(line)
+            if '"' in line:
+                inside_quotes = quoting(inside_quotes, line)
+            if not inside_quotes:
+                record = "".join(lines).removesuffix("\r\n" if line.endswith("\r\n") else "\n")
+                lines.clear()
+                if record:
+                    yield record, False
+    finally:
+        text.detach()
     if lines:
-        yield "".join(lines)
+        yield "".join(lines), True
+
+
+def _header(stream: IO[bytes]) -> Iterator[Piece]:
+    with closing(_records(stream, anywhere)) as records:
+        yield {"header": next((record for record, _ in records), None)}
+
+
+def unpack_headers(fetches: DataFrame, wanted: str) -> DataFrame:
+    """The delivered files whose path matches ``wanted``, each with only its ``header``."""
+    return _unpack(fetches, _header, "header string", wanted)
 
 
-def _record_blocks(stream: IO[bytes]) -> Iterator[dict[str, Any]]:
-    header, first_no, block, size = None, 0, [], 0
-    for record in _records(stream):
+def _record_blocks(stream: IO[bytes], quoting: Quoting) -> Iterator[Piece]:
+    header, first_no, block, size, unclosed = None, 0, [], 0, False
+    for record, unclosed in _records(stream, quoting):
         header = header or record
         if size >= _PIECE_BYTES:
             yield {"header": header, "first_record_no": first_no, "records": block}
             first_no, block, size = first_no + len(block), [], 0
         block.append(record)
         size += len(record)
-    yield {"header": header, "first_record_no": first_no, "records": block}
+    yield {"header": header, "first_record_no": first_no, "records": block, "unclosed": unclosed}
 
 
-def unpack_records(fetches: DataFrame, wanted: str = "(?s).*") -> DataFrame:
+def unpack_records(
+    fetches: DataFrame, wanted: str = "(?s).*", quoting: Quoting = anywhere
+) -> DataFrame:
     """The delivered files whose path matches ``wanted``, as blocks of UTF-8 ``records``.
 
     A record ends at a line end outside double quotes, and empty lines are no records. Every block
-    repeats its file's ``header``. A file without records gives one empty block.
+    repeats its file's ``header``, and only the last tells whether the file is ``unclosed``: ends
+    inside quotes. A file without records gives one empty block.
     """
-    block_schema = "header string, first_record_no bigint, records array<string>"
-    return _unpack(fetches, _record_blocks, block_schema, wanted)
+    block_schema = "header string, first_record_no bigint, records array<string>, unclosed boolean"
+    return _unpack(fetches, partial(_record_blocks, quoting=quoting), block_schema, wanted)
 
 
 def explode_records(blocks: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ files with the same name, the latest fetch wins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import split_fields
-from quayside.functions.urls import last_segment, yearly_name
+from quayside.functions.urls import yearly_name
 from quayside.operators.groups import last_per_key
+from quayside.operators.joins import join_summary, with_key_maybe_in
 from quayside.schemas import DATASETS, FETCH_TABLE, Dataset
 from quayside.sources.archives import explode_records, unpack_records
 from quayside.sources.layout import Layout, find_layouts
+from quayside.sources.parsed import ParsedFiles
 from quayside.sources.tables import read_table
 from quayside.workspace import materialize
 from quayside.years import Years
@@ -28,6 +30,8 @@ HTTP_OK = 200
 # A feed's ids hold only within that feed and one source year.
 FEED_YEAR = ("feed_id", "source_year")
 FILE_KEY = (*FEED_YEAR, "dataset")
+# A link is matched with its fetches by these.
+FEED_FILE = ("feed_id", "file_name")
 
 
 def succeeded() -> Column:
@@ -40,34 +44,21 @@ def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FETCH_TABLE)
 
 
-def read_downloads(spark: SparkSession, folder: str, feed_id: int) -> DataFrame:
-    """A folder of downloaded files as one feed's fetches. A newer file is a later fetch."""
-    # Seconds in the high bits order the files; a hash of the name tells those of one second apart.
-    file_id = F.shiftleft(F.unix_seconds("modificationTime"), 30) + F.pmod(
-        F.xxhash64("path"), 1 << 30
-    )
-    return spark.read.load(folder, format="binaryFile").select(
-        file_id.alias("file_id"),
-        F.lit(feed_id).cast("bigint").alias("feed_id"),
-        last_segment(F.col("path")).alias("file_name"),
-        F.lit(HTTP_OK).alias("http_status"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-        "content",
-    )
-
-
 def deliveries(fetches: DataFrame) -> DataFrame:
     """The fetches that brought a file."""
     return fetches.where(succeeded()).select("feed_id", "file_id", "file_name", "content")
 
 
-def yearly_blocks(
-    delivered: DataFrame, datasets: Sequence[Dataset] = DATASETS, years: Years | None = None
+def yearly_editions(
+    delivered: DataFrame,
+    datasets: Sequence[Dataset] = DATASETS,
+    years: Years | None = None,
+    unpack: Callable[[DataFrame, str], DataFrame] = unpack_records,
 ) -> DataFrame:
-    """Record blocks of every edition of the yearly files, which are known by member name."""
+    """What ``unpack`` gives of every edition of the yearly files, known by their member names."""
     year = "|".join(f"{year:04}" for year in years) if years else "[0-9]{4}"
     pattern = rf"({year})({'|'.join(dataset.name for dataset in datasets)})\.txt"
-    return unpack_records(delivered, pattern).withColumns(
+    return unpack(delivered, pattern).withColumns(
         {
             "source_year": F.regexp_extract("path", pattern, 1).cast("int"),
             "dataset": F.regexp_extract("path", pattern, 2),
@@ -75,10 +66,15 @@ def yearly_blocks(
     )
 
 
-def current_editions(blocks: DataFrame) -> DataFrame:
-    """One row per yearly file with the ``file_id`` and ``header`` of its latest edition."""
-    editions = blocks.where("first_record_no = 0").select(*FILE_KEY, "file_id", "header")
-    return last_per_key(editions, FILE_KEY, ["file_id"])
+def current_editions(editions: DataFrame) -> DataFrame:
+    """Of one row per edition, that of each yearly file's latest."""
+    return last_per_key(editions.dropna(subset="path"), FILE_KEY, ["file_id"])
+
+
+def unpacking_log(blocks: DataFrame) -> DataFrame:
+    """A narrow row per edition among record blocks, and one with no path per unreadable archive."""
+    last_blocks = blocks.where("unclosed IS NOT NULL OR path IS NULL")
+    return last_blocks.select(*FILE_KEY, "file_id", "file_name", "path", "header", "unclosed")
 
 
 @dataclass(frozen=True)
@@ -87,6 +83,7 @@ class Folders:
 
     files: DataFrame
     blocks: DataFrame
+    log: DataFrame
 
     @classmethod
     def open(
@@ -94,12 +91,23 @@ class Folders:
         delivered: DataFrame,
         datasets: Sequence[Dataset] = DATASETS,
         years: Years | None = None,
-        eligible: Column | None = None,
+        links: DataFrame | None = None,
     ) -> Folders:
-        """Unpack deliveries. Only editions that are ``eligible`` compete to be the current one."""
-        blocks = materialize(yearly_blocks(delivered, datasets, years), by="dataset")
-        competing = blocks if eligible is None else blocks.where(eligible)
-        return cls(materialize(current_editions(competing)), blocks)
+        """Unpack deliveries: all of them, or those whose feed and file name ``links`` has.
+
+        A link with a ``source_year`` counts only for the yearly files from that year on. The bytes
+        of a fetch are never shuffled; links are matched exactly once they have been left behind.
+        """
+        if links is not None:
+            delivered = with_key_maybe_in(delivered, links, FEED_FILE)
+        blocks = materialize(yearly_editions(delivered, datasets, years), by="dataset")
+        log = unpacking_log(blocks)
+        if links is not None:
+            since = F.min("source_year" if "source_year" in links.columns else F.lit(0))
+            first_links = links.groupBy(*FEED_FILE).agg(since.alias("since"))
+            linked = join_summary(log, first_links, FEED_FILE)
+            log = linked.where("path IS NULL OR since <= source_year").drop("since")
+        return cls(materialize(current_editions(log)), blocks, log)
 
     @cached_property
     def layouts(self) -> dict[Dataset, Layout]:
@@ -122,17 +130,21 @@ class Folders:
 
     def unreadable_archives(self) -> DataFrame:
         """The fetches that are named as archives but do not unpack."""
-        return self.blocks.where("path IS NULL").select("file_id", "feed_id", "file_name")
+        return self.log.where("path IS NULL").select("file_id", *FEED_FILE)
 
-    def lines(
-        self, dataset: Dataset, layout: Layout | None = None, keep: Sequence[str] = ()
-    ) -> DataFrame:
-        """A dataset's typed lines, with their record number as ``seq``, less the long records."""
-        layout = layout or self.layouts[dataset]
-        blocks = self._current_blocks().where(F.col("dataset") == dataset.name)
-        records = explode_records(layout.locate(blocks)).where("record_no > 0")
-        numbered = records.withColumnRenamed("record_no", "seq")
-        return layout.bind(numbered, [*FEED_YEAR, *keep, "seq"])
+    def unclosed_files(self) -> DataFrame:
+        """The files that end inside quotes, so that their last record holds all the rest."""
+        return self.files.where("unclosed").select("file_id", "feed_id", "path")
+
+    def records(self, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
+        """The parsed records of a layout's dataset, with their record number as ``seq``."""
+        blocks = self._current_blocks().where(F.col("dataset") == layout.dataset.name)
+        return layout.parse(blocks, [*FEED_YEAR, *keep, F.col("record_no").alias("seq")])
+
+    def parse(self, datasets: Sequence[Dataset] = DATASETS) -> ParsedFiles:
+        """Parse the current files once, for the facts, the checks and the quarantine."""
+        records = {dataset: self.records(self.layouts[dataset]) for dataset in datasets}
+        return ParsedFiles.store(records, self.layouts, FEED_YEAR)
 
     def misshapen_records(self) -> DataFrame:
         """The records with more (``long``) or fewer (``short``) fields than their header."""
@@ -156,10 +168,6 @@ class Folders:
             )
         )
 
-    def long_records(self) -> DataFrame:
-        """The records that are never loaded, because their fields cannot be told apart."""
-        return self.misshapen_records().where("found_fields > expected_fields")
-
     def _current_blocks(self) -> DataFrame:
         edition = ["file_id", "source_year", "dataset"]
         return self.blocks.join(self.files.select(*edition), edition, "left_semi")

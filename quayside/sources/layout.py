@@ -4,32 +4,41 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from itertools import chain, count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import split_fields
-from quayside.schemas import DATASETS, INTAKE_COLUMNS, Dataset
+from quayside.functions.values import present
+from quayside.schemas import DATASETS, DURATIONS, INTAKE_COLUMNS, Dataset
+from quayside.sources.archives import explode_records
 from quayside.sources.tables import typed
 
-# Undeclared headers beyond this many per dataset are kept together in one column, as JSON.
-MAX_FURTHER_COLUMNS = 200
 OVERFLOW_COLUMN = "other_columns"
 
-# Names that the loads rely on, which an undeclared header must not take.
+# What is wrong with a parsed record, if anything: its problem, path, record_no and raw_value.
+FAULT = "_fault"
+LONG_RECORD, BAD_WEIGHT, BAD_DURATION = "long_record", "bad_weight", "bad_duration"
+
+# Undeclared headers that are common enough to keep their name whatever else the files have.
+_KNOWN_FURTHER = {"Revisão": "revisao"}
+
+# Names that the loads rely on, which any other header must not take.
 _RESERVED = {
     *INTAKE_COLUMNS,
-    *(field.name for dataset in DATASETS for field in dataset.fields if field.required),
-    *("feed_id", "file_id", "record_no", "row_index", "run", "batch", OVERFLOW_COLUMN),
+    *_KNOWN_FURTHER.values(),
+    *(column.name for dataset in DATASETS for column in dataset.fields if column.required),
+    *("feed_id", "file_id", "record_no", "row_index", "run", "batch", "load_id", OVERFLOW_COLUMN),
     *("berthing_seq", "times_seq", "cargo_seq", "item_codes", "item_weight", "peso_liquido"),
 }
 
 
 def _column_name(header: str, taken: set[str]) -> str:
-    """A free lower-case ASCII name for an undeclared header: ``Revisão`` becomes ``revisao``."""
+    """A free lower-case ASCII name for an undeclared header: ``Posição`` becomes ``posicao``."""
     plain = unicodedata.normalize("NFKD", header).encode("ascii", "ignore").decode().lower()
     stem = re.sub(r"[^a-z0-9]+", "_", plain).strip("_") or "unnamed"
     options = chain([stem], (f"{stem}_{number}" for number in count(2)))
@@ -42,69 +51,86 @@ class Layout:
 
     dataset: Dataset
     columns: dict[str, str]
-    overflows: bool
+    overflows: bool = False
+    published: Mapping[int, set[str]] = field(default_factory=dict)
+    """The headers that the files of each source year have."""
 
     @classmethod
     def of(cls, dataset: Dataset, headers: Sequence[str]) -> Layout:
         """The declared columns, then those among ``headers`` that are not declared."""
-        columns = {field.header: field.name for field in dataset.fields}
-        further = [header for header in headers if header not in columns]
-        for header in further[:MAX_FURTHER_COLUMNS]:
-            columns[header] = _column_name(header, _RESERVED.union(columns.values()))
-        return cls(dataset, columns, overflows=len(further) > MAX_FURTHER_COLUMNS)
+        columns = {column.header: column.name for column in dataset.fields}
+        taken = _RESERVED.union(columns.values())
+        for header in headers:
+            if header not in columns:
+                columns[header] = _KNOWN_FURTHER.get(header) or _column_name(header, taken)
+                taken.add(columns[header])
+        return cls(dataset, columns)
 
     @classmethod
     def fixed(cls, dataset: Dataset) -> Layout:
         """The same columns for any files: the declared ones, and all others together as JSON."""
-        return cls(dataset, {field.header: field.name for field in dataset.fields}, overflows=True)
+        return replace(cls.of(dataset, []), overflows=True)
 
-    def locate(self, files: DataFrame) -> DataFrame:
-        """Find the columns in each ``header``. Do this per file or block, ahead of ``bind``."""
-        named = files.withColumns(
+    def parse(self, blocks: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
+        """The data records of ``blocks``, padded if short, as typed columns and a ``FAULT``."""
+        located = blocks.withColumns(
             {"_names": split_fields(F.col("header")), "_wanted": F.lit(list(self.columns))}
-        )
-        return named.selectExpr(
+        ).selectExpr(
             "*",
             "size(_names) AS _width",
             "transform(_wanted, name -> int(array_position(_names, name)) - 1) AS _places",
             "size(array_except(_names, _wanted)) > 0 AS _has_more",
         )
-
-    def bind(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Typed lines from located data records. Short ones are padded, long ones left out."""
+        records = explode_records(located).where("record_no > 0")
         # Going through a generator keeps later filters from splitting each record again.
         split = records.withColumn("_fields", F.explode(F.array(split_fields(F.col("record")))))
-        texts = [
-            F.expr(f"get(_fields, _places[{index}]) AS `{name}`")
+        texts = {
+            name: F.expr(f"get(_fields, _places[{index}]) AS `{name}`")
             for index, name in enumerate(self.columns.values())
-        ]
+        }
         if self.overflows:
             pairs = F.arrays_zip(F.col("_names").alias("header"), F.col("_fields").alias("value"))
             unbound = F.filter(pairs, lambda _, index: ~F.array_contains("_places", index))
-            texts.append(F.when(F.col("_has_more"), F.to_json(unbound)).alias(OVERFLOW_COLUMN))
-        return typed(split.where("size(_fields) <= _width").select(*keep, *texts), self.dataset)
+            overflow = F.when(F.col("_has_more"), F.to_json(unbound))
+            texts[OVERFLOW_COLUMN] = overflow.alias(OVERFLOW_COLUMN)
+        too_long = F.expr("if(size(_fields) > _width, record, NULL) AS too_long")
+        raw = F.struct("path", "record_no", too_long, *map(texts.get, self.dataset.measures))
+        lines = typed(split.select(*keep, *texts.values(), raw.alias(FAULT)), self.dataset)
+        return lines.withColumn(FAULT, self._fault(F.col(FAULT)))
+
+    def _fault(self, raw: Column) -> Column:
+        def fault(problem: str, text: Column) -> Column:
+            named = {"problem": F.lit(problem), "path": raw.path, "record_no": raw.record_no}
+            return F.struct(*map(Column.alias, named.values(), named), text.alias("raw_value"))
+
+        malformed = BAD_DURATION if self.dataset == DURATIONS else BAD_WEIGHT
+        found = F.when(raw.too_long.isNotNull(), fault(LONG_RECORD, raw.too_long))
+        for name in self.dataset.measures:
+            is_malformed = F.isnull(name) & present(raw[name]).isNotNull()
+            found = found.when(is_malformed, fault(malformed, raw[name]))
+        return found
+
+
+def loadable(records: DataFrame, fail: bool = False) -> DataFrame:
+    """Leave out the long records, whose fields cannot be told apart, or else ``fail`` on them."""
+    fault = F.col(FAULT)
+    refusal = F.format_string("record %d of %s has too many fields", fault.record_no, fault.path)
+    if_long = F.raise_error(refusal).isNull() if fail else False
+    return records.where(F.when(fault.problem == LONG_RECORD, if_long).otherwise(True)).drop(FAULT)
 
 
 def find_layouts(files: DataFrame) -> dict[Dataset, Layout]:
-    """The layout of every dataset, from one row per file with its ``dataset`` and ``header``.
+    """The layout of every dataset, from each file's ``dataset``, ``source_year`` and ``header``.
 
-    Only the most common column names leave the cluster, so garbled headers cannot widen a table
-    without limit.
+    What leaves the cluster is each year's column names, which the schemas are made of.
     """
-    limit = MAX_FURTHER_COLUMNS + max(len(dataset.fields) for dataset in DATASETS) + 1
-    by_use = Window.partitionBy("dataset").orderBy(F.desc("count"), "name")
-    found = (
-        files.groupBy("dataset", "header")
-        .count()
-        .select("dataset", "count", F.explode(split_fields(F.col("header"))).alias("name"))
-        .groupBy("dataset", "name")
-        .agg(F.sum("count").alias("count"))
-        .select("dataset", "name", F.row_number().over(by_use).alias("place"))
-        .where(F.col("place") <= limit)
-        .collect()
-    )
-    found.sort(key=lambda column: column.place)
-    return {
-        dataset: Layout.of(dataset, [row.name for row in found if row.dataset == dataset.name])
-        for dataset in DATASETS
-    }
+    found = files.select("dataset", "source_year", F.explode(split_fields(F.col("header"))))
+    published = defaultdict(lambda: defaultdict(set))
+    for dataset, year, header in found.distinct().collect():
+        published[dataset][year].add(header)
+
+    def layout(dataset: Dataset, by_year: Mapping[int, set[str]]) -> Layout:
+        headers = sorted(set().union(*by_year.values()))
+        return replace(Layout.of(dataset, headers), published=by_year)
+
+    return {dataset: layout(dataset, dict(published[dataset.name])) for dataset in DATASETS}

@@ -1,103 +1,187 @@
-"""Large unpacked yearly files in a folder.
+"""One publisher's yearly files in a folder, as large text files or inside ZIP archives.
 
-Quoted fields may hold line feeds, for which Spark's CSV reader would give each file to a single
-task. The files are read as splittable lines instead, and the few records that span lines are put
-together again by counting quotes.
+A yearly file comes in one or more volumes, ``2018Carga.txt`` or ``2018Carga_0001.txt``, which are
+read in name order and each by its own header. A volume may also be a folder of such parts.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.groups import first_per_key
+from quayside.functions.urls import last_segment
 from quayside.operators.joins import stack
-from quayside.operators.ordering import over_blocks, running_total
-from quayside.schemas import Dataset
-from quayside.sources.layout import find_layouts
-from quayside.workspace import exists, materialize, materialize_measuring
+from quayside.schemas import DATASETS, Dataset
+from quayside.sinks.store import BY_YEAR
+from quayside.sources.archives import unpack_records
+from quayside.sources.layout import Layout, find_layouts, loadable
+from quayside.sources.parsed import ParsedFiles
+from quayside.sources.quoting import at_field_start
+from quayside.sources.text_splits import BLOCK_SCHEMA, read_text_files
+from quayside.workspace import list_names, materialize, run_together, small_table
 from quayside.years import Years
 
-_FILE = ("file", "source_year")
-_PLACE = ("split", "line")
+# Other names in a download folder are partial downloads, hidden files and the like.
+DOWNLOAD_NAME = r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}"
 
+_RECORD_NO_BITS = 40
 
-def yearly_path(folder: str, dataset: Dataset, year: int) -> str:
-    """Where a dataset's year lies: one file, or a folder of files that are read in name order."""
-    return f"{folder}/{year}{dataset.name}.txt"
 
+class UnclosedQuoteError(ValueError):
+    """A file ends inside a quoted field, so where its records end cannot be told."""
 
-def require_files(
-    spark: SparkSession, folder: str, datasets: Sequence[Dataset], years: Years
-) -> None:
-    """Raise ``FileNotFoundError`` naming every requested file that is absent."""
-    paths = [yearly_path(folder, dataset, year) for year in years for dataset in datasets]
-    absent = [path for path in paths if not exists(spark, path)]
-    if absent:
-        raise FileNotFoundError(f"yearly files are absent: {', '.join(absent)}")
-
-
-def _scan_lines(spark: SparkSession, path: str, year: int) -> DataFrame:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file"),
-        F.lit(year).alias("source_year"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.make_valid_utf8("value").alias("text"),
-        (quotes % 2).alias("unpaired"),
-    )
 
+class Volume(NamedTuple):
+    """A volume's ``path`` in the folder, or in the ``archive`` of that name."""
 
-def _join_broken_lines(lines: DataFrame) -> DataFrame:
-    """Lines with an unpaired quote open and close a record in turn; merge each such run."""
-    unpaired, so_far = F.col("unpaired"), F.col("so_far")
-    counted = over_blocks(lines, _FILE, _PLACE, F.col("split"), so_far=running_total(unpaired))
-    in_run = (unpaired == 1) | (so_far % 2 == 1)
-    runs = (
-        counted.where(in_run)
-        .groupBy(*_FILE, F.shiftright(so_far - unpaired, 1))
-        .agg(F.sort_array(F.collect_list(F.struct(*_PLACE, "text"))).alias("run"))
-        .selectExpr(
-            *_FILE,
-            "run[0].split AS split",
-            "run[0].line AS line",
-            "array_join(run.text, chr(10)) AS text",
-        )
-    )
-    return counted.where(~in_run).select(runs.columns).union(runs)
+    path: str
+    archive: str
+    dataset: str
+    header: str | None
+    unclosed: bool
 
 
-def read_records(spark: SparkSession, folder: str, dataset: Dataset, years: Years) -> DataFrame:
-    """Every ``record`` of a dataset's files, headers included, in ``split`` and ``line`` order."""
-    require_files(spark, folder, [dataset], years)
-    scans = stack(_scan_lines(spark, yearly_path(folder, dataset, year), year) for year in years)
-    # Line numbers depend on how the scan was split, so they are fixed by storing them.
-    lines, seen = materialize_measuring(
-        scans.withColumn("line", F.monotonically_increasing_id()), unpaired=F.sum("unpaired")
+def yearly_path(folder: str, dataset: Dataset, year: int) -> str:
+    """Where the first volume of a dataset's year lies."""
+    return f"{folder}/{year}{dataset.name}.txt"
+
+
+def _volume_name(datasets: Sequence[Dataset], years: Years) -> str:
+    names = "|".join(dataset.name for dataset in datasets)
+    return rf"(?:{'|'.join(f'{year:04}' for year in years)})({names})(?:_[0-9]{{4}})?\.txt"
+
+
+def _open_plain(
+    spark: SparkSession, folder: str, names: Sequence[str], dataset: Dataset, years: Years
+) -> tuple[list[Volume], DataFrame]:
+    pattern = _volume_name([dataset], years)
+    names = [name for name in names if re.fullmatch(pattern, name)]
+    if not names:
+        return [], small_table(spark, [], f"{BLOCK_SCHEMA}, archive string")
+    last_two = F.substring_index("_metadata.file_path", "/", -2)
+    path = F.when(last_two.rlike(f"^{pattern}/"), last_two).otherwise(last_segment(last_two))
+    headers, unclosed, blocks = read_text_files(spark, [f"{folder}/{n}" for n in names], path)
+    volumes = [
+        Volume(name, "", dataset.name, header, name in unclosed)
+        for name, header in (dict.fromkeys(names) | headers).items()
+    ]
+    return volumes, blocks.withColumn("archive", F.lit(""))
+
+
+def _open_archives(
+    spark: SparkSession, folder: str, names: Sequence[str], pattern: str
+) -> tuple[list[Volume], DataFrame, list[str]]:
+    """The winning members, the blocks of all members, and the archives that are unreadable."""
+    archives = spark.read.load([f"{folder}/{name}" for name in names], format="binaryFile")
+    archives = archives.select(last_segment(F.col("path")).alias("file_name"), "content")
+    blocks = materialize(
+        unpack_records(archives, pattern, at_field_start)
+        .withColumnRenamed("file_name", "archive")
+        .withColumn("dataset", F.regexp_extract("path", pattern, 1)),
+        by="dataset",
     )
-    whole = materialize(_join_broken_lines(lines)) if seen["unpaired"] else lines
-    text = F.col("text")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return whole.where(~text.isin("", "\r")).select(*_FILE, *_PLACE, record.alias("record"))
+    ends = blocks.where("unclosed IS NOT NULL OR path IS NULL").select(*Volume._fields).collect()
+    winners = {end.path: Volume(*end) for end in sorted(end for end in ends if end.path)}
+    # Spark's scan skips files without bytes.
+    empty = set(names) - {row.file_name for row in archives.select("file_name").collect()}
+    return list(winners.values()), blocks, sorted(empty | {e.archive for e in ends if not e.path})
+
+
+@dataclass(frozen=True)
+class Volumes:
+    """The volumes of some years. Their list, a row per file, is held here; their text is not."""
+
+    downloads: list[str]
+    files: list[Volume]
+    blocks: dict[Dataset, DataFrame]
+    years: Years
+    unreadable: list[str]
+
+    @classmethod
+    def open(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        years: Years,
+        datasets: Sequence[Dataset] = DATASETS,
+        unpack: bool = False,
+    ) -> Volumes:
+        """Find the volumes in a folder, and with ``unpack`` those in its readable archives too.
+
+        Of equal names a member beats a plain file, then the archive with the greatest name wins.
+        """
+        names = [name for name in list_names(spark, folder) if re.fullmatch(DOWNLOAD_NAME, name)]
+        members, unpacked, unreadable = [], None, []
+        if archives := [name for name in names if unpack and ".zip" in name]:
+            pattern = _volume_name(datasets, years)
+            members, unpacked, unreadable = _open_archives(spark, folder, archives, pattern)
+        plain = sorted(set(names) - {member.path for member in members})
+        opening = [partial(_open_plain, spark, folder, plain, d, years) for d in datasets]
+
+        files, blocks = list(members), {}
+        for dataset, (volumes, text) in zip(datasets, run_together(spark, *opening)):
+            files += volumes
+            zipped = [unpacked.where(F.col("dataset") == dataset.name)] if members else []
+            blocks[dataset] = stack([text, *zipped]).select(text.columns)
+        return cls(names, sorted(files), blocks, years, unreadable)
+
+    @property
+    def missing(self) -> list[str]:
+        """The names of the yearly files that have no volume."""
+        found = {file.path[:4] + file.dataset for file in self.files}
+        wanted = (f"{year:04}{dataset.name}" for year in self.years for dataset in self.blocks)
+        return [f"{name}.txt" for name in wanted if name not in found]
+
+    @property
+    def unclosed(self) -> list[str]:
+        """The volumes that end inside quotes."""
+        return [file.path for file in self.files if file.unclosed]
+
+    def sound(self) -> Volumes:
+        """Raise an error that names the files which are absent or end inside quotes, if any do."""
+        if self.missing:
+            raise FileNotFoundError(f"yearly files are absent: {', '.join(self.missing)}")
+        if self.unclosed:
+            raise UnclosedQuoteError(f"files end inside quotes: {', '.join(self.unclosed)}")
+        return self
+
+    @cached_property
+    def _table(self) -> DataFrame:
+        spark = next(iter(self.blocks.values())).sparkSession
+        rows = [(*file[:4], int(file.path[:4]), number) for number, file in enumerate(self.files)]
+        columns = "path string, archive string, dataset string, header string"
+        return small_table(spark, rows, f"{columns}, source_year int, file_no bigint")
+
+    @cached_property
+    def layouts(self) -> dict[Dataset, Layout]:
+        """Each dataset's columns: the declared ones and any other found in a header."""
+        return find_layouts(self._table)
+
+    def records(self, dataset: Dataset) -> DataFrame:
+        """A dataset's parsed records, with a ``seq`` that ascends in file order."""
+        # This side has one short row per file, and is already held whole in ``files``.
+        numbered = F.broadcast(self._table.drop("header"))
+        blocks = self.blocks[dataset].join(numbered, ["path", "archive"])
+        seq = F.shiftleft("file_no", _RECORD_NO_BITS) + F.col("record_no")
+        return self.layouts[dataset].parse(blocks, [*BY_YEAR, seq.alias("seq")])
+
+    def parse(self) -> ParsedFiles:
+        """Parse all datasets once."""
+        return ParsedFiles.store({d: self.records(d) for d in self.blocks}, self.layouts, BY_YEAR)
 
 
 def read_yearly_text(spark: SparkSession, folder: str, dataset: Dataset, years: Years) -> DataFrame:
-    """A dataset's typed lines for a range of years, with a ``seq`` that sorts in file order.
+    """A dataset's typed lines for a range of years, with a ``seq`` that ascends in file order.
 
-    Every file has its own header. Undeclared columns are kept, and long records are left out.
+    Undeclared columns are kept. Nothing is lost in silence: a file that is absent or ends inside
+    quotes raises an error at once, and a long record fails the query that meets it. To set long
+    records aside instead, use ``Volumes``.
     """
-    records = read_records(spark, folder, dataset, years)
-    files = materialize(
-        first_per_key(records, _FILE, _PLACE).select(
-            *_FILE,
-            F.lit(dataset.name).alias("dataset"),
-            F.col("record").alias("header"),
-            F.col("line").alias("header_line"),
-            F.row_number().over(Window.partitionBy("source_year").orderBy("file")).alias("file_no"),
-        )
-    )
-    layout = find_layouts(files)[dataset]
-    data = records.join(layout.locate(files), list(_FILE)).where("line != header_line")
-    return layout.bind(data.withColumn("seq", F.struct("file_no", *_PLACE)), ["source_year", "seq"])
+    volumes = Volumes.open(spark, folder, years, [dataset]).sound()
+    return loadable(volumes.records(dataset), fail=True)

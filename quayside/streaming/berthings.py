@@ -10,47 +10,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.calendar import SECONDS_PER_DAY, days, epoch_seconds
+from quayside.operators.joins import stack
 from quayside.plans.facts.berthing import BERTHING_ID, BERTHING_KEY
 from quayside.plans.facts.totals import add_up, with_duration_totals
 from quayside.plans.reports.berthings import summarise_totals
 from quayside.plans.reports.scopes import DEFAULT_SCOPES, Scope
 from quayside.schemas import BERTHING_FACT, BERTHINGS, DURATIONS, Dataset
-from quayside.sinks.store import no_rows, read_stored, write_partitions
+from quayside.sinks.store import BY_YEAR, no_rows, read_stored, write_partitions
 from quayside.sources.tables import read_typed, typed
 from quayside.streaming.backfill import DEFAULT_PERIODS, backfill
-from quayside.streaming.job import BatchTable, StreamJob
-from quayside.workspace import output_folder
+from quayside.streaming.job import BatchTable, StreamJob, cached
+from quayside.workspace import output_folder, run_together, small_table
 from quayside.years import LOAD_YEARS, REPORT_YEARS, Years
 
 _BERTHING_COLUMNS = ("ano", "mes", "sguf", "regiao_geografica")
+_ARRIVAL = (
+    "table_name string, seq bigint, idatracacao bigint, source_year int, received_at timestamp_ntz"
+)
 
 
 class BerthingFactStream(StreamJob):
     """Appends each pair of a berthing line and a durations line received close enough together.
 
-    Both streams must come in order of receipt, give or take a day. Watermarks then drop a line from
-    the join's state once no partner can arrive any more.
+    Both streams should come in order of receipt, give or take ``delay_days``. Watermarks then drop
+    a line from the join's state once no partner can arrive any more. A line that comes later than
+    that may miss its pairs, so it is listed in ``late_lines``.
     """
 
     tables = (BERTHINGS.table, DURATIONS.table)
 
     def __init__(
-        self, spark: SparkSession, folder: str, wait_days: int = 30, years: Years = LOAD_YEARS
+        self,
+        spark: SparkSession,
+        folder: str,
+        wait_days: int = 30,
+        years: Years = LOAD_YEARS,
+        delay_days: int = 1,
     ) -> None:
         super().__init__(spark, folder)
-        self.wait_days, self.years = wait_days, years
-        self.path = f"{folder}/{BERTHING_FACT}"
+        self.wait_days, self.delay_days = wait_days, delay_days
+        self._lines = {
+            dataset: typed(self.source(dataset.table), dataset).where(years.holds())
+            for dataset in (BERTHINGS, DURATIONS)
+        }
+        self.fact = BatchTable(spark, f"{folder}/{BERTHING_FACT}", self._pairs.schema, BY_YEAR)
+        self.late = BatchTable(spark, f"{folder}/late_lines", _ARRIVAL)
+        self.clocks = BatchTable(spark, f"{folder}/clocks", "table_name string, second bigint")
 
     def _side(self, dataset: Dataset, name: str, spans: Column, *columns: str) -> DataFrame:
-        lines = typed(self.source(dataset.table), dataset).where(self.years.holds())
-        return lines.select(
+        return self._lines[dataset].select(
             *BERTHING_ID,
             *columns,
             F.explode(spans).alias("span"),
             F.col("seq").alias(f"{name}_seq"),
             F.col("received_at").alias(f"{name}_received"),
             F.timestamp_seconds(epoch_seconds(F.col("received_at"))).alias(f"{name}_clock"),
-        ).withWatermark(f"{name}_clock", "1 day")
+        ).withWatermark(f"{name}_clock", f"{self.delay_days} days")
 
     @cached_property
     def _pairs(self) -> DataFrame:
@@ -72,12 +87,30 @@ class BerthingFactStream(StreamJob):
             )
         )
 
+    def store(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch's pairs, and those of its lines that both streams had left behind."""
+        second = epoch_seconds(F.col("received_at"))
+        clocks = dict(self.clocks.read_batch(batch - 1).collect())
+        with cached(rows):
+            arrivals = rows.dropna(subset="table_name")
+            writes = [partial(self.fact.write, rows.where("table_name IS NULL"), batch)]
+            if len(clocks) == len(self.tables):
+                watermark = min(clocks.values()) - self.delay_days * SECONDS_PER_DAY
+                writes.append(partial(self.late.write, arrivals.where(second <= watermark), batch))
+            for table, latest in arrivals.groupBy("table_name").agg(F.max(second)).collect():
+                clocks[table] = max(latest, clocks.get(table, latest))
+            advanced = small_table(self.spark, list(clocks.items()), self.clocks.columns.toDDL())
+            run_together(self.spark, *writes, partial(self.clocks.write, advanced, batch))
+
     def writer(self) -> DataStreamWriter:
-        sink = self._pairs.writeStream.format("parquet").option("path", self.path)
-        return sink.partitionBy("source_year")
+        arrivals = (
+            lines.selectExpr(f"'{dataset.table}' AS table_name", "seq", *BERTHING_ID, "received_at")
+            for dataset, lines in self._lines.items()
+        )
+        return stack([self._pairs, *arrivals]).writeStream.foreachBatch(self.store)
 
     def result(self) -> DataFrame:
-        return read_stored(self.spark, self.path, self._pairs.schema)
+        return self.fact.read().drop("batch")
 
 
 def stream_berthing_fact(
@@ -87,9 +120,10 @@ def stream_berthing_fact(
     periods: int = DEFAULT_PERIODS,
     wait_days: int = 30,
     years: Years = LOAD_YEARS,
+    delay_days: int = 1,
 ) -> DataFrame:
     """Match berthings and durations as two streams, waiting a limited time for a partner."""
-    job = BerthingFactStream(spark, output_folder(spark, output), wait_days, years)
+    job = BerthingFactStream(spark, output_folder(spark, output), wait_days, years, delay_days)
     backfill(job, data_dir, periods)
     return job.result()
 
@@ -97,7 +131,7 @@ def stream_berthing_fact(
 class MonthlyReportStream(StreamJob):
     """Rewrites the monthly report after each batch of durations, matched with fixed berthings.
 
-    A batch is reduced to exact totals per area and month that are kept, so no line is too late.
+    Each batch adds to running totals per area and month that are exact, so no line is too late.
     """
 
     tables = (DURATIONS.table,)
@@ -109,29 +143,33 @@ class MonthlyReportStream(StreamJob):
         berthings: DataFrame,
         scopes: Sequence[Scope] = DEFAULT_SCOPES,
         report_years: Years = REPORT_YEARS,
+        years: Years = LOAD_YEARS,
     ) -> None:
         super().__init__(spark, folder)
-        self.berthings = berthings.where(report_years.holds("ano"))
+        self.berthings = berthings.where(years.holds() & report_years.holds("ano"))
         self.durations = typed(self.source(DURATIONS.table), DURATIONS)
         self.summarise = partial(summarise_totals, scopes=scopes, report_years=report_years)
-        schema = self._totals_of(no_rows(spark, self.durations.schema)).schema
-        self.totals = BatchTable(spark, f"{folder}/totals", schema)
-        self.path = f"{folder}/monthly_berthing_report"
-
-    def _totals_of(self, durations: DataFrame) -> DataFrame:
-        matched = with_duration_totals(self.berthings, durations)
-        return add_up(matched, "sguf", "regiao_geografica", "ano", "mes")
+        none = with_duration_totals(berthings, no_rows(spark, self.durations.schema))
+        self.totals = BatchTable(spark, f"{folder}/totals", add_up(none, *_BERTHING_COLUMNS).schema)
+        self.path, self.schema = f"{folder}/monthly_berthing_report", self.summarise(none).schema
 
     def update(self, durations: DataFrame, batch: int) -> None:
-        """Store a batch's totals, and the report over the totals of all batches."""
-        self.totals.write(self._totals_of(durations), batch)
-        write_partitions(self.summarise(self.totals.read()), self.path, ["ano"])
+        """Add a batch to the totals of the one before, and store the report that they give."""
+        # The batch's ranges of years and ids reach the scan, which skips all other berthings.
+        berthings = self.berthings
+        ranges = durations.agg(*(F.array(F.min(key), F.max(key)) for key in BERTHING_ID)).first()
+        for key, (low, high) in zip(BERTHING_ID, ranges):
+            berthings = berthings.where(F.col(key).between(low, high))
+        added = with_duration_totals(berthings, durations)
+        totals = stack([self.totals.read_batch(batch - 1), added])
+        self.totals.write(add_up(totals, *_BERTHING_COLUMNS), batch)
+        write_partitions(self.summarise(self.totals.read_batch(batch)), self.path, ["ano"])
 
     def writer(self) -> DataStreamWriter:
         return self.durations.writeStream.foreachBatch(self.update)
 
     def result(self) -> DataFrame:
-        return read_stored(self.spark, self.path, self.summarise(self.totals.read()).schema)
+        return read_stored(self.spark, self.path, self.schema)
 
 
 def stream_monthly_report(
@@ -144,7 +182,7 @@ def stream_monthly_report(
     years: Years = LOAD_YEARS,
 ) -> DataFrame:
     """Keep the monthly berthing report current as durations stream in."""
-    berthings = read_typed(spark, data_dir, BERTHINGS, years)
-    job = MonthlyReportStream(spark, output_folder(spark, output), berthings, scopes, report_years)
+    folder, berthings = output_folder(spark, output), read_typed(spark, data_dir, BERTHINGS)
+    job = MonthlyReportStream(spark, folder, berthings, scopes, report_years, years)
     backfill(job, data_dir, periods)
     return job.result()

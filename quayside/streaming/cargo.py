@@ -5,20 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from quayside.operators.joins import stack, with_key_in
-from quayside.plans.facts.cargo import (
-    CARGO_ID,
-    CARGO_KEY,
-    CargoLines,
-    build_cargo_fact_part,
-    containerised,
-)
+from quayside.operators.joins import stack
+from quayside.plans.facts.cargo import CARGO_KEY, CargoLines, build_cargo_fact
 from quayside.schemas import BERTHINGS, CARGO, CARGO_FACT, ITEMS
-from quayside.sinks.store import BY_YEAR, source_years
 from quayside.sources.tables import read_typed, typed
 from quayside.streaming.backfill import DEFAULT_PERIODS, backfill
-from quayside.streaming.job import BatchTable, StreamJob
+from quayside.streaming.job import ID_RUN, BatchTable, BucketTable, StreamJob, cached
 from quayside.workspace import output_folder
 from quayside.years import LOAD_YEARS, Years
 
@@ -64,7 +58,8 @@ class CargoFactStream(StreamJob):
     """Upserts the cargo fact from streams of cargo lines and items that come in any order.
 
     An item may come years after its record, so lines wait in tables rather than in expiring state.
-    Each batch writes new versions of just the fact rows that it touches; the latest version counts.
+    A batch is merged into the ranges of cargo ids that it touches, and only those ranges of the
+    fact are built again. The stored fact holds nothing but current rows.
     """
 
     tables = (CARGO.table, ITEMS.table)
@@ -75,41 +70,38 @@ class CargoFactStream(StreamJob):
         super().__init__(spark, folder)
         cargo, items = (typed(self.source(d.table), d).where(years.holds()) for d in (CARGO, ITEMS))
         self.cargo_columns, self.berthings = cargo.columns, berthings
-        self.arrivals = stack(
-            [cargo.withColumn("is_item", F.lit(False)), items.withColumn("is_item", F.lit(True))]
-        )
-        self.lines = BatchTable(
-            spark, f"{folder}/lines", self.arrivals.schema, ["is_item", *BY_YEAR]
-        )
-        schema = self._new_versions(batch=0, years=[]).schema
-        self.versions = BatchTable(spark, f"{folder}/{CARGO_FACT}", schema, ["is_update"])
-
-    def _new_versions(self, batch: int, years: list[int]) -> DataFrame:
-        """The fact rows of a batch's own records, and of earlier ones for which it has items."""
-        history = self.lines.read().where(F.col("source_year").isin(years))
-        cargo, items = history.where("NOT is_item"), history.where("is_item")
-        is_new, is_earlier = F.col("batch") == batch, F.col("batch") < batch
-        containers = cargo.where(is_earlier & containerised())
-        refilled = with_key_in(containers, items.where(is_new), CARGO_ID)
-        touched = stack([cargo.where(is_new), refilled]).select(
-            *self.cargo_columns, is_earlier.alias("is_update")
-        )
-        return build_cargo_fact_part(CargoLines(touched, items, self.berthings))
+        items = items.dropna(subset="idcarga").withColumn("is_item", F.lit(True))
+        self.arrivals = stack([cargo.withColumn("is_item", F.lit(False)), items])
+
+        # Records without an id have no items, so their line number spreads them instead.
+        def table(name: str, schema: StructType, seq: str) -> BucketTable:
+            key = F.coalesce("idcarga", seq)
+            return BucketTable(spark, f"{folder}/{name}", schema, key, ID_RUN)
+
+        stamped = StructType(list(self.arrivals.schema)).add("batch", "long")
+        self.lines = table("lines", stamped, "seq")
+        self.fact = table(CARGO_FACT, self._fact_rows([]).schema, "cargo_seq")
+
+    def _fact_rows(self, touched: list[tuple[int, int]]) -> DataFrame:
+        lines = self.lines.read(touched)
+        cargo, items = lines.where("NOT is_item").select(self.cargo_columns), lines.where("is_item")
+        in_years = F.col("source_year").isin([year for year, _ in touched])
+        return build_cargo_fact(CargoLines(cargo, items, self.berthings.where(in_years)))
 
     def upsert(self, lines: DataFrame, batch: int) -> None:
-        """Store a batch's lines and the fact rows that they add or change."""
-        self.lines.write(lines, batch)
-        years = source_years(self.lines.read_batch(batch))
-        self.versions.write(self._new_versions(batch, years), batch)
+        """Merge a batch into the lines and the fact. A replay first drops what it had added."""
+        with cached(lines):
+            if touched := self.lines.touched_by(lines):
+                earlier = self.lines.read(touched).where(F.col("batch") != batch)
+                new = lines.withColumn("batch", F.lit(batch))
+                self.lines.replace(stack([earlier, new]), touched)
+                self.fact.replace(self._fact_rows(touched), touched)
 
     def writer(self) -> DataStreamWriter:
         return self.arrivals.writeStream.foreachBatch(self.upsert)
 
     def result(self) -> DataFrame:
-        versions = self.versions.read()
-        updates = versions.where("is_update").groupBy(*CARGO_KEY).agg(F.max("batch").alias("last"))
-        compared = versions.join(updates, list(CARGO_KEY), "left")
-        return compared.where("last IS NULL OR batch = last").drop("is_update", "batch", "last")
+        return self.fact.read()
 
 
 def stream_cargo_fact(

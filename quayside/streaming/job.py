@@ -6,17 +6,20 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from quayside.schemas import DATASETS, FETCH_SCHEMA, FETCH_TABLE
-from quayside.sinks.store import read_stored, write_partitions
+from quayside.sinks.store import read_stored, replace_exactly, write_partitions
 from quayside.workspace import make_folder, shuffle_partitions
 
 STREAM_SCHEMAS = {FETCH_TABLE: FETCH_SCHEMA} | {d.table: d.raw_schema for d in DATASETS}
 
+BUCKETS = 256
+ID_RUN = 1 << 16
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -117,3 +120,38 @@ class BatchTable:
     def read_batch(self, batch: int) -> DataFrame:
         """The rows of one batch."""
         return read_stored(self.spark, f"{self.path}/batch={batch}", self.columns)
+
+
+class BucketTable:
+    """A table of current rows, partitioned by source year and by a ``bucket`` of an id.
+
+    Runs of ``run`` consecutive ids share a bucket, so a batch of recent ids touches few partitions.
+    Only those are read and rewritten, which also keeps each of them compact.
+    """
+
+    _BY = ("source_year", "bucket")
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: Column, run: int
+    ) -> None:
+        self.spark, self.path = spark, path
+        self.columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._bucket = F.pmod(F.floor(key / run), F.lit(BUCKETS)).cast("int").alias("bucket")
+
+    def touched_by(self, rows: DataFrame) -> list[tuple[int, int]]:
+        """The partitions that rows belong to, at most ``BUCKETS`` a year."""
+        return rows.select("source_year", self._bucket).distinct().collect()
+
+    def read(self, touched: Sequence[tuple[int, int]] | None = None) -> DataFrame:
+        """The rows of some partitions, or of all."""
+        schema = StructType(list(self.columns)).add("bucket", "integer")
+        rows = read_stored(self.spark, self.path, schema)
+        if touched is not None:
+            slot = F.col("source_year").cast("long") * BUCKETS + F.col("bucket")
+            rows = rows.where(slot.isin([year * BUCKETS + bucket for year, bucket in touched]))
+        return rows.drop("bucket")
+
+    def replace(self, rows: DataFrame, touched: Sequence[tuple[int, int]]) -> None:
+        """Make ``rows``, which may read from them, the whole content of some partitions."""
+        placed = rows.select(*self.columns.names, self._bucket).hint("rebalance", *self._BY)
+        replace_exactly(placed, self.path, self._BY, touched)

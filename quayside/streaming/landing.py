@@ -4,28 +4,24 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from quayside.functions.urls import yearly_name
 from quayside.operators.joins import stack
 from quayside.plans.intake.fetches import UNREADABLE_ARCHIVES
-from quayside.plans.intake.files import LONG_RECORDS
+from quayside.plans.intake.files import LONG_RECORDS, UNCLOSED_FILES
 from quayside.schemas import DATASETS, FETCH_TABLE, Dataset
-from quayside.sources.landing import (
-    FEED_YEAR,
-    FILE_KEY,
-    Folders,
-    current_editions,
-    deliveries,
-    yearly_blocks,
-)
+from quayside.sources.landing import FEED_YEAR, FILE_KEY, Folders, deliveries
 from quayside.sources.layout import OVERFLOW_COLUMN, Layout
+from quayside.sources.parsed import ParsedFiles
 from quayside.streaming.backfill import DEFAULT_PERIODS, backfill
-from quayside.streaming.job import BatchTable, StreamJob, cached
-from quayside.workspace import output_folder, run_together
+from quayside.streaming.job import BatchTable, BucketTable, StreamJob
+from quayside.workspace import materialize, output_folder, release, run_together
 
 _EDITION = "feed_id bigint, source_year int, dataset string, file_id bigint"
+_FEED_RUN = 256
 
 
 def _staged_schema(dataset: Dataset) -> str:
@@ -37,9 +33,9 @@ def _staged_schema(dataset: Dataset) -> str:
 class LandingIntakeStream(StreamJob):
     """Unpacks each batch of fetches into one staged table of typed lines per dataset.
 
-    Lines keep the ``file_id`` they came with, and only each file's greatest counts. So a new
-    edition replaces an old one in whichever order they land, and nothing is rewritten. The tables'
-    schemas stay fixed: undeclared columns are kept together as JSON.
+    An edition replaces all lines of one with a smaller ``file_id``, in whichever order they land,
+    so the staged tables hold only current lines. A batch rewrites just the years and runs of feeds
+    that it has files for. The schemas stay fixed: undeclared columns are kept together as JSON.
     """
 
     tables = (FETCH_TABLE,)
@@ -47,60 +43,64 @@ class LandingIntakeStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
 
-        def table(name: str, schema: str) -> BatchTable:
-            return BatchTable(spark, f"{folder}/{name}", schema)
+        def current(name: str, schema: str) -> BucketTable:
+            return BucketTable(spark, f"{folder}/{name}", schema, F.col("feed_id"), _FEED_RUN)
 
-        self.editions = table("editions", _EDITION)
-        self.lines = {d: table(f"staged/{d.table}", _staged_schema(d)) for d in DATASETS}
-        self.long_records = table(LONG_RECORDS, f"{_EDITION}, record_no bigint, record string")
-        self.unreadable = table(
-            UNREADABLE_ARCHIVES, "file_id bigint, feed_id bigint, file_name string"
-        )
-
-    def stage(self, fetches: DataFrame, batch: int) -> None:
-        """Stage one batch. Its editions are entered last, so readers never see half of one."""
-        with cached(yearly_blocks(deliveries(fetches))) as blocks:
-            with cached(current_editions(blocks)) as files:
-                self._write_contents(Folders(files, blocks), batch)
-                self.editions.write(files, batch)
-
-    def _write_contents(self, folders: Folders, batch: int) -> None:
-        def stage_lines(dataset: Dataset) -> None:
-            lines = folders.lines(dataset, Layout.fixed(dataset), keep=["file_id"])
-            self.lines[dataset].write(lines, batch)
-
-        run_together(
-            self.spark,
-            *(partial(stage_lines, dataset) for dataset in DATASETS),
-            lambda: self.long_records.write(folders.long_records(), batch),
-            lambda: self.unreadable.write(folders.unreadable_archives(), batch),
-        )
+        def log(name: str, schema: str) -> BatchTable:
+            return BatchTable(spark, f"{folder}/{name}", f"file_id long, feed_id long, {schema}")
 
-    def current_editions(self) -> DataFrame:
-        """The winning ``file_id`` of every yearly file."""
-        return self.editions.read().groupBy(*FILE_KEY).agg(F.max("file_id").alias("file_id"))
+        self.editions = current("editions", _EDITION)
+        self.lines = {d: current(f"staged/{d.table}", _staged_schema(d)) for d in DATASETS}
+        self.long_records = log(LONG_RECORDS, "path string, record_no bigint, record string")
+        self.unclosed = log(UNCLOSED_FILES, "path string")
+        self.unreadable = log(UNREADABLE_ARCHIVES, "file_name string")
 
-    def staged(self, dataset: Dataset) -> DataFrame:
-        """The typed lines of a dataset's current files."""
-        current = self.current_editions().where(F.col("dataset") == dataset.name)
-        lines = self.lines[dataset].read().drop("batch")
-        return lines.join(current, ["file_id", "source_year"], "left_semi")
+    def stage(self, fetches: DataFrame, batch: int) -> None:
+        """Stage one batch. A replay finds its own editions still winning, and stages them again."""
+        landed = Folders.open(deliveries(fetches))
+        touched = self.editions.touched_by(landed.files)
+        editions = stack([self.editions.read(touched), landed.files]).groupBy(*FILE_KEY)
+        winners = materialize(editions.agg(F.max("file_id").alias("file_id")))
+        new = landed.only(winners)
+        layouts = {dataset: Layout.fixed(dataset) for dataset in DATASETS}
+        records = {d: new.records(layout, keep=["file_id"]) for d, layout in layouts.items()}
+
+        def merge(dataset: Dataset) -> None:
+            replaced = new.files.where(F.col("dataset") == dataset.name)
+            kept = self.lines[dataset].read(touched).join(replaced, list(FEED_YEAR), "left_anti")
+            self.lines[dataset].replace(stack([kept, parsed.lines(dataset)]), touched)
+
+        with ParsedFiles.store(records, layouts, ["file_id", *FEED_YEAR]) as parsed:
+            run_together(
+                self.spark,
+                *(partial(merge, dataset) for dataset in DATASETS),
+                lambda: self.long_records.write(parsed.long_records(), batch),
+                lambda: self.unclosed.write(new.unclosed_files(), batch),
+                lambda: self.unreadable.write(new.unreadable_archives(), batch),
+            )
+        self.editions.replace(winners, touched)
+        release(landed.blocks, landed.files, winners)
 
     def writer(self) -> DataStreamWriter:
         return self.source(FETCH_TABLE).writeStream.foreachBatch(self.stage)
 
     def result(self) -> DataFrame:
-        edition = [*FILE_KEY, "file_id"]
+        def named(rows: DataFrame, dataset: Column) -> DataFrame:
+            return rows.withColumn("path", yearly_name(F.col("source_year"), dataset, ".txt"))
+
         staged = [
-            table.read().select(*FEED_YEAR, F.lit(dataset.name).alias("dataset"), "file_id", "seq")
+            named(table.read(), F.lit(dataset.name)).select("file_id", "path", "seq")
             for dataset, table in self.lines.items()
         ]
+        rejected = self.long_records.read().select("file_id", "path", "record_no").distinct()
         counts = (
-            stack([*staged, self.long_records.read()])
-            .groupBy(*edition)
+            stack([*staged, rejected])
+            .groupBy("file_id", "path")
             .agg(F.count("seq").alias("staged_rows"), F.count("record_no").alias("rejected_rows"))
         )
-        return self.current_editions().join(counts, edition, "left").fillna(0)
+        editions = named(self.editions.read(), F.col("dataset"))
+        counted = editions.join(counts, ["file_id", "path"], "left").fillna(0)
+        return counted.select(*FILE_KEY, "file_id", "staged_rows", "rejected_rows")
 
 
 def stream_landing_intake(

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.plans.reports.scopes import DEFAULT_SCOPES, Scope
 from quayside.schemas import BERTHINGS
 from quayside.sources.tables import read_typed
 from quayside.streaming.berthings import BerthingFactStream, MonthlyReportStream
 from quayside.streaming.cargo import CargoDedupStream, CargoFactStream
 from quayside.streaming.landing import LandingIntakeStream
 from quayside.streaming.monitoring import DailyActivityStream, OverdueDurationsStream
-from quayside.years import LOAD_YEARS, Years
+from quayside.years import LOAD_YEARS, REPORT_YEARS, Years
 
 
 def run_stream(
@@ -20,13 +23,16 @@ def run_stream(
     every: str | None = None,
     data_dir: str | None = None,
     years: Years = LOAD_YEARS,
+    scopes: Sequence[Scope] = DEFAULT_SCOPES,
+    report_years: Years = REPORT_YEARS,
+    delay_days: int = 1,
 ) -> DataFrame:
     """Run a stream on the Parquet files in ``<folder>/inbox/<table>``, from its saved progress.
 
     ``stream`` is landing_intake, berthing_fact, monthly_report, cargo_fact, cargo_dedup,
     overdue_durations or daily_port_activity. It processes what has arrived and stops, or with
     ``every``, such as "1 minute", keeps running. The report and the cargo fact take their berthings
-    from ``data_dir``. The facts and the report cover ``years``.
+    from ``data_dir``. The other options are those of the ``stream_*`` jobs, with the same defaults.
     """
 
     def berthings() -> DataFrame:
@@ -36,9 +42,11 @@ def run_stream(
 
     streams = {
         "landing_intake": lambda: LandingIntakeStream(spark, folder),
-        "berthing_fact": lambda: BerthingFactStream(spark, folder, years=years),
+        "berthing_fact": lambda: BerthingFactStream(
+            spark, folder, years=years, delay_days=delay_days
+        ),
         "monthly_report": lambda: MonthlyReportStream(
-            spark, folder, berthings(), report_years=years
+            spark, folder, berthings(), scopes, report_years, years
         ),
         "cargo_fact": lambda: CargoFactStream(spark, folder, berthings(), years),
         "cargo_dedup": lambda: CargoDedupStream(spark, folder),

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.calendar import days, to_moment
-from quayside.operators.joins import join_summary, stack, with_key_in
+from quayside.operators.joins import stack
 from quayside.plans.facts.berthing import BERTHING_ID
 from quayside.schemas import BERTHINGS, DURATIONS
-from quayside.sinks.store import BY_YEAR, source_years
 from quayside.sources.tables import typed
 from quayside.streaming.backfill import DEFAULT_PERIODS, backfill
-from quayside.streaming.job import BatchTable, StreamJob, cached
+from quayside.streaming.job import ID_RUN, BatchTable, BucketTable, StreamJob, cached
 from quayside.workspace import output_folder, run_together
 
 _ALERT_SCHEMA = (
@@ -50,33 +49,46 @@ class OverdueDurationsStream(StreamJob):
         )
         durations = self.source(DURATIONS.table).select(*BERTHING_ID, "received_at")
         self.lines = stack([berthings, durations]).dropna(subset="idatracacao")
-        self.receipts = BatchTable(spark, f"{folder}/receipts", _RECEIPT_SCHEMA, BY_YEAR)
+        self.receipts = BucketTable(
+            spark, f"{folder}/receipts", _RECEIPT_SCHEMA, F.col("idatracacao"), ID_RUN
+        )
         self.waiting = BatchTable(spark, f"{folder}/waiting", _ALERT_SCHEMA)
-        self.alerts = BatchTable(spark, f"{folder}/alerts", _ALERT_SCHEMA)
+        self.alerts = BatchTable(
+            spark, f"{folder}/alerts", f"{_ALERT_SCHEMA}, closing boolean", ["closing"]
+        )
+
+    def _waiting_after(self, batch: int) -> DataFrame:
+        """The lines that a batch left waiting, unless ``close`` has alerted on them since."""
+        closed = self.alerts.read_batch(batch).where("closing")
+        return self.waiting.read_batch(batch).join(closed, "berthing_seq", "left_anti")
 
     def settle(self, lines: DataFrame, batch: int) -> None:
         """Settle the waiting and the new berthing lines against all durations received so far."""
         first = F.min("received_at").alias("received_at")
-        self.receipts.write(lines.where("due_at IS NULL").groupBy(*BERTHING_ID).agg(first), batch)
+        durations = lines.where("due_at IS NULL")
+        if touched := self.receipts.touched_by(durations):
+            known = stack([self.receipts.read(touched), durations])
+            self.receipts.replace(known.groupBy(*BERTHING_ID).agg(first), touched)
+
         new = lines.dropna(subset="due_at").drop("received_at")
-        open_lines = stack([self.waiting.read_batch(batch - 1), new])
-        receipts = self.receipts.read().where(F.col("source_year").isin(source_years(open_lines)))
-        earliest = with_key_in(receipts, open_lines, BERTHING_ID).groupBy(*BERTHING_ID).agg(first)
-        matched = join_summary(open_lines, earliest, BERTHING_ID, "left")
+        open_lines = stack([self._waiting_after(batch - 1), new])
+        receipts = self.receipts.read(self.receipts.touched_by(open_lines))
+        matched = open_lines.join(receipts, list(BERTHING_ID), "left")
         passed = F.coalesce(F.col("due_at") < _stream_time(lines), F.lit(False))
         with cached(matched.where("received_at IS NULL OR received_at > due_at")) as unanswered:
-            self.alerts.write(unanswered.where(passed), batch)
+            self.alerts.write(unanswered.where(passed).withColumn("closing", F.lit(False)), batch)
             self.waiting.write(unanswered.where(~passed), batch)
 
     def close(self, last_batch: int) -> None:
-        """Alert on every line that still waits, because no more input will come."""
-        self.alerts.write(self.waiting.read_batch(last_batch), last_batch + 1)
+        """Alert on every line that still waits. If input comes after all, none is alerted again."""
+        waiting = self.waiting.read_batch(last_batch)
+        self.alerts.write(waiting.withColumn("closing", F.lit(True)), last_batch)
 
     def writer(self) -> DataStreamWriter:
         return self.lines.writeStream.foreachBatch(self.settle)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("batch")
+        return self.alerts.read().drop("batch", "closing")
 
 
 def stream_overdue_durations(

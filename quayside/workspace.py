@@ -9,14 +9,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import Any
 from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -67,10 +70,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents unless they are there."""
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and its parents unless they are there, and return its full URI."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder; none if it is not there."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a table whose size the optimizer knows, and that takes no task to read."""
+    columns = StructType.fromDDL(schema)
+    named = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
 
 
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:

@@ -7,6 +7,7 @@ import zipfile
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from html.parser import HTMLParser
+from itertools import product
 
 from quayside.functions.values import MISSING_TOKENS
 from quayside.schemas import BERTHINGS, CARGO, DATASETS, DURATIONS, ITEMS, MEASURE, TEXT
@@ -73,6 +74,23 @@ def has(files, years, datasets=DATASETS):
     return all(f"{year}{dataset.name}.txt" in files for year in years for dataset in datasets)
 
 
+def first_fault(files):
+    """The outcome, path, record number and text of what stops a strict load."""
+    for year, dataset in product(YEARS, DATASETS):
+        path = f"{year}{dataset.name}.txt"
+        if path not in files:
+            return "missing_file", path, None, None
+        header, *rest = [fields(record) for record in records(files[path][1])] or [[]]
+        weight = next((f.header for f in dataset.fields if f.header.startswith("VLPeso")), None)
+        for number, found in enumerate(rest, start=1):
+            text = dict(reversed(list(zip(header, found)))).get(weight)
+            if len(found) > len(header):
+                return "long_record", path, number, None
+            if value(text) is not None and value(text, MEASURE) is None:
+                return "bad_weight", path, number, text
+    return "loaded", None, None, None
+
+
 def _partners(line, others, key):
     return [other for other in others if line[key] is not None and other[key] == line[key]]
 

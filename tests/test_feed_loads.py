@@ -4,11 +4,15 @@ import csv
 from collections import defaultdict
 from statistics import mean
 
+import pytest
+
 from quayside.plans.intake.fetches import UNREADABLE_ARCHIVES
 from quayside.plans.intake.files import LONG_RECORDS, MISSING_FILES
-from quayside.plans.loads import checked, delivered, portal
+from quayside.plans.loads import checked, delivered, portal, strict
 from quayside.plans.steps import checking
 from quayside.schemas import BERTHINGS, CARGO, DURATIONS, ITEMS
+from quayside.sinks.targets import CSV
+from quayside.sources.tables import MalformedValueError
 from tests import bruteforce
 from tests.bruteforce import YEARS
 from tests.support import assert_same_rows, data_files, rows_of
@@ -113,6 +117,31 @@ def test_checked_list_load_appends_on_each_run(spark, odd_dir, site, output):
     assert stored.count() == 2 * sum(feed["berthing_rows"] for feed in expected)
 
 
+def test_a_checked_load_appends_text_under_the_published_headings(spark, odd_dir, site, output):
+    expected = [site.checked_load(feed_id, [2019]) for feed_id in site.feed_ids("list")]
+    with pytest.raises(MalformedValueError, match=r"record \d+ of 2019\w+\.txt of feed \d+"):
+        checked.checked_list_load(spark, odd_dir, output, sink=CSV, strict=True)
+    assert not data_files(output)
+
+    assert_same_rows(checked.checked_list_load(spark, odd_dir, output, sink=CSV), expected)
+    for path in data_files(f"{output}/fato_carga.csv"):
+        header = path.read_text("utf-8").partition("\n")[0].split(",")
+        assert {"IDCarga", "Revisão", "Peso líquido da carga"} < set(header)
+
+
+def test_strict_feed_load_stores_only_sound_feeds(spark, sample_dir, output):
+    expected = []
+    for feed_id, files in bruteforce.Site(sample_dir).folders.items():
+        fault = bruteforce.first_fault(files)
+        years = YEARS if fault[0] == "loaded" else ()
+        facts = (bruteforce.berthing_fact, bruteforce.cargo_fact)
+        counts = (sum(len(fact(files, year)) for year in years) for fact in facts)
+        expected.append((feed_id, *fault, *counts))
+    assert sorted(strict.strict_feed_load(spark, sample_dir, output).collect()) == sorted(expected)
+    assert {row[1] for row in expected} == {"loaded", "missing_file", "long_record", "bad_weight"}
+    assert spark.read.parquet(f"{output}/fato_carga").count() == sum(row[-1] for row in expected)
+
+
 def test_single_checks(spark, odd_dir, site):
     feeds = [site.checked_load(feed_id, YEARS) for feed_id in site.feeds]
 

@@ -2,7 +2,7 @@
 
 import hashlib
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from quayside.plans.intake import fetches, files, links
 from quayside.plans.steps import reading
-from quayside.schemas import BERTHINGS, CARGO
-from quayside.sources import layout
+from quayside.schemas import BERTHINGS, CARGO, DATASETS
+from quayside.sources import archives, landing, layout
 from quayside.sources.pages import hrefs_under
 from tests import bruteforce
 from tests.support import assert_same_rows, data_files, read_rows, rows_of, write_tables, zipped
@@ -185,10 +185,12 @@ def test_scan_zip(spark, odd_dir, site):
     expected = []
     for feed_id in site.folders:
         paths = bruteforce.folder(f for f in site.delivered(feed_id) if ".zip" in f["file_name"])
-        for year in (year for year in range(2016, 2021) if bruteforce.has(paths, [year], [CARGO])):
-            lines = bruteforce.lines(paths, year, CARGO)
-            expected += [{**line, "feed_id": feed_id, "source_year": year} for line in lines]
-    assert_same_rows(result, [{name: row[name] for name in result.columns} for row in expected])
+        for year, dataset in product(range(2016, 2021), DATASETS):
+            if bruteforce.has(paths, [year], [dataset]):
+                origin = {"dataset": dataset.name, "feed_id": feed_id, "source_year": year}
+                expected += [line | origin for line in bruteforce.lines(paths, year, dataset)]
+    names = result.columns
+    assert_same_rows(result, [{name: row.get(name) for name in names} for row in expected])
 
 
 def test_open_schema_scan(spark, odd_dir, site, output):
@@ -212,12 +214,33 @@ def test_undeclared_headers_get_free_names():
     assert further == ["revisao", "revisao_2", "mes_2", "feed_id_2", "unnamed", "posicao_x_2"]
 
 
-def test_columns_beyond_the_limit_are_kept_as_json(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(layout, "MAX_FURTHER_COLUMNS", 1)
-    data_dir = one_feed(tmp_path, ("2018Atracacao.txt", b"A;IDAtracacao;B;C\n1;2;3;4\n"))
-    line = files.open_schema_scan(spark, data_dir, show=["a", "other_columns", "revisao"]).first()
-    assert (line.idatracacao, line.a, line.revisao) == (2, "1", None)
-    assert line.other_columns == '[{"header":"B","value":"3"},{"header":"C","value":"4"}]'
+def test_every_column_of_a_very_wide_file_is_stored_beside_those_of_others(spark, tmp_path, output):
+    names = [f"c{number}" for number in range(300)]
+    wide = ";".join([*names, "REVISAO"]) + "\n" + ";".join(names)
+    narrow = "IDAtracacao;Revisão\n2;r1"
+    deliveries = [("2017Atracacao.txt", wide.encode()), ("2018Atracacao.txt", narrow.encode())]
+    lines = files.open_schema_scan(spark, one_feed(tmp_path / "data", *deliveries), output)
+    assert sorted(lines["source_year", "revisao"].collect()) == [(2017, None), (2018, "r1")]
+    stored = spark.read.parquet(f"{output}/atracacao").where("source_year = 2017")
+    assert list(stored.select(names).first()) == names
+
+
+def test_a_delivered_file_that_ends_inside_quotes_is_reported(spark, tmp_path):
+    data_dir = one_feed(tmp_path, ("2018Carga.txt", b'A\n"open\n1'), ("2019Carga.txt", b'A\n"1"'))
+    folders = landing.Folders.open(landing.deliveries(landing.read_fetches(spark, data_dir)))
+    assert folders.unclosed_files().collect() == [(1, 1, "2018Carga.txt")]
+
+
+@pytest.mark.parametrize("damaged", [False, True])
+def test_an_archive_too_large_to_hold_is_tested_before_it_gives_records(
+    spark, tmp_path, monkeypatch, damaged
+):
+    monkeypatch.setattr(archives, "_HELD_PIECES", 2)
+    archive = bytearray(zipped(("a.txt", "record\n" * 50_000), ("b.txt", str(7**900))))
+    # The damage is made up for the test.
+    archive[archive.index(b"b.txt") + 40] ^= damaged
+    records = fetches.archive_records(spark, one_feed(tmp_path, ("large.zip", bytes(archive))))
+    assert records.count() == (0 if damaged else 50_001)
 
 
 def test_header_drift(spark, odd_dir, site):

@@ -1,9 +1,12 @@
 """The shapes of the physical plans, on which running at scale depends."""
 
+import re
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.plans.facts.cargo import CargoLines, build_cargo_fact
+from quayside.plans.facts.cargo import CargoLines, build_cargo_fact, summarise_items
 from quayside.plans.reports.berthings import monthly_berthing_report, report_by_scopes
 from quayside.plans.reports.cargo import (
     monthly_cargo_report,
@@ -12,6 +15,7 @@ from quayside.plans.reports.cargo import (
 )
 from quayside.plans.traffic.waiting import waiting_percentiles
 from quayside.schemas import DATASETS
+from quayside.sources import landing
 from quayside.workspace import materialize
 from tests.support import final_plan, settings, write_tables
 
@@ -52,6 +56,47 @@ def test_a_key_with_half_of_all_cargo_is_split_over_tasks(spark, sample_dir, col
         assert "skew=true" in final_plan(build_cargo_fact(skewed))
 
 
+def exchanged_columns(frame):
+    """For each shuffle of a plan, its partitioning and the names of the columns that cross it."""
+    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
+    return [(partitioning, set(re.findall(r"(\w+)#", names))) for names, partitioning in shuffles]
+
+
+def test_code_lists_cross_one_shuffle_and_not_that_of_the_berthings(spark, sample_dir):
+    with settings(spark, AS_IF_LARGE):
+        shuffles = exchanged_columns(build_cargo_fact(CargoLines.read(spark, sample_dir)))
+    (partitioning,) = [by for by, names in shuffles if names & {"item_codes", "buf"}]
+    assert not any("peso_liquido" in names for _, names in shuffles)
+    assert "idatracacao" not in partitioning
+
+
+def test_no_list_is_built_for_items_that_the_fact_does_not_use(spark, tmp_path):
+    cargo = [{"idcarga": 1, "idatracacao": 1, "carga_geral_acondicionamento": "Conteinerizada"}]
+    cargo += [{"idcarga": 2, "idatracacao": 1}]
+    items = [{"idcarga": number} for number in (1, 2, 404)]
+    tables = {"atracacao": cargo[:1], "carga": cargo, "carga_conteinerizada": items}
+    lines = CargoLines.read(spark, write_tables(tmp_path, **tables))
+    with mock.patch("quayside.plans.facts.cargo.summarise_items", wraps=summarise_items) as listing:
+        rows = build_cargo_fact(lines)["idcarga", "cdmercadoria"].collect()
+    assert sorted(rows) == [(1, [None]), (2, None)]
+    assert [item.idcarga for item in listing.call_args.args[0].collect()] == [1]
+
+
+def test_the_bytes_of_linked_fetches_cross_no_shuffle(spark, sample_dir, monkeypatch):
+    shuffled = set()
+
+    def recording(rows, **options):
+        shuffled.update(*(names for _, names in exchanged_columns(rows)))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(landing, "materialize", recording)
+    fetches = landing.deliveries(landing.read_fetches(spark, sample_dir))
+    with settings(spark, AS_IF_LARGE):
+        landing.Folders.open(fetches, links=fetches.where("feed_id < 5")[landing.FEED_FILE])
+    assert "file_name" in shuffled and not shuffled & {"content", "records"}
+
+
 def test_reports_count_the_pairs_of_an_id_that_is_hot_everywhere_without_forming_them(
     spark, tmp_path
 ):

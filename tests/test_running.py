@@ -1,13 +1,15 @@
 """Running the jobs: the command line, the working space and tables without rows."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
 from quayside.catalog import JOBS
 from quayside.cli import build_parser, main
 from quayside.schemas import CARGO
-from quayside.workspace import shared_root
+from quayside.workspace import materialize, release, shared_root
 from quayside.years import Years
 
 
@@ -36,11 +38,21 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_root(cluster({}))
 
 
+def test_only_intermediate_tables_can_be_released(spark, sample_dir):
+    table = materialize(spark.range(3))
+    files = [Path(urlsplit(file).path) for file in table.inputFiles()]
+    release(table)
+    assert files and not any(map(Path.exists, files))
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(f"{sample_dir}/feeds.parquet"))
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "portal_load",
         "checked_list_load",
+        "strict_feed_load",
         "cargo_fact_refresh",
         "berthing_fact_upsert",
         "cargo_fact_indexed_export",

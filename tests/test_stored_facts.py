@@ -22,7 +22,7 @@ def test_an_empty_fact_is_flagged_and_leaves_the_store_alone(
 ):
     berthing_fact(spark, odd_dir, output)
     before = data_files(output)
-    berthing_fact(spark, empty_dir, output)
+    assert berthing_fact(spark, empty_dir, output).isEmpty()
     assert data_files(output) == before
     assert "is empty" in caplog.text
 
@@ -54,6 +54,12 @@ def test_undeclared_columns_pass_through_and_required_ones_are_checked(spark, tm
         berthing_fact(spark, data_dir)
 
 
+def test_a_reloaded_year_without_lines_keeps_no_rows(spark, odd_dir, empty_dir, output):
+    cargo_fact(spark, odd_dir, output)
+    stored = updates.reload_cargo_year(spark, empty_dir, output, 2018)
+    assert {row.source_year for row in stored.collect()} == {2017, 2019}
+
+
 def test_reloading_a_year_rewrites_no_other(spark, odd_dir, output):
     cargo_fact(spark, odd_dir, output)
     before = data_files(output)

@@ -2,21 +2,26 @@
 
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
-from quayside.schemas import BERTHINGS, CARGO
+from quayside.schemas import BERTHINGS
 from quayside.sources.tables import read_typed
 from quayside.streaming.backfill import backfill
-from quayside.streaming.berthings import BerthingFactStream, MonthlyReportStream
+from quayside.streaming.berthings import (
+    BerthingFactStream,
+    MonthlyReportStream,
+    stream_monthly_report,
+)
 from quayside.streaming.cargo import CargoDedupStream, CargoFactStream
 from quayside.streaming.landing import LandingIntakeStream, stream_landing_intake
 from quayside.streaming.live import run_stream
 from quayside.streaming.monitoring import DailyActivityStream, OverdueDurationsStream
 from tests import bruteforce
-from tests.support import arrow_table, assert_same_rows, settings, write_tables, zipped
+from tests.support import arrow_table, assert_same_rows, data_files, settings, write_tables, zipped
 
 
 def day(number):
@@ -66,6 +71,28 @@ def test_the_join_forgets_lines_that_can_no_longer_match(spark, output):
     assert state.numRowsTotal <= 3
 
 
+@pytest.mark.parametrize("delay_days, pairs, late", [(1, 1, 2), (5, 2, 0)])
+def test_a_line_out_of_order_is_matched_or_else_listed(spark, output, delay_days, pairs, late):
+    def both(number, received):
+        line = [{"seq": number, "idatracacao": number, "received_at": day(received)}]
+        return {"atracacao": line, "tempos_atracacao": line}
+
+    job = BerthingFactStream(spark, output, delay_days=delay_days)
+    for tables in (both(1, 10), {"atracacao": []}, both(2, 6)):
+        deliver(job, **tables)
+    assert (job.result().count(), job.late.read().where("seq = 2").count()) == (pairs, late)
+
+
+def test_a_live_report_covers_the_same_years_as_its_backfill(spark, tmp_path, output):
+    years = [(2017, 2017), (2018, 2018), (2020, 2019)]
+    lines = [{"idatracacao": 1, "source_year": filed, "ano": ano} for filed, ano in years]
+    data_dir = write_tables(tmp_path / "history", atracacao=lines, tempos_atracacao=lines)
+    stream_monthly_report(spark, data_dir, output, periods=1)
+    drop_off(SimpleNamespace(inbox=f"{output}/inbox"), tempos_atracacao=lines)
+    report = run_stream(spark, output, "monthly_report", data_dir=data_dir)
+    assert report["ano", "numero_atracacoes"].collect() == [(2018, 2)]
+
+
 def test_the_report_is_stored_after_each_batch(spark, berthings, output):
     job = MonthlyReportStream(spark, output, berthings)
     deliver(job, tempos_atracacao=[{"idatracacao": 1, "tesperaatracacao": "1"}])
@@ -97,6 +124,12 @@ def test_items_update_their_record_in_whichever_order_they_come(spark, berthings
     deliver(job, carga_conteinerizada=item(2, "3"))
     replay(job, 2)
     assert job.result()["cdmercadoria", "peso_liquido"].collect() == [(["c2", "c9"], 4)]
+    assert spark.read.parquet(f"{output}/fato_carga").count() == 1
+
+    earlier = data_files(f"{output}/fato_carga") | data_files(f"{output}/lines")
+    deliver(job, carga=[record | {"seq": 2, "idcarga": 10**6}])
+    assert earlier.items() < data_files(output).items()
+    assert spark.read.parquet(f"{output}/fato_carga").count() == 2
 
 
 def test_an_alert_is_raised_once_and_only_after_its_deadline(spark, output):
@@ -115,6 +148,8 @@ def test_an_alert_is_raised_once_and_only_after_its_deadline(spark, output):
     assert alerted() == [3]
     job.close(last_batch=2)
     assert alerted() == [3, 4]
+    deliver(job, atracacao=[line(5, 9), line(6, 99)])
+    assert alerted() == [3, 4, 5]
 
 
 def test_a_closed_day_sets_lines_aside_and_forgets_its_vessels(spark, output):
@@ -142,10 +177,14 @@ def test_a_newer_edition_wins_even_if_it_lands_first(spark, output):
     deliver(job, landing_files=[fetch(4, older), fetch(6, b"")])
     replay(job, 1)
     assert job.result().collect() == [(1, 2018, "Carga", 5, 1, 1)]
-    staged = job.staged(CARGO)["idcarga", "other_columns"]
+    staged = spark.read.parquet(f"{output}/staged/carga")["idcarga", "other_columns"]
     assert staged.collect() == [(7, '[{"header":"Nota","value":"x"}]')]
     assert job.unreadable.read().select("file_id").collect() == [(6,)]
 
+    deliver(job, landing_files=[fetch(7, zipped(("2018Carga.txt", "IDCarga")))])
+    assert job.result().collect() == [(1, 2018, "Carga", 7, 0, 0)]
+    assert spark.read.parquet(f"{output}/staged/carga").isEmpty()
+
 
 def test_landing_intake_counts_the_records_of_every_current_file(spark, odd_dir, site):
     expected = []

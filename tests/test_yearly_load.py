@@ -5,14 +5,19 @@ from decimal import Decimal
 
 import pytest
 
-from quayside.plans.loads.checked import checked_folder_load
+from quayside.plans.intake.files import LONG_RECORDS
+from quayside.plans.loads.folder import checked_folder_load
 from quayside.plans.loads.yearly import load_years
 from quayside.plans.reports.berthings import report_from_store
-from quayside.schemas import BERTHINGS, ITEMS
-from quayside.sources.yearly_text import read_yearly_text
+from quayside.schemas import BERTHINGS, CARGO, ITEMS
+from quayside.sinks.database import embedded_database
+from quayside.sinks.targets import PARQUET, Sink
+from quayside.sources.layout import loadable
+from quayside.sources.tables import MalformedValueError
+from quayside.sources.yearly_text import UnclosedQuoteError, Volumes, read_yearly_text
 from quayside.years import Years
 from tests import bruteforce, made_up
-from tests.support import data_files, rows_of, settings, zipped
+from tests.support import data_files, final_plan, rows_of, settings, zipped
 
 CARGO_HEADER = "IDCarga;IDAtracacao;CDMercadoria;Carga Geral Acondicionamento;VLPesoCargaBruta"
 ITEM_HEADER = "IDCarga;CDMercadoriaConteinerizada;VLPesoCargaConteinerizada"
@@ -68,6 +73,11 @@ def text_dir(tmp_path):
     return folder
 
 
+def lines_of(spark, folder, dataset):
+    volumes = Volumes.open(spark, str(folder), Years(2018, 2018), [dataset])
+    return loadable(volumes.sound().records(dataset))
+
+
 def assert_worked_example(spark, output):
     cargo = spark.read.parquet(f"{output}/fato_carga")
     shown = cargo["source_year", "idcarga", "mes", "cdmercadoria", "peso_liquido"]
@@ -112,8 +122,8 @@ def test_loading_a_folder_of_archives(spark, tmp_path, output):
     for name, lines in FILES.items():
         archive = name.replace("_", "").replace(".txt", ".zip")
         (downloads / archive).write_bytes(zipped((name, "\r\n".join(lines))))
-    outcome = checked_folder_load(spark, str(downloads), output, YEARS)
-    assert outcome.collect() == [(0, 8, 8, 7, 6, "success")]
+    outcome = checked_folder_load(spark, str(downloads), output, YEARS, PARQUET)
+    assert outcome["outcome", "row_count"].collect() == [("success", n) for n in (1, 6, 1, 5)]
     assert_worked_example(spark, output)
 
 
@@ -129,12 +139,64 @@ def test_a_year_with_only_a_header_does_not_pass(spark, text_dir, output):
     assert audit.where("NOT passed").collect() == [("fato_carga", 2017, 0, 0, None, 0, False)]
 
 
+def test_a_year_that_is_republished_empty_loses_its_rows_and_no_other_does(spark, text_dir, output):
+    load_years(spark, str(text_dir), output, YEARS)
+    others = data_files(f"{output}/fato_carga/source_year=2017")
+    (text_dir / "2018Carga.txt").write_text(CARGO_HEADER)
+    audit = load_years(spark, str(text_dir), output, Years(2018, 2018))
+    assert audit.where("NOT passed").collect() == [("fato_carga", 2018, 0, 0, None, 0, False)]
+    assert spark.read.parquet(f"{output}/fato_carga").select("source_year").collect() == [(2017,)]
+    assert data_files(f"{output}/fato_carga/source_year=2017") == others
+
+
+def test_a_stray_quote_is_text_and_a_long_record_is_quarantined(spark, text_dir, output):
+    records = [f"{number};1;0901;Solta;1" for number in range(1000)]
+    records[2] = '2;1;tubo 20";Solta;1'
+    (text_dir / "2018Carga.txt").write_text("\n".join([CARGO_HEADER, *records, "", "1;2;3;4;5;6"]))
+    load_years(spark, str(text_dir), output, Years(2018, 2018))
+    cargo = spark.read.parquet(f"{output}/fato_carga")
+    assert (cargo.count(), cargo.where("idcarga = 2").first().cdmercadoria) == (1000, ['tubo 20"'])
+    set_aside = spark.read.parquet(f"{output}/{LONG_RECORDS}")["path", "record_no", "record"]
+    assert set_aside.collect() == [("2018Carga.txt", 1001, "1;2;3;4;5;6")]
+    with pytest.raises(Exception, match="record 1001 of 2018Carga.txt has too many fields"):
+        read_yearly_text(spark, str(text_dir), CARGO, YEARS).count()
+
+
+@pytest.mark.parametrize(
+    "record, error, message",
+    [
+        ('16;1;"never closed;Solta;1\n17;1;;;', UnclosedQuoteError, "2018Carga.txt"),
+        ("16;1;;;2.418,7", MalformedValueError, "record 7 of 2018Carga.txt holds '2.418,7'"),
+    ],
+)
+def test_a_bad_file_is_named_before_anything_is_written(
+    spark, text_dir, output, record, error, message
+):
+    (text_dir / "2018Carga.txt").write_text("\n".join([*FILES["2018Carga.txt"], record]))
+    with pytest.raises(error, match=message):
+        load_years(spark, str(text_dir), output, YEARS, strict=True)
+    assert not data_files(output)
+
+
+def test_files_load_into_a_database(spark, text_dir, output):
+    with embedded_database(spark) as database:
+        audit = load_years(spark, str(text_dir), output, YEARS, Sink(database.url))
+        assert audit.where("passed").count() == 4
+        assert database.read("fato_carga", "idcarga").count() == 6
+
+
+def test_whole_lines_go_from_the_scan_to_the_parser_without_a_shuffle(spark, text_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(read_yearly_text(spark, str(text_dir), CARGO, YEARS))
+    assert "ShuffleQueryStage" not in plan and "parquet" not in plan
+
+
 def test_records_survive_splits_that_fall_inside_quoted_line_feeds(spark, tmp_path):
     text = made_up.yearly_text(random.Random(5), BERTHINGS, size=300)
     text = text.replace(b"long; " * 100, b"l\n\n")
     (tmp_path / "2018Atracacao.txt").write_bytes(text)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        lines = read_yearly_text(spark, str(tmp_path), BERTHINGS, Years(2018, 2018))
+        lines = lines_of(spark, tmp_path, BERTHINGS)
     names = [field.name for field in BERTHINGS.fields]
     expected = bruteforce.lines({"2018Atracacao.txt": (0, text)}, 2018, BERTHINGS)
     in_file_order = rows_of(lines.orderBy("seq").select(*names))
@@ -148,5 +210,5 @@ def test_a_series_of_files_is_read_in_name_order_each_by_its_own_header(spark, t
     (series / "part-2").write_text(reordered)
     (series / "part-1").write_text(f"{ITEM_HEADER}\n1;b;2\n1;a\n")
     (series / "part-0").write_text("")
-    lines = read_yearly_text(spark, str(tmp_path), ITEMS, Years(2018, 2018)).orderBy("seq")
+    lines = lines_of(spark, tmp_path, ITEMS).orderBy("seq")
     assert [row.cdmercadoriaconteinerizada for row in lines.collect()] == ["b", "a"] + ["c"] * 50
