@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
+from itertools import chain
 from typing import Any, get_args, get_origin, get_type_hints
 
-from quayside.catalog import GROUPS, JOBS, Job
+from quayside.catalog import GROUPS, Job
 from quayside.session import build_session
 
+Groups = Mapping[str, Sequence[Job]]
+
 
 def _argument_style(annotation: Any) -> dict[str, Any]:
     if annotation is bool:
@@ -38,29 +41,31 @@ def _add_parameters(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.add_argument("--rows", type=int, default=40, help="rows to print without --save")
 
 
-def _overview() -> str:
+def _overview(groups: Groups) -> str:
     lines = []
-    for group, jobs in GROUPS.items():
+    for group, jobs in groups.items():
         lines.append(f"\n{group}:")
         lines += [f"  {job.__name__:<30}{inspect.getdoc(job).splitlines()[0]}" for job in jobs]
     return "\n".join(lines)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(groups: Groups = GROUPS, program: str = "quayside") -> argparse.ArgumentParser:
     """One subcommand per job."""
     verbatim = argparse.RawDescriptionHelpFormatter
-    parser = argparse.ArgumentParser("quayside", epilog=_overview(), formatter_class=verbatim)
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    parser = argparse.ArgumentParser(program, epilog=_overview(groups), formatter_class=verbatim)
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    for job in chain.from_iterable(groups.values()):
         described = {"description": inspect.getdoc(job), "formatter_class": verbatim}
-        _add_parameters(commands.add_parser(name, **described), job)
+        command = commands.add_parser(job.__name__, **described)
+        command.set_defaults(job=job)
+        _add_parameters(command, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one job and save or print its result."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, save, rows = JOBS[arguments.pop("job")], arguments.pop("save"), arguments.pop("rows")
+    arguments = vars((parser or build_parser()).parse_args(argv))
+    job, save, rows = arguments.pop("job"), arguments.pop("save"), arguments.pop("rows")
     result = job(build_session(), **arguments)
     if save:
         result.write.parquet(save)
