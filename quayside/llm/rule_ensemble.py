@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import operator
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -44,9 +44,17 @@ class Condition(NamedTuple):
 Rule = tuple[Condition, ...]
 
 
-def _holds(rule: Rule, counts: Column) -> Column:
-    tests = ((statistic(counts, name) > threshold) == above for name, above, threshold in rule)
-    return reduce(operator.and_, tests).cast("double")
+def _features(counts: Column) -> dict[str, Column]:
+    return {name: statistic(counts, name) for name in FEATURES}
+
+
+def _indicators(rules: Collection[Rule], features: Mapping[str, Column]) -> list[Column]:
+    """For each rule, an expression that is 1 where it holds and 0 elsewhere."""
+    tests = {
+        (name, above, threshold): (operator.gt if above else operator.le)(features[name], threshold)
+        for name, above, threshold in set().union(*rules)
+    }
+    return [reduce(operator.and_, map(tests.get, rule)).cast("double") for rule in rules]
 
 
 @dataclass(frozen=True)
@@ -58,7 +66,8 @@ class RuleEnsemble:
 
     def score(self, counts: Column) -> Column:
         """The probability of label 1, given a text's ``text_counts``."""
-        terms = (weight * _holds(rule, counts) for rule, weight in self.weights.items())
+        holding = _indicators(self.weights, _features(counts))
+        terms = map(operator.mul, holding, self.weights.values())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def __str__(self) -> str:
@@ -79,10 +88,11 @@ def tree_paths(description: str) -> Iterator[Rule]:
 def _sample(labelled: DataFrame, available: int, limit: int, seed: int) -> DataFrame:
     """At most ``limit`` rows, chosen and ordered by a hash so that partitioning does not matter."""
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "counts"), F.lit(2**40)) / 2**40
-    return labelled.where(draw * available < limit).orderBy(draw).limit(limit)
+    drawn = labelled.where(draw * available < limit).orderBy(draw).limit(limit)
+    return drawn.withColumns(_features(F.col("counts"))).select("label", *FEATURES)
 
 
-def _vectors(sample: DataFrame, values: list[Column]) -> DataFrame:
+def _vectors(sample: DataFrame, values: Iterable[Column]) -> DataFrame:
     return sample.select("label", array_to_vector(F.array(*values)).alias("features"))
 
 
@@ -110,17 +120,17 @@ def fit_rule_ensemble(
         zeros=F.count_if(F.col("label") == 0),
         ones=F.count_if(F.col("label") == 1),
     )
-    counts, rules = F.col("counts"), []
+    features, rules = {name: F.col(name) for name in FEATURES}, []
     ensemble = RuleEnsemble(math.log((classes["ones"] + 1) / (classes["zeros"] + 1)), {})
     if all(classes.values()):
         forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed)
-        grown = forest.fit(_vectors(sample, [statistic(counts, name) for name in FEATURES]))
+        grown = forest.fit(_vectors(sample, features.values()))
         rules = sorted({rule for tree in grown.trees for rule in tree_paths(tree.toDebugString)})
     if rules:
         lasso = LogisticRegression(
             elasticNetParam=1.0, regParam=penalty, standardization=False, tol=1e-4
         )
-        fitted = lasso.fit(_vectors(sample, [_holds(rule, counts) for rule in rules]))
+        fitted = lasso.fit(_vectors(sample, _indicators(rules, features)))
         weights = zip(rules, fitted.coefficients.toArray().tolist())
         ensemble = RuleEnsemble(fitted.intercept, {rule: w for rule, w in weights if w})
     release(labelled, sample)
