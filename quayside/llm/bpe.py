@@ -110,7 +110,8 @@ def _count_words(documents: DataFrame, tokenizer: str) -> DataFrame:
             counts = split_words(batch[0], _vocabulary(tokenizer).specials).values.value_counts()
             yield pa.record_batch(counts.flatten(), names=["word", "uses"])
 
-    counts = documents.select(text_bytes().alias("text")).mapInArrow(count, "word binary, uses long")
+    texts = documents.select(text_bytes().alias("text"))
+    counts = texts.mapInArrow(count, "word binary, uses long")
     return counts.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 

@@ -51,7 +51,8 @@ class Vocabulary:
         specials = {token["content"].encode(): token["id"] for token in file["added_tokens"]}
         pieces = {id_: token.translate(to_bytes).encode("latin-1") for token, id_ in ids.items()}
         pieces |= {id_: special for special, id_ in specials.items()}
-        pairs = (pair.split() if isinstance(pair, str) else pair for pair in file["model"]["merges"])
+        merges = file["model"]["merges"]
+        pairs = (pair.split() if isinstance(pair, str) else pair for pair in merges)
         return cls(
             pieces=[pieces.get(id_, b"") for id_ in range(max(pieces) + 1)],
             byte_ids=[ids[letter] for letter in letters],

@@ -36,7 +36,7 @@ def gear_hashes(data: bytes) -> np.ndarray:
 
 
 def chunk_ends(data: bytes, normal: int = CHUNK_BYTES) -> Iterator[int]:
-    """Where each chunk ends. All but the last hold from a quarter to four times ``normal`` bytes."""
+    """Where each chunk ends. All but the last hold a quarter to four times ``normal`` bytes."""
     hashes, even_odds = gear_hashes(data), 2**32 // normal
     strict, loose = (hashes < even_odds // 2).tobytes(), (hashes < even_odds * 2).tobytes()
     at = 0

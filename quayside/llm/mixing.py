@@ -57,9 +57,8 @@ class Mix:
             self.sizes.join(taken, ["source_key", "lot"], "left")
             .join(self.sources, "source_key")
             .withColumn("copies", F.coalesce("count", F.lit(0)))
-            .selectExpr(
-                "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
-            )
+            .withColumn("taken", F.col("size") * F.col("copies"))
+            .select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
         )
 
     def apply(self, documents: DataFrame) -> DataFrame:
@@ -116,7 +115,8 @@ def _copies_in_blocks(lots: DataFrame, sources: DataFrame, block_words: int) ->
 def _draw_blocks(sources: DataFrame, shards: int, seed: int) -> DataFrame:
     """The ``shard`` that draws each ``block`` of each source's quota."""
     numbers = F.sequence("first", F.col("first") + F.col("count") - 1)
-    shifted = F.col("number").cast("decimal(18, 0)") * _STRIDE + F.xxhash64(F.lit(seed), "source_no")
+    offset = F.xxhash64(F.lit(seed), "source_no")
+    shifted = F.col("number").cast("decimal(18, 0)") * _STRIDE + offset
     return (
         split_quotas(sources, shards, seed)
         .join(sources, "source_no")
@@ -152,7 +152,7 @@ def plan_mix(
     weighted = (
         sizes.groupBy("source_key", "source")
         .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_no", F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1)
+        .withColumn("source_no", F.expr("row_number() OVER (ORDER BY source NULLS LAST) - 1"))
         .withColumn("weight", _weight(weights))
     )
     targeted = _with_targets(weighted, share, max_repeats)

@@ -35,7 +35,8 @@ def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = per_row(similarity.sketch, _SKETCH, text_bytes()).alias("sketch")
     rows = documents.select("doc_id", row_key().alias("key"), sketch)
     # An empty set equals no other, so it stands under the key of its own row.
-    return rows.select("doc_id", "key", "sketch.*").withColumn("digest", F.coalesce("digest", "key"))
+    digest = F.coalesce("digest", "key")
+    return rows.select("doc_id", "key", "sketch.*").withColumn("digest", digest)
 
 
 def _collapse_copies(sketches: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def _collapse_copies(sketches: DataFrame) -> DataFrame:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each node's membership of the buckets that have a ``crowd`` of two or more."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    crowds = materialize(members.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
+    crowds = materialize(sizes.where("crowd > 1"))
     shared = materialize(members.join(crowds, "bucket"))
     release(crowds)
     return shared
@@ -131,7 +133,7 @@ def _in_open_buckets(members: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _without_loners(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop members that cannot reach the threshold with what they share with all others together."""
+    """Drop members that cannot reach the threshold with what they share with all the others."""
     own_shingles = (
         sets.join(members.select("node").distinct(), "node")
         .select("node", F.explode("shingles").alias("shingle"))
@@ -163,8 +165,8 @@ def _seat_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     visitors = "explode(array(true, NOT outside)) AS outside"
     hosts = placed.selectExpr("bucket", visitors, "block AS host").distinct()
     tile = F.xxhash64(F.least("block", "host"), F.greatest("block", "host")).alias("tile")
-    visits = placed.join(hosts, ["bucket", "outside"])
-    seats = materialize(visits.select(tile, "node", "label", F.lit(False).alias("leads")).distinct())
+    visits = placed.join(hosts, ["bucket", "outside"]).withColumn("leads", F.lit(False))
+    seats = materialize(visits.select(tile, "node", "label", "leads").distinct())
     release(marked, placed)
     return seats
 
@@ -206,19 +208,21 @@ def _group(documents: DataFrame, similarity: Similarity, block_shingles: int) ->
         .selectExpr("digest", "first", "coalesce(component, node) AS component")
     )
     firsts = materialize(classes.groupBy("component").agg(F.min("first").alias("first")))
-    by_digest = classes.drop("first").join(firsts, "component")
-    grouped = materialize(sketches.join(by_digest, "digest")["doc_id", "key", "n_shingles", "first"])
+    rows = sketches.join(classes.drop("first").join(firsts, "component"), "digest")
+    grouped = materialize(rows.select("doc_id", "key", "n_shingles", "first"))
     release(sketches, nodes, labels, edges, classes, firsts)
     return grouped
 
 
 def find_near_duplicates(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
-    ``component_id`` is the smallest id that a chain of near copies reaches, and the row with that id
-    is kept; a null id counts as the greatest. A text that is null or has no words is linked with
+    ``component_id`` is the smallest id that a chain of near copies reaches, and the row with that
+    id is kept; a null id counts as the greatest. A text that is null or has no words is linked with
     nothing. Rows that share an id are judged by their own texts, and other columns are ignored.
     ``block_shingles`` bounds half of what a task compares at once and has no effect on the links.
     """
@@ -228,7 +232,9 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """The kept row of each group with all its columns; only once, even if the input repeats it."""
     kept = _group(documents, similarity, block_shingles).where("key = first.key")

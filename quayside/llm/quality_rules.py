@@ -164,10 +164,10 @@ def judge_quality(
     """Judge every row, given ``labels`` with a ``doc_id`` and a ``quality`` of 1 for good or 0.
 
     Returns ``doc_id``, the text's ``counts``, ``base_failed``, the calibrated ``broken_rules``,
-    ``kept`` and the stratum's ``risk_bound``. A null or empty text fails the base rules, and a share
-    that equals its cutoff passes. In a stratum that could not be certified, the bound is null and
-    only the base rules apply. Null labels and ids teach nothing, and repeated labels vote. Repeated
-    rows are judged alike, and other columns are ignored.
+    ``kept`` and the stratum's ``risk_bound``. A null or empty text fails the base rules, and a
+    share that equals its cutoff passes. In a stratum that could not be certified, the bound is null
+    and only the base rules apply. Null labels and ids teach nothing, and repeated labels vote.
+    Repeated rows are judged alike, and other columns are ignored.
     """
     verdicts = _judge(documents, labels, policy)
     return verdicts.select("doc_id", "counts", "base_failed", "broken_rules", "kept", "risk_bound")

@@ -41,7 +41,7 @@ _REMAINDER = "struct<kept: binary, spans: array<struct<start: int, end: int>>>"
 
 
 def _cut_segments(data: bytes, length: int, places: int) -> list[tuple[int, int, int, bytes]]:
-    """Group a text's windows by their anchor, which starts at one of their first ``places`` bytes."""
+    """Group a text's windows by their anchor, which starts within their first ``places`` bytes."""
     windows, anchor_bytes = len(data) - length + 1, length - places + 1
     if windows < 1:
         return []
@@ -133,7 +133,8 @@ def _repeated_ranges(texts: DataFrame, length: int, places: int, crowd: int) ->
         ranges = ranges.unionByName(spent[-1])
 
     placed = shared.join(ranges.withColumnRenamed("owner", "digest"), "digest")
-    result = materialize(placed.selectExpr("owner", "offset + start AS start", "offset + end AS end"))
+    shifted = placed.selectExpr("owner", "offset + start AS start", "offset + end AS end")
+    result = materialize(shifted)
     release(*spent)
     return result
 

@@ -118,7 +118,7 @@ def find_secrets(
 
 
 def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Column:
-    """``text`` with one ``placeholder`` for each run of touching or overlapping sorted ``spans``."""
+    """``text`` with one ``placeholder`` for each run of sorted ``spans`` that touch or overlap."""
 
     def between_spans(characters: Column) -> Column:
         ends = running(F.array_prepend(spans["end"], F.lit(0).cast("long")), F.greatest)

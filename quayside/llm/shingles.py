@@ -1,4 +1,4 @@
-"""Sets of word shingles: their min-max signatures, and exact links between a few thousand of them."""
+"""Sets of word shingles: their min-max signatures, and exact links within one block of them."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ class Similarity:
 
     @cached_property
     def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
-        """Odd factors and offsets modulo 2**32. Each serves two bands, so half as many are needed."""
+        """Odd factors and offsets modulo 2**32. Each gives two values, so half as many will do."""
         band_miss = max(1 - self.threshold**self.band_values, self.miss_rate)
         count = math.ceil(math.log(self.miss_rate, band_miss) / 2) * self.band_values
         draws = _scramble(np.arange(1, 2 * count + 1, dtype=np.uint64) * _FOLD).astype(np.uint32)
@@ -107,7 +107,7 @@ class Similarity:
 
 
 def _parities(sets: Sequence[np.ndarray]) -> np.ndarray:
-    """A bitmap per set in which each member flips a bit, so a differing bit is a differing member."""
+    """Bitmaps in which each member flips a bit, so that a differing bit is a differing member."""
     bits = 64 * (sum(map(len, sets)) // len(sets) // 16 + 1)
     flips = (np.bincount(members % bits, minlength=bits) & 1 for members in sets)
     return np.array([np.packbits(row) for row in flips]).view(np.uint64)

@@ -61,7 +61,8 @@ def _draw_from_each(quotas: Column, total: Column, draws: Column, key: Column) -
             lambda count: state_of(F.array_append(counts, count), total - quota, draws - count),
         )
 
-    return F.aggregate(quotas, state_of(F.array().cast("array<long>"), total, draws), take)["counts"]
+    start = state_of(F.array().cast("array<long>"), total, draws)
+    return F.aggregate(quotas, start, take)["counts"]
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each arc emits the ids that all words behind it agree on. With outputs that early, states with equal
 arcs are equivalent, and storing each once gives the minimal automaton, in which words share their
-suffixes (Mihov and Maurel, "Direct construction of minimal acyclic subsequential transducers", 2001).
+suffixes (Mihov and Maurel, "Direct construction of minimal acyclic subsequential transducers").
 """
 
 from __future__ import annotations

@@ -147,7 +147,7 @@ def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _blocked_addresses(ruled: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``address`` in a class with a block and no allow, and the class's least ``alias_rule``."""
+    """Each ``address`` in a class with a block and no allow, with one ``alias_rule`` to blame."""
     linked = edges.select(*(_address(F.col(end)).alias(end) for end in ("source", "target")))
     classes = materialize(connected_components(linked).toDF("address", "component"))
     blocked = materialize(
@@ -168,17 +168,19 @@ def _blocked_addresses(ruled: DataFrame, edges: DataFrame) -> DataFrame:
     return addresses
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Judge each of the ``pages``, which have a ``page_id``, a ``url`` and their ``html``.
 
     ``rules`` is a table of any size with the fields of ``UrlRule``; rows with a null are ignored.
     The longest rule that fits wins, and allow wins a tie. ``redirects`` adds the ``source`` and
     ``target`` URLs that the crawler was sent between. Aliases need not be among the pages.
 
-    Returns for every row its ``page_id``, ``url``, ``host``, ``path``, its own ``rule`` or null, the
-    ``verdict``, and the ``alias_rule`` that blocked it if it has none of its own. A URL that is null
-    or has no ``://`` has an empty host and path and is allowed. Null HTML has no links. Ids are only
-    passed through, repeated rows are judged alike, and other columns are ignored.
+    Returns for every row its ``page_id``, ``url``, ``host``, ``path``, its own ``rule`` or null,
+    the ``verdict``, and the ``alias_rule`` that blocked it if it has none of its own. A URL that is
+    null or has no ``://`` has an empty host and path and is allowed. Null HTML has no links. Ids
+    are only passed through, repeated rows are judged alike, and other columns are ignored.
     """
     edges = alias_edges(pages)
     if redirects is not None:

@@ -37,7 +37,7 @@ def test_containment_resists_shifts_and_weighs_by_length(spark):
     text, other = corpus.prose(1, 2000), corpus.prose(2, 2000)
     pairs = [(text, "x" + text), (text, other + text), (text + other, text), (text, other)]
     pairs += [(None, ""), ("", text), (text, None)]
-    rows = compare_texts(spark.createDataFrame(pairs, "text string, other string"), "other").collect()
+    rows = compare_texts(spark.createDataFrame(pairs, ["text", "other"]), "other").collect()
     shares = [row.near_other for row in rows]
     assert shares == pytest.approx([contained(*pair) for pair in pairs])
     assert shares == pytest.approx([1, 1, 0.5, 0, 1, 0, 0], abs=0.04)
@@ -53,5 +53,6 @@ def test_odd_rows_keep_their_columns_and_match_themselves(odd_documents, no_docu
 
 def test_given_pairs_of_documents_are_compared(spark, odd_documents):
     pairs = [(2**62, -(2**62)), (1, 9), (None, 1), (1, 404)]
-    compared = compare_documents(odd_documents, spark.createDataFrame(pairs, ["part_id", "whole_id"]))
+    wanted = spark.createDataFrame(pairs, ["part_id", "whole_id"])
+    compared = compare_documents(odd_documents, wanted)
     assert sorted(map(tuple, compared.collect())) == [(1, 9, 0), (1, 9, 0), (2**62, -(2**62), 1)]

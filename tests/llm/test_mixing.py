@@ -48,7 +48,9 @@ def skewed(spark):
     return corpus.frame(spark, rows)
 
 
-@pytest.mark.parametrize("marked, total, draws", [(7, 20, 15), (0, 0, 0), (5, 5, 3), (400, 999, 500)])
+@pytest.mark.parametrize(
+    "marked, total, draws", [(7, 20, 15), (0, 0, 0), (5, 5, 3), (400, 999, 500)]
+)
 def test_draws_follow_the_hypergeometric_distribution(spark, marked, total, draws):
     count = hypergeometric(*(F.lit(n).cast("long") for n in (marked, total, draws)), F.col("id"))
     seen = dict(spark.range(10_000).groupBy(count).count().collect())

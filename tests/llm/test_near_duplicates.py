@@ -39,7 +39,8 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     similarity, random_numbers, agreement = Similarity(), np.random.default_rng(0), []
     for _ in range(400):
         shingles = random_numbers.integers(-(2**63), 2**63, 3000)
-        agreement.append(similarity.signature(shingles[:2700]) == similarity.signature(shingles[300:]))
+        first, second = map(similarity.signature, (shingles[:2700], shingles[300:]))
+        agreement.append(first == second)
     least, greatest = np.hsplit(np.array(agreement), 2)
     assert (least.mean(), greatest.mean()) == pytest.approx((0.8, 0.8), abs=0.01)
     bands = np.array(agreement).reshape(400, -1, similarity.band_values).all(axis=2)

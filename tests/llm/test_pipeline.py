@@ -9,7 +9,8 @@ from tests.llm import corpus
 
 def write_folder(spark, folder, rows, labels):
     corpus.frame(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    graded = spark.createDataFrame(labels, "doc_id long, quality int")
+    graded.write.parquet(f"{folder}/labels.parquet")
     return folder
 
 

@@ -46,7 +46,8 @@ def graded(spark):
 
 
 def test_counts_equal_plain_ones():
-    pick, parts = random.Random(0), ["a ", "a ", "a ", "b\n", "é|\r\n", "\x1c", "\u00a0", " \n", "😀"]
+    pick = random.Random(0)
+    parts = ["a ", "a ", "a ", "b\n", "é|\r\n", "\x1c", " ", " \n", "😀"]
     for text in ("".join(pick.choices(parts, k=size)) for size in range(300)):
         c = count_text(text.encode())
         found = c.n_words, c.word_chars, c.n_symbols, c.n_dup_lines, c.n_repeat_words
@@ -141,7 +142,8 @@ def test_without_both_classes_all_texts_score_alike(spark, odd_documents, labels
 
 def test_the_scoring_job_is_accurate_on_held_out_documents(spark, large_sample_dir):
     scores = quality_scores(spark, large_sample_dir)
-    held_out = scores.where("held_out").join(read_table(spark, large_sample_dir, "labels"), "doc_id")
+    labels = read_table(spark, large_sample_dir, "labels")
+    held_out = scores.where("held_out").join(labels, "doc_id")
     right = (F.col("predicted") == F.col("quality")).cast("int")
     recalls = [recall for _, recall in held_out.groupBy("quality").agg(F.avg(right)).collect()]
     assert len(recalls) == 2 and min(recalls) > 0.97

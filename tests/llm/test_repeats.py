@@ -50,7 +50,7 @@ def test_induced_order_equals_a_plain_sort(values, depth):
 
 
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
-    long, short, split = (corpus.prose(seed).encode("ascii", "ignore").decode() for seed in range(3))
+    long, short, split = (corpus.prose(n).encode("ascii", "ignore").decode() for n in range(3))
     texts = [f"<{long[:400]}>", f"[{long[:400]}]", f"<{short[:399]}>", f"[{short[:399]}]"]
     texts += [split[:500], split[:250], split[250:500]]
     rows = remove_repeats(corpus.frame(spark, corpus.rows_of(texts))).orderBy("doc_id").collect()
@@ -67,7 +67,8 @@ def test_random_texts_over_a_tiny_alphabet(spark, length):
 def test_anchors_in_common_passages_are_dealt_again(spark):
     passages = [corpus.prose(1000, 50), corpus.prose(1001, 100)]
     texts = [corpus.prose(n, 40) + passages[n % 2] + corpus.prose(-n - 99, 40) for n in range(60)]
-    assert_matches_brute_force(corpus.frame(spark, corpus.rows_of(texts)), 400, segments_per_anchor=3)
+    documents = corpus.frame(spark, corpus.rows_of(texts))
+    assert_matches_brute_force(documents, 400, segments_per_anchor=3)
 
 
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents):

@@ -73,7 +73,8 @@ def test_postings_intersect_into_exactly_the_admitted_documents(leaky):
 
 @pytest.mark.parametrize("stored_index", [False, True])
 def test_spans_equal_those_of_a_plain_scan(leaky, stored_index):
-    rows = find_secrets(leaky, index=trigrams.build_index(leaky) if stored_index else None).collect()
+    index = trigrams.build_index(leaky) if stored_index else None
+    rows = find_secrets(leaky, index=index).collect()
     assert all(list(map(tuple, row.spans)) == plain_spans(row.text) for row in rows)
     assert {span.kind for row in rows for span in row.spans} == {rule.kind for rule in RULES}
 

@@ -12,7 +12,8 @@ PAGES = "page_id long, url string, html string, rule string, address string"
 
 
 def pages_of(spark, pages):
-    return spark.createDataFrame([(n, *page, "mine", "mine") for n, page in enumerate(pages)], PAGES)
+    rows = [(number, *page, "mine", "mine") for number, page in enumerate(pages)]
+    return spark.createDataFrame(rows, PAGES)
 
 
 def canonical(target):
