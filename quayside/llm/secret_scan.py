@@ -26,8 +26,8 @@ _SPANS = "array<struct<start: long, rule: int, end: long, kind: string>>"
 class SecretRule:
     """A kind of secret, as a Java pattern that cannot match the empty string.
 
-    Matches are taken leftmost first and without overlap. One whose ``group`` has fewer than
-    ``min_length`` characters is then dropped. A secret's span is the whole match.
+    The secret is the pattern's ``group``, which must reach to the end of the match. Matches are
+    taken leftmost first and without overlap; a secret shorter than ``min_length`` is then dropped.
     """
 
     kind: str
@@ -51,11 +51,11 @@ BASE_RULES = (
 
 # Credentials that their published format gives away.
 FORMAT_RULES = (
-    SecretRule("private_key", r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{32,}"),
+    SecretRule("private_key", r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]{32,})", 1),
     SecretRule("github_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack_token", r"xox[a-z]-[A-Za-z0-9-]{20,}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]++\.eyJ[\w-]++\.[\w-]{16,}"),
-    SecretRule("url_password", r"://[^\s:/@]++:[^\s/@]++@"),
+    SecretRule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1),
 )
 
 RULES = BASE_RULES + FORMAT_RULES
@@ -67,12 +67,13 @@ def _verify(text: Column, rule: SecretRule, number: int) -> Column:
     steps = F.arrays_zip(
         F.split(text, rule.pattern).alias("gap"),
         F.regexp_extract_all(text, pattern, 0).alias("match"),
-        F.regexp_extract_all(text, pattern, rule.group).alias("value"),
+        F.regexp_extract_all(text, pattern, rule.group).alias("secret"),
     )
 
     def span(step: Column, end: Column) -> Column:
-        found = F.struct(end - F.length(step["match"]), F.lit(number), end, F.lit(rule.kind))
-        return F.when(F.length(step["value"]) >= rule.min_length, found)
+        length = F.length(step["secret"])
+        found = F.struct(end - length, F.lit(number), end, F.lit(rule.kind))
+        return F.when(length >= rule.min_length, found)
 
     def spans(steps: Column) -> Column:
         widths = F.transform(steps, lambda step: F.length(step["gap"]) + F.length(step["match"]))

@@ -25,7 +25,7 @@ def test_every_stage_takes_effect(spark, output, library_tokenizer):
     copies = Counter(row.doc_id for row in result)
     assert set(copies) <= {n for n in range(300) if n % 5} | {304}
     assert (copies[291], copies[304], copies.total()) == (3, 3, 241)
-    texts[304] = corpus.prose(999) + PLACEHOLDER
+    texts[304] = f"{corpus.prose(999)}password={PLACEHOLDER}"
     for row in result:
         assert library_tokenizer.decode(row.ids) == texts[row.doc_id]
         assert row.n_chars == len(texts[row.doc_id])

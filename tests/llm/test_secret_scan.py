@@ -13,14 +13,14 @@ from tests.llm import corpus
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_RULES = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
-PLAIN_RULES += [("hex", "[0-9a-f]+", 0, 24), *((r.kind, r.pattern, 0, 1) for r in RULES[3:])]
+PLAIN_RULES += [("hex", "[0-9a-f]+", 0, 24), *((r.kind, r.pattern, r.group, 1) for r in RULES[3:])]
 FRAGMENTS = ["Token", "PASSWD", "api_key", "apiKey", "ſecret", "=", ": ", "'", " ", "😀", "İ", "\n"]
 FRAGMENTS += ["AKIA", "MADEUP00MADEUP00", "0123456789ab", "abc", "=made-up", "://me:made-up@"]
 
 
 def plain_spans(text, rules=PLAIN_RULES):
     found = [
-        (match.start(), number, match.end(), kind)
+        (match.start(group), number, match.end(group), kind)
         for number, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
