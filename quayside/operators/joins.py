@@ -45,18 +45,18 @@ def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return join_summary(rows, others.select(*keys).dropna().distinct(), keys, "left_semi")
 
 
-def with_key_maybe_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``others`` and a few more, without shuffling ``rows``.
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling them, the rows whose keys may occur in ``others``, and all the rest.
 
-    The keys are hashed into a bitmap of 64 million bits. As it fills up it only lets more rows
-    through, so follow it with an exact check on something narrower than the rows.
+    The keys, of the same types on both sides, are hashed into a bitmap of 64 million bits. As it
+    fills up it only lets more rows through, so follow it with an exact check.
     """
     hashed = F.xxhash64(*keys)
     word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS)), hashed.bitwiseAND(63)
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
     bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return tuple(rows.join(F.broadcast(bitmap), is_set, how) for how in ("left_semi", "left_anti"))
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions.delimited import split_fields
 from quayside.functions.urls import yearly_name
 from quayside.operators.groups import last_per_key
-from quayside.operators.joins import join_summary, with_key_maybe_in
+from quayside.operators.joins import join_summary, sift
 from quayside.schemas import DATASETS, FETCH_TABLE, Dataset
 from quayside.sources.archives import explode_records, unpack_records
 from quayside.sources.layout import Layout, find_layouts
@@ -99,7 +99,7 @@ class Folders:
         of a fetch are never shuffled; links are matched exactly once they have been left behind.
         """
         if links is not None:
-            delivered = with_key_maybe_in(delivered, links, FEED_FILE)
+            delivered, _ = sift(delivered, links, FEED_FILE)
         blocks = materialize(yearly_editions(delivered, datasets, years), by="dataset")
         log = unpacking_log(blocks)
         if links is not None:
