@@ -21,9 +21,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.columns import agreed_labels, boxed, row_key, unboxed
+from quayside.llm.columns import agreed_labels, boxed, unboxed
 from quayside.llm.runtime import per_row
-from quayside.llm.text_statistics import count_documents, statistic
+from quayside.llm.text_statistics import count_documents, statistic, text_counts
+from quayside.operators.joins import sift
 from quayside.workspace import materialize, materialize_measuring, release
 
 MIN_WORDS = 20
@@ -144,14 +145,13 @@ def _stratum(policy: RiskPolicy) -> Column:
     return F.to_json(F.array(policy.stratum))
 
 
-def _judge(documents: DataFrame, labels: DataFrame, policy: RiskPolicy) -> DataFrame:
-    counted = materialize(count_documents(documents, key=row_key(), stratum=_stratum(policy)))
+def _judge(counted: DataFrame, cutoffs: DataFrame, policy: RiskPolicy) -> DataFrame:
     broken = [
         F.when(statistic(F.col("counts"), rule) > F.col("cutoffs")[rule], rule)
         for rule in policy.rules
     ]
     return (
-        counted.join(calibrate(counted, labels, policy), "stratum", "left")
+        counted.join(cutoffs, "stratum", "left")
         .withColumn("base_failed", _fails_base_rules())
         .withColumn("broken_rules", F.array_compact(F.array(*broken).cast("array<string>")))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
@@ -169,14 +169,24 @@ def judge_quality(
     and only the base rules apply. Null labels and ids teach nothing, and repeated labels vote.
     Repeated rows are judged alike, and other columns are ignored.
     """
-    verdicts = _judge(documents, labels, policy)
+    counted = materialize(count_documents(documents, stratum=_stratum(policy)))
+    verdicts = _judge(counted, calibrate(counted, labels, policy), policy)
     return verdicts.select("doc_id", "counts", "base_failed", "broken_rules", "kept", "risk_bound")
 
 
 def drop_low_quality(
     documents: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    rejected = materialize(_judge(documents, labels, policy).where("NOT kept")["key", "stratum"])
-    rows = boxed(documents, key=row_key(), stratum=_stratum(policy))
-    return unboxed(rows.join(rejected, ["key", "stratum"], "left_anti"))
+    """The rows that ``judge_quality`` keeps, with all their columns.
+
+    Only labelled texts are counted for the cutoffs. All rows then stream past those, unshuffled.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    texts = documents.select(doc_id, "text", _stratum(policy).alias("stratum"))
+    labelled, _ = sift(texts, labels.select(doc_id), ["doc_id"])
+    counted = materialize(count_documents(labelled, stratum=F.col("stratum")))
+    cutoffs = calibrate(counted, labels, policy)
+    release(counted)
+    # Going through a generator keeps the filter from counting each text again.
+    rows = boxed(documents, stratum=_stratum(policy), counts=F.explode(F.array(text_counts())))
+    return unboxed(_judge(rows, cutoffs, policy).where("kept"))
