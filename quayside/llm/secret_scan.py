@@ -19,6 +19,7 @@ from quayside.workspace import materialize
 
 PLACEHOLDER = "[SECRET]"
 
+_PIECE_CHARS = 512
 _SPANS = "array<struct<start: long, rule: int, end: long, kind: string>>"
 
 
@@ -121,18 +122,21 @@ def find_secrets(
 def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Column:
     """``text`` with one ``placeholder`` for each run of sorted ``spans`` that touch or overlap."""
 
-    def between_spans(characters: Column) -> Column:
+    def stretch(pieces: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / _PIECE_CHARS), F.floor(F.greatest(start, end) / _PIECE_CHARS)
+        around = F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+        return F.substr(around, start % _PIECE_CHARS + 1, end - start)
+
+    def between_spans(pieces: Column) -> Column:
         ends = running(F.array_prepend(spans["end"], F.lit(0).cast("long")), F.greatest)
-        starts = F.array_append(spans["start"], F.size(characters).cast("long"))
-        gaps = F.zip_with(
-            ends,
-            starts,
-            lambda end, start: F.slice(characters, end + 1, F.greatest(start - end, F.lit(0))),
-        )
-        kept = F.filter(gaps, lambda gap, at: (F.size(gap) > 0) | at.isin(0, F.size(spans)))
-        return F.array_join(F.transform(kept, lambda gap: F.array_join(gap, "")), placeholder)
-
-    return F.when(F.size(spans) > 0, bind(F.split(text, ""), between_spans)).otherwise(text)
+        starts = F.array_append(spans["start"], F.length(text).cast("long"))
+        gaps = F.zip_with(ends, starts, lambda end, start: stretch(pieces, end, start))
+        kept = F.filter(gaps, lambda gap, at: (gap != "") | at.isin(0, F.size(spans)))
+        return F.array_join(kept, placeholder)
+
+    # Finding a place in a string walks it from the start, so places are looked up in short pieces.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE_CHARS}}}+"), 0)
+    return F.when(F.size(spans) > 0, bind(pieces, between_spans)).otherwise(text)
 
 
 def redact_secrets(
