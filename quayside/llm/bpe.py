@@ -10,11 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +26,8 @@ from quayside.llm.byte_level import (
     split_words,
 )
 from quayside.llm.columns import text_bytes
-from quayside.llm.runtime import per_batch, per_row, prepare_workers, share_file
+from quayside.llm.merging import merge_words
+from quayside.llm.runtime import per_batch, prepare_workers, share_file
 from quayside.llm.transducer import Transducer, compile_transducer
 from quayside.workspace import materialize, release
 
@@ -35,32 +35,6 @@ LEXICON_WORDS = 250_000
 LEXICON_WORD_BYTES = 48
 
 
-def merge_word(word: bytes, vocabulary: Vocabulary) -> list[int]:
-    """The ids of one word: merge the pair of lowest rank, leftmost first, until none is left.
-
-    A heap over a linked list keeps this at n log n for a word as long as a whole text.
-    """
-    if word in vocabulary.specials:
-        return [vocabulary.specials[word]]
-    rule_for = vocabulary.merges.get
-    ids = [None, *map(vocabulary.byte_ids.__getitem__, word), None]
-    before, after = list(range(-1, len(ids))), list(range(1, len(ids)))
-    heap = [(rule, at) for at, rule in enumerate(map(rule_for, pairwise(ids))) if rule]
-    heapify(heap)
-    while heap:
-        rule, at = heappop(heap)
-        second = after[at]
-        if rule_for((ids[at], ids[second])) is not rule:
-            continue
-        left, right = before[at], after[second]
-        ids[at], ids[second], after[at], before[right] = rule[1], None, right, at
-        if rule := rule_for((ids[left], ids[at])):
-            heappush(heap, (rule, left))
-        if rule := rule_for((ids[at], ids[right])):
-            heappush(heap, (rule, at))
-    return [id_ for id_ in ids if id_ is not None]
-
-
 @lru_cache(maxsize=1)
 def _vocabulary(name: str) -> Vocabulary:
     return Vocabulary.read(SparkFiles.get(name))
@@ -89,11 +63,11 @@ class Codec:
         return encode_by_words(texts, _vocabulary(self.tokenizer).specials, self._encode_words)
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
-        vocabulary = _vocabulary(self.tokenizer)
         listed = Transducer(SparkFiles.get(self.lexicon)).look_up(words)
-        unseen = words.filter(listed.is_null())
-        merged = pa.array([merge_word(w, vocabulary) for w in unseen.to_pylist()], listed.type)
-        return pc.coalesce(listed, merged.take(pc.index_in(words, unseen)))
+        unseen = listed.is_null().to_numpy(zero_copy_only=False)
+        merged = merge_words(words.filter(unseen), _vocabulary(self.tokenizer))
+        places = np.where(unseen, len(words) + unseen.cumsum() - 1, np.arange(len(words)))
+        return pa.concat_arrays([listed, merged]).take(places)
 
     def _decode(self, lists: pa.ListArray) -> pa.Array:
         pieces = pa.array([*_vocabulary(self.tokenizer).pieces, b""], pa.binary())
@@ -136,7 +110,7 @@ def fit_codec(
     tokenizer = share_tokenizer(spark, tokenizer_path)
     worth_listing = (F.col("uses") > 1) & (F.length("word") <= LEXICON_WORD_BYTES)
     counts = materialize(_count_words(documents, tokenizer).where(worth_listing))
-    ids = per_row(lambda word: merge_word(word, _vocabulary(tokenizer)), "array<int>", counts.word)
+    ids = per_batch(lambda w: merge_words(w, _vocabulary(tokenizer)), "array<int>", counts.word)
     entries = _most_used(counts, lexicon_words).select("word", ids.alias("ids")).toArrow()
     release(counts)
     lexicon = compile_transducer(dict(zip(entries["word"].to_pylist(), entries["ids"].to_pylist())))

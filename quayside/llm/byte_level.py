@@ -10,11 +10,12 @@ import os
 import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers.pre_tokenizers import ByteLevel
@@ -60,6 +61,13 @@ class Vocabulary:
             specials=specials,
         )
 
+    @cached_property
+    def ranked_merges(self) -> tuple[pd.Index, np.ndarray]:
+        """By rank, each merging pair as ``left << 32 | right``, and the id that it becomes."""
+        ranked = sorted((*rule, *pair) for pair, rule in self.merges.items())
+        _, results, left, right = np.array(ranked, np.int64).reshape(-1, 4).T
+        return pd.Index(left << 32 | right), results
+
 
 def _byte_letters() -> list[str]:
     """How tokenizer files spell each byte: as itself if visible, else from U+0100 upwards."""

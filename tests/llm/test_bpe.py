@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quayside.llm.bpe import fit_codec, merge_word, with_token_ids
+from quayside.llm.bpe import fit_codec, with_token_ids
 from quayside.llm.byte_level import DEFAULT_TOKENIZER, Vocabulary, split_words
+from quayside.llm.merging import merge_word, merge_words
 from quayside.llm.queries import token_round_trip
 from quayside.llm.transducer import Transducer, compile_transducer
 from tests.llm import corpus
@@ -32,6 +33,8 @@ def test_words_merge_into_the_ids_of_the_library(vocabulary, library_tokenizer,
     for text, words in zip(texts, split_words(batch, vocabulary.specials).to_pylist(), strict=True):
         expected = library_tokenizer.encode(text, add_special_tokens=False)
         assert [id_ for word in words for id_ in merge_word(word, vocabulary)] == expected.ids
+        in_step = merge_words(pa.array(words, pa.binary()), vocabulary)
+        assert in_step.flatten().to_pylist() == expected.ids
         assert len(words) == len(set(expected.word_ids))
 
 
