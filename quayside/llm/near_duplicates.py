@@ -12,8 +12,6 @@ share a *bucket*, and every such pair is decided without ever being listed:
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +20,13 @@ from quayside.llm.columns import boxed, row_key, text_bytes, unboxed
 from quayside.llm.runtime import per_row
 from quayside.llm.shingles import Similarity
 from quayside.operators.graphs import connected_components
+from quayside.operators.joins import join_summary, sift
 from quayside.workspace import materialize, materialize_measuring, release
 
-BLOCK_SHINGLES = 250_000
+BLOCK_BYTES = 2 << 20
 
-# What a node counts for beyond its shingles, so that a block of tiny texts stays small too.
-_NODE_WEIGHT = 100
+# What a node counts for beyond its bytes, so that a block of tiny texts stays small too.
+_NODE_WEIGHT = 1000
 _SKETCH = "struct<n_shingles: long, digest: binary, buckets: array<long>>"
 
 
@@ -50,7 +49,7 @@ def _collapse_copies(sketches: DataFrame) -> DataFrame:
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each node's membership of the buckets that have a ``crowd`` of two or more."""
-    members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("crowd"))
     crowds = materialize(sizes.where("crowd > 1"))
     shared = materialize(members.join(crowds, "bucket"))
@@ -58,11 +57,14 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return shared
 
 
-def _shingle_sets(documents: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = documents.select(row_key().alias("key"), text_bytes().alias("data"))
-    wanted = texts.join(nodes.select("node", "first.key"), "key").dropDuplicates(["key"])
-    shingles = per_row(similarity.shingles, "array<long>", F.col("data"))
-    return wanted.select("node", shingles.alias("shingles"))
+def _texts_of(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The ``data`` of some nodes. Most other texts are left behind before the shuffle."""
+    wanted = materialize(nodes.select("node", "n_shingles", "first.key"))
+    keyed = documents.select(row_key().alias("key"), text_bytes().alias("data"))
+    found = sift(keyed, wanted, ["key"])[0].dropDuplicates(["key"]).join(wanted, "key")
+    texts = materialize(found.withColumn("weight", F.length("data") + _NODE_WEIGHT).drop("key"))
+    release(wanted)
+    return texts
 
 
 def _homes(members: DataFrame) -> DataFrame:
@@ -70,20 +72,20 @@ def _homes(members: DataFrame) -> DataFrame:
     company = members.groupBy("node").agg(F.sum("crowd").alias("company"))
     ranked = members.join(company, "node").groupBy("bucket")
     centres = materialize(ranked.agg(F.max(F.struct("company", "node")).alias("centre")))
-    by_node = members.join(centres, "bucket").groupBy("node", "n_shingles")
+    by_node = members.join(centres, "bucket").groupBy("node")
     homes = materialize(by_node.agg(F.max("centre")["node"].alias("home")))
     release(centres)
     return homes
 
 
-def _in_blocks(nodes: DataFrame, keys: list[str], block_shingles: int) -> DataFrame:
-    """Salt the nodes of each group of ``keys`` into as many ``block``s as their shingles fill."""
-    needed = F.ceil(F.sum(F.col("n_shingles") + _NODE_WEIGHT) / block_shingles).alias("blocks")
+def _in_blocks(nodes: DataFrame, keys: list[str], block_bytes: int) -> DataFrame:
+    """Salt the nodes of each group of ``keys`` into as many ``block``s as their texts fill."""
+    needed = nodes.groupBy(*keys).agg(F.ceil(F.sum("weight") / block_bytes).alias("blocks"))
     block = F.xxhash64(*keys, F.pmod(F.xxhash64("node"), "blocks"))
-    return nodes.join(nodes.groupBy(*keys).agg(needed), keys).withColumn("block", block)
+    return join_summary(nodes, needed, keys).withColumn("block", block)
 
 
-def _link_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Link the nodes seated at each ``tile``, and give each the ``root`` label it is connected to.
 
     The root is the label of a node that ``leads``, wherever there is one.
@@ -92,31 +94,30 @@ def _link_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("leads", "descending"), ("label", "ascending")])
         labels = tile["label"].combine_chunks().dictionary_encode()
-        lists = tile["shingles"].combine_chunks()
-        shingles, bounds = lists.values.to_numpy(), pairwise(lists.offsets.to_pylist())
-        roots = similarity.link([shingles[a:b] for a, b in bounds], labels.indices.to_numpy())
+        sets = [similarity.shingles(data) for data in tile["data"].to_pylist()]
+        roots = similarity.link(sets, labels.indices.to_numpy())
         seated = tile.select(["tile", "node", "label"])
         return seated.append_column("root", labels.dictionary.take(roots))
 
-    tiles = seats.join(sets, "node").groupBy("tile")
+    tiles = seats.join(texts, "node").groupBy("tile")
     return tiles.applyInArrow(link, "tile long, node long, label long, root long")
 
 
 def _link_around_centres(
-    members: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int
 ) -> DataFrame:
-    """Each node's ``home``, its ``tile``, and as its ``label`` a node that it is connected to."""
+    """Each node's sizes, ``home`` and ``tile``, and as its ``label`` a node it is connected to."""
     homes = _homes(members)
-    placed = materialize(
-        _in_blocks(homes, ["home"], block_shingles).selectExpr("block AS tile", "node", "home")
-    )
+    sized = homes.join(texts.drop("data"), "node")
+    blocked = _in_blocks(sized, ["home"], block_bytes)
+    placed = materialize(blocked.withColumnRenamed("block", "tile"))
     seats = (
         placed.selectExpr("tile", "home", "explode(array(node, home)) AS node")
         .selectExpr("tile", "node", "node AS label", "node = home AS leads")
         .distinct()
     )
-    linked = _link_tiles(seats, sets, similarity).join(placed, ["tile", "node"])
-    labels = materialize(linked.selectExpr("node", "home", "tile", "root AS label"))
+    linked = _link_tiles(seats, texts, similarity).selectExpr("tile", "node", "root AS label")
+    labels = materialize(placed.join(linked, ["tile", "node"]))
     release(homes, placed)
     return labels
 
@@ -132,11 +133,12 @@ def _in_open_buckets(members: DataFrame) -> tuple[DataFrame, int]:
     return remaining, size["rows"]
 
 
-def _without_loners(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _without_loners(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Drop members that cannot reach the threshold with what they share with all the others."""
+    shingles = per_row(similarity.shingles, "array<long>", F.col("data"))
     own_shingles = (
-        sets.join(members.select("node").distinct(), "node")
-        .select("node", F.explode("shingles").alias("shingle"))
+        texts.join(members.select("node").distinct(), "node")
+        .select("node", F.explode(shingles).alias("shingle"))
         .groupBy("shingle")
         .agg(F.count("*").alias("nodes"), F.min("node").alias("node"))
         .where("nodes = 1")
@@ -150,15 +152,15 @@ def _without_loners(members: DataFrame, sets: DataFrame, similarity: Similarity)
     return hopeful.drop("own", "smallest")
 
 
-def _seat_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+def _seat_across_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
     """Seat every two members of a bucket that differ in label at the tile of their two blocks."""
     classes = members.groupBy("bucket", "label").count().groupBy("bucket")
     largest = classes.agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
     marked = materialize(
         members.join(largest, "bucket").withColumn("outside", F.col("label") != F.col("largest"))
     )
-    nodes = marked.groupBy("node", "home", "n_shingles").agg(F.max("outside").alias("stray"))
-    blocks = _in_blocks(nodes, ["home", "stray"], block_shingles).select("node", "block")
+    nodes = marked.groupBy("node", "home", "weight").agg(F.max("outside").alias("stray"))
+    blocks = _in_blocks(nodes, ["home", "stray"], block_bytes).select("node", "block")
     placed = materialize(marked.join(blocks, "node"))
 
     # Members of the largest class visit only the blocks with outsiders; outsiders visit all.
@@ -172,7 +174,7 @@ def _seat_across_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _links_between_labels(
-    members: DataFrame, labels: DataFrame, sets: DataFrame, similarity: Similarity, block: int
+    members: DataFrame, labels: DataFrame, texts: DataFrame, similarity: Similarity, block: int
 ) -> DataFrame:
     """Edges between labels that belong to one group."""
     used = labels.select(F.col("label").alias("node")).distinct()
@@ -180,26 +182,25 @@ def _links_between_labels(
     undecided, count = _in_open_buckets(members.join(labels, "node"))
     spent = [undecided]
     if count:
-        undecided, count = _in_open_buckets(_without_loners(undecided, sets, similarity))
+        undecided, count = _in_open_buckets(_without_loners(undecided, texts, similarity))
         spent.append(undecided)
     if count:
         spent.append(seats := _seat_across_blocks(undecided, block))
-        edges = edges.union(_link_tiles(seats, sets, similarity).select("label", "root"))
+        edges = edges.union(_link_tiles(seats, texts, similarity).select("label", "root"))
     edges = materialize(edges.toDF("source", "target").where("source != target").distinct())
     release(*spent)
     return edges
 
 
-def _group(documents: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def _group(documents: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
     """Each row's ``doc_id``, ``key`` and ``n_shingles``, and its group's ``first`` document."""
     sketches = materialize(_sketch(documents, similarity))
     nodes = materialize(_collapse_copies(sketches))
     members = _shared_buckets(nodes)
-    candidates = nodes.join(members.select("node").distinct(), "node")
-    sets = materialize(_shingle_sets(documents, candidates, similarity))
-    labels = _link_around_centres(members, sets, similarity, block_shingles)
-    edges = _links_between_labels(members, labels, sets, similarity, block_shingles)
-    release(members, sets)
+    texts = _texts_of(nodes.join(members.select("node").distinct(), "node"), documents)
+    labels = _link_around_centres(members, texts, similarity, block_bytes)
+    edges = _links_between_labels(members, labels, texts, similarity, block_bytes)
+    release(members, texts)
 
     classes = materialize(
         nodes.join(labels, "node", "left")
@@ -217,16 +218,16 @@ def _group(documents: DataFrame, similarity: Similarity, block_shingles: int) ->
 def find_near_duplicates(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
-    block_shingles: int = BLOCK_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     ``component_id`` is the smallest id that a chain of near copies reaches, and the row with that
     id is kept; a null id counts as the greatest. A text that is null or has no words is linked with
     nothing. Rows that share an id are judged by their own texts, and other columns are ignored.
-    ``block_shingles`` bounds half of what a task compares at once and has no effect on the links.
+    ``block_bytes`` bounds half of what a task compares at once and has no effect on the links.
     """
-    return _group(documents, similarity, block_shingles).selectExpr(
+    return _group(documents, similarity, block_bytes).selectExpr(
         "doc_id", "n_shingles", "first.doc_id AS component_id", "key = first.key AS kept"
     )
 
@@ -234,9 +235,12 @@ def find_near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
-    block_shingles: int = BLOCK_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The kept row of each group with all its columns; only once, even if the input repeats it."""
-    kept = _group(documents, similarity, block_shingles).where("key = first.key")
-    rows = boxed(documents, key=row_key()).join(kept, "key", "left_semi")
-    return unboxed(rows.dropDuplicates(["key"]))
+    by_key = _group(documents, similarity, block_bytes).groupBy("key")
+    verdicts = by_key.agg(F.count("*").alias("rows"), F.expr("bool_and(key = first.key) AS kept"))
+    surplus = materialize(verdicts.where("rows > 1 OR NOT kept"))
+    suspects, unique = sift(boxed(documents, key=row_key()), surplus, ["key"])
+    cleared = suspects.dropDuplicates(["key"]).join(surplus.where("NOT kept"), "key", "left_anti")
+    return unboxed(unique.unionByName(cleared))

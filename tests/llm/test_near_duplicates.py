@@ -56,15 +56,15 @@ def test_ties_link_and_short_texts_are_one_shingle(spark):
     assert [row[2] for row in rows] == [0, 0, 2, 3, 3, 5, 6, 7, 8, 9, 10, 11]
 
 
-@pytest.mark.parametrize("block_shingles", [1500, 250_000])
-def test_crowds_chains_and_boilerplate_lose_no_link(spark, block_shingles):
+@pytest.mark.parametrize("block_bytes", [12_000, 2 << 20])
+def test_crowds_chains_and_boilerplate_lose_no_link(spark, block_bytes):
     original, licence, chain = corpus.prose(0, 200), corpus.prose(1, 150), [corpus.prose(2, 200)]
     for step in range(60):
         chain.append(corpus.edited(chain[-1], step, 3))
     texts = [corpus.edited(original, 100 + n, 1 + n % 6) for n in range(150)]
     texts += [licence + corpus.prose(500 + n % 50, 10 + n % 50) for n in range(80)] + chain
     random.Random(0).shuffle(texts)
-    assert found_in(spark, texts, 0.8, block_shingles=block_shingles) == by_all_pairs(texts, 80)
+    assert found_in(spark, texts, 0.8, block_bytes=block_bytes) == by_all_pairs(texts, 80)
 
 
 def test_one_row_of_each_odd_group_stays(odd_documents, no_documents):
