@@ -19,10 +19,10 @@ from quayside.operators.graphs import both_ways, connected_components, relabel
 from quayside.operators.joins import join_summary
 from quayside.workspace import materialize, materialize_measuring, release
 
-TOLERANCE = 2e-4
+TOLERANCE = 1e-4
 
 
-class _Survey(NamedTuple):
+class _Appraisal(NamedTuple):
     """A grouping, with each node's best ``option``, and what all those moves would gain alone."""
 
     nodes: DataFrame
@@ -36,7 +36,7 @@ class _Search:
     tolerance: float
     salts: Iterator[int]
 
-    def survey(self, links: DataFrame, nodes: DataFrame) -> _Survey:
+    def appraise(self, links: DataFrame, nodes: DataFrame) -> _Appraisal:
         sizes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("size"))
         ties = (
             links.join(nodes.selectExpr("node AS target", "community AS option"), "target")
@@ -63,19 +63,19 @@ class _Search:
         table, sums = materialize_measuring(options, surplus=F.sum("surplus"), gain=F.sum("gain"))
         # Rounding keeps the order of a floating-point sum from deciding whether modularity rose.
         modularity = round((sums["surplus"] or 0) / self.total, 10)
-        return _Survey(table, modularity, 2 * (sums["gain"] or 0) / self.total)
+        return _Appraisal(table, modularity, 2 * (sums["gain"] or 0) / self.total)
 
-    def settle(self, links: DataFrame, nodes: DataFrame) -> _Survey:
+    def settle(self, links: DataFrame, nodes: DataFrame) -> _Appraisal:
         """Move nodes until modularity stops rising.
 
         Moves that are made at once can undo each other, so only a random share of the nodes moves,
         and that share halves whenever a sweep does not pay.
         """
-        best, share = self.survey(links, nodes), 0.5
+        best, share = self.appraise(links, nodes), 0.5
         while best.promise * share > self.tolerance:
             has_turn = F.pmod(F.xxhash64(F.lit(next(self.salts)), "node"), 1 << 20) < share * 2**20
             moved = F.when(has_turn, F.col("option")).otherwise(F.col("community"))
-            tried = self.survey(links, best.nodes["node", "degree", moved.alias("community")])
+            tried = self.appraise(links, best.nodes["node", "degree", moved.alias("community")])
             if tried.modularity < best.modularity + self.tolerance:
                 share /= 2
             best, worse = (tried, best) if tried.modularity > best.modularity else (best, tried)
