@@ -12,7 +12,7 @@ from quayside.sinks.store import append_run, write_partitions
 from quayside.sources.archives import archive_summary, explode_records, unpack_bytes, unpack_records
 from quayside.sources.landing import FEED_FILE, deliveries, read_fetches, succeeded
 from quayside.sources.tables import read_table
-from quayside.workspace import materialize, output_folder, shuffle_partitions
+from quayside.workspace import materialize, output_folder, release, shuffle_partitions
 
 UNREADABLE_ARCHIVES = "quarantine/unreadable_archives"
 
@@ -91,6 +91,7 @@ def landing_unpack(spark: SparkSession, data_dir: str, output: str | None = None
         .sortWithinPartitions(*file_key, "part_no")
     )
     write_partitions(current, f"{output_folder(spark, output)}/files", ["feed_id"])
+    release(parts)
     return winners
 
 

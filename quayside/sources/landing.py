@@ -142,9 +142,9 @@ class Folders:
         return layout.parse(blocks, [*FEED_YEAR, *keep, F.col("record_no").alias("seq")])
 
     def parse(self, datasets: Sequence[Dataset] = DATASETS) -> ParsedFiles:
-        """Parse the current files once, for the facts, the checks and the quarantine."""
+        """Parse the current files once. Leaving the result's context frees the blocks as well."""
         records = {dataset: self.records(self.layouts[dataset]) for dataset in datasets}
-        return ParsedFiles.store(records, self.layouts, FEED_YEAR)
+        return ParsedFiles.store(records, self.layouts, FEED_YEAR, [self.blocks])
 
     def misshapen_records(self) -> DataFrame:
         """The records with more (``long``) or fewer (``short``) fields than their header."""

@@ -20,12 +20,13 @@ from quayside.workspace import materialize, release, run_together
 class ParsedFiles:
     """The parsed ``records`` of each dataset, whose ids hold ``within`` the named columns.
 
-    As a context manager, it frees the stored records at the end of the block.
+    As a context manager, it frees the stored records and their ``sources`` at the end of the block.
     """
 
     records: Mapping[Dataset, DataFrame]
     layouts: Mapping[Dataset, Layout]
     within: Sequence[str]
+    sources: Sequence[DataFrame] = ()
 
     @classmethod
     def store(
@@ -33,17 +34,18 @@ class ParsedFiles:
         records: Mapping[Dataset, DataFrame],
         layouts: Mapping[Dataset, Layout],
         within: Sequence[str],
+        sources: Sequence[DataFrame] = (),
     ) -> ParsedFiles:
         """Compute ``records`` into columnar tables, from which each reader takes what it needs."""
         spark = next(iter(records.values())).sparkSession
         tables = run_together(spark, *(partial(materialize, rows) for rows in records.values()))
-        return cls(dict(zip(records, tables)), layouts, within)
+        return cls(dict(zip(records, tables)), layouts, within, sources)
 
     def __enter__(self) -> ParsedFiles:
         return self
 
     def __exit__(self, *_: object) -> None:
-        release(*self.records.values())
+        release(*self.records.values(), *self.sources)
 
     def only(self, selection: DataFrame) -> ParsedFiles:
         """Keep the records whose values of its columns are listed in ``selection``."""

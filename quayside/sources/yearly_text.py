@@ -102,6 +102,7 @@ class Volumes:
     blocks: dict[Dataset, DataFrame]
     years: Years
     unreadable: list[str]
+    unpacked: list[DataFrame]
 
     @classmethod
     def open(
@@ -117,19 +118,19 @@ class Volumes:
         Of equal names a member beats a plain file, then the archive with the greatest name wins.
         """
         names = [name for name in list_names(spark, folder) if re.fullmatch(DOWNLOAD_NAME, name)]
-        members, unpacked, unreadable = [], None, []
+        members, unpacked, unreadable = [], [], []
         if archives := [name for name in names if unpack and ".zip" in name]:
             pattern = _volume_name(datasets, years)
-            members, unpacked, unreadable = _open_archives(spark, folder, archives, pattern)
+            members, *unpacked, unreadable = _open_archives(spark, folder, archives, pattern)
         plain = sorted(set(names) - {member.path for member in members})
         opening = [partial(_open_plain, spark, folder, plain, d, years) for d in datasets]
 
         files, blocks = list(members), {}
         for dataset, (volumes, text) in zip(datasets, run_together(spark, *opening)):
             files += volumes
-            zipped = [unpacked.where(F.col("dataset") == dataset.name)] if members else []
+            zipped = [table.where(F.col("dataset") == dataset.name) for table in unpacked]
             blocks[dataset] = stack([text, *zipped]).select(text.columns)
-        return cls(names, sorted(files), blocks, years, unreadable)
+        return cls(names, sorted(files), blocks, years, unreadable, unpacked)
 
     @property
     def missing(self) -> list[str]:
@@ -172,8 +173,9 @@ class Volumes:
         return self.layouts[dataset].parse(blocks, [*BY_YEAR, seq.alias("seq")])
 
     def parse(self) -> ParsedFiles:
-        """Parse all datasets once."""
-        return ParsedFiles.store({d: self.records(d) for d in self.blocks}, self.layouts, BY_YEAR)
+        """Parse all datasets once. Leaving the result's context frees the unpacked text as well."""
+        records = {dataset: self.records(dataset) for dataset in self.blocks}
+        return ParsedFiles.store(records, self.layouts, BY_YEAR, self.unpacked)
 
 
 def read_yearly_text(spark: SparkSession, folder: str, dataset: Dataset, years: Years) -> DataFrame:
