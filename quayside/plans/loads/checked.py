@@ -104,12 +104,8 @@ def run_checked_load(
     links = materialize(mark_delivered(links.select(*FEED_FILE), fetches))
     arrived = links.where("delivered")
     folders = Folders.open(deliveries(fetches), years=years, links=arrived)
-    counts = materialize(
-        with_counts(feeds.select("feed_id"), links=links, files=arrived, yearly_files=folders.files)
-    )
-
-    missing = folders.missing_files(counts.where(HAS_FILES.passed()), DATASETS, years)
-    complete = folders.only(counts.where(has_yearly_files(years).passed()).select("feed_id"))
+    missing = folders.missing_files(arrived.select("feed_id").distinct(), DATASETS, years)
+    complete = folders.where(F.col("in_feed") == has_yearly_files(years).minimum)
     with complete.parse() as parsed:
         if strict:
             parsed.require_numbers()
@@ -121,7 +117,14 @@ def run_checked_load(
         )
 
     counts = materialize(
-        with_counts(counts, berthing_rows=added[BERTHING_FACT], cargo_rows=added[CARGO_FACT])
+        with_counts(
+            feeds.select("feed_id"),
+            links=links,
+            files=arrived,
+            yearly_files=folders.files,
+            berthing_rows=added[BERTHING_FACT],
+            cargo_rows=added[CARGO_FACT],
+        )
     )
     append_run(audit_trail(counts, load_checks(years)), f"{output}/audit")
     return counts.select(

@@ -29,8 +29,7 @@ def _load_fact(
     """Store one fact for the feeds and years that have all its files; record what is left out."""
     folders = Folders.open(deliveries(fetches), datasets, years)
     missing = folders.missing_files(fetches.select("feed_id").distinct(), datasets, years)
-    file_counts = folders.files.groupBy(*FEED_YEAR).count()
-    complete = folders.only(file_counts.where(F.col("count") == len(datasets)).drop("count"))
+    complete = folders.where(F.col("in_year") == len(datasets))
     with complete.parse(datasets) as parsed:
         if strict:
             parsed.require_numbers()

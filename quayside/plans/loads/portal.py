@@ -70,23 +70,27 @@ def portal_load(
     offered = current_portal_links(spark, data_dir, feeds, years)
     links = materialize(mark_delivered(offered, fetches))
     folders = Folders.open(deliveries(fetches), years=years, links=links)
-    missing = folders.missing_files(feeds, DATASETS, years)
-    statuses = materialize(_year_statuses(feeds, missing, years))
-    loaded = folders.only(statuses.where("status = 'loaded'").drop("status"))
+    years_so_far = F.col("source_year") - years.first + 1
+    loaded = folders.where(F.col("until_year") == len(DATASETS) * years_so_far)
 
-    def attempted(rows: DataFrame) -> DataFrame:
-        return rows.join(statuses.where("status != 'skipped'"), list(FEED_YEAR), "left_semi")
+    def log_attempts() -> DataFrame:
+        missing = folders.missing_files(feeds, DATASETS, years)
+        statuses = materialize(_year_statuses(feeds, missing, years))
+        attempts = statuses.where("status != 'skipped'")
+        append_link_log(links.join(attempts, list(FEED_YEAR), "left_semi"), f"{output}/{LINK_LOG}")
+        stops = missing.join(attempts, list(FEED_YEAR), "left_semi")
+        append_run(stops, f"{output}/{MISSING_FILES}")
+        return statuses
 
     headed_as = years if published_headers else None
     with loaded.parse() as parsed:
         if strict:
             parsed.require_numbers()
-        berthings, cargo, *_ = run_together(
+        berthings, cargo, statuses, *_ = run_together(
             spark,
             lambda: _export(parsed, BERTHING_FACT, output, headed_as),
             lambda: _export(parsed, CARGO_FACT, output, headed_as),
-            lambda: append_link_log(attempted(links), f"{output}/{LINK_LOG}"),
-            lambda: append_run(attempted(missing), f"{output}/{MISSING_FILES}"),
+            log_attempts,
             lambda: append_run(parsed.long_records(), f"{output}/{LONG_RECORDS}"),
             *quarantine_writes(loaded, output),
         )

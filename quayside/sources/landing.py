@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.delimited import split_fields
@@ -79,7 +79,10 @@ def unpacking_log(blocks: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Folders:
-    """The current yearly ``files`` of all feeds, over record ``blocks`` that were unpacked once."""
+    """The current yearly ``files`` of all feeds, over record ``blocks`` that were unpacked once.
+
+    Each file tells how many its feed has ``in_year``, ``until_year`` and ``in_feed`` altogether.
+    """
 
     files: DataFrame
     blocks: DataFrame
@@ -107,15 +110,24 @@ class Folders:
             first_links = links.groupBy(*FEED_FILE).agg(since.alias("since"))
             linked = join_summary(log, first_links, FEED_FILE)
             log = linked.where("path IS NULL OR since <= source_year").drop("since")
-        return cls(materialize(current_editions(log)), blocks, log)
+        # A feed has at most one file per dataset and year, so these windows are small.
+        by_year = Window.partitionBy("feed_id").orderBy("source_year")
+        first, last = Window.unboundedPreceding, Window.unboundedFollowing
+        reaches = {"in_year": (0, 0), "until_year": (first, 0), "in_feed": (first, last)}
+        counts = {name: F.count("*").over(by_year.rangeBetween(*r)) for name, r in reaches.items()}
+        return cls(materialize(current_editions(log).withColumns(counts)), blocks, log)
 
     @cached_property
     def layouts(self) -> dict[Dataset, Layout]:
         """Each dataset's columns: the declared ones and any other found in a header."""
         return find_layouts(self.files)
 
+    def where(self, condition: Column) -> Folders:
+        """Keep the files that meet a condition."""
+        return replace(self, files=self.files.where(condition))
+
     def only(self, selection: DataFrame) -> Folders:
-        """Keep the files of the feeds, or the feeds and years, listed in ``selection``."""
+        """Keep the files whose values of its columns are listed in ``selection``."""
         return replace(self, files=self.files.join(selection, selection.columns, "left_semi"))
 
     def missing_files(
@@ -143,8 +155,8 @@ class Folders:
 
     def parse(self, datasets: Sequence[Dataset] = DATASETS) -> ParsedFiles:
         """Parse the current files once. Leaving the result's context frees the blocks as well."""
-        records = {dataset: self.records(self.layouts[dataset]) for dataset in datasets}
-        return ParsedFiles.store(records, self.layouts, FEED_YEAR, [self.blocks])
+        spark, layouts = self.files.sparkSession, {d: self.layouts[d] for d in datasets}
+        return ParsedFiles.store(spark, self.records, layouts, FEED_YEAR, [self.blocks])
 
     def misshapen_records(self) -> DataFrame:
         """The records with more (``long``) or fewer (``short``) fields than their header."""

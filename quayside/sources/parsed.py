@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import stack, with_key_in
@@ -31,15 +31,19 @@ class ParsedFiles:
     @classmethod
     def store(
         cls,
-        records: Mapping[Dataset, DataFrame],
+        spark: SparkSession,
+        parse: Callable[[Layout], DataFrame],
         layouts: Mapping[Dataset, Layout],
         within: Sequence[str],
         sources: Sequence[DataFrame] = (),
     ) -> ParsedFiles:
-        """Compute ``records`` into columnar tables, from which each reader takes what it needs."""
-        spark = next(iter(records.values())).sparkSession
-        tables = run_together(spark, *(partial(materialize, rows) for rows in records.values()))
-        return cls(dict(zip(records, tables)), layouts, within, sources)
+        """Parse each layout's dataset into a table, from which every reader takes its columns."""
+
+        def stored(layout: Layout) -> DataFrame:
+            return materialize(parse(layout))
+
+        tables = run_together(spark, *(partial(stored, layout) for layout in layouts.values()))
+        return cls(dict(zip(layouts, tables)), layouts, within, sources)
 
     def __enter__(self) -> ParsedFiles:
         return self

@@ -174,8 +174,10 @@ class Volumes:
 
     def parse(self) -> ParsedFiles:
         """Parse all datasets once. Leaving the result's context frees the unpacked text as well."""
-        records = {dataset: self.records(dataset) for dataset in self.blocks}
-        return ParsedFiles.store(records, self.layouts, BY_YEAR, self.unpacked)
+        spark, layouts = self._table.sparkSession, {d: self.layouts[d] for d in self.blocks}
+        return ParsedFiles.store(
+            spark, lambda layout: self.records(layout.dataset), layouts, BY_YEAR, self.unpacked
+        )
 
 
 def read_yearly_text(spark: SparkSession, folder: str, dataset: Dataset, years: Years) -> DataFrame:

@@ -63,14 +63,14 @@ class LandingIntakeStream(StreamJob):
         winners = materialize(editions.agg(F.max("file_id").alias("file_id")))
         new = landed.only(winners)
         layouts = {dataset: Layout.fixed(dataset) for dataset in DATASETS}
-        records = {d: new.records(layout, keep=["file_id"]) for d, layout in layouts.items()}
+        parse = partial(new.records, keep=["file_id"])
 
         def merge(dataset: Dataset) -> None:
             replaced = new.files.where(F.col("dataset") == dataset.name)
             kept = self.lines[dataset].read(touched).join(replaced, list(FEED_YEAR), "left_anti")
             self.lines[dataset].replace(stack([kept, parsed.lines(dataset)]), touched)
 
-        with ParsedFiles.store(records, layouts, ["file_id", *FEED_YEAR]) as parsed:
+        with ParsedFiles.store(self.spark, parse, layouts, ["file_id", *FEED_YEAR]) as parsed:
             run_together(
                 self.spark,
                 *(partial(merge, dataset) for dataset in DATASETS),
