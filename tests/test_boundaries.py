@@ -114,6 +114,41 @@ def test_repeated_ids_are_compared_by_their_raw_text(spark, tmp_path):
     ]
 
 
+def test_every_line_of_a_link_is_accounted_for_once(spark, tmp_path):
+    berthings = [{"idatracacao": number} for number in (None, 1, 2, 3, 3)]
+    durations = [{"idatracacao": number} for number in (None, 2, 3, 3)]
+    durations += [{"idatracacao": 1, "source_year": 2019}]
+    found = run(spark, tmp_path, "join_loss_audit", atracacao=berthings, tempos_atracacao=durations)
+    assert found == [
+        ("berthing_times", 2018, 5, 1, 1, 1, 2, 5),
+        ("times_berthing", 2018, 4, 1, 0, 1, 2, 5),
+        ("times_berthing", 2019, 1, 0, 1, 0, 0, 0),
+    ]
+
+
+def test_a_profile_tells_nulls_from_tokens_and_counts_code_points(spark, tmp_path):
+    berthings = [{"mes": text} for text in (None, "", "#N/A N/A", "mar", "Mar", "mar", "😀" * 4)]
+    profile = run(spark, tmp_path, "column_profile", atracacao=berthings)
+    assert [row[3:] for row in profile if row.column_name == "mes"] == [(7, 1, 2, 3, 4)]
+
+
+def test_a_tie_between_regions_goes_to_the_first_by_name(spark, tmp_path):
+    places = [("CE", "Sul"), (" ce", "norte "), ("CE", None), ("CE", "NA"), ("BA", None)]
+    data_dir = write_tables(tmp_path, atracacao=calls("sguf regiao_geografica", *places))
+    assert set(JOBS["geography_conflicts"](spark, data_dir).collect()) == {
+        ("CE", "SUL", "NORTE", 1, 0.25),
+        ("CE", None, "NORTE", 2, 0.5),
+    }
+
+
+def test_a_filing_exactly_seven_days_late_is_within_seven_days(spark, tmp_path):
+    week = datetime(2018, 3, 8)
+    filings = [(at(0), week), (at(0), week.replace(microsecond=1)), (None, week)]
+    berthings = calls("data_desatracacao received_at", *filings, ano=2017, mes="mar")
+    profile = run(spark, tmp_path, "late_filing_profile", atracacao=berthings)
+    assert profile == [(2017, 3, 3, 3, 1, 1, 2, 2)]
+
+
 def test_equal_branches_of_the_report_appear_once(spark, tmp_path):
     lines, twice = calls("mes", ("1",), ano=2018), {"scopes": [Scope("Brasil")] * 2}
     report = run(spark, tmp_path, "report_by_union", twice, atracacao=lines, tempos_atracacao=lines)
