@@ -27,6 +27,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from quayside.llm.columns import row_key, text_bytes
 from quayside.llm.runtime import per_row
 from quayside.llm.suffix_array import common_prefixes, suffix_array
+from quayside.operators.joins import join_summary
 from quayside.workspace import materialize, materialize_measuring, release
 
 REPEAT_BYTES = 400
@@ -70,10 +71,11 @@ def _repeats_in_bucket(bucket: pa.Table, length: int) -> pa.Table:
     counts = copies.repeat(np.stack([sizes - length, np.full_like(sizes, length)], axis=1).ravel())
 
     order = suffix_array(text, length)
+    order = order[counts[order] > 0]
     strings = np.cumsum(common_prefixes(text, order, length) < length)
-    repeated = np.empty(len(text), bool)
+    repeated = np.zeros(len(text), bool)
     repeated[order] = np.bincount(strings, counts[order])[strings] > 1
-    first, end = np.flatnonzero(np.diff(repeated & (counts > 0), prepend=False)).reshape(-1, 2).T
+    first, end = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     within = np.searchsorted(starts, first, "right") - 1
     return pa.table(
         {
@@ -89,7 +91,7 @@ def _shared_segments(texts: DataFrame, length: int, places: int) -> DataFrame:
     cut = per_row(partial(_cut_segments, length=length, places=places), _SEGMENTS, F.col("data"))
     segments = materialize(texts.select("owner", "copies", F.inline(cut)))
     anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("uses")).where("uses > 1")
-    shared = materialize(segments.join(anchors, "anchor", "left_semi"))
+    shared = materialize(join_summary(segments, anchors, ["anchor"], "left_semi"))
     release(segments)
     return shared
 
@@ -101,11 +103,10 @@ def _distinct_segments(shared: DataFrame, texts: DataFrame) -> DataFrame:
     )
     wanted = F.struct("digest", "anchor", "copies", "place.offset", "place.size")
     orders = chosen.groupBy("place.owner").agg(F.collect_list(wanted).alias("wanted"))
-    cut = texts.join(orders, "owner").select("data", F.inline("wanted"))
-    segments = cut.selectExpr(
+    sources = texts.select("owner", "data").dropDuplicates(["owner"]).join(orders, "owner")
+    return sources.select("data", F.inline("wanted")).selectExpr(
         "digest AS owner", "anchor", "copies", "substring(data, offset + 1, size) AS data"
     )
-    return segments.distinct()
 
 
 def _repeated_ranges(texts: DataFrame, length: int, places: int, crowd: int) -> DataFrame:
@@ -175,7 +176,7 @@ def remove_repeats(
     )
     left = per_row(_cut_out, _REMAINDER, F.col("data"), F.col("ranges")).alias("left")
     return (
-        texts.join(ranges, "owner", "left")
+        join_summary(texts, ranges, ["owner"], "left")
         .select("doc_id", F.length("data").cast("long").alias("n_bytes"), left)
         .select("doc_id", "n_bytes", "left.spans", "left.kept")
         .withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
