@@ -37,12 +37,16 @@ _BUCKET_BYTES = 1 << 16
 _NARROWING = 16
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(0xFFFFFFFF)
-_SEGMENTS = "array<struct<offset: int, size: int, anchor: long, digest: binary>>"
+_SEGMENTS = "array<struct<offset: int, size: int, anchor: long, picks: int, digest: binary>>"
 _REMAINDER = "struct<kept: binary, spans: array<struct<start: int, end: int>>>"
 
 
-def _cut_segments(data: bytes, length: int, places: int) -> list[tuple[int, int, int, bytes]]:
-    """Group a text's windows by their anchor, which starts within their first ``places`` bytes."""
+def cut_segments(data: bytes, length: int, places: int) -> list[tuple[int, int, int, int, bytes]]:
+    """Group a text's windows by their anchor, which starts within their first ``places`` bytes.
+
+    Periodic text picks an equal anchor once per period. Such neighbours share a segment, which
+    counts its ``picks``, so a long run gives a segment per ``length`` bytes and not per period.
+    """
     windows, anchor_bytes = len(data) - length + 1, length - places + 1
     if windows < 1:
         return []
@@ -51,12 +55,19 @@ def _cut_segments(data: bytes, length: int, places: int) -> list[tuple[int, int,
     least = hashes & ~_PLACE | np.arange(len(grams), dtype=np.uint64)
     for level in range(places.bit_length() - 1):
         least = np.minimum(least[: -(1 << level)], least[1 << level :])
-    firsts = [0, *(np.flatnonzero(least[1:] != least[:-1]) + 1).tolist()]
-    anchors = (data[at : at + anchor_bytes] for at in (least[firsts] & _PLACE).tolist())
+    changes = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
+    picked = (data[at : at + anchor_bytes] for at in memoryview(least[changes] & _PLACE))
+    anchors = np.fromiter(map(xxh3_64_intdigest, picked), np.uint64, len(changes)) >> 1
+    stretches = changes // length
+    differs = (anchors[1:] != anchors[:-1]) | (stretches[1:] != stretches[:-1])
+    opening = [0, *(np.flatnonzero(differs) + 1).tolist()]
+
+    firsts = changes[opening].tolist()
+    picks = (end - first for first, end in pairwise([*opening, len(changes)]))
     segments = (data[first : end + length - 1] for first, end in pairwise([*firsts, windows]))
     return [
-        (first, len(segment), xxh3_64_intdigest(anchor) >> 1, xxh3_128_digest(segment))
-        for first, anchor, segment in zip(firsts, anchors, segments)
+        (first, len(segment), anchor, count, xxh3_128_digest(segment))
+        for first, anchor, count, segment in zip(firsts, anchors[opening].tolist(), picks, segments)
     ]
 
 
@@ -88,10 +99,11 @@ def _repeats_in_bucket(bucket: pa.Table, length: int) -> pa.Table:
 
 def _shared_segments(texts: DataFrame, length: int, places: int) -> DataFrame:
     """Where the segments lie whose anchor occurs more than once, without their bytes."""
-    cut = per_row(partial(_cut_segments, length=length, places=places), _SEGMENTS, F.col("data"))
+    cut = per_row(partial(cut_segments, length=length, places=places), _SEGMENTS, F.col("data"))
     segments = materialize(texts.select("owner", "copies", F.inline(cut)))
-    anchors = segments.groupBy("anchor").agg(F.sum("copies").alias("uses")).where("uses > 1")
-    shared = materialize(join_summary(segments, anchors, ["anchor"], "left_semi"))
+    uses = F.sum(F.col("copies") * F.col("picks")).alias("uses")
+    anchors = segments.groupBy("anchor").agg(uses).where("uses > 1")
+    shared = materialize(join_summary(segments.drop("picks"), anchors, ["anchor"], "left_semi"))
     release(segments)
     return shared
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.llm.queries import repeated_passages
-from quayside.llm.repeats import remove_repeats
+from quayside.llm.repeats import cut_segments, remove_repeats
 from quayside.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm import corpus
 
@@ -71,6 +71,20 @@ def test_anchors_in_common_passages_are_dealt_again(spark):
     assert_matches_brute_force(documents, 400, segments_per_anchor=3)
 
 
+@pytest.mark.parametrize("period", [b"a", b"-=", b"again "])
+def test_a_periodic_run_gives_few_segments_that_hold_every_window(period):
+    data = period * 100_000
+    offsets, sizes, *_ = zip(*cut_segments(data, 400, 256))
+    assert len(offsets) <= len(data) // 400 and max(sizes) < 3 * 400
+    assert np.diff([*offsets, len(data) - 399]).tolist() == [size - 399 for size in sizes]
+
+
+def test_a_run_that_repeats_only_within_its_own_segment(spark):
+    texts = ["a" * 400, "b" * 401, "cd" * 200 + "c", "ef" * 201, "<" + "ghi" * 900 + ">"]
+    rows = remove_repeats(corpus.frame(spark, corpus.rows_of(texts))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == [texts[0], "", texts[2], "", "<>"]
+
+
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents):
     assert_matches_brute_force(odd_documents, 400)
     assert remove_repeats(no_documents).collect() == []
