@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.columns import bind
 from quayside.operators.graphs import connected_components
-from quayside.workspace import materialize, release
+from quayside.workspace import materialize, materialize_measuring, release
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -125,25 +125,43 @@ def alias_edges(pages: DataFrame) -> DataFrame:
 
 
 def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``url`` that a rule fits, with the longest ``rule`` and its ``verdict``."""
-    rules = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
-        "verdict", _ascii_lower(F.col("host")).alias("domain"), F.col("path").alias("prefix")
+    """Each distinct ``url`` that a rule fits, with the longest ``rule`` and its ``verdict``.
+
+    A path is cut to the lengths that the rules of its domain have, and these cuts are looked up by
+    equality. So a domain with many pages and many rules never forms the pairs of them.
+    """
+    rules = (
+        rules.where(F.col("verdict").isin(ALLOW, BLOCK))
+        .select("verdict", _ascii_lower(F.col("host")).alias("domain"), "path")
+        .withColumnRenamed("path", "prefix")
+        .dropna()
     )
-    most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    domains = bind(
-        url_host(F.col("url")),
-        lambda host: F.array(*(F.substring_index(host, ".", -n - 1) for n in range(most_labels))),
+    listed, deepest = materialize_measuring(
+        rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")),
+        labels=F.max(F.size(F.split("domain", r"\."))),
     )
-    rule = F.concat("domain", "prefix").alias("rule")
+    depths = range(1, (deepest["labels"] or 1) + 1)
+
+    def domains(host: Column) -> Column:
+        return F.array_distinct(F.array(*(F.substring_index(host, ".", -n) for n in depths)))
+
+    def prefixes(path: Column) -> Column:
+        reached = F.filter("lengths", lambda length: length <= F.length(path))
+        return F.transform(reached, lambda length: F.left(path, length))
+
+    url, rule = F.col("url"), F.concat("domain", "prefix").alias("rule")
     precedence = F.struct(F.length(rule), F.col("verdict") == ALLOW, rule, "verdict")
-    return (
-        urls.select("url", F.explode(F.array_distinct(domains)).alias("domain"))
-        .join(rules, "domain")
-        .where(url_path(F.col("url")).startswith(F.col("prefix")))
+    ruled = materialize(
+        urls.select("url", F.explode(bind(url_host(url), domains)).alias("domain"))
+        .join(listed, "domain")
+        .select("url", "domain", F.explode(bind(url_path(url), prefixes)).alias("prefix"))
+        .join(rules, ["domain", "prefix"])
         .groupBy("url")
         .agg(F.max(precedence).alias("best"))
         .select("url", "best.rule", "best.verdict")
     )
+    release(listed)
+    return ruled
 
 
 def _blocked_addresses(ruled: DataFrame, edges: DataFrame) -> DataFrame:
@@ -187,7 +205,7 @@ def filter_urls(
         edges = edges.union(redirects.select("source", "target"))
     edges = materialize(edges.dropna())
     urls = pages.select("url").union(edges.selectExpr("explode(array(source, target))"))
-    ruled = materialize(_apply_rules(urls, rules))
+    ruled = _apply_rules(urls, rules)
     blocked = _blocked_addresses(ruled, edges)
     release(edges)
 

@@ -41,6 +41,27 @@ def test_the_longest_fitting_rule_decides(spark):
     assert all((r.host, r.path, r.rule, r.verdict) == expected[r.url] for r in rows)
 
 
+def test_one_host_may_have_many_pages_and_many_rules(spark):
+    numbers = spark.range(100_000)
+    pages = numbers.selectExpr(
+        "id AS page_id", "concat('http://host.test/', id, '/page') AS url", "'' AS html"
+    )
+    rules = numbers.where("id % 2 = 0").selectExpr(
+        "'block' AS verdict", "'host.test' AS host", "concat('/', id, '/') AS path"
+    )
+    outcomes = filter_urls(pages, rules).selectExpr("page_id % 2 AS odd", "verdict")
+    counts = outcomes.groupBy("odd", "verdict").count().collect()
+    assert sorted(map(tuple, counts)) == [(0, "block", 50_000), (1, "allow", 50_000)]
+
+
+def test_rules_with_a_null_are_ignored_and_an_empty_path_fits_all(spark):
+    rules = [("block", "a.test", None), ("block", None, "/"), (None, "a.test", "/")]
+    rules = spark.createDataFrame([*rules, ("block", "B.test", "")], list(UrlRule._fields))
+    pages = pages_of(spark, [("http://a.test/x", None), ("http://b.test", None)])
+    rows = filter_urls(pages, rules).orderBy("page_id").collect()
+    assert [(row.rule, row.verdict) for row in rows] == [(None, "allow"), ("b.test", "block")]
+
+
 def test_links_are_found_and_resolved(spark):
     targets = {
         canonical("https://b.test/x?a=1&amp;b=2"): "https://b.test/x?a=1&b=2",
