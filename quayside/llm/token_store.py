@@ -8,6 +8,7 @@ one row per shard with its place in the token stream; it is written last and com
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import compress, islice
@@ -25,6 +26,8 @@ from quayside.llm.runtime import prepare_workers
 from quayside.workspace import shuffle_partitions
 
 END_ID = 0
+SHARD_TEXT_BYTES = 256 << 20
+MAX_SHARDS = 1 << 20
 STRIPE_BYTES = 32 << 20
 INDEX_ROWS = 1000
 
@@ -93,6 +96,12 @@ def _encode_shards(ordered: DataFrame, tokenizer: str, end_id: int) -> DataFrame
     return ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _TOKENS)
 
 
+def shards_for(documents: DataFrame, text_bytes_each: int = SHARD_TEXT_BYTES) -> int:
+    """How many shards the texts fill, and one per shuffle partition at least."""
+    total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(math.ceil(total / text_bytes_each), shuffle_partitions(documents.sparkSession))
+
+
 def write_token_store(
     documents: DataFrame,
     folder: str,
@@ -105,15 +114,15 @@ def write_token_store(
 
     A null or empty text is the end id alone. Null ids come first. Rows with the same id are all
     stored, in an order that their texts decide. Other columns are ignored. There are at most
-    ``shards`` files, by default one per shuffle partition. Texts are sorted before they are
-    encoded, so the ids never cross a shuffle.
+    ``shards`` files, by default as many as ``shards_for`` gives; beyond ``MAX_SHARDS`` they grow
+    larger instead. Texts are sorted before they are encoded, so the ids never cross a shuffle.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
     order = ("doc_id", F.xxhash64("text"))
     ordered = (
         documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-        .repartitionByRange(shards or shuffle_partitions(spark), *order)
+        .repartitionByRange(min(shards or shards_for(documents), MAX_SHARDS), *order)
         .sortWithinPartitions(*order)
     )
     layout = {
@@ -153,7 +162,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
     A filter on ``doc_id`` reaches the ORC reader, which prunes by its indexes and Bloom filters.
     """
-    # The manifest has no more rows than the number of shards that the writer was given.
+    # The manifest has at most MAX_SHARDS rows, of which twelve bytes each are sent.
     starts = F.broadcast(read_manifest(spark, folder).select("shard", "start"))
     placed = _read_tokens(spark, folder).join(starts, "shard")
     return placed.selectExpr("doc_id", "start + offset AS start", "n_tokens", "ids")

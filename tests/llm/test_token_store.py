@@ -10,7 +10,14 @@ from pyarrow import orc
 from pyspark.sql import functions as F
 
 from quayside.llm.queries import stored_tokens
-from quayside.llm.token_store import INDEX_ROWS, read_manifest, read_token_store, write_token_store
+from quayside.llm.token_store import (
+    INDEX_ROWS,
+    read_manifest,
+    read_token_store,
+    shards_for,
+    write_token_store,
+)
+from quayside.workspace import shuffle_partitions
 from tests.llm import corpus
 
 
@@ -44,6 +51,22 @@ def test_an_empty_table_gives_an_empty_store(spark, no_documents, output):
     assert read_token_store(spark, output).collect() == read_manifest(spark, output).collect() == []
 
 
+def test_shards_grow_with_the_texts(spark, no_documents):
+    documents = corpus.frame(spark, corpus.rows_of([None, *["é" * 50] * 90]))
+    assert shards_for(documents, text_bytes_each=200) == 45
+    assert shards_for(documents) == shards_for(no_documents) == shuffle_partitions(spark)
+
+
+def test_the_stripes_of_one_file_are_read_by_several_tasks(spark, output):
+    documents = spark.range(20_000).selectExpr("id AS doc_id", "md5(string(id)) AS text")
+    write_token_store(documents, output, shards=1, stripe_bytes=1 << 16)
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.files.maxPartitionBytes", 1 << 16)
+    rows = read_token_store(reader, output).select("doc_id", F.spark_partition_id()).collect()
+    assert sorted(doc_id for doc_id, _ in rows) == list(range(20_000))
+    assert len({task for _, task in rows}) > 2
+
+
 def rows_scanned(rows):
     rows.collect()
     scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
