@@ -7,6 +7,7 @@ import re
 import sys
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from html.entities import html5
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -42,10 +43,24 @@ def _first_attribute(name: str) -> str:
     return rf"(?:(?!{start}){_ATTRIBUTE})*+({start}{_VALUE})"
 
 
+def decode_attribute(value: str) -> str:
+    """Decode character references as a browser does in an attribute.
+
+    A name without a semicolon stays as it is before ``=``, a letter or a digit, so that the query
+    ``?ano=2018&regiao=NE`` keeps its second parameter.
+    """
+
+    def decode(reference: re.Match) -> str:
+        is_text = reference[1] and reference[1] not in html5
+        return reference[0] if is_text else html.unescape(reference[0])
+
+    return re.sub(r"&(?:#\w+;?|([A-Za-z0-9]+[;=]?))", decode, value)
+
+
 def _decode_entities(text: Column) -> Column:
     @F.pandas_udf("string")
     def decode_entities(texts: pd.Series) -> pd.Series:
-        return texts.map(html.unescape, na_action="ignore")
+        return texts.map(decode_attribute, na_action="ignore")
 
     return F.coalesce(decode_entities(F.when(text.contains("&"), text)), text)
 
@@ -70,7 +85,7 @@ def all_links(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _attribute(attributes: str, name: str) -> str | None:
     found = re.match(f"(?ais){_first_attribute(name)}", attributes)
-    return found and html.unescape("".join(re.match(f"(?as){_UNQUOTED}", found[1]).groups("")))
+    return found and decode_attribute("".join(re.match(f"(?as){_UNQUOTED}", found[1]).groups("")))
 
 
 def _hrefs_under(page: str, element_id: str, path: Sequence[str]) -> Iterator[str]:

@@ -12,7 +12,7 @@ from quayside.plans.intake import fetches, files, links
 from quayside.plans.steps import reading
 from quayside.schemas import BERTHINGS, CARGO, DATASETS
 from quayside.sources import archives, landing, layout
-from quayside.sources.pages import hrefs_under
+from quayside.sources.pages import all_links, hrefs_under
 from tests import bruteforce
 from tests.support import assert_same_rows, data_files, read_rows, rows_of, write_tables, zipped
 
@@ -57,6 +57,18 @@ def test_link_stages(spark, odd_dir, site):
     assert_same_rows(reading.prefix_url(spark, odd_dir), paths)
 
 
+def test_query_parameters_are_not_taken_for_character_references(spark):
+    cases = {
+        "?ano=2018&regiao=NE&copy=1&notas;": "?ano=2018&regiao=NE&copy=1&notas;",
+        "?ano=2018&amp;regiao=NE": "?ano=2018&regiao=NE",
+        "&reg;&reg/&#233;&#xE9=&amp;amp;&": "®®/éé=&amp;&",
+    }
+    rows = [(href, f'<p id=x><a href="{href}">') for href in cases]
+    pages = spark.createDataFrame(rows, "written string, html string")
+    assert dict(all_links(pages, ["written"]).select("written", "href").collect()) == cases
+    assert dict(pages.select("written", hrefs_under(F.col("html"), "x")[0]).collect()) == cases
+
+
 def test_only_the_body_of_the_elements_own_table_holds_file_links(spark):
     cases = {
         "<div id=x><table><tbody><td><table><tbody><td><a href=a></table><a href=b>": ["a", "b"],
