@@ -61,14 +61,17 @@ def with_scope(rows: DataFrame, scopes: Sequence[Scope] = DEFAULT_SCOPES) -> Dat
 def join_scope_table(rows: DataFrame, scopes: DataFrame) -> DataFrame:
     """Pair rows with every row of a scope table whose patterns they match.
 
-    A state pattern that starts with a plain character can only match states that start with it.
-    That character is the join key; patterns without one meet the rows under an empty key.
+    A pattern that starts or ends with a plain character can only match values that do so too. The
+    first such clue of a scope is its join key, and a row is looked up under each of its own. Only
+    scopes without any clue, such as the whole country, meet all rows.
     """
-    pattern_initial = F.regexp_extract(F.lower("sguf_like"), r"\A[^%_]", 0)
-    state_initial = F.coalesce(F.lower("sguf").substr(1, 1), F.lit(""))
-    keyed_scopes = scopes.withColumn("_initial", F.coalesce(pattern_initial, F.lit("")))
-    keyed_rows = rows.withColumn(
-        "_initial", F.explode(F.array_distinct(F.array(state_initial, F.lit(""))))
-    )
-    candidates = keyed_rows.join(keyed_scopes, "_initial").drop("_initial")
+    demanded, offered = [], []
+    for value, pattern in (("sguf", "sguf_like"), ("regiao_geografica", "regiao_like")):
+        for place in (1, -1):
+            name, wanted = F.lit(f"{value}:{place}:"), F.lower(pattern).substr(place, 1)
+            demanded.append(F.when(~wanted.isin("%", "_"), F.concat(name, wanted)))
+            offered.append(F.concat(name, F.lower(value).substr(place, 1)))
+    keyed_scopes = scopes.withColumn("_clue", F.coalesce(*demanded, F.lit("")))
+    keyed_rows = rows.withColumn("_clue", F.explode(F.array(*offered, F.lit(""))))
+    candidates = keyed_rows.join(keyed_scopes, "_clue").drop("_clue")
     return candidates.where(in_area(F.col("sguf_like"), F.col("regiao_like")))
