@@ -20,7 +20,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -121,6 +121,19 @@ def _distinct_segments(shared: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def merge_ranges(ranges: DataFrame) -> DataFrame:
+    """The maximal runs that each ``owner``'s ranges from ``start`` to ``end`` cover."""
+    in_order = Window.partitionBy("owner").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("after_gap", F.col("start") > reached)
+        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .groupBy("owner", "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
 def _repeated_ranges(texts: DataFrame, length: int, places: int, crowd: int) -> DataFrame:
     """Ranges ``start`` to ``end`` that cover the repeats in each ``owner``'s ``data``."""
     shared = _shared_segments(texts, length, places)
@@ -143,7 +156,8 @@ def _repeated_ranges(texts: DataFrame, length: int, places: int, crowd: int) ->
     if found["anchors"]:
         crowded = segments.join(crowds, "anchor", "left_semi")
         spent.append(_repeated_ranges(crowded, length, max(places // _NARROWING, 1), crowd))
-        ranges = ranges.unionByName(spent[-1])
+        # Deeper passes give up to a range per window, which each copy of a segment would repeat.
+        ranges = ranges.unionByName(merge_ranges(spent[-1]))
 
     placed = shared.join(ranges.withColumnRenamed("owner", "digest"), "digest")
     shifted = placed.selectExpr("owner", "offset + start AS start", "offset + end AS end")

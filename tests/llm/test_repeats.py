@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quayside.llm.queries import repeated_passages
-from quayside.llm.repeats import cut_segments, remove_repeats
+from quayside.llm.repeats import cut_segments, merge_ranges, remove_repeats
 from quayside.llm.suffix_array import common_prefixes, suffix_array
 from tests.llm import corpus
 
@@ -85,6 +85,12 @@ def test_a_run_that_repeats_only_within_its_own_segment(spark):
     assert [row.text for row in rows] == [texts[0], "", texts[2], "", "<>"]
 
 
+def test_ranges_merge_where_they_overlap_or_touch(spark):
+    ranges = [(1, 0, 9), (1, 2, 4), (1, 6, 10), (1, 10, 12), (1, 13, 15), (1, 13, 15), (2, 3, 14)]
+    merged = merge_ranges(spark.createDataFrame(ranges, ["owner", "start", "end"])).collect()
+    assert sorted(map(tuple, merged)) == [(1, 0, 12), (1, 13, 15), (2, 3, 14)]
+
+
 def test_odd_rows_and_an_empty_table(odd_documents, no_documents):
     assert_matches_brute_force(odd_documents, 400)
     assert remove_repeats(no_documents).collect() == []
