@@ -15,12 +15,12 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.columns import boxed, unboxed, word_count
 from quayside.llm.splitting_tree import split_quotas
-from quayside.operators.ordering import over_blocks, running_total
+from quayside.operators.ordering import over_blocks, running_total, with_row_index
 from quayside.workspace import materialize, materialize_measuring, release, shuffle_partitions
 
 BLOCK_WORDS = 4096
@@ -78,22 +78,32 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     return F.lit([float(value) for value in values])[F.col("source_no") % len(values)]
 
 
-def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
-    """Share the words by weight, and again whatever exceeds a source's limit, until nothing does.
+def _words_per_weight(sources: DataFrame, words: float, limit: Column) -> float:
+    """Share ``words`` by weight, and again whatever exceeds a source's limit, until nothing does.
 
-    Sources fill up in the order of limit over weight. Supposing that those before it are full, each
-    gives a number of words per unit of weight; the true number is the greatest of these.
+    These are Newton steps on a concave function, so few are needed however many sources there are.
+    Each collects a row per given weight and adds them exactly, which makes reruns agree.
     """
-    limit, weight = F.col("source_size") * float(max_repeats), F.col("weight")
-    filling = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "source_no")
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    budget = F.sum("source_size").over(filling.rowsBetween(first, last)) * share
-    filled = F.sum(limit).over(filling.rowsBetween(first, 0)) - limit
-    earlier_weight = F.sum(weight).over(filling.rowsBetween(first, 0)) - weight
-    open_weight = F.sum(weight).over(filling.rowsBetween(first, last)) - earlier_weight
-    supposed = sources.withColumn("level", F.when(weight > 0, (budget - filled) / open_weight))
-    level = F.coalesce(F.max("level").over(filling.rowsBetween(first, last)), F.lit(0.0))
-    return supposed.withColumn("target", F.least(limit, level * weight)).drop("level")
+    level = 0.0
+    while True:
+        full = limit <= level * F.col("weight")
+        by_weight = sources.groupBy("weight").agg(
+            F.count_if(~full).alias("open"), F.sum(F.when(full, limit).otherwise(0)).alias("given")
+        )
+        tallies = by_weight.collect()
+        open_weight = math.fsum(tally.weight * tally.open for tally in tallies)
+        remaining = words - sum(tally.given for tally in tallies)
+        if not open_weight or remaining / open_weight <= level:
+            return level
+        level = remaining / open_weight
+
+
+def _weighted_sources(sizes: DataFrame, weight: Column) -> DataFrame:
+    """Each source's size and ``weight``, and its ``source_no`` by code point with null last."""
+    totals = sizes.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
+    ranked = with_row_index(totals.withColumn("last", F.isnull("source")), [], ["last", "source"])
+    numbered = ranked.drop("last").withColumnRenamed("row_index", "source_no")
+    return materialize(numbered.withColumn("weight", weight))
 
 
 def _copies_in_blocks(lots: DataFrame, sources: DataFrame, block_words: int) -> DataFrame:
@@ -145,20 +155,21 @@ def plan_mix(
     The plan depends on the rows and the ``seed``, not on their order or partitioning. Null is a
     source like any other. A text that is null or has no words is never taken. Ids may be null, rows
     with the same id, source and text are taken together, and other columns are ignored. Sources may
-    be of any size, but their list, a row each, passes through single tasks.
+    be of any size and number.
     """
     identity = [column.alias(name) for name, column in _identity(seed).items()]
-    sizes = materialize(documents.select("doc_id", "source", *identity, word_count().alias("size")))
-    weighted = (
-        sizes.groupBy("source_key", "source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_no", F.expr("row_number() OVER (ORDER BY source NULLS LAST) - 1"))
-        .withColumn("weight", _weight(weights))
+    sizes, corpus = materialize_measuring(
+        documents.select("doc_id", "source", *identity, word_count().alias("size")),
+        words=F.sum("size"),
     )
-    targeted = _with_targets(weighted, share, max_repeats)
+    weighted, limit = _weighted_sources(sizes, _weight(weights)), F.col("source_size") * max_repeats
+    level = _words_per_weight(weighted, share * (corpus["words"] or 0), limit)
+    targeted = weighted.withColumn("target", F.least(limit, level * F.col("weight")))
     sources, planned = materialize_measuring(
-        targeted.withColumn("quota", F.ceil(F.col("target") / block_words)), words=F.sum("target")
+        targeted.withColumn("quota", F.ceil(F.col("target") / block_words)),
+        words=F.sum(F.floor("target")),
     )
+    release(weighted)
     shards = shards or max(math.ceil((planned["words"] or 0) / SHARD_WORDS), MIN_SHARDS)
 
     worded = sizes.where("size > 0").groupBy("source_key", "lot")

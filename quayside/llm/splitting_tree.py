@@ -4,6 +4,10 @@ If all blocks were shuffled and cut in two, the counts per source on the left wo
 hypergeometric. Drawing those counts at each node of a binary tree gives every shard its composition
 without moving a block (Sanders et al., "Efficient parallel random sampling", 2018). All randomness
 comes from hashes, so a task that runs again draws the same.
+
+A row holds only a *group* of sources. The groups are the leaves of a second binary tree, down which
+a node's draws are divided. Each row repeats the divisions on its own path, with the same hashes as
+the other rows that share them, so the groups agree without ever meeting.
 """
 
 from __future__ import annotations
@@ -14,6 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.columns import bind
+from quayside.operators.joins import join_summary
+
+GROUP_SOURCES = 256
 
 _LEVELS_PER_SHUFFLE = 4
 
@@ -65,38 +72,81 @@ def _draw_from_each(quotas: Column, total: Column, draws: Column, key: Column) -
     return F.aggregate(quotas, start, take)["counts"]
 
 
-def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+def _draw_along_path(totals: Column, draws: Column, group: Column, key: Column) -> Column:
+    """How many ``draws`` fall to each branch from the root to ``group``, which hold ``totals``."""
+
+    def descend(drawn: Column, own: Column) -> Column:
+        level = F.size(drawn)
+        branch = F.call_function("shiftright", group, F.size(totals) - 1 - level)
+        is_first, both, shared = branch % 2 == 0, totals[level - 1], drawn[level - 1]
+        in_first = F.when(is_first, own).otherwise(both - own)
+        fork = F.xxhash64(key, level, F.shiftright(branch, 1))
+        return bind(
+            hypergeometric(in_first, both, shared, fork),
+            lambda count: F.array_append(drawn, F.when(is_first, count).otherwise(shared - count)),
+        )
+
+    return F.aggregate(F.slice(totals, 2, F.size(totals)), F.array(draws), descend)
+
+
+def _in_groups(quotas: DataFrame, group_sources: int) -> DataFrame:
+    """Each ``group``'s quotas as ``counts``, and the ``totals`` of the branches that lead to it."""
+    grouped = quotas.withColumn("group", F.expr(f"source_no div {group_sources}"))
+    depth = (grouped.agg(F.max("group")).first()[0] or 0).bit_length()
+    listed = F.sort_array(F.collect_list(F.struct("source_no", "quota")))["quota"]
+    groups = grouped.groupBy("group").agg(listed.alias("counts"), F.sum("quota").alias("own"))
+    if not depth:
+        return groups.select("group", "counts", F.array("own").alias("totals"))
+
+    climbed = groups.selectExpr("group", "own", f"explode(sequence(0, {depth})) AS height")
+    steps = climbed.withColumn("branch", F.expr("shiftright(group, height)"))
+    branches = steps.groupBy("height", "branch").agg(F.sum("own").alias("total"))
+    from_root = F.sort_array(F.collect_list(F.struct("height", "total")), asc=False)["total"]
+    paths = join_summary(steps, branches, ["height", "branch"]).groupBy("group")
+    return groups.drop("own").join(paths.agg(from_root.alias("totals")), "group")
+
+
+def split_quotas(
+    quotas: DataFrame, shards: int, seed: int, group_sources: int = GROUP_SOURCES
+) -> DataFrame:
     """Share the ``quota`` of blocks of each ``source_no``, numbered from 0, among even shards.
 
     Returns how many blocks (``count``) each ``shard`` gets of each source, and the ``first`` of
     their consecutive numbers. The ranges of a source are disjoint and cover its quota exactly.
+    There may be any number of sources; no row holds more than ``group_sources`` of them.
     """
-    listed = F.sort_array(F.collect_list(F.struct("source_no", "quota")))["quota"]
-    nodes = quotas.agg(listed.alias("counts"), F.sum("quota").alias("total")).select(
+    nodes = _in_groups(quotas, group_sources).select(
+        "group",
         F.lit(0).alias("shard"),
         F.lit(shards).alias("shards"),
-        "total",
+        "totals",
         "counts",
         F.array_repeat(F.lit(0).cast("long"), F.size("counts")).alias("firsts"),
     )
     fields = nodes.columns
-    shard, width, total, counts, firsts = map(F.col, fields)
-    half, draws = F.shiftright(width, 1), F.expr("total * shiftright(shards, 1) div shards")
-    drawn = _draw_from_each(counts, total, draws, F.xxhash64(F.lit(seed), shard, width))
-    left = (shard, half, draws, F.col("drawn"), firsts)
+    group, shard, width, totals, counts, firsts = map(F.col, fields)
+    half, draws = F.shiftright(width, 1), F.expr("totals[0] * shiftright(shards, 1) div shards")
+    key, own_total = F.xxhash64(F.lit(seed), shard, width), F.element_at(totals, -1)
+    divided = _draw_along_path(totals, draws, group, key)
+    drawn = _draw_from_each(counts, own_total, F.element_at("divided", -1), F.xxhash64(key, group))
+    left = (group, shard, half, F.col("divided"), F.col("drawn"), firsts)
     right = (
+        group,
         shard + half,
         width - half,
-        total - draws,
+        F.zip_with(totals, "divided", operator.sub),
         F.zip_with(counts, "drawn", operator.sub),
         F.zip_with(firsts, "drawn", operator.add),
     )
-    children = F.array(*(F.struct(*map(Column.alias, child, fields)) for child in (left, right)))
+    both = F.array(*(F.struct(*map(Column.alias, child, fields)) for child in (left, right)))
+    children = F.filter(both, lambda child: F.element_at(child["totals"], -1) > 0)
 
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("drawn", drawn).select(F.inline(children)).where(width > 0)
+        nodes = nodes.withColumn("divided", divided).withColumn("drawn", drawn)
+        nodes = nodes.select(F.inline(children))
         if level % _LEVELS_PER_SHUFFLE == 0:
-            nodes = nodes.repartition("shard")
+            nodes = nodes.repartition("shard", "group")
     shares = F.posexplode(F.arrays_zip(firsts.alias("first"), counts.alias("count")))
-    leaves = nodes.select("shard", shares.alias("source_no", "share"))
-    return leaves.select("shard", "source_no", "share.*").where("count > 0")
+    source_no = (group * group_sources + F.col("member")).alias("source_no")
+    leaves = nodes.select("group", "shard", shares.alias("member", "share"))
+    return leaves.select("shard", source_no, "share.*").where("count > 0")

@@ -60,16 +60,27 @@ def test_draws_follow_the_hypergeometric_distribution(spark, marked, total, draw
         assert ways or k not in seen
 
 
-def test_shards_are_even_and_share_each_quota_exactly(spark):
-    quotas = [20_000, 0, 1, 9_999]
+@pytest.mark.parametrize("group_sources", [2, 256])
+def test_shards_are_even_and_share_each_quota_exactly(spark, group_sources):
+    quotas = [20_000, 0, 1, 2_999, 0, 0, 400, 600, 6_000]
     table = spark.createDataFrame(list(enumerate(quotas)), "source_no int, quota long")
     numbers, shares = defaultdict(list), np.zeros((300, len(quotas)))
-    for shard, source, first, count in split_quotas(table, 300, seed=1).collect():
+    for shard, source, first, count in split_quotas(table, 300, 1, group_sources).collect():
         numbers[source] += range(first, first + count)
         shares[shard, source] = count
     assert all(sorted(numbers[source]) == list(range(quota)) for source, quota in enumerate(quotas))
     assert (shares.sum(axis=1) == 100).all()
     assert shares[:, 0].var() == pytest.approx(100 * 2 / 3 * 1 / 3, rel=0.25)
+    assert shares[:, -1].var() == pytest.approx(100 * 1 / 5 * 4 / 5, rel=0.25)
+
+
+def test_thousands_of_sources_beside_a_hot_one_meet_their_targets(spark):
+    documents = spark.range(9000).selectExpr(
+        "id AS doc_id",
+        "repeat('word ', int(1 + id * id % 37)) AS text",
+        "if(id < 3000, NULL, 'site ' || id % 2500) AS source",
+    )
+    assert_meets_targets(plan_mix(documents, (5, 2, 1), block_words=20).report().collect())
 
 
 def test_the_mix_meets_capped_targets_whatever_the_partitioning(skewed):
