@@ -61,13 +61,16 @@ def stored_tokens(
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the credentials in every document, and list their places as ``kind:start:end``."""
+    """Find the credentials in every document, and list their places as ``kind:start:end``.
+
+    ``spans`` has the whole matches, and ``secret_spans`` only the secret within each.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def listed(spans: Column, start: str = "start") -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
         return F.array_join(places, ",")
 
     base = [rule.kind for rule in BASE_RULES]
@@ -76,6 +79,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
         F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        listed(F.col("spans"), "secret_start").alias("secret_spans"),
     )
 
 

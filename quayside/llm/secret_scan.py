@@ -20,7 +20,7 @@ from quayside.workspace import materialize
 PLACEHOLDER = "[SECRET]"
 
 _PIECE_CHARS = 512
-_SPANS = "array<struct<start: long, rule: int, end: long, kind: string>>"
+_SPANS = "array<struct<start: long, rule: int, end: long, kind: string, secret_start: long>>"
 
 
 @dataclass(frozen=True)
@@ -72,8 +72,8 @@ def _verify(text: Column, rule: SecretRule, number: int) -> Column:
     )
 
     def span(step: Column, end: Column) -> Column:
-        length = F.length(step["secret"])
-        found = F.struct(end - length, F.lit(number), end, F.lit(rule.kind))
+        start, length = end - F.length(step["match"]), F.length(step["secret"])
+        found = F.struct(start, F.lit(number), end, F.lit(rule.kind), end - length)
         return F.when(length >= rule.min_length, found)
 
     def spans(steps: Column) -> Column:
@@ -109,8 +109,9 @@ def _scan(documents: DataFrame, rules: Sequence[SecretRule], index: DataFrame |
 def find_secrets(
     documents: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``spans``: the ``start``, ``end`` and ``kind`` of each secret, by start and then by rule.
+    """Add ``spans``: the ``start``, ``end`` and ``kind`` of each match, by start and then by rule.
 
+    The secret itself runs from ``secret_start`` to the end, past any name that gave it away.
     Places count code points, and the end is exclusive. Spans of different kinds may overlap. A null
     or empty text has none. Every row is judged by its own text, also where ids are null or repeat.
     ``index`` is a stored ``trigrams.build_index`` of the same documents; without one, the postings
@@ -142,6 +143,10 @@ def redact(text: Column, spans: Column, placeholder: str = PLACEHOLDER) -> Colum
 def redact_secrets(
     documents: DataFrame, rules: Sequence[SecretRule] = RULES, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """The same rows with the secrets of ``find_secrets`` replaced. A null text stays null."""
-    redacted = redact(F.col("row.text"), F.col("spans"), placeholder)
+    """The same rows with the secrets of ``find_secrets`` replaced, and their names left standing.
+
+    A null text stays null.
+    """
+    places = F.arrays_zip(F.col("spans.secret_start").alias("start"), F.col("spans.end"))
+    redacted = bind(F.sort_array(places), lambda own: redact(F.col("row.text"), own, placeholder))
     return unboxed(_scan(documents, rules, None), text=redacted)

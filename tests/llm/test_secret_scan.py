@@ -20,12 +20,12 @@ FRAGMENTS += ["AKIA", "MADEUP00MADEUP00", "0123456789ab", "abc", "=made-up", ":/
 
 def plain_spans(text, rules=PLAIN_RULES):
     found = [
-        (match.start(group), number, match.end(group), kind)
+        (match.start(), number, match.end(), kind, match.start(group))
         for number, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
     ]
-    return [(start, end, kind) for start, _, end, kind in sorted(found)]
+    return [(start, *rest) for start, _, *rest in sorted(found)]
 
 
 def admits(query, text):
@@ -83,7 +83,7 @@ def test_redaction_replaces_each_run_of_secrets(leaky):
     redacted = dict(redact_secrets(leaky, placeholder="¤")["doc_id", "text"].collect())
     for doc_id, text in leaky["doc_id", "text"].collect():
         characters = list(text or "")
-        for start, end, _ in plain_spans(text):
+        for _, end, _, start in plain_spans(text):
             characters[start:end] = "¤" * (end - start)
         assert redacted[doc_id] == (text and re.sub("¤+", "¤", "".join(characters)))
 
@@ -106,9 +106,10 @@ def test_the_job_counts_and_lists_the_spans(spark, sample_dir, sample_texts):
     expected = []
     for doc_id, text in sample_texts.items():
         base, every = (
-            ",".join(f"{kind}:{start}:{end}" for start, end, kind in plain_spans(text, rules))
+            ",".join(f"{kind}:{start}:{end}" for start, end, kind, _ in plain_spans(text, rules))
             for rules in (PLAIN_RULES[:3], PLAIN_RULES)
         )
         counts = (base.count(kind) for kind in ("assign", "access", "hex"))
-        expected.append((doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), every))
+        bare = ",".join(f"{kind}:{start}:{end}" for _, end, kind, start in plain_spans(text))
+        expected.append((doc_id, *counts, hashlib.sha256(base.encode()).hexdigest(), every, bare))
     assert sorted(map(tuple, secret_findings(spark, sample_dir).collect())) == expected
