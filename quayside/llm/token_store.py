@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +18,12 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from quayside.llm.byte_level import encode_by_words, flat_bytes, share_tokenizer
 from quayside.llm.columns import text_bytes
 from quayside.llm.runtime import prepare_workers
+from quayside.llm.word_memory import WordMemory
 from quayside.workspace import shuffle_partitions
 
 END_ID = 0
@@ -35,51 +36,57 @@ _TOKENS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _MANIFEST = (
     "shard int, first_doc_id long, last_doc_id long, n_documents long, n_tokens long, start long"
 )
-_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 1000
 
 
-class _WordEncoder:
+class _TextEncoder:
     """The ``tokenizers`` library behind a bounded memory of the words that it has encoded."""
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        self.specials = [token.content.encode() for token in added]
-
-    def _packed_ids(self, words: list[bytes]) -> Iterator[bytes]:
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(encoding.ids, np.int32).tobytes()
-            ends = (4 * np.bincount(encoding.word_ids).cumsum()).tolist()
-            yield from map(packed.__getitem__, map(slice, [0, *ends], ends))
-
-    def __call__(self, words: pa.BinaryArray) -> pa.ListArray:
-        spelled = words.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._remembered.get, spelled))
-        new = list(compress(spelled, (ids is None for ids in packed)))
-        encoded = dict(zip(new, self._packed_ids(new), strict=True))
-        self._remembered.update(islice(encoded.items(), _REMEMBERED_WORDS - len(self._remembered)))
-        data, bounds = flat_bytes(pa.array(list(map(encoded.get, spelled, packed)), pa.binary()))
-        return pa.ListArray.from_arrays(bounds // 4, data.view(np.int32))
+        # The words arrive already cut, and their offsets are not wanted.
+        self._tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._tokenizer.post_processor = None
+        added = self._tokenizer.get_added_tokens_decoder()
+        self._specials = [token.content.encode() for token in added.values()]
+        # Other than special ones, tokens are spelled with one character per byte.
+        tokens = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(tokens.values()) + 1, np.int32)
+        self._token_bytes[list(tokens.values())] = list(map(len, tokens))
+        self._token_bytes[list(added)] = list(map(len, self._specials))
+        self._memory = WordMemory(self._encode_words)
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        spelled, listed = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist(), []
+        for first in range(0, len(spelled), _WORDS_PER_CALL):
+            (encoding,) = self._tokenizer.encode_batch_fast(
+                [spelled[first : first + _WORDS_PER_CALL]],
+                is_pretokenized=True,
+                add_special_tokens=False,
+            )
+            listed += encoding.ids
+        ids = np.array(listed, np.int32)
+        bounds = np.searchsorted(self._token_bytes[ids].cumsum(), flat_bytes(words)[1], "right")
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return encode_by_words(texts, self._specials, self._memory)
 
 
 @lru_cache(maxsize=1)
-def _word_encoder(tokenizer: str) -> _WordEncoder:
-    return _WordEncoder(SparkFiles.get(tokenizer))
+def _text_encoder(tokenizer: str) -> _TextEncoder:
+    return _TextEncoder(SparkFiles.get(tokenizer))
 
 
 def _encode_shards(ordered: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Encode each partition as a shard, noting every document's ``offset`` in its tokens."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = _word_encoder(tokenizer), 0
+        encoder, written = _text_encoder(tokenizer), 0
         for batch in batches:
-            ids = encode_by_words(batch["text"], encoder.specials, encoder)
+            ids = encoder(batch["text"])
             bounds = ids.offsets.to_numpy()
             ended = np.insert(ids.values.to_numpy(), bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
