@@ -105,12 +105,12 @@ def with_period(
 ) -> DataFrame:
     """Pair cargo lines with berthing lines for ``mes``, ``ano`` and any ``berthing_columns``.
 
-    Cargo without a berthing gives no row. The berthing needs no durations.
+    Cargo without a berthing gives no row. The berthing needs no durations. A task holds only its
+    share of the periods and streams the cargo past them, so a busy berthing costs it no memory.
     """
+    lookup = as_fact_side(periods(berthings, within, berthing_columns), "berthing_seq")
     return match_lines(
-        as_fact_side(cargo, "cargo_seq"),
-        as_fact_side(periods(berthings, within, berthing_columns), "berthing_seq"),
-        ["idatracacao", *within],
+        as_fact_side(cargo, "cargo_seq"), lookup.hint("shuffle_hash"), ["idatracacao", *within]
     )
 
 

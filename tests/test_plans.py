@@ -13,6 +13,7 @@ from quayside.plans.reports.cargo import (
     origin_destination_flows,
     top_commodities,
 )
+from quayside.plans.steps.building import join_cargo_period
 from quayside.plans.traffic.waiting import waiting_percentiles
 from quayside.schemas import DATASETS
 from quayside.sources import landing
@@ -56,6 +57,16 @@ def test_a_key_with_half_of_all_cargo_is_split_over_tasks(spark, sample_dir, col
         assert "skew=true" in final_plan(build_cargo_fact(skewed))
 
 
+def test_the_cargo_of_a_busy_berthing_is_neither_sorted_nor_held(spark, tmp_path):
+    line = {"idatracacao": 1}
+    data_dir = write_tables(tmp_path, atracacao=[line] * 2, carga=[line] * 500 + [{}])
+    with settings(spark, AS_IF_LARGE):
+        dated = join_cargo_period(spark, data_dir)
+        plan = final_plan(dated)
+    assert "Sort" not in plan and re.search(r"ShuffledHashJoin.*BuildRight", plan)
+    assert dated.distinct().count() == 1000
+
+
 def exchanged_columns(frame):
     """For each shuffle of a plan, its partitioning and the names of the columns that cross it."""
     plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
