@@ -103,6 +103,7 @@ def with_row_index(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
         .select(*block_keys, (through - 1 - F.col("_last")).alias("_offset"))
     )
-    return placed.join(offsets, block_keys).selectExpr(
+    # Unless it knows how few the offsets are, Spark shuffles all rows again to meet them.
+    return placed.join(materialize(offsets), block_keys).selectExpr(
         "_place + _offset AS row_index", *(f"`{name}`" for name in rows.columns)
     )

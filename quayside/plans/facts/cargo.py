@@ -120,14 +120,16 @@ def build_cargo_fact(
     """Build the fact's rows. Ids match only ``within`` a source year, or a feed and year.
 
     The period is joined first, so that no code list crosses that shuffle. Lists are built only for
-    containerised records, in the tasks that have just picked out their items.
+    containerised records, in the tasks that have just picked out their items. The other records
+    use no items, so they are not shuffled to meet any.
     """
     keys = ["idcarga", *within]
     containers = lines.cargo.where(containerised()).select(keys).distinct()
     used_items = lines.items.join(containers, keys, "left_semi")
     dated = with_period(lines.cargo, lines.berthings, within, berthing_columns)
-    fact = with_contents(dated, used_items, within)
-    return in_fact_order(fact, CARGO_KEY, ["peso_liquido", *within])
+    loose = with_contents(dated.where(~containerised()), lines.items.limit(0), within)
+    packed = with_contents(dated.where(containerised()), used_items, within)
+    return in_fact_order(loose.unionByName(packed), CARGO_KEY, ["peso_liquido", *within])
 
 
 def cargo_rows(

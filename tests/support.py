@@ -7,6 +7,7 @@ import zipfile
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -124,6 +125,22 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(spark, action):
+    """Run an action and return how many rows its stages wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return map(stages.apply, range(stages.size()))
+
+    last = next((stage.stageId() for stage in newest_first()), -1)
+    action()
+    own = takewhile(lambda stage: stage.stageId() > last, newest_first())
+    return sum(stage.shuffleWriteRecords() for stage in own)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

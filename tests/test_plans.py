@@ -6,6 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators.ordering import with_row_index
 from quayside.plans.facts.cargo import CargoLines, build_cargo_fact, summarise_items
 from quayside.plans.reports.berthings import monthly_berthing_report, report_by_scopes
 from quayside.plans.reports.cargo import (
@@ -18,7 +19,7 @@ from quayside.plans.traffic.waiting import waiting_percentiles
 from quayside.schemas import DATASETS
 from quayside.sources import landing
 from quayside.workspace import materialize
-from tests.support import final_plan, settings, write_tables
+from tests.support import final_plan, settings, shuffled_rows, write_tables
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -82,6 +83,22 @@ def test_code_lists_cross_one_shuffle_and_not_that_of_the_berthings(spark, sampl
     assert "idatracacao" not in partitioning
 
 
+def test_sorted_rows_take_their_index_without_another_shuffle(spark):
+    rows = spark.range(50_000).selectExpr("id % 3 AS year", "xxhash64(id) AS line")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        indexed = with_row_index(rows, ["year"], ["line"])
+        assert not any("line" in names for _, names in exchanged_columns(indexed))
+
+
+def test_records_that_use_no_items_cross_one_shuffle(spark, tmp_path):
+    cargo = [{"idcarga": number, "idatracacao": 1} for number in range(1000)]
+    cargo[0]["carga_geral_acondicionamento"] = "Conteinerizada"
+    tables = {"atracacao": cargo[:1], "carga": cargo, "carga_conteinerizada": cargo[:1]}
+    lines = CargoLines.read(spark, write_tables(tmp_path, **tables))
+    with settings(spark, AS_IF_LARGE):
+        assert shuffled_rows(spark, build_cargo_fact(lines).collect) < 1010
+
+
 def test_no_list_is_built_for_items_that_the_fact_does_not_use(spark, tmp_path):
     cargo = [{"idcarga": 1, "idatracacao": 1, "carga_geral_acondicionamento": "Conteinerizada"}]
     cargo += [{"idcarga": 2, "idatracacao": 1}]
