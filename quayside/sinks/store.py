@@ -48,13 +48,15 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*(f"`{name}`" for name in schema.names))
 
 
-def write_partitions(rows: DataFrame, path: str, by: Sequence[str] = BY_YEAR) -> None:
+def write_partitions(
+    rows: DataFrame, path: str, by: Sequence[str] = BY_YEAR, **options: str
+) -> None:
     """Replace the partitions that ``rows`` fall in and leave the others alone.
 
     Old files give way only after every task has finished, so ``rows`` may read from the same table.
     """
     writer = rows.write.partitionBy(*by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    writer.options(**options).mode("overwrite").parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, by: Sequence[str] = BY_YEAR) -> DataFrame:
@@ -93,10 +95,14 @@ def _count_while(rows: DataFrame, by: Sequence[str], write: Callable) -> tuple[i
 
 
 def replace_exactly(
-    rows: DataFrame, path: str, by: Sequence[str], partitions: Iterable[Sequence[int]]
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str],
+    partitions: Iterable[Sequence[int]],
+    **options: str,
 ) -> int:
     """Replace the given partitions by ``rows``, also those it has none for, and count the rows."""
-    written, filled = _count_while(rows, by, partial(write_partitions, path=path, by=by))
+    written, filled = _count_while(rows, by, partial(write_partitions, path=path, by=by, **options))
     spark = rows.sparkSession
     for values in partitions:
         partition = "/".join(f"{name}={value}" for name, value in zip(by, values))

@@ -12,7 +12,7 @@ from quayside.functions.calendar import epoch_seconds
 from quayside.operators.joins import stack
 from quayside.schemas import FETCH_TABLE
 from quayside.sources.tables import read_table
-from quayside.streaming.job import StreamJob
+from quayside.streaming.job import CODEC, StreamJob
 from quayside.workspace import exists, run_together
 
 DEFAULT_PERIODS = 3
@@ -28,7 +28,7 @@ def _deliver(rows: DataFrame, folder: str, after: int | None, until: int | None)
         rows = rows.where(F.col("_arrival") > after)
     if until is not None:
         rows = rows.where(F.col("_arrival") <= until)
-    rows.drop("_arrival").write.mode("append").parquet(folder)
+    rows.drop("_arrival").write.mode("append").parquet(folder, compression=CODEC)
 
 
 def backfill(job: StreamJob, data_dir: str, periods: int = DEFAULT_PERIODS) -> int:

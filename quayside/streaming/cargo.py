@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from quayside.operators.joins import stack
-from quayside.plans.facts.cargo import CARGO_KEY, CargoLines, build_cargo_fact
+from quayside.operators.joins import sift, stack
+from quayside.plans.facts.cargo import CARGO_ID, CARGO_KEY, CargoLines, build_cargo_fact
 from quayside.schemas import BERTHINGS, CARGO, CARGO_FACT, ITEMS
 from quayside.sources.tables import read_typed, typed
 from quayside.streaming.backfill import DEFAULT_PERIODS, backfill
 from quayside.streaming.job import ID_RUN, BatchTable, BucketTable, StreamJob, cached
-from quayside.workspace import output_folder
+from quayside.workspace import materialize, output_folder, release
 from quayside.years import LOAD_YEARS, Years
 
+COMPACT_EVERY = 16
+
 
 class CargoDedupStream(StreamJob):
     """Appends each cargo line whose contents have not been seen before, however long ago.
@@ -58,8 +60,9 @@ class CargoFactStream(StreamJob):
     """Upserts the cargo fact from streams of cargo lines and items that come in any order.
 
     An item may come years after its record, so lines wait in tables rather than in expiring state.
-    A batch is merged into the ranges of cargo ids that it touches, and only those ranges of the
-    fact are built again. The stored fact holds nothing but current rows.
+    A batch is appended to them, and only the records that it has lines for are built again. That
+    adds files, so one batch in ``COMPACT_EVERY`` rewrites the ranges of cargo ids that it touches.
+    The stored fact holds nothing but current rows.
     """
 
     tables = (CARGO.table, ITEMS.table)
@@ -68,7 +71,10 @@ class CargoFactStream(StreamJob):
         self, spark: SparkSession, folder: str, berthings: DataFrame, years: Years = LOAD_YEARS
     ) -> None:
         super().__init__(spark, folder)
-        cargo, items = (typed(self.source(d.table), d).where(years.holds()) for d in (CARGO, ITEMS))
+        cargo, items = (
+            typed(self.source(d.table), d).where(years.holds()).drop("received_at")
+            for d in (CARGO, ITEMS)
+        )
         self.cargo_columns, self.berthings = cargo.columns, berthings
         items = items.dropna(subset="idcarga").withColumn("is_item", F.lit(True))
         self.arrivals = stack([cargo.withColumn("is_item", F.lit(False)), items])
@@ -80,22 +86,42 @@ class CargoFactStream(StreamJob):
 
         stamped = StructType(list(self.arrivals.schema)).add("batch", "long")
         self.lines = table("lines", stamped, "seq")
-        self.fact = table(CARGO_FACT, self._fact_rows([]).schema, "cargo_seq")
+        self.fact = table(CARGO_FACT, self._fact_rows(self.lines.read([]), []).schema, "cargo_seq")
 
-    def _fact_rows(self, touched: list[tuple[int, int]]) -> DataFrame:
-        lines = self.lines.read(touched)
+    def _fact_rows(self, lines: DataFrame, touched: list[tuple[int, int]]) -> DataFrame:
         cargo, items = lines.where("NOT is_item").select(self.cargo_columns), lines.where("is_item")
-        in_years = F.col("source_year").isin([year for year, _ in touched])
+        in_years = F.col("source_year").isin(sorted({year for year, _ in touched}))
         return build_cargo_fact(CargoLines(cargo, items, self.berthings.where(in_years)))
 
+    def _add(self, earlier: DataFrame, new: DataFrame, touched: list[tuple[int, int]]) -> None:
+        """Append new lines, and build the rows of the records that they belong to.
+
+        Lines and fact are sifted alike, so a record let through by chance is merely built again.
+        """
+        self.lines.append(new)
+        new_ids, known_ids = (rows.select(*CARGO_ID).distinct() for rows in (new, earlier))
+        revisited = materialize(known_ids.join(new_ids, list(CARGO_ID), "left_semi"))
+        reopened = materialize(sift(earlier, revisited, CARGO_ID)[0])
+        _, kept = sift(self.fact.read(touched), revisited, CARGO_ID)
+        self.fact.replace(self._fact_rows(stack([reopened, new]), touched), touched, kept)
+        release(revisited, reopened)
+
+    def _rewrite(self, earlier: DataFrame, new: DataFrame, touched: list[tuple[int, int]]) -> None:
+        """Write the touched ranges of both tables afresh from their lines."""
+        self.lines.replace(stack([earlier, new]), touched)
+        self.fact.replace(self._fact_rows(self.lines.read(touched), touched), touched)
+
     def upsert(self, lines: DataFrame, batch: int) -> None:
-        """Merge a batch into the lines and the fact. A replay first drops what it had added."""
+        """Merge a batch into the lines and the fact.
+
+        A replay first drops what it had added, and does not rely on a half-written fact.
+        """
         with cached(lines):
             if touched := self.lines.touched_by(lines):
-                earlier = self.lines.read(touched).where(F.col("batch") != batch)
-                new = lines.withColumn("batch", F.lit(batch))
-                self.lines.replace(stack([earlier, new]), touched)
-                self.fact.replace(self._fact_rows(touched), touched)
+                stored, own = self.lines.read(touched), F.col("batch") == batch
+                afresh = (batch + 1) % COMPACT_EVERY == 0 or stored.where(own).count() > 0
+                new = lines.withColumn("batch", F.lit(batch).cast("long"))
+                (self._rewrite if afresh else self._add)(stored.where(~own), new, touched)
 
     def writer(self) -> DataStreamWriter:
         return self.arrivals.writeStream.foreachBatch(self.upsert)

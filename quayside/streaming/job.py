@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -20,6 +21,10 @@ STREAM_SCHEMAS = {FETCH_TABLE: FETCH_SCHEMA} | {d.table: d.raw_schema for d in D
 BUCKETS = 256
 ID_RUN = 1 << 16
 
+# A stream writes each row several times, so a denser codec than the default pays off.
+CODEC = "zstd"
+
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -126,7 +131,7 @@ class BucketTable:
     """A table of current rows, partitioned by source year and by a ``bucket`` of an id.
 
     Runs of ``run`` consecutive ids share a bucket, so a batch of recent ids touches few partitions.
-    Only those are read and rewritten, which also keeps each of them compact.
+    Only those are read and written.
     """
 
     _BY = ("source_year", "bucket")
@@ -151,7 +156,24 @@ class BucketTable:
             rows = rows.where(slot.isin([year * BUCKETS + bucket for year, bucket in touched]))
         return rows.drop("bucket")
 
-    def replace(self, rows: DataFrame, touched: Sequence[tuple[int, int]]) -> None:
-        """Make ``rows``, which may read from them, the whole content of some partitions."""
-        placed = rows.select(*self.columns.names, self._bucket).hint("rebalance", *self._BY)
-        replace_exactly(placed, self.path, self._BY, touched)
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns.names, self._bucket).hint("rebalance", *self._BY)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` to their partitions in new files."""
+        # Under the default attempt number, this would also commit what a crashed append had left.
+        writer = self._placed(rows).write.option(_ATTEMPT, uuid.uuid4().int >> 97)
+        writer.parquet(self.path, "append", list(self._BY), compression=CODEC)
+
+    def replace(
+        self, rows: DataFrame, touched: Sequence[tuple[int, int]], kept: DataFrame | None = None
+    ) -> None:
+        """Make ``rows``, which may read from them, the compact content of some partitions.
+
+        ``kept`` are rows read from those partitions that stay. They already lie together, so they
+        are written back beside ``rows`` without a shuffle.
+        """
+        placed = self._placed(rows)
+        if kept is not None:
+            placed = placed.unionByName(kept.select(*self.columns.names, self._bucket))
+        replace_exactly(placed, self.path, self._BY, touched, compression=CODEC)

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.schemas import BERTHINGS
 from quayside.sources.tables import read_typed
@@ -17,11 +18,20 @@ from quayside.streaming.berthings import (
     stream_monthly_report,
 )
 from quayside.streaming.cargo import CargoDedupStream, CargoFactStream
+from quayside.streaming.job import BucketTable
 from quayside.streaming.landing import LandingIntakeStream, stream_landing_intake
 from quayside.streaming.live import run_stream
 from quayside.streaming.monitoring import DailyActivityStream, OverdueDurationsStream
 from tests import bruteforce
-from tests.support import arrow_table, assert_same_rows, data_files, settings, write_tables, zipped
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    data_files,
+    settings,
+    shuffled_rows,
+    write_tables,
+    zipped,
+)
 
 
 def day(number):
@@ -132,6 +142,41 @@ def test_items_update_their_record_in_whichever_order_they_come(spark, berthings
     assert spark.read.parquet(f"{output}/fato_carga").count() == 2
 
 
+def test_a_late_item_moves_no_other_record_until_a_compaction(
+    spark, berthings, output, monkeypatch
+):
+    def item(seq):
+        return [{"seq": seq, "idcarga": 5, "cdmercadoriaconteinerizada": f"c{seq}"}]
+
+    def stored():
+        return dict(job.result()["idcarga", "cdmercadoria"].collect()), job.result().count()
+
+    record = {"idatracacao": 1, "carga_geral_acondicionamento": "Conteinerizada"}
+    codes = dict.fromkeys([None, *range(999)])
+    job = CargoFactStream(spark, output, berthings)
+    deliver(job, carga=[record | {"idcarga": number} for number in codes])
+    earlier = data_files(f"{output}/lines")
+    drop_off(job, carga_conteinerizada=item(1))
+    assert shuffled_rows(spark, job.catch_up) < 1100
+    assert earlier.items() < data_files(f"{output}/lines").items()
+    assert stored() == (codes | {5: ["c1"]}, 1000)
+
+    monkeypatch.setattr("quayside.streaming.cargo.COMPACT_EVERY", 3)
+    deliver(job, carga_conteinerizada=item(2))
+    assert [len(data_files(f"{output}/{name}")) for name in ("lines", "fato_carga")] == [1, 1]
+    assert stored() == (codes | {5: ["c1", "c2"]}, 1000)
+
+
+def test_an_append_does_not_commit_the_files_of_a_crashed_one(spark, output):
+    rows = spark.createDataFrame([(1, 2018)], "id bigint, source_year int")
+    # Made up for the test: the output of a task whose application died before its job's commit.
+    left_over = f"{output}/_temporary/0/task_1_0001_m_000000/source_year=2018/bucket=0"
+    rows.select("id").write.parquet(left_over)
+    table = BucketTable(spark, output, rows.schema, F.col("id"), run=10)
+    table.append(rows)
+    assert table.read().collect() == [(1, 2018)]
+
+
 def test_an_alert_is_raised_once_and_only_after_its_deadline(spark, output):
     def line(number, received):
         return {"seq": number, "idatracacao": number, "received_at": day(received)}
