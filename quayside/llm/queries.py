@@ -20,7 +20,7 @@ from quayside.llm.bpe import LEXICON_WORDS, fit_codec, with_token_ids
 from quayside.llm.mixing import plan_mix
 from quayside.llm.near_duplicates import find_near_duplicates
 from quayside.llm.quality_rules import RiskPolicy, judge_quality
-from quayside.llm.repeats import REPEAT_BYTES, remove_repeats
+from quayside.llm.repeats import PASSAGE_WORDS, REPEAT_BYTES, remove_repeats
 from quayside.llm.rule_ensemble import TRAINING_ROWS, fit_rule_ensemble
 from quayside.llm.runtime import per_batch
 from quayside.llm.secret_scan import BASE_RULES, find_secrets
@@ -100,14 +100,26 @@ def token_round_trip(
     )
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, length: int = REPEAT_BYTES) -> DataFrame:
-    """Cut every long repeated string out of the documents, and tell how much each one loses."""
-    return remove_repeats(read_table(spark, data_dir, "documents"), length).select(
+def repeated_passages(
+    spark: SparkSession,
+    data_dir: str,
+    length: int = REPEAT_BYTES,
+    passage_words: int = PASSAGE_WORDS,
+) -> DataFrame:
+    """Cut every long repeated string out of the documents, and tell how much each one loses.
+
+    ``n_repeated_words`` counts the words in repeated passages of ``passage_words`` or more, whether
+    or not those have enough equal bytes to be cut.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    words = F.aggregate("passages", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    return remove_repeats(documents, length, passage_words=passage_words).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        words.alias("n_repeated_words"),
     )
 
 

@@ -11,6 +11,9 @@ given length, are dealt into small buckets in such a way that equal ones meet:
 
 An anchor in common boilerplate may have any number of different segments. Those are taken as a
 corpus of their own and dealt again by longer anchors, until the anchor is the whole window.
+
+Repeated passages of a given number of words are found in the same way, in texts that have a code of
+fixed ``width`` for each word. Windows then start only where a code does.
 """
 
 from __future__ import annotations
@@ -20,20 +23,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from quayside.llm.columns import row_key, text_bytes
 from quayside.llm.runtime import per_row
-from quayside.llm.suffix_array import common_prefixes, suffix_array
-from quayside.operators.joins import join_summary
+from quayside.llm.suffix_array import common_prefixes, sparse_suffix_array, suffix_array
+from quayside.operators.joins import join_summary, sift
 from quayside.workspace import materialize, materialize_measuring, release
 
 REPEAT_BYTES = 400
+PASSAGE_WORDS = 51
 SEGMENTS_PER_ANCHOR = 256
 
 _BUCKET_BYTES = 1 << 16
+_CODE_BYTES = 8
 _NARROWING = 16
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(0xFFFFFFFF)
@@ -41,65 +46,73 @@ _SEGMENTS = "array<struct<offset: int, size: int, anchor: long, picks: int, dige
 _REMAINDER = "struct<kept: binary, spans: array<struct<start: int, end: int>>>"
 
 
-def cut_segments(data: bytes, length: int, places: int) -> list[tuple[int, int, int, int, bytes]]:
-    """Group a text's windows by their anchor, which starts within their first ``places`` bytes.
+def cut_segments(
+    data: bytes, length: int, places: int, width: int = 1
+) -> list[tuple[int, int, int, int, bytes]]:
+    """Group a text's windows by their anchor, at one of their first ``places``, ``width`` apart.
 
     Periodic text picks an equal anchor once per period. Such neighbours share a segment, which
     counts its ``picks``, so a long run gives a segment per ``length`` bytes and not per period.
     """
-    windows, anchor_bytes = len(data) - length + 1, length - places + 1
+    windows, anchor_bytes = (len(data) - length) // width + 1, length - (places - 1) * width
     if windows < 1:
         return []
-    grams = np.ndarray(windows + places - 1, "<u8", data + bytes(7), strides=1)
+    grams = np.ndarray(windows + places - 1, "<u8", data + bytes(7), strides=width)
     hashes = (grams & np.uint64(256 ** min(anchor_bytes, 8) - 1)) * _SCRAMBLE
     least = hashes & ~_PLACE | np.arange(len(grams), dtype=np.uint64)
     for level in range(places.bit_length() - 1):
         least = np.minimum(least[: -(1 << level)], least[1 << level :])
     changes = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-    picked = (data[at : at + anchor_bytes] for at in memoryview(least[changes] & _PLACE))
+    picked = (data[at : at + anchor_bytes] for at in memoryview((least[changes] & _PLACE) * width))
     anchors = np.fromiter(map(xxh3_64_intdigest, picked), np.uint64, len(changes)) >> 1
-    stretches = changes // length
+    stretches = changes * width // length
     differs = (anchors[1:] != anchors[:-1]) | (stretches[1:] != stretches[:-1])
     opening = [0, *(np.flatnonzero(differs) + 1).tolist()]
 
-    firsts = changes[opening].tolist()
+    bounds = [*(changes[opening] * width).tolist(), windows * width]
     picks = (end - first for first, end in pairwise([*opening, len(changes)]))
-    segments = (data[first : end + length - 1] for first, end in pairwise([*firsts, windows]))
+    segments = (data[first : end + length - width] for first, end in pairwise(bounds))
     return [
         (first, len(segment), anchor, count, xxh3_128_digest(segment))
-        for first, anchor, count, segment in zip(firsts, anchors[opening].tolist(), picks, segments)
+        for first, anchor, count, segment in zip(bounds, anchors[opening].tolist(), picks, segments)
     ]
 
 
-def _repeats_in_bucket(bucket: pa.Table, length: int) -> pa.Table:
+def _repeats_in_bucket(bucket: pa.Table, length: int, width: int) -> pa.Table:
     """The byte ranges of each segment that its repeated windows cover."""
     segments = bucket["data"].to_pylist()
-    sizes = np.array([len(segment) + 1 for segment in segments])
+    sizes = np.array([len(segment) + width for segment in segments])
     starts = sizes.cumsum() - sizes
-    text = np.frombuffer(b"\0".join([*segments, b""]), np.uint8)
+    text = np.frombuffer(bytes(width).join([*segments, b""]), np.uint8)
     # A suffix counts for as many windows as its segment has copies, or none if it starts too late.
     copies = np.stack([bucket["copies"].to_numpy(), np.zeros_like(sizes)], axis=1)
     counts = copies.repeat(np.stack([sizes - length, np.full_like(sizes, length)], axis=1).ravel())
 
-    order = suffix_array(text, length)
-    order = order[counts[order] > 0]
+    if width == 1:
+        order = suffix_array(text, length)
+        order = order[counts[order] > 0]
+    else:
+        order = sparse_suffix_array(text, np.flatnonzero(counts[::width]) * width, length)
     strings = np.cumsum(common_prefixes(text, order, length) < length)
     repeated = np.zeros(len(text), bool)
     repeated[order] = np.bincount(strings, counts[order])[strings] > 1
-    first, end = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+    first, end = np.flatnonzero(np.diff(repeated[::width], prepend=False)).reshape(-1, 2).T * width
     within = np.searchsorted(starts, first, "right") - 1
     return pa.table(
         {
             "owner": bucket["owner"].take(within),
             "start": pa.array(first - starts[within], pa.int32()),
-            "end": pa.array(end - starts[within] + length - 1, pa.int32()),
+            "end": pa.array(end - starts[within] + length - width, pa.int32()),
         }
     )
 
 
-def _shared_segments(texts: DataFrame, length: int, places: int) -> DataFrame:
+def _shared_segments(
+    texts: DataFrame, content: Column, length: int, places: int, width: int
+) -> DataFrame:
     """Where the segments lie whose anchor occurs more than once, without their bytes."""
-    cut = per_row(partial(cut_segments, length=length, places=places), _SEGMENTS, F.col("data"))
+    cutter = partial(cut_segments, length=length, places=places, width=width)
+    cut = per_row(cutter, _SEGMENTS, content)
     segments = materialize(texts.select("owner", "copies", F.inline(cut)))
     uses = F.sum(F.col("copies") * F.col("picks")).alias("uses")
     anchors = segments.groupBy("anchor").agg(uses).where("uses > 1")
@@ -134,11 +147,22 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_ranges(texts: DataFrame, length: int, places: int, crowd: int) -> DataFrame:
-    """Ranges ``start`` to ``end`` that cover the repeats in each ``owner``'s ``data``."""
-    shared = _shared_segments(texts, length, places)
+def _anchor_places(symbols: int) -> int:
+    """The largest power of two within two thirds of a window's bytes or words."""
+    return 1 << max(2 * symbols // 3, 1).bit_length() - 1
+
+
+def _repeated_ranges(
+    texts: DataFrame, content: Column, length: int, places: int, crowd: int, width: int = 1
+) -> DataFrame:
+    """Ranges ``start`` to ``end`` that cover the repeats in each ``owner``'s ``content``.
+
+    ``content`` is computed from ``data``. Texts that share no anchor are sifted out unshuffled.
+    """
+    shared = _shared_segments(texts, content, length, places, width)
+    sharing = sift(texts, shared, ["owner"])[0].withColumn("data", content)
     segments, size = materialize_measuring(
-        _distinct_segments(shared, texts), bytes=F.sum(F.length("data"))
+        _distinct_segments(shared, sharing), bytes=F.sum(F.length("data"))
     )
     crowds = segments.groupBy("anchor").count().where((F.col("count") > crowd) & F.lit(places > 1))
     crowds, found = materialize_measuring(crowds, anchors=F.count("*"))
@@ -149,13 +173,14 @@ def _repeated_ranges(texts: DataFrame, length: int, places: int, crowd: int) ->
         .select(bucket.alias("bucket"), "owner", "copies", "data")
         .groupBy("bucket")
         .applyInArrow(
-            lambda rows: _repeats_in_bucket(rows, length), "owner binary, start int, end int"
+            lambda rows: _repeats_in_bucket(rows, length, width), "owner binary, start int, end int"
         )
     )
     spent = [shared, segments, crowds]
     if found["anchors"]:
         crowded = segments.join(crowds, "anchor", "left_semi")
-        spent.append(_repeated_ranges(crowded, length, max(places // _NARROWING, 1), crowd))
+        fewer = max(places // (_NARROWING * width), 1)
+        spent.append(_repeated_ranges(crowded, F.col("data"), length, fewer, crowd, width))
         # Deeper passes give up to a range per window, which each copy of a segment would repeat.
         ranges = ranges.unionByName(merge_ranges(spent[-1]))
 
@@ -166,6 +191,21 @@ def _repeated_ranges(texts: DataFrame, length: int, places: int, crowd: int) ->
     return result
 
 
+def _word_codes(data: bytes) -> bytes:
+    return np.fromiter(map(xxh3_64_intdigest, data.split()), "<u8").tobytes()
+
+
+def _repeated_passages(texts: DataFrame, words: int, crowd: int) -> DataFrame:
+    """Each ``owner``'s maximal runs of words that repeated windows of so many ``words`` cover."""
+    codes, length = per_row(_word_codes, "binary", F.col("data")), words * _CODE_BYTES
+    ranges = _repeated_ranges(texts, codes, length, _anchor_places(words), crowd, _CODE_BYTES)
+    run = F.struct(*((F.col(at) / _CODE_BYTES).cast("int").alias(at) for at in ("start", "end")))
+    passages = F.sort_array(F.collect_list(run)).alias("passages")
+    result = materialize(merge_ranges(ranges).groupBy("owner").agg(passages))
+    release(ranges)
+    return result
+
+
 def _cut_out(data: bytes, ranges: list[list[int]] | None) -> tuple[bytes, list[tuple[int, int]]]:
     bounds: list[int] = []
     for start, end in sorted(ranges or []):
@@ -178,7 +218,10 @@ def _cut_out(data: bytes, ranges: list[list[int]] | None) -> tuple[bytes, list[t
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = REPEAT_BYTES, segments_per_anchor: int = SEGMENTS_PER_ANCHOR
+    documents: DataFrame,
+    length: int = REPEAT_BYTES,
+    segments_per_anchor: int = SEGMENTS_PER_ANCHOR,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut out each byte covered by a string of ``length`` bytes that also starts anywhere else.
 
@@ -186,24 +229,35 @@ def remove_repeats(
     Returns for every row its ``doc_id``, ``n_bytes``, the maximal removed ``spans`` of its UTF-8
     bytes, the ``kept`` bytes, and those as ``text``, with U+FFFD for a character that was cut.
 
+    A long passage escapes the cut if its words are short or spaced otherwise. ``passage_words``
+    adds the column ``passages``: the maximal runs, in words from 0, covered by so many words in a
+    row that also start anywhere else. Words are split at ASCII white space and compared by 64-bit
+    hashes. The passages are only reported, and have no effect on what is cut.
+
     A null text is empty. Ids may be null or repeat, and a repeated row is a copy like any other.
     Other columns are ignored. ``segments_per_anchor`` bounds what one anchor may bring to a bucket
     before it is dealt again, and has no effect on the result.
     """
     if length < 1:
         raise ValueError("length must be positive")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive")
     texts = documents.select("doc_id", row_key().alias("owner"), text_bytes().alias("data"))
-    places = 1 << max(2 * length // 3, 1).bit_length() - 1
+    places = _anchor_places(length)
     counted = texts.withColumn("copies", F.lit(1).cast("long"))
     ranges = (
-        _repeated_ranges(counted, length, places, segments_per_anchor)
+        _repeated_ranges(counted, F.col("data"), length, places, segments_per_anchor)
         .groupBy("owner")
         .agg(F.collect_set(F.array("start", "end")).alias("ranges"))
     )
-    left = per_row(_cut_out, _REMAINDER, F.col("data"), F.col("ranges")).alias("left")
+    left = per_row(_cut_out, _REMAINDER, F.col("data"), F.col("ranges"))
+    if passage_words:
+        passages = _repeated_passages(counted, passage_words, segments_per_anchor)
+        ranges = ranges.join(passages, "owner", "full")
+        left = left.withField("passages", F.coalesce("passages", F.array()))
     return (
         join_summary(texts, ranges, ["owner"], "left")
-        .select("doc_id", F.length("data").cast("long").alias("n_bytes"), left)
-        .select("doc_id", "n_bytes", "left.spans", "left.kept")
+        .select("doc_id", F.length("data").cast("long").alias("n_bytes"), left.alias("left"))
+        .select("doc_id", "n_bytes", "left.*")
         .withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
     )

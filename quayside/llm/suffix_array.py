@@ -26,12 +26,22 @@ def _smaller_than_successor(text: np.ndarray) -> np.ndarray:
     return rises.repeat(np.diff(run_ends, prepend=-1, append=len(text) - 1))
 
 
-def _sort_directly(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-    # The sort is stable, so a short suffix comes before one that equals its padding.
-    shortest_first = suffixes[::-1]
-    keys = pa.py_buffer(_prefixes(text, depth)[shortest_first].reshape(-1))
+def _by_leading_bits(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The suffixes by the first bits that fit in a number beside their place, short ones first."""
+    place = np.uint64((1 << len(text).bit_length()) - 1)
+    heads = np.ndarray(len(text), ">u8", np.pad(text, (0, 7)), strides=1)[suffixes]
+    keys = heads & ~place | ~suffixes.astype(np.uint64) & place
+    return (~np.sort(keys) & place).astype(np.int64)
+
+
+def sparse_suffix_array(text: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
+    """Only the suffixes at the given places, in the order of their first ``depth`` bytes."""
+    # The sort is stable, so a short suffix comes before one that equals its padding. It is also
+    # much faster on strings that are nearly in order.
+    presorted = _by_leading_bits(text, suffixes)
+    keys = pa.py_buffer(_prefixes(text, depth)[presorted].reshape(-1))
     strings = pa.Array.from_buffers(pa.binary(depth), len(suffixes), [None, keys])
-    return shortest_first[pc.sort_indices(strings).to_numpy()]
+    return presorted[pc.sort_indices(strings).to_numpy()]
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -43,7 +53,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     order = np.empty(len(text), np.int64)
 
     # Among suffixes with the same first byte, those that are smaller than their successor are last.
-    compared = _sort_directly(text, np.flatnonzero(smaller), depth)
+    compared = sparse_suffix_array(text, np.flatnonzero(smaller), depth)
     others_before = np.bincount(text[~smaller], minlength=256).cumsum()
     order[np.arange(len(compared)) + others_before[text[compared]]] = compared
 

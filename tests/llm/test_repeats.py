@@ -31,6 +31,26 @@ def by_counting_windows(texts, length):
         yield len(text), tuple(map(tuple, runs)), kept
 
 
+def by_counting_passages(texts, count):
+    """Each text's runs of words in repeated windows of ``count`` words."""
+    texts = [tuple(corpus.WORD.findall(text or "")) for text in texts]
+    uses = Counter(t[at : at + count] for t in texts for at in range(len(t) - count + 1))
+    for words in texts:
+        covered = np.zeros(len(words) + 1, bool)
+        for at in range(len(words) - count + 1):
+            if uses[words[at : at + count]] > 1:
+                covered[at : at + count] = True
+        runs = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).tolist()
+        yield tuple(map(tuple, runs))
+
+
+def assert_passages_match_brute_force(documents, count, **options):
+    ids, texts = zip(*documents["doc_id", "text"].collect())
+    rows = remove_repeats(documents, passage_words=count, **options).collect()
+    found = [(row.doc_id, tuple(map(tuple, row.passages))) for row in rows]
+    assert Counter(found) == Counter(zip(ids, by_counting_passages(texts, count)))
+
+
 def assert_matches_brute_force(documents, length, **options):
     ids, texts = zip(*documents["doc_id", "text"].collect())
     rows = remove_repeats(documents, length, **options).collect()
@@ -96,9 +116,34 @@ def test_odd_rows_and_an_empty_table(odd_documents, no_documents):
     assert remove_repeats(no_documents).collect() == []
 
 
+def test_passages_in_odd_rows_and_an_empty_table(odd_documents, no_documents):
+    assert_passages_match_brute_force(odd_documents, 51)
+    assert remove_repeats(no_documents, passage_words=51).collect() == []
+
+
+def test_passages_whose_anchors_are_dealt_again(spark):
+    pick = random.Random(0)
+    texts = [" ".join(pick.choices(["a", "\0", "é"], k=pick.randint(0, 120))) for _ in range(40)]
+    documents = corpus.frame(spark, corpus.rows_of(texts))
+    assert_passages_match_brute_force(documents, 9, segments_per_anchor=3)
+
+
+def test_the_job_reports_passages_with_too_few_equal_bytes_to_cut(spark, tmp_path):
+    short, fewer, split = ([f"{letter}{n}" for n in range(51)] for letter in "abc")
+    long = corpus.words(0, 90)
+    texts = [["<", *short, ">"], ["[", *short], fewer[:50], fewer, split, split[:25], split[25:]]
+    texts = [*map(" ".join, texts), " ".join(long), "\r\n".join(long)]
+    corpus.frame(spark, corpus.rows_of(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in rows] == [0] * len(texts)
+    assert [row.n_repeated_words for row in rows] == [51, 51, 0, 0, 0, 0, 0, 90, 90]
+
+
 def test_the_job_reports_what_is_left(spark, sample_dir, sample_texts):
-    results = zip(sample_texts, by_counting_windows(sample_texts.values(), 400))
+    passages = by_counting_passages(sample_texts.values(), 51)
+    repeated = [sum(end - start for start, end in runs) for runs in passages]
+    results = zip(sample_texts, by_counting_windows(sample_texts.values(), 400), repeated)
     assert sorted(map(tuple, repeated_passages(spark, sample_dir).collect())) == [
-        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest())
-        for doc_id, (size, runs, kept) in results
+        (doc_id, size, size - len(kept), len(runs), hashlib.sha256(kept).hexdigest(), words)
+        for doc_id, (size, runs, kept), words in results
     ]
